@@ -118,7 +118,7 @@ class CountSummary:
         """The part of a window that squares of a side fill, once it is snapped to the finest."""
         half = double(self.side / 2)
         lower = [f"0D - {floor_to(f'({half} - {bound})', side)}" for bound in BOX[:2]]
-        return lower + [floor_to(f"({bound} - {half})", side) for bound in BOX[2:]]
+        return lower + [floor_to(f"({bound} + {half})", side) for bound in BOX[2:]]
 
     def estimate(self, summary: DataFrame, windows: DataFrame) -> DataFrame:
         """The distinct windows with ``est_points``. A window is filled with the largest squares

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from quadrille.functions.sql import listed
+from quadrille.functions.sql import double, listed
 from quadrille.plans.limits import Limits
 from quadrille.plans.staging import Staged, as_staged, stage
 
@@ -27,7 +27,7 @@ def salted_join(
     """
     limits, on = Limits(rows.sparkSession), list(on)
     fraction = min(1.0, _SAMPLED_PER_TASK / limits.task_rows)
-    tasks = f"ceil(count / {fraction * limits.task_rows})"
+    tasks = f"ceil(count / {double(fraction * limits.task_rows)})"
     hot = stage(
         rows.select(*on)
         .sample(fraction, seed=0)

@@ -8,8 +8,15 @@ DuckDB SQL, by brute force, for the tests to compare with.
 from importlib import resources
 
 
+def _statement(name: str) -> str:
+    return (resources.files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def over_usable_rows(statement: str) -> str:
+    """A DuckDB statement, preceded by the views of a dataset's usable rows."""
+    return f"{_statement('usable_rows')}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(name: str) -> str:
-    """The DuckDB statement of that name, preceded by the views that all of them share."""
-    folder = resources.files(__name__) / "sql"
-    body = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{(folder / 'usable_rows.sql').read_text(encoding='utf-8')}\nSELECT * FROM (\n{body})"
+    """The complete DuckDB statement for the analysis of that name."""
+    return over_usable_rows(_statement(name))
