@@ -107,7 +107,7 @@ def rectangle_union(
 ) -> DataFrame:
     """Merge the ``x1,y1,x2,y2`` rectangles and write the corners of their outline, sorted."""
     boxes = _Run(spark, output, strict).read(source, text.RECTS_WITH_HEADERS)
-    corners = checkpoint(outline_corners(boxes).select(*POINT))
+    corners = outline_corners(boxes).select(*POINT)
     return write_sorted_lines(corners, POINT, point_text(), output, single_file=single_file)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from quadrille.kernels.columns import run_heads
-from quadrille.kernels.orientation import cross
+from quadrille.kernels.orientation import SIGN_ONLY, cross
 
 # Scattered points settle within this many sweeps. After it, some far point is usually hiding
 # a long convex stretch, which would lose only one point per sweep.
@@ -19,7 +19,8 @@ def lower_chains(group: np.ndarray, x: np.ndarray, y: np.ndarray, chain: np.ndar
     """
 
     def hidden(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-        return (group[a] == group[c]) & (cross(x[a], y[a], x[b], y[b], x[c], y[c]) <= 0)
+        turn = cross(x[a], y[a], x[b], y[b], x[c], y[c], accuracy=SIGN_ONLY)
+        return (group[a] == group[c]) & (turn <= 0)
 
     sweeps = 0
     while len(chain) > 2:

@@ -1,17 +1,16 @@
 """Cross products whose sign is exact.
 
 Plain doubles decide nearly every case. Where the two products almost cancel, their errors
-are recovered (Dekker 1971), and the few cases left are computed with fractions.
+are recovered (Dekker 1971), and the few cases left are computed with whole numbers.
 """
 
 import math
-import sys
-from fractions import Fraction
 
 import numpy as np
 
-# A difference this far above its terms' rounding errors has about ten correct digits.
-_TRUSTED = 1e-6
+# How large a difference of two products must be, relative to them, for its sign to be right,
+# and for about ten of its digits to be right as well.
+SIGN_ONLY, TEN_DIGITS = 1e-15, 1e-6
 _SPLITTER = 2.0**27 + 1
 # Products of factors in this range, and their errors, neither overflow nor underflow.
 _SMALLEST, _LARGEST = 1e-130, 1e130
@@ -23,11 +22,16 @@ def _product_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a_high * b_high - a * b + a_high * b_low + a_low * b_high + a_low * b_low
 
 
-def _with_fractions(*coordinates: float) -> float:
-    ax, ay, bx, by, px, py = map(Fraction, coordinates)
+def _with_integers(*coordinates: float) -> float:
+    ratios = [value.as_integer_ratio() for value in coordinates]
+    unit = max(denominator for _, denominator in ratios)
+    ax, ay, bx, by, px, py = (numerator * (unit // denominator) for numerator, denominator in ratios)
     value = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-    size = float(min(max(abs(value), math.ulp(0.0)), sys.float_info.max))
-    return size * ((value > 0) - (value < 0))
+    try:
+        size = max(abs(value) / unit**2, math.ulp(0.0))
+    except OverflowError:
+        size = math.inf
+    return size if value > 0 else -size if value < 0 else 0.0
 
 
 def _nearly_zero(coordinates: np.ndarray) -> np.ndarray:
@@ -42,17 +46,17 @@ def _nearly_zero(coordinates: np.ndarray) -> np.ndarray:
     vanishes |= (coordinates[2:4] == coordinates[4:]).all(axis=0)
     value[vanishes] = 0.0
     hard = ~(settled | vanishes)
-    value[hard] = [_with_fractions(*case) for case in coordinates[:, hard].T.tolist()]
+    value[hard] = [_with_integers(*case) for case in coordinates[:, hard].T.tolist()]
     return value
 
 
-def cross(*coordinates: np.ndarray) -> np.ndarray:
+def cross(*coordinates: np.ndarray, accuracy: float = TEN_DIGITS) -> np.ndarray:
     """Twice the signed area of the triangles a, b, p, given as ax, ay, bx, by, px, py."""
     ax, ay, bx, by, px, py = coordinates
     with np.errstate(all="ignore"):
         left, right = (bx - ax) * (py - ay), (by - ay) * (px - ax)
         value = left - right
-        trusted = np.abs(value) > _TRUSTED * (np.abs(left) + np.abs(right)) + _SMALLEST**2
+        trusted = np.abs(value) > accuracy * (np.abs(left) + np.abs(right)) + _SMALLEST**2
         doubtful = np.flatnonzero(~trusted)
         if len(doubtful):
             value[doubtful] = _nearly_zero(np.stack([values[doubtful] for values in coordinates]))

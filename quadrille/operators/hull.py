@@ -32,6 +32,8 @@ PREVIOUS, NEXT = prefixed("prev_", POINT), prefixed("next_", POINT)
 # The key that stands in when all points form one group.
 EVERYTHING = "_everything"
 
+# A key with no more points per layer than this in a batch has few to lose there.
+_USUAL_VERTICES = 16
 _VERTEX = "layer int, pos int, n_vertices int, " + listed(
     f"{name} double" for name in (*POINT, *PREVIOUS, *NEXT, "wedge")
 )
@@ -47,9 +49,11 @@ def _outermost_per_batch(points: DataFrame, keys: Sequence[str], layers: int) ->
 
     def is_outermost(*columns: pa.Array) -> pa.Array:
         batch = pa.table(list(columns), [*keys, *POINT])
-        kept = np.zeros(batch.num_rows, bool)
-        for ring in convex_layers(group_numbers(batch, keys), *matrix(batch, POINT), layers):
-            kept[ring] = True
+        group = group_numbers(batch, keys)
+        kept = np.bincount(group)[group] <= _USUAL_VERTICES * layers
+        tested = np.flatnonzero(~kept)
+        for ring in convex_layers(group[tested], *matrix(batch, POINT)[:, tested], layers):
+            kept[tested[ring]] = True
         return pa.array(kept)
 
     test = F.arrow_udf(is_outermost, BooleanType()).asNondeterministic()

@@ -18,11 +18,15 @@ from quadrille.functions.geometry import (
     within,
 )
 from quadrille.functions.sql import double, exprs, listed, prefixed
+from quadrille.operators.union import dissolve
 from quadrille.plans.grid import box_candidates, point_candidates
 from quadrille.plans.skew import attach
+from quadrille.plans.staging import checkpoint, stage
 
 OTHER_BOX = prefixed("other_", BOX)
 
+_MANY_BOXES = 256
+
 
 def join_points(
     points: DataFrame, boxes: DataFrame, *, on: Sequence[str] = (), border: bool = False
@@ -77,17 +81,11 @@ def join_within_distance(
 def id_lists(matches: DataFrame, key: str, id_column: str, name: str = "ids") -> DataFrame:
     """Per key, ``n_matches`` and the matching ids in ascending order, with repeats.
 
-    Repeats are counted before the shuffle and only written out at the end. A key's list is one
-    value, so it must fit a row; where it cannot, keep the matches as pairs.
+    Each task packs its ids before the shuffle. A key's list is one value, so it must fit a row
+    (2 GB); where it cannot, keep the matches as pairs.
     """
-    counted = matches.groupBy(key, id_column).count()
-    return counted.groupBy(key).agg(
-        *exprs(
-            "sum(count) AS n_matches",
-            f"""flatten(transform(sort_array(collect_list(struct({id_column} AS id, count))),
-                                  run -> array_repeat(run.id, int(run.count)))) AS {name}""",
-        )
-    )
+    lists = matches.groupBy(key).agg(*exprs(f"sort_array(collect_list({id_column})) AS {name}"))
+    return lists.selectExpr(key, f"bigint(size({name})) AS n_matches", name)
 
 
 def points_per_key(points: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
@@ -121,8 +119,17 @@ def unmatched_points(points: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def touching_pairs(boxes: DataFrame, id_column: str) -> DataFrame:
     """The pairs of ids ``id_a < id_b`` whose boxes touch, and their closest kind of ``contact``:
-    'overlap', 'edge' or 'corner'."""
-    distinct = boxes.select(id_column, *BOX).distinct()
+    'overlap', 'edge' or 'corner'.
+
+    Only the ground that an id covers matters, so an id with many boxes is dissolved first;
+    its boxes would otherwise all meet each other.
+    """
+    distinct = checkpoint(boxes.select(id_column, *BOX).distinct())
+    heavy = stage(distinct.groupBy(id_column).count().where(f"count > {_MANY_BOXES}"))
+    if heavy.rows:
+        counted, merged = attach(distinct, heavy, [id_column], "left"), f"count IS NOT NULL AND {has_area()}"
+        patches = dissolve(counted.where(merged), [id_column])
+        distinct = checkpoint(patches.unionByName(counted.where(f"NOT ({merged})").drop("count")))
     a, b = (distinct.withColumnRenamed(id_column, name) for name in ("id_a", "id_b"))
     xmin, ymin, xmax, ymax = intersection(BOX, OTHER_BOX)
     dimensions = f"max(int({xmin} < {xmax}) + int({ymin} < {ymax}))"

@@ -30,7 +30,6 @@ _LOWEST_LEVEL = -240
 # The short side of a box is moved up to this many levels towards its long side, so that only
 # very thin boxes need grids with oblong cells.
 _ASPECT_LEVELS = 2
-_MOST_CELLS = 9
 _CELL_BYTES = 16
 
 SizeClass = tuple[int, int]
@@ -49,7 +48,7 @@ def _cells_per_unit(level: int) -> str:
 
 @dataclass(frozen=True)
 class _Side:
-    """One input of a join, or some of its size classes, with the bytes that each class holds."""
+    """One input of a join, or some of its size classes, with each class's bytes on its own grid."""
 
     frame: DataFrame
     box: Box
@@ -67,9 +66,9 @@ class _Side:
         return self.only(self.classes.keys() - other.classes.keys())
 
     def placed_bytes(self, other: "_Side") -> dict[SizeClass, float]:
-        """An upper bound on each class's size once it is copied to all its cells."""
+        """An upper bound on each class's size on all its grids; coarser ones need no more cells."""
         return {
-            mine: size * _MOST_CELLS * len({_meeting(mine, theirs) for theirs in other.classes})
+            mine: size * len({_meeting(mine, theirs) for theirs in other.classes})
             for mine, size in self.classes.items()
         }
 
@@ -94,10 +93,13 @@ def _meeting(a: SizeClass, b: SizeClass) -> tuple[int, int, bool, bool]:
 
 def _measure(*inputs: tuple[DataFrame, Box]) -> list[_Side]:
     """The size classes of the inputs, from one aggregate with a row per input and class."""
-    sizes = [
-        frame.selectExpr(str(number), *_levels(box), f"{row_bytes(frame)} + {_CELL_BYTES}")
-        for number, (frame, box) in enumerate(inputs)
-    ]
+    sizes = []
+    for number, (frame, box) in enumerate(inputs):
+        size = f"({row_bytes(frame)} + {_CELL_BYTES})"
+        for low, high, level in zip(box[:2], box[2:], _levels(box)):
+            scale = f"pow(2D, 1 - {_OCTAVES} * (greatest({level}, {_LOWEST_LEVEL}) + 1))"
+            size += f" * (floor({high} * {scale}) - floor({low} * {scale}) + 1)"
+        sizes.append(frame.selectExpr(str(number), *_levels(box), size))
     census = (
         reduce(DataFrame.union, sizes)
         .toDF("input", "level_x", "level_y", "bytes")

@@ -4,28 +4,28 @@ from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quadrille.functions.sql import exprs, listed
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint
+from quadrille.plans.staging import Staged, as_staged, checkpoint
 
 # monotonically_increasing_id() holds the partition above, and the row within it below, this bit.
 _ROW_BITS = 33
 
 
-def numbered(frame: DataFrame, order: Sequence[str], name: str = "pos") -> DataFrame:
+def numbered(frame: DataFrame | Staged, order: Sequence[str], name: str = "pos") -> DataFrame:
     """The rows sorted by ``order`` and numbered from 1.
 
-    Rows are range-partitioned and counted within each partition; only the size of each
-    partition is collected. The result keeps the sort order across its partitions.
+    More rows than one task takes are range-partitioned and counted within each partition; only
+    the size of each partition is collected. The result keeps the order across its partitions.
     """
-    ranked = checkpoint(frame.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()))
-    partition = f"int(shiftright(_serial, {_ROW_BITS}))"
-    sizes = dict(ranked.groupBy(F.expr(partition)).count().collect())
+    staged, partition = as_staged(frame), f"int(shiftright(_serial, {_ROW_BITS}))"
+    ordered = staged.frame.coalesce(1) if staged.fits_task else staged.frame
+    serial = checkpoint(ordered.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    sizes = {} if staged.fits_task else dict(serial.groupBy(*exprs(partition)).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     first = f"array({listed(f'{start}L' for start in starts)})[{partition}]"
-    return ranked.selectExpr(f"{first} + _serial % {1 << _ROW_BITS} AS {name}", "* EXCEPT (_serial)")
+    return serial.selectExpr(f"{first} + _serial % {1 << _ROW_BITS} AS {name}", "* EXCEPT (_serial)")
 
 
 def numbered_within(
