@@ -16,8 +16,9 @@ from quadrille.operators.groups import GROUP, group_sizes, merged_groups
 from quadrille.operators.join import join_boxes
 from quadrille.operators.union import PIN, pinned
 from quadrille.operators.validation import usable_boxes
+from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import Staged, checkpoint, stage, together
+from quadrille.plans.staging import Staged, checkpoint, stage
 from quadrille.sources.store import Table
 
 _ID = ["rect_id"]

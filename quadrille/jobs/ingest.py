@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from quadrille.functions.geometry import BOX, CORNERS
 from quadrille.functions.sql import exprs
 from quadrille.operators.validation import UNUSABLE, classify_rects
-from quadrille.plans.staging import checkpoint, stage, together
+from quadrille.plans.concurrency import together
+from quadrille.plans.staging import checkpoint, stage
 from quadrille.sources.store import Table
-from quadrille.sources.text import REJECTED, LineFormat, RejectedInput, parse_lines, read_records
+from quadrille.sources.text import REJECTED, LineFormat, RejectedInput, TextInput, parse_lines
 
 
 def audit_lines(inputs: Mapping[str, tuple[DataFrame, LineFormat]], quarantine: str) -> DataFrame:
@@ -49,8 +50,9 @@ def load_text(
     """
 
     def load(name: str, path: str, layout: LineFormat) -> Table:
-        table = Table(spark, f"{folder}/{name}")
-        table.replace(read_records(spark, path, layout, rejects=f"{table.path}.rejected", strict=strict))
+        lines, table = TextInput(spark, path, layout), Table(spark, f"{folder}/{name}")
+        lines.keep_rejected(f"{table.path}.rejected", strict)
+        table.replace(lines.accepted)
         return table
 
     return dict(zip(inputs, together(spark, *(partial(load, name, *given) for name, given in inputs.items()))))

@@ -6,7 +6,8 @@ Lines that it cannot use are kept, with the reason, in a ``Table`` per input und
 with their line number as ``pos``.
 """
 
-from dataclasses import dataclass
+from concurrent.futures import Future
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,11 @@ from quadrille.operators.hull import convex_hulls
 from quadrille.operators.join import id_lists, join_windows
 from quadrille.operators.range_query import QueryWindow
 from quadrille.operators.union import outline_corners
-from quadrille.plans.staging import checkpoint, together
+from quadrille.plans.concurrency import in_background, together
+from quadrille.plans.numbering import numbered
+from quadrille.plans.staging import checkpoint
 from quadrille.sources import text
-from quadrille.sources.sinks import refuse_existing, write_lines, write_sorted_lines
+from quadrille.sources.sinks import refuse_existing, write_lines
 
 JOIN_MODES = {"points": text.POINTS_WITH_ID, "rectangles": text.RECTS_WITH_ID}
 
@@ -29,31 +32,39 @@ def rejects_path(output: str, role: str = "input") -> str:
     return f"{output.rstrip('/')}.rejected/{role}"
 
 
-@dataclass(frozen=True)
 class _Run:
-    spark: SparkSession
-    output: str
-    strict: bool
-
-    def __post_init__(self) -> None:
-        refuse_existing(self.spark, self.output)
-
-    def read(self, path: str, layout: text.LineFormat, role: str = "input", where: str = "true") -> DataFrame:
-        rejects = rejects_path(self.output, role)
-        return text.read_records(self.spark, path, layout, rejects=rejects, strict=self.strict, where=where)
+    """One run of a job. Rejected lines are stored while it computes, and before it writes."""
+
+    def __init__(self, spark: SparkSession, output: str, strict: bool):
+        refuse_existing(spark, output)
+        self.spark, self.output, self.strict = spark, output, strict
+        self._storing_rejects: list[Future] = []
+
+    def read(self, path: str, layout: text.LineFormat, role: str = "input", **options) -> DataFrame:
+        lines = text.TextInput(self.spark, path, layout, **options)
+        keep_rejected = partial(lines.keep_rejected, rejects_path(self.output, role), self.strict)
+        if self.strict:
+            keep_rejected()
+        else:
+            self._storing_rejects.append(in_background(self.spark, keep_rejected))
+        return lines.accepted
+
+    def write(self, rows: DataFrame, line: str, single_file: bool) -> DataFrame:
+        for storing in self._storing_rejects:
+            storing.result()
+        write_lines(rows, line, self.output, single_file=single_file)
+        return rows
 
     def write_pair(self, pair: DataFrame) -> DataFrame:
         ends = checkpoint(pair.selectExpr("stack(2, 1, x1, y1, 2, x2, y2) AS (pos, x, y)", "dist"))
-        write_lines(ends.coalesce(1), point_text(), self.output)
-        return ends
+        return self.write(ends, point_text(), single_file=True)
 
 
-def read_query_window(
-    spark: SparkSession, path: str, *, rejects: str | None = None, strict: bool = False
-) -> QueryWindow:
-    """The first accepted ``x1,y1,x2,y2`` line under a path."""
-    windows = text.read_records(spark, path, text.RECTS, rejects=rejects, strict=strict, with_place=True)
-    first = windows.orderBy("place").select(*BOX).first()
+def read_query_window(spark: SparkSession, path: str, rejects: str, *, strict: bool = False) -> QueryWindow:
+    """The first usable ``x1,y1,x2,y2`` line under a path; unusable ones go to the table ``rejects``."""
+    lines = text.TextInput(spark, path, text.RECTS, with_place=True)
+    lines.keep_rejected(rejects, strict)
+    first = lines.accepted.orderBy("place").select(*BOX).first()
     if first is None:
         raise ValueError(f"{path} holds no usable window")
     return QueryWindow(*first)
@@ -64,9 +75,9 @@ def range_query(
 ) -> DataFrame:
     """Write the ids of the ``id,x,y`` points strictly inside the first window, ascending."""
     run = _Run(spark, output, strict)
-    bounds = read_query_window(spark, window, rejects=rejects_path(output, "windows"), strict=strict).bounds
+    bounds = read_query_window(spark, window, rejects_path(output, "windows"), strict=strict).bounds
     found = run.read(source, text.POINTS_WITH_ID, where=inside(POINT, bounds))
-    return write_sorted_lines(found.select("id"), ["id"], "id", output, single_file=single_file)
+    return run.write(numbered(found.select("id"), ["id"]), "id", single_file)
 
 
 def join_mode(spark: SparkSession, source: str) -> str:
@@ -98,26 +109,25 @@ def spatial_join(
     lines = id_lists(join_windows(shapes, boxes), "wid", "id").selectExpr(
         "wid", "n_matches", f"{id_list_text('wid', 'ids')} AS line"
     )
-    written = write_sorted_lines(lines, ["wid"], "line", output, single_file=single_file)
-    return written.selectExpr("*", f"'{mode}' AS join_mode")
+    return run.write(numbered(lines, ["wid"]), "line", single_file).selectExpr("*", f"'{mode}' AS join_mode")
 
 
 def rectangle_union(
     spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = False
 ) -> DataFrame:
     """Merge the ``x1,y1,x2,y2`` rectangles and write the corners of their outline, sorted."""
-    boxes = _Run(spark, output, strict).read(source, text.RECTS_WITH_HEADERS)
-    corners = outline_corners(boxes).select(*POINT)
-    return write_sorted_lines(corners, POINT, point_text(), output, single_file=single_file)
+    run = _Run(spark, output, strict)
+    corners = outline_corners(run.read(source, text.RECTS_WITH_HEADERS)).select(*POINT)
+    return run.write(numbered(corners, POINT), point_text(), single_file)
 
 
 def convex_hull(
     spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = True
 ) -> DataFrame:
     """Write the corners of the convex hull of the ``x,y`` points, sorted by x and then y."""
-    points = _Run(spark, output, strict).read(source, text.POINTS)
-    vertices = convex_hulls(points).select(*POINT)
-    return write_sorted_lines(vertices, POINT, point_text(), output, single_file=single_file)
+    run = _Run(spark, output, strict)
+    vertices = convex_hulls(run.read(source, text.POINTS)).select(*POINT)
+    return run.write(numbered(vertices, POINT), point_text(), single_file)
 
 
 def closest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:

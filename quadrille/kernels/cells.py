@@ -14,7 +14,9 @@ import numpy as np
 from quadrille.kernels.columns import ranks
 from quadrille.kernels.graphs import least_connected
 
+# A cell is small if it has few pieces and their sides span a grid of few nodes per piece.
 _MOST_PIECES = 512
+_MOST_PIECES_TO_COMPARE = 64
 _GRID_NODES_PER_PIECE = 96
 _PIECES_AT_ONCE = 1 << 17
 
@@ -97,7 +99,9 @@ class Tile:
             halves += [lower._replace(cell=2 * lower.cell), upper._replace(cell=2 * upper.cell + 1)]
         return Pieces(*(np.concatenate(values, axis=-1) for values in zip(*halves))), bounds
 
-    def small_cells(self, simplify: Callable[[Pieces], Pieces]) -> Iterator[tuple[Pieces, np.ndarray]]:
+    def small_cells(
+        self, simplify: Callable[[Pieces], Pieces], most_pieces: int = _MOST_PIECES
+    ) -> Iterator[tuple[Pieces, np.ndarray]]:
         """Batches of small cells: their pieces, and a 4 x cells array of their bounds."""
         work = [(self.pieces, self.bounds)]
         while work:
@@ -105,7 +109,7 @@ class Tile:
             inner, cells = pieces.box != self.beyond, bounds.shape[1]
             count = np.bincount(pieces.cell, minlength=cells)
             columns, rows = (np.bincount(pieces.cell, inner[a::2].sum(axis=0), cells) for a in (0, 1))
-            large = (count > _MOST_PIECES) | (columns * rows > _GRID_NODES_PER_PIECE * count)
+            large = (count > most_pieces) | (columns * rows > _GRID_NODES_PER_PIECE * count)
             if (small := ~large & (count > 0)).any():
                 yield select_cells(pieces, bounds, small)
             batch = np.cumsum(count * large) // _PIECES_AT_ONCE
@@ -116,7 +120,7 @@ class Tile:
     def connected(self, corners_count: bool) -> np.ndarray:
         """For every box, the first box that a chain of touching boxes connects it to."""
         links = [np.empty((2, 0), np.int64)]
-        for pieces, _ in self.small_cells(self.drop_nested):
+        for pieces, _ in self.small_cells(self.drop_nested, _MOST_PIECES_TO_COMPARE):
             cell, box, source, _ = pieces.take(np.lexsort((pieces.box[0], pieces.cell)))
             a = b = np.arange(len(cell))
             while len(a):

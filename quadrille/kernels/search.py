@@ -5,15 +5,18 @@ by level and give up the nodes that lie beyond their current bound. Distances to
 same formula as distances to targets, so the bounds hold in doubles and ties are never lost.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from quadrille.kernels.columns import run_starts, unbounded
 
-_QUERIES_AT_ONCE = 8192
-_PAIRS_AT_ONCE = 1 << 20
+NO_MATCHES = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
+
+# Small enough for the arrays of one step to stay in the processor's cache.
+_QUERIES_AT_ONCE = 2048
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class Level(NamedTuple):
@@ -50,18 +53,18 @@ def other_tag(query, tag, level, node, box):
 def in_sector(query, tag, level, node, box):
     """Accept the points whose direction is between ``45 * tag`` and ``45 * (tag + 1)`` degrees."""
     west, south, east, north = box - query
-    west, east = np.where(tag >= 2, (-east, -west), (west, east))
-    steep = (tag == 1) | (tag == 2)
-    along_low, along_high, aside_low, aside_high = np.where(
-        steep, (south, north, west, east), (west, east, south, north)
-    )
+    across, upward = (west, east) if tag[0] < 2 else (-east, -west), (south, north)
+    (along_low, along_high), (aside_low, aside_high) = (upward, across) if tag[0] in (1, 2) else (across, upward)
     may = (aside_high >= 0) & (along_high >= aside_low) & (along_high > 0)
     return may, (aside_low >= 0) & (along_low >= aside_high) & (along_low > 0)
 
 
 def _gap(query: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    dx, dy = np.maximum(np.maximum(low - query[2:], query[:2] - high), 0)
-    return np.sqrt(dx * dx + dy * dy)
+    gaps = low - query[2:]
+    np.maximum(gaps, query[:2] - high, out=gaps)
+    np.maximum(gaps, 0, out=gaps)
+    gaps *= gaps
+    return np.sqrt(gaps[0] + gaps[1])
 
 
 class Tree:
@@ -71,7 +74,7 @@ class Tree:
     def __init__(self, boxes: np.ndarray, tags: np.ndarray):
         self.size = boxes.shape[1]
         depth = (self.size - 1).bit_length()
-        # Padding is NaN, which sorts last and fails every comparison.
+        # Padding is NaN, which fails every comparison.
         padded = np.full((5, 1 << depth), np.nan)
         padded[:4, : self.size], padded[4, : self.size] = boxes, tags
         centres, order = padded[:2] / 2 + padded[2:4] / 2, np.arange(1 << depth)
@@ -85,10 +88,11 @@ class Tree:
             along = np.where(upright[:, None], held[1], held[0])
             along[np.isnan(along)] = np.inf
             halves = np.argpartition(along, width // 2, axis=1)
-            self.splits.append((upright, along[np.arange(len(nodes)), halves[:, width // 2]]))
+            self.splits.append((1 * upright, along[np.arange(len(nodes)), halves[:, width // 2]]))
             nodes[:] = np.take_along_axis(nodes, halves, axis=1)
 
-        padded = padded[:, order]
+        padded = padded.take(order, axis=1)
+        self.position = np.argsort(order)
         self.levels = [Level(padded[:4], padded[4], padded[4], order, 1 * (order < self.size))]
         for _ in range(depth):
             box, least, greatest, first, count = self.levels[0]
@@ -99,75 +103,116 @@ class Tree:
             low, high, *rest = (merge(v[..., ::2], v[..., 1::2]) for merge, v in merges)
             self.levels.insert(0, Level(np.concatenate([low, high]), *rest))
 
-    def _landing(self, boxes: np.ndarray) -> np.ndarray:
+    def landing(self, boxes: np.ndarray) -> np.ndarray:
         """The position among the sorted targets at which each query would be filed."""
-        node = np.zeros(boxes.shape[1], np.int64)
-        for upright, cut in self.splits:
-            node = 2 * node + (np.where(upright[node], boxes[1], boxes[0]) >= cut[node])
+        every = np.arange(boxes.shape[1])
+        node = np.zeros_like(every)
+        for axis, cut in self.splits:
+            node = 2 * node + (boxes[axis[node], every] >= cut[node])
         return node
 
-    @unbounded
-    def nearest(
-        self, boxes: np.ndarray, tags: np.ndarray, limit: np.ndarray, k: int, rule: Rule
-    ) -> tuple[np.ndarray, ...]:
-        """The ``k`` nearest accepted targets of every query, up to its ``limit``.
-
-        Returns query, target, distance and rank per match, and per query the distance beyond
-        which a further target would change nothing. Under ``other_tag`` the queries of one
-        tag search together, and only the best match of them all is sure to be found.
-        """
-        team = tags if rule is other_tag else np.arange(len(tags))
-        bound = np.full(team.max() + 1, np.inf)
-        np.minimum.at(bound, team, limit)
-        touched = np.full(len(tags), self.size)
-        leaves = self.levels[-1]
-        position = np.argsort(leaves.first)
-
-        def compare(level: Level, q: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
-            query, box = boxes.take(q, axis=1), level.box.take(node, axis=1)
-            may, sure = rule(query, tags[q], level, node, box)
-            return np.where(may, _gap(query, box[:2], box[2:]), np.nan), sure, query, box
-
-        def guess(q: np.ndarray, landing: np.ndarray) -> None:
-            width = min(self.size, 8 + 4 * k)
-            if width >= k:
-                start = np.clip(landing - width // 2, 0, self.size - width)
-                dist = compare(leaves, np.repeat(q, width), (start[:, None] + np.arange(width)).ravel())[0]
-                np.fmin.at(bound, team[q], np.sort(dist.reshape(-1, width), axis=1)[:, k - 1])
-
-        def tighten(level: Level, q: np.ndarray, node: np.ndarray, sure, query, box) -> None:
-            enough = sure & (level.count[node] >= k)
-            np.fmin.at(bound, team[q], np.where(enough, _gap(query, box[2:], box[:2]), np.nan))
-            if k == 1:
-                # Nothing beats a target at distance zero except an earlier one.
-                hit = compare(leaves, q, position[level.first[node]])[0] == 0
-                np.minimum.at(touched, q[hit], level.first[node[hit]])
-
-        landing = self._landing(boxes)
-        work, found = [], []
-        for q in np.array_split(np.argsort(landing), -(-len(tags) // _QUERIES_AT_ONCE)):
-            guess(q, landing[q])
-            work.append((0, q, np.zeros(len(q), np.int64), len(q)))
+    def safe_depth(self, boxes: np.ndarray, landing: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """How far each query can follow its landing path before a branch is within its bound."""
+        every, reach = np.arange(len(bound)), bound * (1 + 1e-9) + 1e-150
+        depth, clear = np.zeros_like(every), np.ones(len(bound), bool)
+        for level, (axes, _) in enumerate(self.splits, 1):
+            other = (landing >> (len(self.splits) - level)) ^ 1
+            axis, below = axes[other >> 1], 2 - 2 * (other & 1)
+            gap = (self.levels[level].box[axis + below, other] - boxes[axis + 2 - below, every]) * (1 - below)
+            clear &= ~(gap <= reach)
+            depth += clear
+        return depth
+
+
+class Search:
+    """One search for the ``k`` nearest accepted targets of many queries, each up to its ``limit``.
+
+    Under ``other_tag`` the queries of one tag search as a team with a common bound, and only the
+    best match of them all is sure to be found.
+    """
+
+    def __init__(self, tree: Tree, boxes: np.ndarray, tags: np.ndarray, limit: np.ndarray, k: int, rule: Rule):
+        self.tree, self.boxes, self.tags, self.k, self.rule = tree, boxes, tags, k, rule
+        self.team = tags if rule is other_tag else np.arange(len(tags))
+        self.bound = np.full(self.team.max() + 1, np.inf)
+        np.minimum.at(self.bound, self.team, limit)
+        self.first_touched = np.full(len(tags), tree.size)
+
+    def _compare(self, level: Level, q: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, ...]:
+        query, box = self.boxes.take(q, axis=1), level.box.take(node, axis=1)
+        may, sure = self.rule(query, self.tags[q], level, node, box)
+        return np.where(may, _gap(query, box[:2], box[2:]), np.nan), sure, query, box
+
+    def _guess(self, q: np.ndarray, landing: np.ndarray) -> None:
+        """Bound the queries by the targets that are filed next to them."""
+        width = min(self.tree.size, 24 if self.rule is in_sector else 6 + 4 * self.k)
+        if width >= self.k:
+            start = np.clip(landing - width // 2, 0, self.tree.size - width)
+            beside = (start[:, None] + np.arange(width)).ravel()
+            dist = self._compare(self.tree.levels[-1], np.repeat(q, width), beside)[0]
+            np.fmin.at(self.bound, self.team[q], np.sort(dist.reshape(-1, width), axis=1)[:, self.k - 1])
+
+    def _tighten(self, level: Level, q: np.ndarray, node: np.ndarray, sure, query, box) -> None:
+        """Bound the queries by the far corners of nodes, and by the first target of each."""
+        enough = sure & (level.count[node] >= self.k)
+        at_most = np.where(enough, _gap(query, box[2:], box[:2]), np.nan)
+        if self.k == 1:
+            first = level.first[node]
+            dist = self._compare(self.tree.levels[-1], q, self.tree.position[first])[0]
+            at_most = np.fmin(at_most, dist)
+            # Nothing beats a target at distance zero except an earlier one.
+            np.minimum.at(self.first_touched, q[dist == 0], first[dist == 0])
+        np.fmin.at(self.bound, self.team[q], at_most)
+
+    def _descend(self, depth: int, q: np.ndarray, node: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query, target and distance of everything within bounds below the given nodes."""
+        work, usual_pairs = [(depth, q, node)], (4 + 4 * self.k) * len(q)
         while work:
-            depth, q, node, queries = work.pop()
-            level = self.levels[depth]
-            dist, *details = compare(level, q, node)
-            if len(q) > (6 + 4 * k) * queries:
-                tighten(level, q, node, *details)
-                dist[level.first[node] > touched[q]] = np.nan
-            alive = np.flatnonzero(dist <= bound[team[q]])
-            if level is leaves:
-                found.append((q[alive], level.first[node[alive]], dist[alive]))
+            depth, q, node = work.pop()
+            level = self.tree.levels[depth]
+            dist, *details = self._compare(level, q, node)
+            if len(q) > min(usual_pairs, _PAIRS_AT_ONCE):
+                self._tighten(level, q, node, *details)
+                dist[level.first[node] > self.first_touched[q]] = np.nan
+            alive = np.flatnonzero(dist <= self.bound[self.team[q]])
+            if level is self.tree.levels[-1]:
+                yield q[alive], level.first[node[alive]], dist[alive]
                 continue
-            for part in np.array_split(alive, len(alive) // _PAIRS_AT_ONCE + 1):
+            for part in _portions(alive, _PAIRS_AT_ONCE):
                 children = np.repeat(2 * node[part], 2)
                 children[1::2] += 1
-                work.append((depth + 1, np.repeat(q[part], 2), children, queries))
+                work.append((depth + 1, np.repeat(q[part], 2), children))
 
-        q, target, dist = map(np.concatenate, zip(*found))
+    def _best(self, found: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        q, target, dist = map(np.concatenate, zip(NO_MATCHES[:3], *found))
         order = np.lexsort((target, dist, q))
         rank = np.arange(len(q)) - run_starts(q[order]) + 1
-        order, rank = order[rank <= k], rank[rank <= k]
-        last = order[rank == k]
-        np.minimum.at(bound, team[q[last]], dist[last])
-        return q[order], target[order], dist[order], rank, bound[team]
+        last, kept = order[rank == self.k], order[rank <= self.k]
+        np.minimum.at(self.bound, self.team[q[last]], dist[last])
+        return q[kept], target[kept], dist[kept], rank[rank <= self.k]
+
+    @unbounded
+    def run(self) -> tuple[np.ndarray, ...]:
+        """Query, target, distance and rank per match, and per query the distance beyond which a
+        further target would change nothing."""
+        landing = self.tree.landing(self.boxes)
+        kind = self.tags if self.rule is in_sector else np.zeros_like(landing)
+        depth, matches = np.empty_like(landing), [NO_MATCHES]
+        for q in _alike(kind, landing):
+            self._guess(q, landing[q])
+            depth[q] = self.tree.safe_depth(self.boxes.take(q, axis=1), landing[q], self.bound[self.team[q]])
+        for q in _alike(kind - 4 * depth, landing):
+            start = depth[q[0]]
+            matches.append(self._best(self._descend(start, q, landing[q] >> (len(self.tree.splits) - start))))
+        return *map(np.concatenate, zip(*matches)), self.bound[self.team]
+
+
+def _portions(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _alike(kind: np.ndarray, landing: np.ndarray) -> Iterator[np.ndarray]:
+    """The queries in portions of one kind that lie near each other."""
+    order = np.argsort(landing)
+    for value in np.unique(kind):
+        yield from _portions(order[kind[order] == value], _QUERIES_AT_ONCE)

@@ -47,16 +47,14 @@ class _Search:
         return [own, np.zeros(targets.num_rows)]
 
     def run(self, queries: pa.Table, targets: pa.Table, limit: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``Tree.nearest`` for two tables."""
+        """``Search.run`` for two tables."""
         if not (queries.num_rows and targets.num_rows):
-            nothing = np.empty(0, np.int64)
-            return nothing, nothing, np.empty(0), nothing, limit.copy()
+            return *search.NO_MATCHES, limit.copy()
         order = pc.sort_indices(targets, [(_NEAR + t, "ascending") for t in self.ties]).to_numpy()
         query_tags, target_tags = self._tags(queries, targets)
         boxes = matrix(targets, prefixed(_NEAR, extent_of(self.target_columns)))
-        query, target, *rest = search.Tree(boxes[:, order], target_tags[order]).nearest(
-            matrix(queries, extent_of(self.query_columns)), query_tags, limit, self.k, self.rule
-        )
+        tree, asking = search.Tree(boxes[:, order], target_tags[order]), matrix(queries, extent_of(self.query_columns))
+        query, target, *rest = search.Search(tree, asking, query_tags, limit, self.k, self.rule).run()
         return query, order[target].astype(np.int64), *rest
 
     def rows(self, queries: pa.Table, targets: pa.Table, matches: list, reach: np.ndarray) -> pa.Table:

@@ -99,7 +99,7 @@ def _rings(boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     steps = outline_edges(outline_corners(boxes, keys), keys).repartition("tile")
     return cycle_positions(
-        steps.sortWithinPartitions("tile").selectExpr(
+        steps.sortWithinPartitions("tile", "from_x").selectExpr(
             *keys,
             "struct(from_x AS x, from_y AS y, heading) AS node",
             "struct(to_x AS x, to_y AS y, (heading + IF(ends_convex, 1, 3)) % 4 AS heading) AS successor",

@@ -2,12 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -23,11 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and context.master.split("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quadrille-"))
+    if (folder := context.getCheckpointDir()) is not None:
+        return folder
+    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    if folder is None and context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="quadrille-"))
     return context.getCheckpointDir()
 
 
@@ -48,7 +46,8 @@ def _value_bytes(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(["16L", *(_value_bytes(f"{value}.`{f.name}`", f.dataType) for f in kind)])
     if isinstance(kind, ArrayType):
-        item = _value_bytes("item", kind.elementType)
+        if (item := _value_bytes("item", kind.elementType)) == "8L":
+            return f"24L + 8L * greatest(size({value}), 0)"
         return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8L)"
     if isinstance(kind, MapType):
         keys = _value_bytes(f"map_keys({value})", ArrayType(kind.keyType))
@@ -114,11 +113,3 @@ def stage_as_table(frame: DataFrame, **aggregates: str) -> Staged:
     measured, observation = _measured(frame, aggregates)
     measured.write.parquet(path)
     return Staged(spark.read.schema(frame.schema).parquet(path), observation.get)
-
-
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps at once, so that one's idle cores serve the others."""
-    shared_folder(spark)
-    in_this_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
-        return [result.result() for result in [pool.submit(in_this_session(step)) for step in steps]]

@@ -1,18 +1,18 @@
 """The text jobs and the input checks, run on a dataset's tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, as_box, extent_of
 from quadrille.jobs import ingest, text_jobs
-from quadrille.plans.staging import together
+from quadrille.plans.concurrency import together
 from quadrille.sources.dataset import LINE_TABLES, Dataset
 
 
-def _exported(data: Dataset, *tables: str) -> list[str]:
-    return together(data.spark, *(partial(data.as_text_files, table) for table in tables))
+def _exported(data: Dataset, *tables: str, in_order: Collection[str] = ("range_lines",)) -> list[str]:
+    return together(data.spark, *(partial(data.as_text_files, table, table in in_order) for table in tables))
 
 
 def _run(job: Callable[..., DataFrame], data: Dataset, *tables: str, **options) -> DataFrame:
@@ -39,7 +39,7 @@ def rect_join_job(spark: SparkSession, folder: str) -> DataFrame:
 def join_auto_mode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Both joins through the one entry point that tells an input's kind from its first line."""
     data, names = Dataset(spark, folder), ("point_lines", "rect_lines")
-    windows, *sources = _exported(data, "window_lines", *names)
+    windows, *sources = _exported(data, "window_lines", *names, in_order=names)
 
     def join(name: str, source: str) -> DataFrame:
         written = text_jobs.spatial_join(spark, source, windows, data.new_path("spatial_join"))

@@ -13,7 +13,8 @@ from quadrille.operators.join import points_per_key
 from quadrille.operators.outline import box_corners
 from quadrille.operators.range_query import points_in_window
 from quadrille.operators.validation import usable_points
-from quadrille.plans.staging import checkpoint, together
+from quadrille.plans.concurrency import together
+from quadrille.plans.staging import checkpoint
 from quadrille.queries.joins import STANDARD_WINDOWS
 from quadrille.sources import text
 from quadrille.sources.dataset import Dataset

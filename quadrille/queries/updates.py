@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.functions.geometry import CORNERS, POINT
 from quadrille.jobs.edits import StoredGroups, StoredJoin, StoredRectangles
 from quadrille.jobs.text_jobs import read_query_window
-from quadrille.plans.staging import together
+from quadrille.plans.concurrency import together
 from quadrille.sources.dataset import Dataset
 from quadrille.streaming.joins import HourlyCounts, LatestPositions, PointMatches, RectangleLists
 from quadrille.streaming.range_query import RangeWatch
@@ -46,7 +46,7 @@ def stream_range_query(spark: SparkSession, folder: str) -> DataFrame:
     output = data.new_path("range_watch")
     window, lines = together(
         spark,
-        lambda: read_query_window(spark, data.as_text_files("range_lines"), rejects=f"{output}/rejected_windows"),
+        lambda: read_query_window(spark, data.as_text_files("range_lines"), f"{output}/rejected_windows"),
         lambda: data.as_stream("point_lines"),
     )
     return RangeWatch(spark, output, window).catch_up(lines)

@@ -83,10 +83,13 @@ class Dataset:
         """An unused path on shared storage for the output of one run."""
         return scratch_path(self.spark, name)
 
-    def as_text_files(self, name: str) -> str:
-        """Export a table of lines to text files, in order, and return their folder."""
-        path = self.new_path(name)
-        write_lines(self.table(name).orderBy("line_no"), "line", path)
+    def as_text_files(self, name: str, in_order: bool = True) -> str:
+        """Export a table of lines to text files and return their folder.
+
+        A job to which the order of the lines means nothing can spare itself the sort.
+        """
+        lines, path = self.table(name), self.new_path(name)
+        write_lines(lines.orderBy("line_no") if in_order else lines, "line", path)
         return path
 
     def as_stream(self, name: str, *columns: str, batches: int = 2) -> DataFrame:

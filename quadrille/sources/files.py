@@ -9,6 +9,7 @@ class Location:
     """A file or folder on a file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,4 +39,4 @@ class Location:
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)

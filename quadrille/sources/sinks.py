@@ -1,10 +1,7 @@
 """Ordered text output."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.plans.numbering import numbered
 from quadrille.sources.files import Location
 
 
@@ -14,22 +11,11 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output {path} exists already")
 
 
-def write_lines(rows: DataFrame, text: str, path: str) -> None:
-    """Write the SQL ``text`` of each row to a new folder, a file per partition.
+def write_lines(rows: DataFrame, text: str, path: str, *, single_file: bool = False) -> None:
+    """Write the SQL ``text`` of each row to a new folder, as a file per partition and in order.
 
-    Files appear, followed by the marker ``_SUCCESS``, only once all tasks have succeeded.
+    For a ``single_file``, one task writes all rows in the order of their ``pos``. Files appear,
+    followed by the marker ``_SUCCESS``, only once all tasks have succeeded.
     """
+    rows = rows.coalesce(1).sortWithinPartitions("pos") if single_file else rows
     rows.selectExpr(f"string({text})").write.mode("errorifexists").text(path)
-
-
-def write_sorted_lines(
-    rows: DataFrame, order: Sequence[str], text: str, path: str, *, single_file: bool = False
-) -> DataFrame:
-    """Write a line per row so that the files, read by name, are in ``order``.
-
-    The sort is distributed; ``single_file`` then makes one task write everything. Returns the
-    rows with their line number as ``pos``.
-    """
-    ranked = numbered(rows, order)
-    write_lines(ranked.coalesce(1).sortWithinPartitions("pos") if single_file else ranked, text, path)
-    return ranked

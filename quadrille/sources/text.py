@@ -95,40 +95,38 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    layout: LineFormat,
-    *,
-    rejects: str | None = None,
-    strict: bool = False,
-    where: str = "true",
-    with_place: bool = False,
-) -> DataFrame:
-    """The typed fields of the accepted lines that satisfy ``where``. The text is parsed once.
-
-    Rejected lines replace the ``Table`` at ``rejects``, with their file and verdict; if
-    ``strict``, any of them then raises ``RejectedInput``. ``with_place`` adds a column ``place``
-    that sorts in the order of the lines.
+class TextInput:
+    """The lines under a path, parsed once and divided into ``accepted`` and ``rejected``.
+
+    ``accepted`` has the typed fields of the usable lines that satisfy ``where``, and on request
+    a column ``place`` that sorts in their order. ``rejected`` has file, line and verdict.
     """
-    parsed = parse_lines(read_lines(spark, path), layout)
-    fields = parsed.columns[parsed.columns.index("verdict") + 1 :]
-    staged = stage(
-        parsed.where(f"{REJECTED} OR verdict = 'ok' AND {where}").selectExpr(
-            *fields,
-            *(["struct(file, place) AS place"] if with_place else []),
-            f"IF({REJECTED}, struct(file, line, verdict), NULL) AS rejected",
-        ),
-        rejected="count(rejected)",
-    )
-    rejected = staged.frame.where("rejected IS NOT NULL").select("rejected.*")
-    if rejects is not None:
-        table = Table(spark, rejects)
-        if staged.measures["rejected"] or table.exists:
-            table.replace(rejected)
-    if strict and staged.measures["rejected"]:
-        example = rejected.first()
-        raise RejectedInput(
-            f"{staged.measures['rejected']} unusable lines in {path}, such as {example.line!r} ({example.verdict})"
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: LineFormat, *, where: str = "true", with_place: bool = False
+    ):
+        parsed = parse_lines(read_lines(spark, path), layout)
+        fields = parsed.columns[parsed.columns.index("verdict") + 1 :]
+        staged = stage(
+            parsed.where(f"{REJECTED} OR verdict = 'ok' AND ({where})").selectExpr(
+                *fields,
+                *(["struct(file, place) AS place"] if with_place else []),
+                f"IF({REJECTED}, struct(file, line, verdict), NULL) AS rejected",
+            ),
+            rejected="count(rejected)",
         )
-    return staged.frame.where("rejected IS NULL").drop("rejected")
+        self.path, self.n_rejected = path, staged.measures["rejected"]
+        self.accepted = staged.frame.where("rejected IS NULL").drop("rejected")
+        self.rejected = staged.frame.where("rejected IS NOT NULL").select("rejected.*")
+
+    def keep_rejected(self, table_path: str, strict: bool = False) -> None:
+        """Make the rejected lines the content of a ``Table``; if ``strict``, any is an error."""
+        table = Table(self.rejected.sparkSession, table_path)
+        if self.n_rejected or table.exists:
+            table.replace(self.rejected)
+        if self.n_rejected and strict:
+            example = self.rejected.first()
+            raise RejectedInput(
+                f"{self.n_rejected} unusable lines in {self.path}, such as {example.line!r} ({example.verdict}); "
+                f"all are in {table_path}"
+            )

@@ -11,8 +11,9 @@ from quadrille.operators.hull_measures import hull_spans
 from quadrille.operators.join import join_boxes, join_points, join_within_distance
 from quadrille.operators.union import dissolve, outline_corners
 from quadrille.operators.validation import usable_boxes, usable_points
+from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage, together
+from quadrille.plans.staging import checkpoint, stage
 from quadrille.sources.store import Table
 from quadrille.streaming.job import StreamJob
 

@@ -1,9 +1,10 @@
-"""Sessions for the tests."""
+"""Sessions and data that the tests share."""
 
 import pytest
 from pyspark.sql import SparkSession
 
 from quadrille.plans import limits
+from tests import samples
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,9 @@ def cramped(spark):
 def session(request):
     """Each of the two sessions in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    """The folder of a small dataset with ties, repeats and unusable rows."""
+    return samples.write_dataset(samples.awkward(), tmp_path_factory.mktemp("awkward"))

@@ -31,7 +31,7 @@ _DAMAGED_LINES = (
     "1,0X10,2,3,4",
     "1,٥,2,3,4",
     "1,,2,3,4",
-    "1,2 ,2,3,4",
+    "1,2\u00a0,2,3,4",
     "1,2 2,2,3,4",
 )
 

@@ -3,6 +3,7 @@
 import math
 import os
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from quadrille.queries import over_usable_rows
 from quadrille.sources.dataset import SCHEMAS
+from quadrille.sources.files import Location
 
 POINTS = "x double, y double"
 BOXES = "xmin double, ymin double, xmax double, ymax double"
@@ -35,6 +37,22 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_before_publishing(path_part: str):
+    """A context in which a change to the matching table is written but never published."""
+    publish = Location.publish_text
+
+    def publish_or_stop(location: Location, text: str) -> None:
+        if path_part in location.path:
+            raise Stopped
+        publish(location, text)
+
+    return mock.patch.object(Location, "publish_text", publish_or_stop)
+
+
 class Plain:
     """A dataset's tables, and the views of their usable rows, in DuckDB."""
 
