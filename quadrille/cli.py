@@ -29,8 +29,11 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("range", text_jobs.range_query, "source", "window")
-    command("join", text_jobs.spatial_join, "source", "windows").add_argument("--mode", choices=text_jobs.JOIN_MODES)
-    command("union", text_jobs.rectangle_union, "source")
+    join = command("join", text_jobs.spatial_join, "source", "windows")
+    join.add_argument("--mode", choices=text_jobs.JOIN_MODES, help="by default, the first line decides")
+    join.add_argument("--ids-per-line", type=int, help="continue longer lists in further lines")
+    union = command("union", text_jobs.rectangle_union, "source")
+    union.add_argument("--all-nodes", action="store_true", help="keep the nodes on straight edges")
     command("hull", text_jobs.convex_hull, "source")
     command("closest-pair", text_jobs.closest_pair, "source", many_lines=False)
     command("farthest-pair", text_jobs.farthest_pair, "source", many_lines=False)

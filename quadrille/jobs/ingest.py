@@ -52,7 +52,7 @@ def load_text(
     def load(name: str, path: str, layout: LineFormat) -> Table:
         lines, table = TextInput(spark, path, layout), Table(spark, f"{folder}/{name}")
         lines.keep_rejected(f"{table.path}.rejected", strict)
-        table.replace(lines.accepted)
+        table.replace(lines.accepted.frame)
         return table
 
     return dict(zip(inputs, together(spark, *(partial(load, name, *given) for name, given in inputs.items()))))

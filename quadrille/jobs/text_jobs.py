@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT, inside
 from quadrille.functions.text import id_list_text, point_text
-from quadrille.operators import closest, hull_measures
-from quadrille.operators.hull import convex_hulls
-from quadrille.operators.join import id_lists, join_windows
+from quadrille.operators import closest, hull, hull_measures
+from quadrille.operators.join import id_list_parts, id_lists, join_windows
+from quadrille.operators.outline import outline_nodes
 from quadrille.operators.range_query import QueryWindow
 from quadrille.operators.union import outline_corners
 from quadrille.plans.concurrency import in_background, together
 from quadrille.plans.numbering import numbered
-from quadrille.plans.staging import checkpoint
+from quadrille.plans.staging import Staged, checkpoint
 from quadrille.sources import text
 from quadrille.sources.sinks import refuse_existing, write_lines
 
@@ -40,7 +40,7 @@ class _Run:
         self.spark, self.output, self.strict = spark, output, strict
         self._storing_rejects: list[Future] = []
 
-    def read(self, path: str, layout: text.LineFormat, role: str = "input", **options) -> DataFrame:
+    def read(self, path: str, layout: text.LineFormat, role: str = "input", **options) -> Staged:
         lines = text.TextInput(self.spark, path, layout, **options)
         keep_rejected = partial(lines.keep_rejected, rejects_path(self.output, role), self.strict)
         if self.strict:
@@ -64,7 +64,7 @@ def read_query_window(spark: SparkSession, path: str, rejects: str, *, strict: b
     """The first usable ``x1,y1,x2,y2`` line under a path; unusable ones go to the table ``rejects``."""
     lines = text.TextInput(spark, path, text.RECTS, with_place=True)
     lines.keep_rejected(rejects, strict)
-    first = lines.accepted.orderBy("place").select(*BOX).first()
+    first = lines.accepted.frame.orderBy("place").select(*BOX).first()
     if first is None:
         raise ValueError(f"{path} holds no usable window")
     return QueryWindow(*first)
@@ -77,7 +77,7 @@ def range_query(
     run = _Run(spark, output, strict)
     bounds = read_query_window(spark, window, rejects_path(output, "windows"), strict=strict).bounds
     found = run.read(source, text.POINTS_WITH_ID, where=inside(POINT, bounds))
-    return run.write(numbered(found.select("id"), ["id"]), "id", single_file)
+    return run.write(numbered(found.narrowed(found.frame.select("id")), ["id"]), "id", single_file)
 
 
 def join_mode(spark: SparkSession, source: str) -> str:
@@ -92,6 +92,7 @@ def spatial_join(
     output: str,
     *,
     mode: str | None = None,
+    ids_per_line: int | None = None,
     strict: bool = False,
     single_file: bool = False,
 ) -> DataFrame:
@@ -99,26 +100,40 @@ def spatial_join(
 
     ``id,x,y`` points match the ``wid,x1,y1,x2,y2`` windows that they lie strictly inside, and
     ``id,x1,y1,x2,y2`` rectangles those that they touch. Without a ``mode``, the first line of
-    the source decides which it holds.
+    the source decides which it holds. With ``ids_per_line``, a longer list goes on in further
+    lines, so that no task ever holds all of a window's matches.
     """
     run = _Run(spark, output, strict)
     mode = mode or join_mode(spark, source)
     shapes, boxes = together(
         spark, lambda: run.read(source, JOIN_MODES[mode]), lambda: run.read(windows, text.WINDOWS, "windows")
     )
-    lines = id_lists(join_windows(shapes, boxes), "wid", "id").selectExpr(
-        "wid", "n_matches", f"{id_list_text('wid', 'ids')} AS line"
-    )
-    return run.write(numbered(lines, ["wid"]), "line", single_file).selectExpr("*", f"'{mode}' AS join_mode")
+    matches = join_windows(shapes.frame, boxes.frame)
+    if ids_per_line:
+        lists, order = id_list_parts(matches, ["wid"], "id", ids_per_line), ["wid", "part"]
+    else:
+        lists, order = id_lists(matches, ["wid"], "id"), ["wid"]
+    lines = lists.selectExpr(*order, "n_matches", f"{id_list_text('wid', 'ids')} AS line")
+    return run.write(numbered(lines, order), "line", single_file).selectExpr("*", f"'{mode}' AS join_mode")
 
 
 def rectangle_union(
-    spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    all_nodes: bool = False,
+    strict: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Merge the ``x1,y1,x2,y2`` rectangles and write the corners of their outline, sorted."""
+    """Merge the ``x1,y1,x2,y2`` rectangles and write the corners of their outline, sorted.
+
+    ``all_nodes`` adds the points on straight edges at which rectangles meet.
+    """
     run = _Run(spark, output, strict)
-    corners = outline_corners(run.read(source, text.RECTS_WITH_HEADERS)).select(*POINT)
-    return run.write(numbered(corners, POINT), point_text(), single_file)
+    boxes = run.read(source, text.RECTS_WITH_HEADERS)
+    corners = outline_nodes(boxes.frame) if all_nodes else outline_corners(boxes)
+    return run.write(numbered(corners.select(*POINT), POINT), point_text(), single_file)
 
 
 def convex_hull(
@@ -126,17 +141,17 @@ def convex_hull(
 ) -> DataFrame:
     """Write the corners of the convex hull of the ``x,y`` points, sorted by x and then y."""
     run = _Run(spark, output, strict)
-    vertices = convex_hulls(run.read(source, text.POINTS)).select(*POINT)
+    vertices = hull.convex_hull(run.read(source, text.POINTS).frame).select(*POINT)
     return run.write(numbered(vertices, POINT), point_text(), single_file)
 
 
 def closest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the two different ``x,y`` points that lie closest together, the lesser first."""
     run = _Run(spark, output, strict)
-    return run.write_pair(closest.closest_pair(run.read(source, text.POINTS)))
+    return run.write_pair(closest.closest_pair(run.read(source, text.POINTS).frame))
 
 
 def farthest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the two ``x,y`` points that lie farthest apart, the lesser first."""
     run = _Run(spark, output, strict)
-    return run.write_pair(hull_measures.farthest_pair(run.read(source, text.POINTS)))
+    return run.write_pair(hull_measures.farthest_pair(run.read(source, text.POINTS).frame))

@@ -14,10 +14,6 @@ import numpy as np
 from quadrille.kernels.columns import ranks
 from quadrille.kernels.graphs import least_connected
 
-# A cell is small if it has few pieces and their sides span a grid of few nodes per piece.
-_MOST_PIECES = 512
-_MOST_PIECES_TO_COMPARE = 64
-_GRID_NODES_PER_PIECE = 96
 _PIECES_AT_ONCE = 1 << 17
 
 
@@ -34,6 +30,30 @@ class Pieces(NamedTuple):
         return Pieces(*(values.take(which, axis=-1) for values in self))
 
 
+class Load(NamedTuple):
+    """Per cell: its pieces, their upright and level sides within it, the pieces with a corner in
+    it, and the boxes that cover only a part of it."""
+
+    pieces: np.ndarray
+    columns: np.ndarray
+    rows: np.ndarray
+    cornered: np.ndarray
+    weight: np.ndarray
+
+    def allows_comparison(self) -> np.ndarray:
+        """The pieces are few enough to try them against each other."""
+        return self.pieces <= 40
+
+    def allows_grid(self) -> np.ndarray:
+        """The sides span a grid with few nodes per piece."""
+        return (self.pieces <= 512) & (self.columns * self.rows <= 96 * self.pieces)
+
+    def is_banded(self) -> np.ndarray:
+        """There are many pieces, but nearly all run right across the cell."""
+        few_corners = self.cornered <= np.minimum(self.pieces / 8, 512)
+        return (self.pieces > 512) & few_corners & (self.weight <= 16 * self.pieces)
+
+
 class Tile:
     """The boxes (a 4 x n array) of one tile; boxes of different groups never meet."""
 
@@ -99,17 +119,22 @@ class Tile:
             halves += [lower._replace(cell=2 * lower.cell), upper._replace(cell=2 * upper.cell + 1)]
         return Pieces(*(np.concatenate(values, axis=-1) for values in zip(*halves))), bounds
 
+    def load(self, pieces: Pieces, cells: int) -> Load:
+        """What each of the cells holds."""
+        inner = pieces.box != self.beyond
+        upright, level = inner[::2].sum(axis=0), inner[1::2].sum(axis=0)
+        amounts = (None, upright, level, (upright > 0) & (level > 0), pieces.weight * inner.any(axis=0))
+        return Load(*(np.bincount(pieces.cell, amount, cells) for amount in amounts))
+
     def small_cells(
-        self, simplify: Callable[[Pieces], Pieces], most_pieces: int = _MOST_PIECES
+        self, simplify: Callable[[Pieces], Pieces], is_small: Callable[[Load], np.ndarray]
     ) -> Iterator[tuple[Pieces, np.ndarray]]:
         """Batches of small cells: their pieces, and a 4 x cells array of their bounds."""
         work = [(self.pieces, self.bounds)]
         while work:
             pieces, bounds = work.pop()
-            inner, cells = pieces.box != self.beyond, bounds.shape[1]
-            count = np.bincount(pieces.cell, minlength=cells)
-            columns, rows = (np.bincount(pieces.cell, inner[a::2].sum(axis=0), cells) for a in (0, 1))
-            large = (count > most_pieces) | (columns * rows > _GRID_NODES_PER_PIECE * count)
+            load = self.load(pieces, bounds.shape[1])
+            count, large = load.pieces, ~is_small(load)
             if (small := ~large & (count > 0)).any():
                 yield select_cells(pieces, bounds, small)
             batch = np.cumsum(count * large) // _PIECES_AT_ONCE
@@ -120,7 +145,7 @@ class Tile:
     def connected(self, corners_count: bool) -> np.ndarray:
         """For every box, the first box that a chain of touching boxes connects it to."""
         links = [np.empty((2, 0), np.int64)]
-        for pieces, _ in self.small_cells(self.drop_nested, _MOST_PIECES_TO_COMPARE):
+        for pieces, _ in self.small_cells(self.drop_nested, Load.allows_comparison):
             cell, box, source, _ = pieces.take(np.lexsort((pieces.box[0], pieces.cell)))
             a = b = np.arange(len(cell))
             while len(a):

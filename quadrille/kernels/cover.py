@@ -4,12 +4,13 @@ Every reader yields columns of equal length, of which the first names an input r
 group that the result belongs to.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from quadrille.kernels.cells import Pieces, Tile, select_cells
+from quadrille.kernels.cells import Load, Pieces, Tile, select_cells
 from quadrille.kernels.columns import run_heads, run_starts, unbounded
 
 # The quadrants around a point, as bits, and the sets of covered ones that make it a corner.
@@ -65,22 +66,26 @@ def _grids_of(tile: Tile, pieces: Pieces, bounds: np.ndarray) -> Grids:
     return Grids(source, *lines, bounds, depth)
 
 
-def _grids(tile: Tile, simplify: Callable[[Pieces], Pieces]) -> Iterator[Grids]:
-    for pieces, bounds in tile.small_cells(simplify):
-        inner = pieces.box != tile.beyond
-        sides = (np.bincount(pieces.cell, inner[axis::2].sum(axis=0)) + 2 for axis in (0, 1))
-        columns, rows = (np.ceil(np.log2(count)).astype(np.int64) for count in sides)
-        for wide, high in set(zip(columns.tolist(), rows.tolist())):
-            alike = (columns == wide) & (rows == high)
-            batch = (np.cumsum(alike) << (wide + high)) // _NODES_AT_ONCE
-            for number in np.unique(batch[alike]):
-                yield _grids_of(tile, *select_cells(pieces, bounds, alike & (batch == number)))
+def _grids_among(tile: Tile, pieces: Pieces, bounds: np.ndarray) -> Iterator[Grids]:
+    """The grids of those cells that allow one, in batches of similar shape."""
+    load = tile.load(pieces, bounds.shape[1])
+    columns, rows = (np.ceil(np.log2(count + 2)).astype(np.int64) for count in (load.columns, load.rows))
+    for wide, high in set(zip(columns.tolist(), rows.tolist())):
+        alike = (columns == wide) & (rows == high) & load.allows_grid()
+        batch = (np.cumsum(alike) << (wide + high)) // _NODES_AT_ONCE
+        for number in np.unique(batch[alike]):
+            yield _grids_of(tile, *select_cells(pieces, bounds, alike & (batch == number)))
+
+
+def _grids(tile: Tile) -> Iterator[Grids]:
+    for cells in tile.small_cells(tile.drop_nested, Load.allows_grid):
+        yield from _grids_among(tile, *cells)
 
 
 def corners(tile: Tile) -> Iterator[Columns]:
     """x, y and covered quadrants of every corner of the outline."""
     is_corner = np.isin(np.arange(16), CONVEX + CONCAVE + PINCHED)
-    for grids in _grids(tile, tile.drop_nested):
+    for grids in _grids(tile):
         on = (grids.depth > 0).view(np.uint8)
         around = NE * on[:, 1:, 1:] + NW * on[:, :-1, 1:] + SW * on[:, :-1, :-1] + SE * on[:, 1:, :-1]
         cell, i, j = np.unravel_index(np.flatnonzero(is_corner[around]), around.shape)
@@ -91,7 +96,7 @@ def corners(tile: Tile) -> Iterator[Columns]:
 
 def measures(tile: Tile) -> Iterator[Columns]:
     """Covered area and length of outline per cell."""
-    for grids in _grids(tile, tile.drop_nested):
+    for grids in _grids(tile):
         on, (width, height) = grids.depth > 0, grids.sizes()
         upright = np.einsum("cij,cj->ci", on[:, 1:] != on[:, :-1], height) * np.isfinite(grids.x[:, 1:])
         level = np.einsum("cij,ci->cj", on[..., 1:] != on[..., :-1], width) * np.isfinite(grids.y[:, 1:])
@@ -101,7 +106,7 @@ def measures(tile: Tile) -> Iterator[Columns]:
 
 def patches(tile: Tile) -> Iterator[Columns]:
     """Bounds of boxes that do not overlap and together cover the same ground."""
-    for grids in _grids(tile, tile.drop_nested):
+    for grids in _grids(tile):
         changes = np.flatnonzero(np.diff((grids.depth > 0).ravel(), prepend=False))
         cell, i, bottom = np.unravel_index(changes[::2], grids.depth.shape)
         top = changes[1::2] % grids.depth.shape[2]
@@ -115,15 +120,53 @@ def patches(tile: Tile) -> Iterator[Columns]:
         yield grids.source[c[real]], *box[:, real]
 
 
+def _banded_depths(tile: Tile, pieces: Pieces, bounds: np.ndarray) -> Columns:
+    """Depths and their areas in a cell that many boxes cross, as under a pile of near copies.
+
+    Between the heights of two corners, depth is a function of x plus a function of y. Its
+    distribution is the convolution of theirs (Barbay et al., COCOON 2017).
+    """
+    sizes, places = [], []
+    for axis, values in enumerate(tile.axes):
+        lines, place = np.unique(pieces.box[axis::2], return_inverse=True)
+        sizes.append(np.append(np.diff(np.clip(values[lines], *bounds[axis::2])), 0))
+        places.append(place.reshape(2, -1))
+    (left, right), (bottom, top), weight = *places, pieces.weight
+
+    def covering(starts: np.ndarray, ends: np.ndarray, chosen: np.ndarray, count: int) -> np.ndarray:
+        steps = np.bincount(starts[chosen], weight[chosen], count) - np.bincount(ends[chosen], weight[chosen], count)
+        return steps.cumsum().astype(np.int64)
+
+    spans = pieces.box == tile.beyond
+    across, upward = spans[::2].all(axis=0), spans[1::2].all(axis=0)
+    cornered = np.flatnonzero(~across & ~upward)
+    by_row = covering(bottom, top, across, len(sizes[1]))
+    by_column = covering(left, right, upward & ~across, len(sizes[0]))
+    least = weight[across & upward].sum()
+    areas = np.zeros(weight.sum() - least + 1)
+    for low, high in pairwise(np.unique([0, len(by_row) - 1, *bottom[cornered], *top[cornered]])):
+        active = cornered[(bottom[cornered] <= low) & (low < top[cornered])]
+        columns, rows = (by_column + covering(left, right, active, len(by_column)))[:-1], by_row[low:high]
+        part = np.convolve(
+            np.bincount(columns - columns.min(), sizes[0][:-1]), np.bincount(rows - rows.min(), sizes[1][low:high])
+        )
+        start = columns.min() + rows.min() - least
+        areas[start : start + len(part)] += part
+    return np.flatnonzero(areas) + least, areas[areas > 0]
+
+
+def _grid_depths(grids: Grids) -> Columns:
+    width, height = grids.sizes()
+    real = (grids.depth > 0) & (width > 0)[:, :, None] & (height > 0)[:, None, :]
+    depth, area = grids.depth[real], (width[:, :, None] * height[:, None, :])[real]
+    found = np.unique(depth)
+    return found, np.bincount(np.searchsorted(found, depth), area).astype(float)
+
+
 def depths(tile: Tile) -> Iterator[Columns]:
     """Every number of boxes that cover some ground, with the area of that ground."""
-    for grids in _grids(tile, tile.add_up_equal):
-        width, height = grids.sizes()
-        real = (grids.depth > 0) & (width > 0)[:, :, None] & (height > 0)[:, None, :]
-        depth, area = grids.depth[real], (width[:, :, None] * height[:, None, :])[real]
-        if depth.max(initial=0) < _NODES_AT_ONCE:
-            found = np.flatnonzero(np.bincount(depth))
-            yield np.zeros_like(found), found, np.bincount(depth, area)[found].astype(float)
-        else:
-            found, index = np.unique(depth, return_inverse=True)
-            yield np.zeros_like(found), found, np.bincount(index, area)
+    for pieces, bounds in tile.small_cells(tile.add_up_equal, lambda load: load.allows_grid() | load.is_banded()):
+        banded = np.flatnonzero(tile.load(pieces, bounds.shape[1]).is_banded())
+        parts = [_banded_depths(tile, pieces.take(pieces.cell == cell), bounds[:, cell]) for cell in banded]
+        for depth, area in (*parts, *map(_grid_depths, _grids_among(tile, pieces, bounds))):
+            yield np.zeros_like(depth[depth > 0]), depth[depth > 0], area[depth > 0]

@@ -51,10 +51,14 @@ def other_tag(query, tag, level, node, box):
 
 
 def in_sector(query, tag, level, node, box):
-    """Accept the points whose direction is between ``45 * tag`` and ``45 * (tag + 1)`` degrees."""
+    """Accept the points whose direction is between ``45 * tag`` and ``45 * (tag + 1)`` degrees.
+
+    The queries of one call have the same tag.
+    """
     west, south, east, north = box - query
-    across, upward = (west, east) if tag[0] < 2 else (-east, -west), (south, north)
-    (along_low, along_high), (aside_low, aside_high) = (upward, across) if tag[0] in (1, 2) else (across, upward)
+    across = (-east, -west) if 2 <= tag[0] <= 5 else (west, east)
+    upward = (-north, -south) if tag[0] >= 4 else (south, north)
+    (along_low, along_high), (aside_low, aside_high) = (upward, across) if tag[0] % 4 in (1, 2) else (across, upward)
     may = (aside_high >= 0) & (along_high >= aside_low) & (along_high > 0)
     return may, (aside_low >= 0) & (along_low >= aside_high) & (along_low > 0)
 

@@ -10,7 +10,7 @@ from quadrille.kernels.columns import matrix, ranks
 from quadrille.operators.graph import connected_components, relabelled
 from quadrille.operators.union import PIN, as_tile, cut_into_tiles, pinned, union_measures
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.staging import stage
 from quadrille.plans.tiling import TILE_BOX
 
 GROUP = ("group_x", "group_y")
@@ -41,8 +41,8 @@ def merged_groups(boxes: DataFrame, *, corners_count: bool = True) -> DataFrame:
     area) that share a stretch of edge. Each tile connects its own pieces, and only the parts
     that cross tile borders go through the graph step.
     """
-    rows = stage(pinned(boxes))
-    tiling, pieces = cut_into_tiles(rows.narrowed(rows.frame.select(*BOX, *PIN)))
+    rows = stage(boxes)
+    tiling, pieces = cut_into_tiles(rows.narrowed(rows.frame.select(*BOX)))
     parts = stage(
         tiling.each_tile(pieces, lambda tile: _parts_of_tile(tile, corners_count), _PARTS).selectExpr(
             "* EXCEPT (x, y)", "struct(x AS group_x, y AS group_y) AS _part"
@@ -53,7 +53,7 @@ def merged_groups(boxes: DataFrame, *, corners_count: bool = True) -> DataFrame:
         .selectExpr("_part AS a", "lag(_part) OVER (PARTITION BY pin_x, pin_y ORDER BY _part) AS b")
         .where("a != b")
     )
-    in_parts = attach(rows.frame, parts.narrowed(parts.frame.where("at_home").select(*PIN, "_part")), PIN)
+    in_parts = attach(pinned(rows.frame), parts.narrowed(parts.frame.where("at_home").select(*PIN, "_part")), PIN)
     whole = relabelled(in_parts, stage(connected_components(links)), "_part")
     return whole.select(*boxes.columns, "_part.*")
 
@@ -65,8 +65,8 @@ def group_sizes(grouped: DataFrame, id_column: str) -> DataFrame:
 
 def group_measures(boxes: DataFrame) -> DataFrame:
     """Per merged shape: its number of boxes, its extent, and its area and perimeter."""
-    grouped = checkpoint(merged_groups(boxes.select(*BOX)))
-    extents = grouped.groupBy(*GROUP).agg(
+    grouped = stage(merged_groups(boxes.select(*BOX)))
+    extents = grouped.frame.groupBy(*GROUP).agg(
         *exprs("count(*) AS n_rects", "max(xmax) - min(xmin) AS width", "max(ymax) - min(ymin) AS height")
     )
     return extents.join(union_measures(grouped, GROUP), list(GROUP))

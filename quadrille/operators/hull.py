@@ -1,8 +1,9 @@
 """Convex hulls, overall or per key, with strict corners judged exactly.
 
 Every batch of the input is first cut down to its own hull where it is read, so little is
-shuffled. Keys whose remaining points fit a task are then finished in one. A key with more,
-such as a long curved coast, is never gathered: its chains are straightened block by block.
+shuffled. Keys whose remaining points fit a task are then finished in one, and the others are
+cut down again. A key that no longer shrinks, such as a long curved coast, is never gathered: its
+chains are straightened block by block.
 
 A hull is a row per vertex: ``pos`` (from 1 at the least vertex, counter-clockwise),
 ``n_vertices``, ``x``, ``y``, the neighbours ``prev_x``, ``prev_y``, ``next_x``, ``next_y``, and
@@ -29,8 +30,8 @@ from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, checkpoint, stage, stage_as_table
 
 PREVIOUS, NEXT = prefixed("prev_", POINT), prefixed("next_", POINT)
-# The key that stands in when all points form one group.
-EVERYTHING = "_everything"
+# The keys that stand in when all points form one group.
+ONE_GROUP = ("_everything",)
 
 # A key with no more points per layer than this in a batch has few to lose there.
 _USUAL_VERTICES = 16
@@ -40,11 +41,11 @@ _VERTEX = "layer int, pos int, n_vertices int, " + listed(
 
 
 def as_one_group(points: DataFrame) -> DataFrame:
-    """The locations, all under the key ``EVERYTHING``."""
-    return points.selectExpr(f"true AS {EVERYTHING}", *POINT)
+    """The locations, all under the keys ``ONE_GROUP``."""
+    return points.selectExpr(f"true AS {ONE_GROUP[0]}", *POINT)
 
 
-def _outermost_per_batch(points: DataFrame, keys: Sequence[str], layers: int) -> DataFrame:
+def hull_candidates(points: DataFrame, keys: Sequence[str], layers: int = 1) -> DataFrame:
     """Drop points that lie too deep within their own batch; among more they only lie deeper."""
 
     def is_outermost(*columns: pa.Array) -> pa.Array:
@@ -145,30 +146,39 @@ def _hulls_in_blocks(locations: DataFrame, keys: Sequence[str], layer: int) -> D
 
 
 def _peel(points: Staged, keys: Sequence[str], layers: range) -> DataFrame:
+    if points.fits_task:
+        return _layers_in_tasks(points.frame, keys, layers)
     limit = Limits(points.frame.sparkSession).task_rows
-    large = not points.fits_task and stage(
-        points.frame.groupBy(*keys)
-        .agg(*exprs(f"count(*) > {limit} AND (min(x) < max(x) OR min(y) < max(y)) AS _large"))
-        .where("_large")
-    )
-    if not (large and large.rows):
+    large = stage(points.frame.groupBy(*keys).count().where(f"count > {limit}"), points="sum(count)")
+    if not large.rows:
         return _layers_in_tasks(points.frame, keys, layers)
 
-    locations = checkpoint(attach(points.frame, large, keys, "semi").distinct())
-    outer = checkpoint(_hulls_in_blocks(locations, keys, layers[0]))
-    found = _layers_in_tasks(attach(points.frame, large, keys, "anti"), keys, layers).union(outer)
-    if len(layers) == 1:
-        return found
-    return found.union(_peel(stage(locations.join(outer, [*keys, *POINT], "anti")), keys, layers[1:]))
+    found = _layers_in_tasks(attach(points.frame, large, keys, "anti"), keys, layers)
+    remixed = attach(points.frame, large, keys, "semi").distinct().sortWithinPartitions(*keys)
+    locations = stage(hull_candidates(remixed, keys, len(layers)))
+    if locations.rows <= large.measures["points"] / 2:
+        return found.union(_peel(locations, keys, layers))
+    outer = checkpoint(_hulls_in_blocks(locations.frame, keys, layers[0]))
+    if len(layers) > 1:
+        inner = stage(locations.frame.join(outer, [*keys, *POINT], "anti"))
+        found = found.union(_peel(inner, keys, layers[1:]))
+    return found.union(outer)
+
 
+def hull_layers(points: DataFrame | Staged, keys: Sequence[str], layers: int) -> DataFrame:
+    """Each key's outermost hulls; ``layer`` n is the hull of what the earlier ones leave over.
 
-def hull_layers(points: DataFrame, keys: Sequence[str], layers: int) -> DataFrame:
-    """Each key's outermost hulls; ``layer`` n is the hull of what the earlier ones leave over."""
-    return _peel(stage(_outermost_per_batch(points, keys, layers)), keys, range(1, layers + 1))
+    Staged points are taken to be ``hull_candidates`` already.
+    """
+    candidates = points if isinstance(points, Staged) else stage(hull_candidates(points, keys, layers))
+    return _peel(candidates, keys, range(1, layers + 1))
 
 
-def convex_hulls(points: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def convex_hulls(points: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
     """The hull of each key's points: one vertex if they coincide, two if they lie on a line."""
-    if not keys:
-        return convex_hulls(as_one_group(points), [EVERYTHING]).drop(EVERYTHING)
     return hull_layers(points, keys, 1).drop("layer")
+
+
+def convex_hull(points: DataFrame) -> DataFrame:
+    """The hull of all points."""
+    return convex_hulls(as_one_group(points), ONE_GROUP).drop(*ONE_GROUP)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from quadrille.functions.exact import exact_cross
 from quadrille.functions.geometry import BOX, POINT, as_box, within
 from quadrille.functions.sql import exprs
-from quadrille.operators.hull import NEXT
+from quadrille.operators.hull import NEXT, ONE_GROUP, as_one_group, convex_hulls
 from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
 from quadrille.plans.grid import box_candidates
 from quadrille.plans.skew import attach
@@ -24,10 +24,11 @@ Interval = tuple[str, str]
 
 
 class Hulls:
-    """The result of ``convex_hulls``, stored for the joins that are built on it."""
+    """The convex hulls of points, per key or overall, stored for the joins that build on them."""
 
-    def __init__(self, vertices: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(self, points: DataFrame, keys: Sequence[str] = ()):
+        self.keys = list(keys or ONE_GROUP)
+        vertices = convex_hulls(points if keys else as_one_group(points), self.keys)
         self._staged = stage(vertices, most_vertices="max(n_vertices)")
         self.vertices = self._staged.frame
 

@@ -11,12 +11,12 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.geometry import POINT, distance
 from quadrille.functions.exact import exact_cross
+from quadrille.functions.geometry import POINT, distance
 from quadrille.functions.sql import double, exprs, listed
 from quadrille.kernels.circles import smallest_circles
 from quadrille.kernels.columns import extended, matrix, whole_groups
-from quadrille.operators.hull import EVERYTHING, NEXT, as_one_group, convex_hulls, hull_layers
+from quadrille.operators.hull import NEXT, hull_layers
 from quadrille.operators.hull_join import Hulls
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
@@ -99,8 +99,8 @@ def farthest_pairs(hulls: Hulls) -> DataFrame:
 
 def farthest_pair(points: DataFrame) -> DataFrame:
     """The two points that lie farthest apart, as one row; none if all coincide."""
-    hull = Hulls(convex_hulls(as_one_group(points), [EVERYTHING]), [EVERYTHING])
-    return farthest_pairs(hull).where("dist > 0").drop(EVERYTHING)
+    hull = Hulls(points)
+    return farthest_pairs(hull).where("dist > 0").drop(*hull.keys)
 
 
 def hull_spans(hulls: Hulls) -> DataFrame:
@@ -163,31 +163,3 @@ def enclosing_shapes(hulls: Hulls) -> DataFrame:
         .agg(*exprs("coalesce(min(width), 0) AS min_width", "coalesce(min(width * length), 0) AS box_area"))
         .join(_enclosing_circles(hulls).withColumnRenamed("radius", "circle_radius"), hulls.keys)
     )
-
-
-def approximate_hull(points: DataFrame, error: float) -> DataFrame:
-    """A hull of few of the points that misses none by more than ``error`` times their diameter.
-
-    The hull is cut into arcs over which its turning (as a share of the full circle) plus its
-    progress along x and y (as a share of the way around its bounding box) grows by a fixed
-    step, and both ends of each arc are kept. An arc of length s that turns by t lies within
-    s * tan(t / 2) / 2 of its chord, which is about pi / 2 * step**2 diameters at worst. That
-    leaves at most about 5.3 / sqrt(error) vertices, however many the hull has.
-    """
-    hull = stage(convex_hulls(points), west="min(x)", east="max(x)", south="min(y)", north="max(y)")
-    step = 0.95 * math.sqrt(2 * min(error, 0.01) / math.pi)
-    if hull.rows <= 4 / step:
-        return hull.frame
-    west, east, south, north = (double(hull.measures[side] / 8) for side in ("west", "east", "south", "north"))
-    x, y, width, height = f"(x / 8 - {west})", f"(y / 8 - {south})", f"({east} - {west})", f"({north} - {south})"
-    progress = f"""CASE WHEN next_y >= y AND next_x > x THEN {x} + {y}
-                        WHEN next_y > y THEN 2 * {width} - {x} + {y}
-                        WHEN next_x < x THEN 2 * {width} - {x} + 2 * {height} - {y}
-                        ELSE 2 * {width} + {x} + 2 * {height} - {y} END / (2 * ({width} + {height}))"""
-    turning = f"{_HEADING} / (2 * pi()) + IF(next_y < y, 1, 0)"
-    ends = (
-        hull.frame.selectExpr("struct(x, y) AS vertex", f"{progress} + {turning} AS way")
-        .groupBy(*exprs(f"floor(way / {double(step)})"))
-        .agg(*exprs("array(min_by(vertex, way), max_by(vertex, way)) AS ends"))
-    )
-    return convex_hulls(ends.selectExpr("inline(ends)"))

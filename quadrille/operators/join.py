@@ -20,6 +20,7 @@ from quadrille.functions.geometry import (
 from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.operators.union import dissolve
 from quadrille.plans.grid import box_candidates, point_candidates
+from quadrille.plans.numbering import numbered_within
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint, stage
 
@@ -78,14 +79,20 @@ def join_within_distance(
     )
 
 
-def id_lists(matches: DataFrame, key: str, id_column: str, name: str = "ids") -> DataFrame:
+def id_lists(matches: DataFrame, keys: Sequence[str], id_column: str, name: str = "ids") -> DataFrame:
     """Per key, ``n_matches`` and the matching ids in ascending order, with repeats.
 
     Each task packs its ids before the shuffle. A key's list is one value, so it must fit a row
-    (2 GB); where it cannot, keep the matches as pairs.
+    (2 GB); ``id_list_parts`` has no such limit.
     """
-    lists = matches.groupBy(key).agg(*exprs(f"sort_array(collect_list({id_column})) AS {name}"))
-    return lists.selectExpr(key, f"bigint(size({name})) AS n_matches", name)
+    lists = matches.groupBy(*keys).agg(*exprs(f"sort_array(collect_list({id_column})) AS {name}"))
+    return lists.selectExpr(*keys, f"bigint(size({name})) AS n_matches", name)
+
+
+def id_list_parts(matches: DataFrame, keys: Sequence[str], id_column: str, length: int) -> DataFrame:
+    """``id_lists`` cut into rows of up to ``length`` ids, numbered by ``part`` from 0."""
+    ranked = numbered_within(matches.select(*keys, id_column), keys, [id_column])
+    return id_lists(ranked.selectExpr("*", f"(pos - 1) DIV {length} AS part"), [*keys, "part"], id_column)
 
 
 def points_per_key(points: DataFrame, boxes: DataFrame, key: str) -> DataFrame:

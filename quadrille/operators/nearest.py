@@ -115,7 +115,7 @@ def _nearest(
     placed = tiling.place(queries.frame, query_box[:2] * 2).selectExpr(
         *query_columns, "tile", f"{clearance(query_box)} AS _clearance"
     )
-    may_crowd = rule is search.anything and not queries.fits_task
+    may_crowd = rule in (search.anything, search.in_sector) and not queries.fits_task
     first = stage(tiling.visit(placed, residents, at_home, schema, may_crowd), open="count(_reach)")
     done = first.frame.where("_reach IS NULL").drop("_reach")
     if not first.measures["open"]:
@@ -157,15 +157,17 @@ def nearest_others(locations: DataFrame, *, k: int = 1, within: float = math.inf
 
 
 def nearest_per_sector(
-    locations: DataFrame, *, ties: Sequence[str] = POINT, within: float = math.inf
+    locations: DataFrame | Staged, *, sectors: int = 8, ties: Sequence[str] = POINT, within: float = math.inf
 ) -> DataFrame:
-    """For distinct locations, the nearest other one in each of the four upper 45-degree sectors.
+    """For distinct locations, the nearest other one in each 45-degree ``sector``, from east on.
 
     These few links contain the minimum spanning tree (Yao 1982), and so connect the same
-    locations as all links up to any given length do.
+    locations as all links up to any given length do. The upper four sectors are enough for that,
+    unless lengths that differ become equal as doubles.
     """
-    staged = stage(locations)
-    queries = Staged(staged.frame.selectExpr("*", "explode(sequence(0, 3)) AS sector"), {"rows": 4 * staged.rows})
+    staged = as_staged(locations)
+    per_sector = staged.frame.selectExpr("*", f"explode(sequence(0, {sectors - 1})) AS sector")
+    queries = Staged(per_sector, {"rows": sectors * staged.rows})
     return _nearest(queries, staged, ties, 1, float(within), search.in_sector).where("dist IS NOT NULL")
 
 

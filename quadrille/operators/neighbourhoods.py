@@ -13,10 +13,12 @@ from quadrille.operators.nearest import (
     nearest_per_sector,
     with_nearest,
 )
+from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.staging import Staged, checkpoint, stage
 
 _NEAR = prefixed("near_", POINT)
+_NEAR_POINT = "struct(near_x AS x, near_y AS y)"
 
 
 def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataFrame:
@@ -28,20 +30,24 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
     """
     near = checkpoint(nearest_others(points.select(*POINT).distinct(), k=neighbours, within=radius))
     cores = near.where(f"pos = {neighbours}").select(*POINT)
-    links = nearest_per_sector(cores, within=radius).selectExpr(
-        "struct(x, y) AS a", "struct(near_x AS x, near_y AS y) AS b"
-    )
-    # A location that is not core has fewer neighbours than were searched for, so all are known.
-    others = (
-        near.join(cores, list(POINT), "anti")
-        .selectExpr(*POINT, "pos", *(f"coalesce({near}, {own}) AS {near}" for near, own in zip(_NEAR, POINT)))
-        .join(cores.selectExpr("x AS near_x", "y AS near_y", "struct(x, y) AS core"), list(_NEAR), "left")
-        .groupBy(*POINT)
-        .agg(*exprs("min_by(core, pos) FILTER (WHERE core IS NOT NULL) AS core"))
-        .selectExpr(*POINT, "core", "IF(core IS NULL, 'noise', 'border') AS point_kind")
-    )
-    kinds = checkpoint(others.union(cores.selectExpr(*POINT, "struct(x, y)", "'core'")))
-    return relabelled(kinds, stage(connected_components(links)), "core").selectExpr(
+
+    def clusters_of_cores() -> Staged:
+        links = nearest_per_sector(cores, sectors=4, within=radius)
+        return stage(connected_components(links.selectExpr("struct(x, y) AS a", f"{_NEAR_POINT} AS b")))
+
+    def kinds() -> DataFrame:
+        # A location that is not core has fewer neighbours than were searched for, so all are known.
+        others = near.join(cores, list(POINT), "anti")
+        anchors = others.join(cores.toDF(*_NEAR), list(_NEAR)).selectExpr(*POINT, "pos", f"{_NEAR_POINT} AS core")
+        return checkpoint(
+            anchors.unionByName(others.select(*POINT), allowMissingColumns=True)
+            .groupBy(*POINT)
+            .agg(*exprs("min_by(core, pos) AS core"))
+            .selectExpr("*", "IF(core IS NULL, 'noise', 'border') AS point_kind")
+            .union(cores.selectExpr(*POINT, "struct(x, y)", "'core'"))
+        )
+
+    return relabelled(*together(points.sparkSession, kinds, clusters_of_cores), "core").selectExpr(
         *POINT, "point_kind", "core.x AS cluster_x", "core.y AS cluster_y"
     )
 
@@ -84,7 +90,7 @@ def spanning_tree(points: DataFrame, id_column: str) -> DataFrame:
     ids. Links of equal length count in order of their ids."""
     places = stage(points.groupBy(*POINT).agg(*exprs(f"min({id_column}) AS first")))
     on_the_spot = attach(points.select(id_column, *POINT), places, POINT).where(f"first < {id_column}")
-    links = nearest_per_sector(places.frame, ties=["first"]).selectExpr(
+    links = nearest_per_sector(places, ties=["first"]).selectExpr(
         "least(first, near_first) AS a", "greatest(first, near_first) AS b", "dist"
     )
     return minimum_spanning_forest(links).union(on_the_spot.selectExpr("first", id_column, "0D"))

@@ -21,6 +21,7 @@ from quadrille.functions.sql import exprs
 from quadrille.kernels.cover import ALL_QUADRANTS, NE, NW, SE, SW
 from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
 from quadrille.operators.union import dissolve, union_measures
+from quadrille.plans.concurrency import together
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint
@@ -31,8 +32,10 @@ _SHARED_AREA = f"sum({area(intersection(BOX, OTHER_BOX))})"
 def coverage(regions: DataFrame, key: str, cover: DataFrame) -> DataFrame:
     """Per ``key``: the ``area`` of the union of its boxes, and the ``covered_area`` of it that
     lies under some box of ``cover``."""
-    patches = checkpoint(dissolve(regions, [key]))
-    covered = join_boxes(checkpoint(dissolve(cover)), patches).groupBy(key)
+    patches, ground = together(
+        regions.sparkSession, lambda: checkpoint(dissolve(regions, [key])), lambda: checkpoint(dissolve(cover))
+    )
+    covered = join_boxes(ground, patches).groupBy(key)
     return (
         patches.groupBy(key)
         .agg(*exprs(f"sum({area()}) AS area"))

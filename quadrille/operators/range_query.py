@@ -44,8 +44,8 @@ def store_by_location(points: DataFrame, path: str) -> None:
     query skips whole folders first and then row groups and pages.
     """
     staged = stage(points)
-    tiling = Tiling(staged)
-    tiles = tiling.by_tile(tiling.place(staged.frame, POINT * 2)).drop("tile")
+    # Rebalancing also splits a tile that one very frequent location overloads.
+    tiles = Tiling(staged).place(staged.frame, POINT * 2).hint("rebalance", "tile").drop("tile")
     tiles.sortWithinPartitions(*TILE_BOX, *POINT).write.parquet(
         path, partitionBy=list(TILE_BOX) if staged.rows else None
     )

@@ -13,6 +13,7 @@ from quadrille.operators.hull_measures import hull_sizes
 from quadrille.operators.join import points_per_key
 from quadrille.operators.overlay import squares_around
 from quadrille.operators.union import union_measures
+from quadrille.plans.concurrency import together
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint, stage
@@ -58,10 +59,12 @@ def footprints(points: DataFrame, keys: Sequence[str], square_side: float) -> Da
     its width and its height, and the square itself.
     """
     size = double(square_side)
-    hulls = hull_sizes(convex_hulls(points, keys), keys).selectExpr(
-        *keys, "n_vertices", f"area + {size} * (width + height + {size}) AS hull_area"
+    vertices, covered = together(
+        points.sparkSession,
+        lambda: convex_hulls(points, keys),
+        lambda: union_measures(squares_around(points, keys, square_side), keys),
     )
-    covered = union_measures(squares_around(points, keys, square_side), keys)
+    hulls = hull_sizes(vertices, keys).selectExpr(*keys, f"area + {size} * (width + height + {size}) AS hull_area")
     return (
         hulls.join(covered, list(keys), "left")
         .selectExpr(*keys, f"least(greatest(area, {size} * {size}), hull_area) AS footprint_area", "hull_area")
@@ -69,15 +72,43 @@ def footprints(points: DataFrame, keys: Sequence[str], square_side: float) -> Da
     )
 
 
-def visits(points: DataFrame, windows: DataFrame, device: str, time: str, key: str) -> DataFrame:
-    """The runs of consecutive fixes that a device spends in the windows of one ``key``.
+def _presences(points: DataFrame, windows: DataFrame, device: str, time: str, key: str) -> DataFrame:
+    """Each fix once per ``key`` that it lies in; ``fix_no`` rises by one along a device's track.
 
-    A device has one fix per time, its least location. Fixes and matches are both numbered in
-    order; within a run the two numbers rise together, so their difference names it.
+    A device has one fix per time: its least location.
     """
     fixes = points.groupBy(device, time).agg(*exprs("min(struct(x, y)) AS fix"))
     track = numbered(fixes.select(device, time, "fix.*"), [device, time], "fix_no")
-    present = points_per_key(track, windows, key).drop(*POINT)
+    return points_per_key(track, windows, key).drop(*POINT)
+
+
+def flows(points: DataFrame, areas: DataFrame, device: str, time: str, key: str) -> DataFrame:
+    """How often, and by how many devices, an ``origin`` was left and a ``destination`` entered
+    from one fix to the next. The areas may overlap, but only a few at any place."""
+    sides = "stack(2, fix_no, -1, fix_no - 1, 1) AS (step, change)"
+    changes = checkpoint(
+        _presences(points, areas, device, time, key)
+        .selectExpr(device, key, sides)
+        .groupBy(device, "step", key)
+        .agg(*exprs("sum(change) AS change"))
+        .where("change != 0")
+    )
+    left = changes.where("change < 0").selectExpr(device, "step", f"{key} AS origin")
+    entered = changes.where("change > 0").selectExpr(device, "step", f"{key} AS destination")
+    return (
+        left.join(entered, [device, "step"])
+        .groupBy("origin", "destination")
+        .agg(*exprs("count(*) AS n_moves", f"count(DISTINCT {device}) AS n_devices"))
+    )
+
+
+def visits(points: DataFrame, windows: DataFrame, device: str, time: str, key: str) -> DataFrame:
+    """The runs of consecutive fixes that a device spends in the windows of one ``key``.
+
+    Fixes and matches are both numbered in order; within a run the two numbers rise together, so
+    their difference names it.
+    """
+    present = _presences(points, windows, device, time, key)
     return (
         numbered(present, [key, "fix_no"], "match_no")
         .groupBy(device, key, *exprs("fix_no - match_no AS run"))

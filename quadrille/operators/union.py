@@ -17,7 +17,7 @@ from quadrille.functions.sql import INFINITY, exprs, listed
 from quadrille.kernels import cover
 from quadrille.kernels.cells import Tile
 from quadrille.kernels.columns import extended, group_numbers, matrix
-from quadrille.plans.staging import Staged, stage
+from quadrille.plans.staging import Staged, as_staged, stage
 from quadrille.plans.tiling import TILE_BOX, Tiling
 
 PIN = ("pin_x", "pin_y")
@@ -60,15 +60,17 @@ def _add_weights(placed: DataFrame) -> DataFrame:
     return _open_ended(placed).groupBy(*kept).agg(*exprs("sum(weight) AS weight"))
 
 
-def cut_into_tiles(
-    boxes: Staged, keys: Sequence[str] = (), merge: Callable[[DataFrame], DataFrame] = _merge_bands
-) -> tuple[Tiling, DataFrame]:
-    """A tiling for the boxes, and their pieces in it. Where a pile of boxes could overload the
-    tiles under it, its pieces are merged on the way."""
+def cut_into_tiles(boxes: Staged, keys: Sequence[str] = (), *, counted: bool = False) -> tuple[Tiling, DataFrame]:
+    """A tiling for the boxes, and their pieces in it, each with its box's pin.
+
+    Where a pile of boxes could overload the tiles under it, its pieces are merged on the way.
+    ``counted`` pieces only merge if they are equal, and have a ``weight`` instead of a pin.
+    """
     tiling = Tiling(boxes, keys)
+    rows = boxes.frame.selectExpr("*", "1L AS weight") if counted else pinned(boxes.frame)
     if boxes.fits_task:
-        return tiling, _open_ended(tiling.place(boxes.frame, BOX))
-    return tiling, tiling.place(boxes.frame, BOX, merge)
+        return tiling, _open_ended(tiling.place(rows, BOX))
+    return tiling, tiling.place(rows, BOX, _add_weights if counted else _merge_bands)
 
 
 def as_tile(pieces: pa.Table, keys: Sequence[str] = ()) -> Tile:
@@ -97,11 +99,11 @@ def _read_tiles(
     return tiling.each_tile(pieces.drop(*PIN), read, schema)
 
 
-def _union_tiles(boxes: DataFrame, keys: Sequence[str]) -> tuple[Tiling, DataFrame]:
-    return cut_into_tiles(stage(pinned(boxes.where(has_area()).select(*keys, *BOX))), keys)
+def _union_tiles(boxes: DataFrame | Staged, keys: Sequence[str]) -> tuple[Tiling, DataFrame]:
+    return cut_into_tiles(as_staged(boxes, lambda rows: rows.where(has_area()).select(*keys, *BOX)), keys)
 
 
-def outline_corners(boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def outline_corners(boxes: DataFrame | Staged, keys: Sequence[str] = ()) -> DataFrame:
     """The corners ``x``, ``y`` of each key's union, holes included.
 
     ``quadrants`` has a bit for each covered quadrant beside the corner (see ``kernels.cover``);
@@ -111,7 +113,7 @@ def outline_corners(boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return _read_tiles(*_union_tiles(boxes, keys), keys, cover.corners, columns)
 
 
-def union_measures(boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def union_measures(boxes: DataFrame | Staged, keys: Sequence[str] = ()) -> DataFrame:
     """The ``area`` of each key's union, and its ``perimeter`` including that of holes."""
     cells = _read_tiles(*_union_tiles(boxes, keys), keys, cover.measures, "area double, perimeter double")
     return cells.groupBy(*keys).agg(*exprs("sum(area) AS area", "sum(perimeter) AS perimeter"))
@@ -125,7 +127,7 @@ def dissolve(boxes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def depth_areas(boxes: DataFrame) -> DataFrame:
     """The ``area`` that exactly ``depth`` distinct boxes cover, for every depth that occurs."""
-    distinct = boxes.where(has_area()).selectExpr(*BOX, "1L AS weight").distinct()
-    tiling, pieces = cut_into_tiles(stage(distinct), merge=_add_weights)
+    distinct = boxes.where(has_area()).select(*BOX).distinct()
+    tiling, pieces = cut_into_tiles(stage(distinct), counted=True)
     cells = _read_tiles(tiling, pieces, (), cover.depths, "depth long, area double")
     return cells.groupBy("depth").agg(*exprs("sum(area) AS area"))

@@ -1,5 +1,7 @@
 """From raw coordinates to the points and boxes that the other operators expect."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quadrille.functions.geometry import CORNERS, POINT, as_box, finite, has_area, ordered_corners
@@ -9,15 +11,24 @@ from quadrille.plans.skew import attach
 UNUSABLE = "status IN ('missing', 'non_finite')"
 
 
-def usable_points(rows: DataFrame) -> DataFrame:
-    """The rows with finite ``x`` and ``y``, with -0.0 read as 0.0."""
+def _with_finite(rows: DataFrame, coordinates: Sequence[str], strict: bool) -> DataFrame:
+    usable = finite(*coordinates)
+    refusal = f"raise_error('coordinates are not finite: ' || string(struct({listed(coordinates)})))"
+    return rows.where(f"IF({usable}, true, {refusal})" if strict else usable)
+
+
+def usable_points(rows: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The rows with finite ``x`` and ``y``, with -0.0 read as 0.0. If ``strict``, others are an error."""
     columns = [f"{name} + 0D AS {name}" if name in POINT else f"`{name}`" for name in rows.columns]
-    return rows.where(finite(*POINT)).selectExpr(*columns)
+    return _with_finite(rows, POINT, strict).selectExpr(*columns)
 
 
-def usable_boxes(rows: DataFrame, *, with_area: bool = False) -> DataFrame:
-    """The rows with finite corners ``x1, y1, x2, y2``, which are replaced by ordered bounds."""
-    boxes = rows.where(finite(*CORNERS)).selectExpr(
+def usable_boxes(rows: DataFrame, *, with_area: bool = False, strict: bool = False) -> DataFrame:
+    """The rows with finite corners ``x1, y1, x2, y2``, which are replaced by ordered bounds.
+
+    If ``strict``, a corner that is not finite is an error.
+    """
+    boxes = _with_finite(rows, CORNERS, strict).selectExpr(
         *(f"`{name}`" for name in rows.columns if name not in CORNERS), *as_box(ordered_corners())
     )
     return boxes.where(has_area()) if with_area else boxes

@@ -20,8 +20,13 @@ def numbered(frame: DataFrame | Staged, order: Sequence[str], name: str = "pos")
     the size of each partition is collected. The result keeps the order across its partitions.
     """
     staged, partition = as_staged(frame), f"int(shiftright(_serial, {_ROW_BITS}))"
-    ordered = staged.frame.coalesce(1) if staged.fits_task else staged.frame
-    serial = checkpoint(ordered.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _serial"))
+    rows = staged.frame.coalesce(1) if staged.fits_task else staged.frame
+    # A row's place in the stored input breaks ties, so that a run of equal rows can be split.
+    serial = checkpoint(
+        rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+        .orderBy(*order, "_place")
+        .selectExpr("* EXCEPT (_place)", "monotonically_increasing_id() AS _serial")
+    )
     sizes = {} if staged.fits_task else dict(serial.groupBy(*exprs(partition)).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     first = f"array({listed(f'{start}L' for start in starts)})[{partition}]"

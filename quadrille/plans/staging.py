@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -97,9 +98,9 @@ def stage(frame: DataFrame, **aggregates: str) -> Staged:
     return Staged(checkpoint(measured), observation.get)
 
 
-def as_staged(data: DataFrame | Staged) -> Staged:
-    """Stage the rows unless that has been done."""
-    return data if isinstance(data, Staged) else stage(data)
+def as_staged(data: DataFrame | Staged, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Staged:
+    """Some rows and columns of the data, staged unless the data already is."""
+    return data.narrowed(narrow(data.frame)) if isinstance(data, Staged) else stage(narrow(data))
 
 
 def stage_as_table(frame: DataFrame, **aggregates: str) -> Staged:

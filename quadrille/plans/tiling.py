@@ -107,8 +107,11 @@ class Tiling:
                 rows = attach(rows, trees, ["tile"], "left").selectExpr("*", "1 AS _node")
             else:
                 rows = rows.selectExpr("*", *trees, "1 AS _node")
-            for _ in range(depth):
-                rows = rows.selectExpr("* EXCEPT (_node)", f"explode(sequence({first}, {last})) AS _node")
+            # A point has one child per level. Its last step is a generator all the same, which
+            # stops a filter on the tile from being rewritten in terms of all earlier steps.
+            steps = [first] * (depth - 1) + [f"explode(array({first}))"]
+            for step in steps if first == last else [f"explode(sequence({first}, {last}))"] * depth:
+                rows = rows.selectExpr("* EXCEPT (_node)", f"{step} AS _node")
             leaf = f"(_node - {1 << depth})"
             picks = zip(("greatest", "greatest", "least", "least"), TILE_BOX)
             rows = rows.selectExpr(

@@ -7,8 +7,9 @@ from quadrille.functions.sql import exprs
 from quadrille.operators import hull_measures, tracks
 from quadrille.operators.closest import closest_pair
 from quadrille.operators.groups import GROUP, merged_groups
-from quadrille.operators.hull import EVERYTHING, as_one_group, convex_hulls
+from quadrille.operators.hull import convex_hulls
 from quadrille.operators.hull_join import Hulls, hull_relations, points_in_hulls
+from quadrille.operators.hull_sketch import approximate_hull
 from quadrille.operators.join import points_per_key
 from quadrille.operators.outline import box_corners
 from quadrille.operators.range_query import points_in_window
@@ -23,7 +24,7 @@ _DEVICE = ["device_id"]
 
 
 def _device_hulls(data: Dataset) -> Hulls:
-    return Hulls(convex_hulls(data.device_points(), _DEVICE), _DEVICE)
+    return Hulls(data.device_points(), _DEVICE)
 
 
 def device_extents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def window_hull_measures(spark: SparkSession, folder: str) -> DataFrame:
 def union_group_hulls(spark: SparkSession, folder: str) -> DataFrame:
     """The convex hull and the longest span of every merged shape."""
     corners = box_corners(merged_groups(Dataset(spark, folder).rects(with_area=True)), GROUP)
-    spans = hull_measures.hull_spans(Hulls(convex_hulls(corners, GROUP), GROUP))
+    spans = hull_measures.hull_spans(Hulls(corners, GROUP))
     return spans.selectExpr(*GROUP, "n_vertices", "area AS hull_area", "diameter")
 
 
@@ -91,18 +92,14 @@ def hull_peeling(spark: SparkSession, folder: str) -> DataFrame:
 def approx_hull(spark: SparkSession, folder: str) -> DataFrame:
     """Fewer than 200 of the points whose hull misses none by over a thousandth of their span."""
     points = text.parse_lines(Dataset(spark, folder).table("xy_lines"), text.POINTS).where("verdict = 'ok'")
-    return hull_measures.approximate_hull(points, error=0.001).select("pos", *POINT)
+    return approximate_hull(points, error=0.001).select("pos", *POINT)
 
 
 def range_selection_profile(spark: SparkSession, folder: str) -> DataFrame:
     """One row about the points of a region: their number, hull, and least and greatest distance."""
     selected = points_in_window(Dataset(spark, folder).table("geo_points"), STANDARD_WINDOWS["region"])
     locations = checkpoint(usable_points(selected).groupBy(*POINT).count())
-    hull, closest = together(
-        spark,
-        lambda: hull_measures.hull_spans(Hulls(convex_hulls(as_one_group(locations), [EVERYTHING]), [EVERYTHING])),
-        lambda: closest_pair(locations),
-    )
+    hull, closest = together(spark, lambda: hull_measures.hull_spans(Hulls(locations)), lambda: closest_pair(locations))
     figures = locations.unionByName(hull, True).unionByName(closest, True)
     return figures.selectExpr(
         "coalesce(sum(count), 0) AS n_points",

@@ -35,7 +35,7 @@ def rects_within_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per window id, the rectangles that lie wholly within one of its windows."""
     data = Dataset(spark, folder)
     pairs = join.join_boxes_within(data.rects("rect_id"), data.windows())
-    return join.id_lists(pairs, "wid", "rect_id", "rect_ids")
+    return join.id_lists(pairs, ["wid"], "rect_id", "rect_ids")
 
 
 def rect_touch_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +91,12 @@ def window_visits(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.visits(data.device_points("seen_at"), data.windows(), "device_id", "seen_at", "wid")
 
 
+def district_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The moves between every two districts: an origin-destination table of the devices."""
+    data = Dataset(spark, folder)
+    return tracks.flows(data.device_points("seen_at"), data.districts(), "device_id", "seen_at", "district")
+
+
 def site_distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with all points within 50 metres."""
     data = Dataset(spark, folder)

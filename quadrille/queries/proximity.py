@@ -14,6 +14,10 @@ from quadrille.sources.dataset import Dataset
 _log = logging.getLogger(__name__)
 
 
+def _site_per_location(data: Dataset) -> DataFrame:
+    return data.sites().groupBy(*POINT).agg(*exprs("min(site_id) AS site_id"))
+
+
 def window_closest_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The closest pair of points in each window id."""
     data = Dataset(spark, folder)
@@ -34,11 +38,20 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_site_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Every point with its nearest site."""
     data = Dataset(spark, folder)
-    sites = data.sites().groupBy(*POINT).agg(*exprs("min(site_id) AS site_id"))
-    found = nearest.with_nearest(data.points("point_id"), sites, ties=["site_id"])
+    found = nearest.with_nearest(data.points("point_id"), _site_per_location(data), ties=["site_id"])
     return found.selectExpr("point_id", *POINT, "near_site_id AS site_id", "dist")
 
 
+def site_catchments(spark: SparkSession, folder: str) -> DataFrame:
+    """The load on every site: how many points it is nearest to, and how far away they are."""
+    data = Dataset(spark, folder)
+    found = nearest.nearest_targets(data.points().groupBy(*POINT).count(), _site_per_location(data), ties=["site_id"])
+    loads = found.groupBy(*exprs("near_site_id AS site_id")).agg(
+        *exprs("sum(count) AS n_points", "sum(count * dist) / sum(count) AS mean_dist", "max(dist) AS max_dist")
+    )
+    return data.sites().select("site_id").join(loads, "site_id", "left").fillna({"n_points": 0})
+
+
 def k_nearest_per_site(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest point locations of every site."""
     data = Dataset(spark, folder)

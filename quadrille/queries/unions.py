@@ -20,6 +20,12 @@ def union_groups(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("rect_id", "group_id", *GROUP, "group_rows")
 
 
+def union_group_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The corners of every merged shape, holes included, with the shape that they belong to."""
+    shapes = groups.merged_groups(Dataset(spark, folder).rects(with_area=True))
+    return union.outline_corners(shapes, GROUP).select(*GROUP, *POINT)
+
+
 def union_outline_all_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The merged outline's corners, and the nodes on its straight edges where rectangles meet."""
     return outline.outline_nodes(Dataset(spark, folder).rects())

@@ -113,3 +113,14 @@ class Table:
             return new.frame.unionByName(attach(stored, changed, keys, "anti"))
 
         self.merge(rows, put_in_place, batch)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have spread over several folders."""
+        if spread := [part for part, names in self._state["folders"].items() if len(names) > 1]:
+            self.replace(self.read(spread), spread)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that only earlier versions or stopped runs refer to, for their owner to remove."""
+        used = {name for names in self._state["folders"].values() for name in names}
+        data = Location(self.spark, f"{self.path}/data")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]

@@ -5,6 +5,7 @@ quotes mean nothing, which is why this is not left to Spark's CSV reader.
 """
 
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,8 +89,8 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of the first file by name that has any; the rest is not read."""
     files = spark.read.text(path, lineSep="\n")
     for file in sorted(files.inputFiles()):
-        name = file.rpartition("/")[2]
-        start = files.where(files["_metadata.file_name"] == name).where("_metadata.file_block_start = 0")
+        only_this = files["_metadata.file_path"].endswith(urlsplit(file).path)
+        start = files.where(only_this).where("_metadata.file_block_start = 0")
         if (row := start.first()) is not None:
             return row.value
     return None
@@ -116,7 +117,7 @@ class TextInput:
             rejected="count(rejected)",
         )
         self.path, self.n_rejected = path, staged.measures["rejected"]
-        self.accepted = staged.frame.where("rejected IS NULL").drop("rejected")
+        self.accepted = staged.narrowed(staged.frame.where("rejected IS NULL").drop("rejected"))
         self.rejected = staged.frame.where("rejected IS NOT NULL").select("rejected.*")
 
     def keep_rejected(self, table_path: str, strict: bool = False) -> None:

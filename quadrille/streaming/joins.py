@@ -47,7 +47,7 @@ class RectangleLists(StreamJob):
             )
 
         matches = join_boxes(usable_boxes(rows).select("rect_id", *BOX), self.windows)
-        self.table.merge(id_lists(matches, "wid", "rect_id", "rect_ids"), _again(joined_up), batch)
+        self.table.merge(id_lists(matches, ["wid"], "rect_id", "rect_ids"), _again(joined_up), batch)
 
 
 class HourlyCounts(StreamJob):

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.functions.geometry import BOX, POINT
 from quadrille.functions.sql import INFINITY, exprs
 from quadrille.operators.closest import closest_pairs, least_pairs
-from quadrille.operators.hull import convex_hulls
 from quadrille.operators.hull_join import Hulls
 from quadrille.operators.hull_measures import hull_spans
 from quadrille.operators.join import join_boxes, join_points, join_within_distance
@@ -35,7 +34,7 @@ class DeviceHulls(StreamJob):
             changed = stage(points.select(*_DEVICE).distinct(), partitions=self.table.partitions_sql)
             known = attach(self.table.read(changed.measures["partitions"]), changed, _DEVICE, "semi")
             points = points.union(known.selectExpr(*_DEVICE, *POINT, "IF(pos = 1, n_points, 0)"))
-        hulls = Hulls(convex_hulls(points, _DEVICE), _DEVICE)
+        hulls = Hulls(points, _DEVICE)
         counts = points.groupBy(*_DEVICE).agg(*exprs("sum(n_points) AS n_points"))
         figures = counts.join(hull_spans(hulls).select(*_DEVICE, "n_vertices", "area", "diameter"), _DEVICE)
         self.table.upsert(attach(hulls.vertices.select(*_DEVICE, "pos", *POINT), figures, _DEVICE), _DEVICE, batch)

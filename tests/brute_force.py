@@ -115,7 +115,7 @@ class Sets:
 def raster(boxes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lines of the grid that the boxes span, with a margin, and how often each cell is covered."""
     boxes = np.array(boxes, float)
-    xs, ys = (np.unique([*v.ravel(), v.min() - 1, v.max() + 1]) for v in (boxes[:, ::2], boxes[:, 1::2]))
+    xs, ys = (np.unique([*v.ravel(), -1e200, 1e200]) for v in (boxes[:, ::2], boxes[:, 1::2]))
     depth = np.zeros((len(xs) - 1, len(ys) - 1), np.int16)
     for box in boxes:
         depth[slice(*xs.searchsorted(box[::2])), slice(*ys.searchsorted(box[1::2]))] += 1

@@ -140,6 +140,20 @@ def awkward(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
+def vast() -> dict[str, list[tuple]]:
+    """The awkward rows, and some whose coordinates are finite but huge or tiny."""
+    tables = awkward(2)
+    spots = [(1e18, -1e18), (1e18 + 128, -1e18), (-3e120, 7.0), (2e120, 5e120), (1e-100, 3e-101), (-1e-100, 1e-99)]
+    boxes = [(1e18, 1e18, 2e18, 3e18), (-1e120, 500.0, 1e120, 501.0), (1e-100, 1e-100, 3e-100, 2e-100)]
+    tables["geo_points"] += [(900 + n, *spot, 300 + n // 2, _START, _START) for n, spot in enumerate(spots)]
+    tables["sites"] += [(900 + n, *spot, "farm") for n, spot in enumerate(spots[:3])]
+    tables["geo_rects"] += [(900 + n, *box, "road") for n, box in enumerate(boxes)]
+    tables["geo_windows"] += [("vast", *box) for box in [*boxes, (-1e150, -1e150, 1e150, 1e150)]]
+    for name, rows in (("xy_lines", spots), ("union_lines", boxes)):
+        tables[name] += [(10**6 + n, ",".join(map(str, row))) for n, row in enumerate(rows)]
+    return tables
+
+
 def lone() -> dict[str, list[tuple]]:
     """One usable row per table."""
     return {

@@ -118,7 +118,7 @@ def test_patches_cover_the_same_ground_once(seed):
 
 def assert_right_depths(boxes: np.ndarray) -> None:
     xs, ys, depth = brute.raster(boxes.T)
-    expected = np.bincount(depth.ravel(), np.outer(np.diff(xs), np.diff(ys)).ravel())
+    expected = np.bincount(depth[1:-1, 1:-1].ravel(), np.outer(np.diff(xs[1:-1]), np.diff(ys[1:-1])).ravel())
     found = Counter()
     for level, area in read(cover.depths, boxes):
         found[level] += area
@@ -177,8 +177,9 @@ def test_nearest_point_per_sector(points):
     boxes = np.tile(np.array(sorted(set(points))).T, (2, 1))
     every = np.arange(boxes.shape[1])
     dx, dy = boxes[:2, None] - boxes[:2, :, None]
-    sectors = np.array([(a >= b) & (b >= 0) & (a > 0) for a, b in ((dx, dy), (dy, dx), (dy, -dx), (-dx, dy))])
-    assert_right_matches(boxes, boxes, every % 4, sectors[every % 4, every], 1, math.inf, search.in_sector)
+    upper = ((dx, dy), (dy, dx), (dy, -dx), (-dx, dy))
+    sectors = np.array([(a >= b) & (b >= 0) & (a > 0) for a, b in (*upper, *np.negative(upper))])
+    assert_right_matches(boxes, boxes, every % 8, sectors[every % 8, every], 1, math.inf, search.in_sector)
 
 
 @examples

@@ -5,16 +5,20 @@ import random
 from itertools import combinations, product
 
 import pytest
+from pyspark.errors import PySparkException
 
 from quadrille.functions.geometry import BOX, POINT
 from quadrille.operators import closest, graph, join, nearest, neighbourhoods, outline, union
 from quadrille.operators.centres import kmeans
 from quadrille.operators.density import quadtree_cells
 from quadrille.operators.groups import GROUP, merged_groups
-from quadrille.operators.hull import convex_hulls
+from quadrille.operators.hull import convex_hull
 from quadrille.operators.hull_join import Hulls, hull_relations, points_in_hulls
-from quadrille.operators.hull_measures import approximate_hull, enclosing_shapes, farthest_pair, farthest_pairs
+from quadrille.operators.hull_measures import enclosing_shapes, farthest_pair, farthest_pairs
+from quadrille.operators.hull_sketch import approximate_hull
 from quadrille.operators.range_query import QueryWindow, points_in_window
+from quadrille.operators.validation import usable_boxes, usable_points
+from quadrille.plans.staging import stage
 from tests import brute_force as brute
 from tests.expectations import assert_good_centres, assert_nearly_the_hull
 from tests.support import BOXES, POINTS, assert_same_rows, frame, tuples
@@ -31,6 +35,16 @@ def test_window_is_open_whatever_the_order_of_its_corners(spark, corners):
     assert tuples(points_in_window(points, QueryWindow(*corners))) == [(5, 5), (5, 5)]
 
 
+@pytest.mark.parametrize("value", [None, math.nan, -math.inf])
+def test_unusable_coordinates_are_dropped_or_refused(spark, value):
+    rows = frame(spark, [(1, 2), (value, 2)], POINTS)
+    corners = rows.selectExpr("x AS x1", "y AS y1", "0D AS x2", "0D AS y2")
+    for usable, raw in ((usable_points, rows), (usable_boxes, corners)):
+        assert usable(raw).count() == 1
+        with pytest.raises(PySparkException, match="not finite"):
+            usable(raw, strict=True).collect()
+
+
 def test_joins_with_boxes_of_every_size(session):
     sizes = (0.0, 5e-324, 1e-9, 1.0, 16.0, 3e5, 1.7e308)
     boxes = [(-w, -h, w, h) for w, h in product(sizes, sizes[::2])] + [(1.0, 1.0, 17.0, 17.0), (1e300, 0.0, 1e300, 1.0)]
@@ -69,7 +83,7 @@ def test_seam_between_boxes_leaves_nodes_but_no_corners(spark):
 
 def test_pile_of_boxes_overloads_no_tile(cramped):
     boxes = [(i / 8, i / 8, 500 + i / 8, 500 + i / 8) for i in range(600)] + [(0.0, 0.0, 9.0, 9.0)] * 300
-    _, pieces = union.cut_into_tiles(union.stage(union.pinned(frame(cramped, boxes, BOXES))))
+    _, pieces = union.cut_into_tiles(stage(frame(cramped, boxes, BOXES)))
     assert max(count for _, count in tuples(pieces.groupBy("tile").count())) < 150
 
 
@@ -86,7 +100,7 @@ def test_pile_of_boxes_overloads_no_tile(cramped):
 )
 def test_hull_and_pairs_of_degenerate_sets(spark, points):
     given, ring = frame(spark, points, POINTS), brute.hull(points)
-    assert tuples(convex_hulls(given).orderBy("pos").select(*POINT)) == ring
+    assert tuples(convex_hull(given).orderBy("pos").select(*POINT)) == ring
     for found, pair in ((closest.closest_pair(given), brute.closest(points)), (farthest_pair(given), brute.farthest(ring))):
         assert tuples(found) == ([(*pair[0], *pair[1], pair[2])] if len(ring) > 1 else [])
 
@@ -98,7 +112,7 @@ def test_distance_that_underflows_to_zero_makes_no_closest_pair(spark):
 
 def test_hull_with_more_vertices_than_a_task_takes(cramped):
     points = ellipse(90) + ellipse(50, 999, 990) + [(200.0, -1500.0)]
-    hull = tuples(convex_hulls(frame(cramped, points, POINTS).repartition(5)).orderBy("pos"))
+    hull = tuples(convex_hull(frame(cramped, points, POINTS).repartition(5)).orderBy("pos"))
     ring = brute.hull(points)
     assert [row[2:8] for row in hull] == [(*p, *ring[i - 1], *q) for i, (p, q) in enumerate(brute.sides(ring))]
     assert sum(row[-1] for row in hull) == pytest.approx(brute.ring_area(ring))
@@ -107,7 +121,7 @@ def test_hull_with_more_vertices_than_a_task_takes(cramped):
 def test_measures_and_joins_of_hulls_with_many_vertices(spark):
     shapes = {1: ellipse(100), 2: ellipse(81, 900, 3), 3: ellipse(70, x=1500), 4: ellipse(5, 9, 9, x=2400)}
     points = frame(spark, [(key, *p) for key, shape in shapes.items() for p in shape], f"key long, {POINTS}")
-    hulls, rings = Hulls(convex_hulls(points, ["key"]), ["key"]), {k: brute.hull(s) for k, s in shapes.items()}
+    hulls, rings = Hulls(points, ["key"]), {k: brute.hull(s) for k, s in shapes.items()}
     far = {key: brute.farthest(ring) for key, ring in rings.items()}
     assert_same_rows(tuples(farthest_pairs(hulls)), [(key, *a, *b, dist) for key, (a, b, dist) in far.items()], 0)
     assert_same_rows(

@@ -37,6 +37,15 @@ def test_batch_is_applied_once_and_not_at_all_if_stopped(spark, tmp_path):
     assert Table(spark, str(tmp_path)).read().count() == 6
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for batch in range(2):
+        table.append(spark.range(2), batch)
+    assert not table.unused_folders()
+    table.compact()
+    assert table.read().count() == 4 and table.has_applied(1) and len(table.unused_folders()) == 2
+
+
 def test_writer_that_missed_a_change_is_refused(spark, tmp_path):
     first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     first.append(spark.range(1))

@@ -35,13 +35,16 @@ def written(output: Path) -> str:
         ("join", ["10,5,5\n9,1,1\n3,0,5\n", WINDOWS], "10,9,10\n2,9,10,10\n"),
         ("join", ["7,10,10,11,11\n8,20,20,21,21\n", WINDOWS], "10,7\n2,7\n"),
         ("union", ["x1,y1,x2,y2\n0,0,1,1\n2,1,1,0\n"], "0.0,0.0\n0.0,1.0\n2.0,0.0\n2.0,1.0\n"),
+        ("join --mode=points --ids-per-line=2", ["10,5,5,extra\n9,1,1\n", WINDOWS], "10,9,10\n2,9,10\n2,10\n"),
+        ("union --all-nodes", ["0,0,1,1\n2,1,1,0\n"], "0.0,0.0\n0.0,1.0\n1.0,0.0\n1.0,1.0\n2.0,0.0\n2.0,1.0\n"),
         ("hull", [XY], "0.0,0.0\n123.0,-5.0\n1.0E7,1.0E-4\n"),
         ("closest-pair", [XY], "123.0,-5.0\n123.0,-4.0\n"),
         ("farthest-pair", [XY], "0.0,0.0\n1.0E7,1.0E-4\n"),
     ],
 )
 def test_commands_write_sorted_lines(spark, tmp_path, command, inputs, expected):
-    cli.main([command, *(saved(tmp_path, f"{i}.txt", lines) for i, lines in enumerate(inputs)), str(tmp_path / "out")])
+    paths = [saved(tmp_path, f"{number}.txt", lines) for number, lines in enumerate(inputs)]
+    cli.main([*command.split(), *paths, str(tmp_path / "out")])
     assert written(tmp_path / "out") == expected
 
 
