@@ -12,6 +12,7 @@ import numpy as np
 
 from quadrille.kernels.columns import run_starts, unbounded
 
+SECTORS = 8
 NO_MATCHES = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))
 
 # Small enough for the arrays of one step to stay in the processor's cache.
@@ -205,7 +206,7 @@ class Search:
         for q in _alike(kind, landing):
             self._guess(q, landing[q])
             depth[q] = self.tree.safe_depth(self.boxes.take(q, axis=1), landing[q], self.bound[self.team[q]])
-        for q in _alike(kind - 4 * depth, landing):
+        for q in _alike(kind - SECTORS * depth, landing):
             start = depth[q[0]]
             matches.append(self._best(self._descend(start, q, landing[q] >> (len(self.tree.splits) - start))))
         return *map(np.concatenate, zip(*matches)), self.bound[self.team]

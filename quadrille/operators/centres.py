@@ -1,13 +1,15 @@
 """k-means centres: farthest-first seeds, then Lloyd's steps, every pass over all points."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from quadrille.functions.geometry import POINT
-from quadrille.functions.sql import double, exprs, listed
+from quadrille.functions.sql import INFINITY, double, exprs, listed
+from quadrille.kernels.columns import chunks, matrix
 from quadrille.plans.limits import Limits
 
 # The seeds are guessed from one point per square of a grid with this many squares a side.
@@ -16,23 +18,32 @@ _GUESSING_GRID = 128
 Centre = tuple[float, float]
 
 
-def _with_distances(points: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add ``d0``, ``d1``, ...: the squared distance to each centre."""
-    gaps = ((f"(x - {double(x)})", f"(y - {double(y)})") for x, y in centres)
-    return points.selectExpr("*", *(f"{dx} * {dx} + {dy} * {dy} AS d{i}" for i, (dx, dy) in enumerate(gaps)))
+def _spread_out(pool: set[Centre], k: int) -> list[Centre]:
+    """Farthest-first seeds of a few points."""
+    points = np.array(sorted(pool))
+    seeds, nearest = [], np.full(len(points), np.inf)
+    while len(seeds) < k and nearest.max() > 0:
+        seeds.append(tuple(points[nearest.argmax()].tolist()))
+        nearest = np.minimum(nearest, np.square(points - seeds[-1]).sum(axis=1))
+    return seeds
 
 
-def _nearest_of(count: int) -> str:
-    return f"least({listed(f'd{i}' for i in (0, *range(count)))})"
+def _farthest_from_prefixes(points: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """The point farthest from the first centre, the one farthest from the first two, and so on."""
 
+    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches, 50_000):
+            (x, y), gap, found = matrix(table, POINT), np.inf, []
+            for number, (centre_x, centre_y) in enumerate(centres):
+                gap = np.minimum(gap, np.square(x - centre_x) + np.square(y - centre_y))
+                tied = np.flatnonzero(gap == gap.max())
+                least = tied[np.lexsort((y[tied], x[tied]))[0]]
+                found.append({"number": number, "gap": gap[least], "x": x[least], "y": y[least]})
+            yield pa.RecordBatch.from_pylist(found)
 
-def _spread_out(pool: set[Centre], k: int) -> list[Centre]:
-    points = np.array(sorted(pool))
-    chosen, nearest = [], np.full(len(points), np.inf)
-    while len(chosen) < k and nearest.max() > 0:
-        chosen.append(tuple(points[nearest.argmax()].tolist()))
-        nearest = np.minimum(nearest, np.square(points - chosen[-1]).sum(axis=1))
-    return chosen
+    rivals = points.mapInArrow(per_batch, "number long, gap double, x double, y double")
+    best = rivals.groupBy("number").agg(*exprs("min(struct(-gap, x, y))")).collect()
+    return [(point.x, point.y) for _, point in sorted(best)]
 
 
 def farthest_first(points: DataFrame, k: int) -> list[Centre]:
@@ -41,73 +52,72 @@ def farthest_first(points: DataFrame, k: int) -> list[Centre]:
     Instead of a pass per seed, all seeds are guessed from a coarse grid. One pass then finds the
     true successor of every prefix of the guess; these improve the guess until it is confirmed.
     """
-    west, east, south, north = points.selectExpr("min(x)", "max(x)", "min(y)", "max(y)").first()
-    if west is None:
+    extent = points.selectExpr("greatest(max(x) - min(x), max(y) - min(y))").first()[0]
+    if extent is None:
         return []
-    side = double(max(east - west, north - south) / _GUESSING_GRID or 1)
+    side = double(extent / _GUESSING_GRID or 1)
     squares = points.groupBy(*exprs(f"floor(x / {side})", f"floor(y / {side})"))
-    pool = {tuple(row.least) for row in squares.agg(*exprs("min(struct(x, y)) AS least")).collect()}
-    while True:
-        seeds = _spread_out(pool, k)
-        farthest = [f"min(struct(-{_nearest_of(count)}, x, y))" for count in range(1, len(seeds) + 1)]
-        found = {(best.x, best.y) for best in _with_distances(points, seeds).selectExpr(*farthest).first()}
-        if found <= pool:
-            return seeds
-        pool |= found
+    pool = {(row.x, row.y) for row in squares.agg(*exprs("first(x) AS x", "first(y) AS y")).collect()}
+    pool.add(tuple(points.orderBy(*POINT).first()))
+    seeds, guess = _spread_out(pool, k), None
+    while seeds != guess:
+        pool.update(_farthest_from_prefixes(points, seeds))
+        seeds, guess = _spread_out(pool, k), seeds
+    return seeds
 
 
-def _clusters(points: DataFrame, centres: list[Centre]) -> dict[int, Row]:
+def _clusters(points: DataFrame, centres: list[Centre]) -> list[Row]:
     """What the points nearest to each centre add up to; centres without any are missing."""
+    gaps = [(f"(x - {double(x)})", f"(y - {double(y)})") for x, y in centres]
     first_nearest = " ".join(f"WHEN d{i} THEN {i}" for i in range(len(centres)))
-    sums = (
-        _with_distances(points, centres)
-        .selectExpr("*", f"{_nearest_of(len(centres))} AS error")
+    spreads = (f"array(avg({axis}), min({axis}), max({axis})) AS {axis}" for axis in POINT)
+    return sorted(
+        points.selectExpr("*", *(f"{dx} * {dx} + {dy} * {dy} AS d{i}" for i, (dx, dy) in enumerate(gaps)))
+        .selectExpr("*", f"least({INFINITY}, {listed(f'd{i}' for i in range(len(centres)))}) AS error")
         .groupBy(*exprs(f"CASE error {first_nearest} END AS centre"))
-        .agg(
-            *exprs(
-                "count(*) AS n_points",
-                "sum(error) AS sse",
-                *(f"array(avg({axis}), min({axis}), max({axis})) AS {axis}" for axis in POINT),
-            )
-        )
+        .agg(*exprs("count(*) AS n_points", "sum(error) AS sse", *spreads))
+        .collect()
     )
-    return {row.centre: row for row in sums.collect()}
 
 
 def _steady_mean(mean: float, low: float, high: float) -> float:
     """The mean without its last digits, which depend on the order of summation."""
-    step = 2.0 ** (math.frexp(high - low)[1] - 20)
+    mean, step = min(max(mean, low), high), math.ulp(high / 2 - low / 2) * 2**32
     return min(max(mean - math.remainder(mean, step), low), high) + 0.0
 
 
+def _settle(points: DataFrame, centres: list[Centre], tolerance: float) -> list[tuple[Centre, Row]]:
+    """Move the centres to their points' means until that gains little; none is left empty."""
+    while centres:
+        clusters = _clusters(points, centres)
+        means = [(_steady_mean(*cluster.x), _steady_mean(*cluster.y)) for cluster in clusters]
+        moves = [math.dist(centres[cluster.centre], mean) for cluster, mean in zip(clusters, means)]
+        gain = sum(cluster.n_points * move * move for cluster, move in zip(clusters, moves))
+        if len(means) == len(centres) and gain <= tolerance * sum(cluster.sse for cluster in clusters):
+            return list(zip(centres, clusters))
+        while len(means) < len(centres):
+            means.append(_farthest_from_prefixes(points, means)[-1])
+        centres = sorted(means)
+    return []
+
+
 def kmeans(points: DataFrame, k: int, tolerance: float = 0.005) -> DataFrame:
     """Up to ``k`` centres in order of location, with their points' count and squared error.
 
-    The search ends when one more step would lower the total error by less than the share
-    ``tolerance``. The result does not depend on the order or partitioning of the rows.
+    The search ends when one more step would lower the total error by no more than the share
+    ``tolerance``. The centres do not depend on the order or partitioning of the rows.
     """
     spark = points.sparkSession
     points = points.select(*POINT).repartition(Limits(spark).partitions).persist()
     try:
-        centres, clusters = sorted(farthest_first(points, k)), {}
-        while centres:
-            clusters = _clusters(points, centres)
-            means = {i: (_steady_mean(*row.x), _steady_mean(*row.y)) for i, row in clusters.items()}
-            gain = sum(clusters[i].n_points * np.square(math.dist(centres[i], means[i])) for i in means)
-            if len(means) == len(centres) and not gain > tolerance * sum(c.sse for c in clusters.values()):
-                break
-            moved = list(means.values())
-            while len(moved) < len(centres):
-                worst = _with_distances(points, moved).selectExpr(f"min(struct(-{_nearest_of(len(moved))}, x, y))")
-                moved.append(tuple(worst.first()[0][1:]))
-            centres = sorted(moved)
+        settled = _settle(points, sorted(farthest_first(points, k)), tolerance)
     finally:
         points.unpersist()
     columns = {
-        "centre_no": pa.array(range(1, len(centres) + 1), pa.int32()),
-        "centre_x": pa.array([x for x, _ in centres], pa.float64()),
-        "centre_y": pa.array([y for _, y in centres], pa.float64()),
-        "n_points": pa.array([clusters[i].n_points for i in sorted(clusters)], pa.int64()),
-        "sse": pa.array([clusters[i].sse for i in sorted(clusters)], pa.float64()),
+        "centre_no": pa.array(range(1, len(settled) + 1), pa.int32()),
+        "centre_x": pa.array([x for (x, _), _ in settled], pa.float64()),
+        "centre_y": pa.array([y for (_, y), _ in settled], pa.float64()),
+        "n_points": pa.array([cluster.n_points for _, cluster in settled], pa.int64()),
+        "sse": pa.array([cluster.sse for _, cluster in settled], pa.float64()),
     }
     return spark.createDataFrame(pa.table(columns))

@@ -61,7 +61,7 @@ def hull_candidates(points: DataFrame, keys: Sequence[str], layers: int = 1) ->
     return points.select(*keys, *POINT).where(test(*keys, *POINT))
 
 
-def _layers_in_tasks(points: DataFrame, keys: Sequence[str], layers: range) -> DataFrame:
+def _layers_in_tasks(points: Staged, keys: Sequence[str], layers: range) -> DataFrame:
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, group in whole_groups(batches, keys):
             xy = matrix(table, POINT)
@@ -79,8 +79,9 @@ def _layers_in_tasks(points: DataFrame, keys: Sequence[str], layers: range) -> D
                     wedge=cross(*xy[:, ring[first]], *here, *after) / 2,
                 ).to_batches()
 
-    schema = StructType([points.schema[key] for key in keys] + StructType.fromDDL(_VERTEX).fields)
-    return points.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(wrap, schema)
+    schema = StructType([points.frame.schema[key] for key in keys] + StructType.fromDDL(_VERTEX).fields)
+    by_key = points.frame.repartition(Limits(points.frame.sparkSession).partitions_for(points.rows), *keys)
+    return by_key.sortWithinPartitions(*keys).mapInArrow(wrap, schema)
 
 
 def _straightened(chains: Staged, keys: Sequence[str]) -> DataFrame:
@@ -147,13 +148,13 @@ def _hulls_in_blocks(locations: DataFrame, keys: Sequence[str], layer: int) -> D
 
 def _peel(points: Staged, keys: Sequence[str], layers: range) -> DataFrame:
     if points.fits_task:
-        return _layers_in_tasks(points.frame, keys, layers)
+        return _layers_in_tasks(points, keys, layers)
     limit = Limits(points.frame.sparkSession).task_rows
     large = stage(points.frame.groupBy(*keys).count().where(f"count > {limit}"), points="sum(count)")
     if not large.rows:
-        return _layers_in_tasks(points.frame, keys, layers)
+        return _layers_in_tasks(points, keys, layers)
 
-    found = _layers_in_tasks(attach(points.frame, large, keys, "anti"), keys, layers)
+    found = _layers_in_tasks(points.narrowed(attach(points.frame, large, keys, "anti")), keys, layers)
     remixed = attach(points.frame, large, keys, "semi").distinct().sortWithinPartitions(*keys)
     locations = stage(hull_candidates(remixed, keys, len(layers)))
     if locations.rows <= large.measures["points"] / 2:

@@ -14,6 +14,7 @@ from quadrille.functions.sql import exprs
 from quadrille.operators.hull import NEXT, ONE_GROUP, as_one_group, convex_hulls
 from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
 from quadrille.plans.grid import box_candidates
+from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint, stage
 
@@ -57,9 +58,14 @@ class Hulls:
         return spanning.withColumn("side", exact_cross(("from_x", "from_y"), NEXT, POINT))
 
 
+def _spread(candidates: DataFrame) -> DataFrame:
+    """Each candidate is about to meet many edges, so even few are dealt out to all cores."""
+    return checkpoint(candidates.repartition(Limits(candidates.sparkSession).partitions))
+
+
 def points_in_hulls(points: DataFrame, hulls: Hulls) -> DataFrame:
     """Each distinct row of ``points`` with the keys of the hulls that it lies strictly inside."""
-    nearby = checkpoint(join_points(points, hulls.boxes()).drop(*BOX))
+    nearby = _spread(join_points(points, hulls.boxes()).drop(*BOX))
     return (
         hulls.sides(nearby)
         .groupBy(*hulls.keys, *points.columns)
@@ -78,7 +84,7 @@ def hull_relations(hulls: Hulls) -> DataFrame:
     """
     (key,) = hulls.keys
     boxes = hulls.boxes()
-    pairs = checkpoint(
+    pairs = _spread(
         join_boxes(boxes.toDF("key_a", "n_a", *BOX), boxes.toDF("key_b", "n_b", *BOX))
         .where("key_a < key_b")
         .selectExpr(

@@ -5,7 +5,6 @@ vertex opposite an edge, as rotating calipers do, is therefore a join of directi
 intervals, and takes time in proportion to the number of vertices.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa

@@ -4,8 +4,9 @@ Targets are cut into tiles of equal load, and every query first searches the til
 That settles most. A query whose answer could still lie across the border then visits the
 tiles within its reach, and the best of what it finds there is kept.
 
-All joins return the query's columns, the target's with the prefix ``near_``, their ``dist``
-and its rank ``pos``. A query without a match has one row with nulls. Query rows are distinct.
+All joins return the query's columns, the target's with the prefix ``near_``, their ``dist``,
+its rank ``pos`` and the query's number of matches ``n_near``. A query without a match has one
+row with nulls. Query rows must be distinct. Results are checkpointed.
 """
 
 import math
@@ -23,7 +24,7 @@ from quadrille.functions.sql import exprs, listed, prefixed
 from quadrille.kernels import search
 from quadrille.kernels.columns import extended, group_numbers, matrix
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import Staged, as_staged, stage
+from quadrille.plans.staging import Staged, as_staged, checkpoint, stage
 from quadrille.plans.tiling import TILE_BOX, Tiling, clearance
 
 _NEAR = "near_"
@@ -60,15 +61,16 @@ class _Search:
     def rows(self, queries: pa.Table, targets: pa.Table, matches: list, reach: np.ndarray) -> pa.Table:
         """A row per match, and one for every query without; ``reach`` is NaN where it is settled."""
         query, target, dist, rank = matches
-        lone = np.flatnonzero(np.bincount(query, minlength=queries.num_rows) == 0)
+        count = np.bincount(query, minlength=queries.num_rows)
+        lone = np.flatnonzero(count == 0)
         query = np.append(query, lone)
         target, dist, rank = (
             pa.array(np.pad(values, (0, len(lone))), mask=np.arange(len(query)) >= len(dist))
             for values in (target, dist, rank.astype(np.int32))
         )
         found = {name: targets[name].take(target) for name in prefixed(_NEAR, self.target_columns)}
-        open_reach = pa.array(reach[query], from_pandas=True)
-        return extended(queries, self.query_columns, query, **found, dist=dist, pos=rank, _reach=open_reach)
+        found.update(dist=dist, pos=rank, n_near=count[query], _reach=pa.array(reach[query], from_pandas=True))
+        return extended(queries, self.query_columns, query, **found)
 
     def merge_pieces(self, placed: DataFrame) -> DataFrame:
         """Cut box targets to their tile; of equal pieces, only the first can be anyone's nearest."""
@@ -89,7 +91,7 @@ def _nearest(
         raise ValueError("k must be at least 1, and exactly 1 for boxes as targets")
     wanted = _Search(query_columns, target_columns, ties, k, rule)
     near = [StructField(_NEAR + field.name, field.dataType) for field in targets.frame.schema]
-    added = StructType.fromDDL("dist double, pos int, _reach double").fields
+    added = StructType.fromDDL("dist double, pos int, n_near long, _reach double").fields
     schema = StructType(queries.frame.schema.fields + near + added)
 
     tiling = Tiling(targets)
@@ -124,13 +126,14 @@ def _nearest(
     travellers = first.frame.where("_reach IS NOT NULL").select(*query_columns, "_reach")
     placed = tiling.place(travellers, surroundings(query_box, "_reach")).drop(*TILE_BOX)
     may_crowd = first.measures["open"] > tiling.limits.task_rows
-    ranking = f"PARTITION BY {listed(query_columns)} ORDER BY dist NULLS LAST, {listed(prefixed(_NEAR, ties))}"
-    return done.union(
+    per_query, order = f"PARTITION BY {listed(query_columns)}", listed(["dist NULLS LAST", *prefixed(_NEAR, ties)])
+    best = (
         tiling.visit(placed, residents, abroad, schema, may_crowd)
-        .selectExpr("* EXCEPT (pos, _reach)", f"row_number() OVER ({ranking}) AS pos")
+        .selectExpr("* EXCEPT (pos, n_near, _reach)", f"row_number() OVER ({per_query} ORDER BY {order}) AS pos")
         .where(f"pos <= {k} AND (pos = 1 OR dist IS NOT NULL)")
-        .selectExpr("* EXCEPT (pos)", "IF(dist IS NULL, NULL, pos)")
+        .selectExpr("* EXCEPT (pos)", "IF(dist IS NULL, NULL, pos) AS pos", f"count(dist) OVER ({per_query}) AS n_near")
     )
+    return done.union(checkpoint(best))
 
 
 def nearest_targets(
@@ -157,7 +160,11 @@ def nearest_others(locations: DataFrame, *, k: int = 1, within: float = math.inf
 
 
 def nearest_per_sector(
-    locations: DataFrame | Staged, *, sectors: int = 8, ties: Sequence[str] = POINT, within: float = math.inf
+    locations: DataFrame | Staged,
+    *,
+    sectors: int = search.SECTORS,
+    ties: Sequence[str] = POINT,
+    within: float = math.inf,
 ) -> DataFrame:
     """For distinct locations, the nearest other one in each 45-degree ``sector``, from east on.
 

@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import exprs, listed, prefixed
 from quadrille.operators.graph import connected_components, minimum_spanning_forest, relabelled
-from quadrille.operators.nearest import (
-    first_per_location,
-    nearest_others,
-    nearest_per_sector,
-    with_nearest,
-)
+from quadrille.operators.nearest import first_per_location, nearest_others, nearest_per_sector, nearest_targets
 from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, checkpoint, stage
@@ -28,8 +23,8 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
     core location, else 'noise'. A border location joins its nearest core neighbour.
     ``cluster_x``, ``cluster_y`` is the cluster's least core location.
     """
-    near = checkpoint(nearest_others(points.select(*POINT).distinct(), k=neighbours, within=radius))
-    cores = near.where(f"pos = {neighbours}").select(*POINT)
+    near = nearest_others(points.select(*POINT).distinct(), k=neighbours, within=radius)
+    cores = stage(near.where(f"pos = {neighbours}").select(*POINT))
 
     def clusters_of_cores() -> Staged:
         links = nearest_per_sector(cores, sectors=4, within=radius)
@@ -37,14 +32,15 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
 
     def kinds() -> DataFrame:
         # A location that is not core has fewer neighbours than were searched for, so all are known.
-        others = near.join(cores, list(POINT), "anti")
-        anchors = others.join(cores.toDF(*_NEAR), list(_NEAR)).selectExpr(*POINT, "pos", f"{_NEAR_POINT} AS core")
+        others = near.where(f"n_near < {neighbours}")
+        beside_core = others.join(cores.frame.toDF(*_NEAR), list(_NEAR))
+        anchors = beside_core.selectExpr(*POINT, "pos", f"{_NEAR_POINT} AS core")
         return checkpoint(
             anchors.unionByName(others.select(*POINT), allowMissingColumns=True)
             .groupBy(*POINT)
             .agg(*exprs("min_by(core, pos) AS core"))
             .selectExpr("*", "IF(core IS NULL, 'noise', 'border') AS point_kind")
-            .union(cores.selectExpr(*POINT, "struct(x, y)", "'core'"))
+            .union(cores.frame.selectExpr(*POINT, "struct(x, y)", "'core'"))
         )
 
     return relabelled(*together(points.sparkSession, kinds, clusters_of_cores), "core").selectExpr(
@@ -55,7 +51,7 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
 def outlier_factors(points: DataFrame, k: int) -> DataFrame:
     """Per distinct location: ``k_dist``, the distance to its k-th neighbour, and ``score``, its
     local outlier factor (Breunig et al., 2000). Empty unless there are more than k locations."""
-    near = checkpoint(nearest_others(points.select(*POINT).distinct(), k=k))
+    near = nearest_others(points.select(*POINT).distinct(), k=k)
     spreads = near.where(f"pos = {k}").selectExpr("x AS near_x", "y AS near_y", "dist AS spread")
     densities = checkpoint(
         near.join(spreads, list(_NEAR))
@@ -96,26 +92,42 @@ def spanning_tree(points: DataFrame, id_column: str) -> DataFrame:
     return minimum_spanning_forest(links).union(on_the_spot.selectExpr("first", id_column, "0D"))
 
 
-def predict_labels(points: DataFrame, id_column: str, label: str, k: int = 5) -> DataFrame:
-    """Every point with the label ``predicted`` for it by its ``k`` nearest other labelled points.
+def predict_labels(points: DataFrame, id_column: str, label: str, jury: int = 4, fewest_labels: int = 500) -> DataFrame:
+    """Every point with a label ``predicted`` from the other points; ids are unique.
 
-    They vote in inverse proportion to their distance. A point's own label never counts, so the
-    predictions for labelled points are a leave-one-out test.
+    It is the label of the nearest labelled point, unless the next ``jury`` locations all agree on
+    another and outweigh it by inverse distance. That corrects stray wrong labels, but only pays
+    on average, so it takes ``fewest_labels`` other labelled points. A point's own label never
+    counts, which makes the predictions for labelled points a leave-one-out test.
     """
-    rows = points.select(id_column, label, *POINT)
-    voters = first_per_location(rows.where(f"{label} IS NOT NULL"), [id_column], k + 1)
-    vote = f"IF(near_{id_column} = {id_column}, NULL, near_{label})"
-    own_rank = f"min(IF(vote IS NULL, pos, NULL)) OVER (PARTITION BY {id_column})"
+    rows = stage(points.select(id_column, label, *POINT), labelled=f"count({label})")
+    # A location speaks through its first point, or to that point through its second.
+    speakers = (
+        first_per_location(rows.frame.where(f"{label} IS NOT NULL"), [id_column], 2)
+        .groupBy(*POINT)
+        .agg(
+            *exprs(
+                f"min({id_column}) AS id",
+                f"min_by({label}, {id_column}) AS first",
+                f"IF(count(*) > 1, max_by({label}, {id_column}), NULL) AS second",
+            )
+        )
+    )
+    around = (
+        nearest_targets(rows.frame.select(*POINT).distinct(), speakers, k=jury + 2, ties=["id"])
+        .groupBy(*POINT)
+        .agg(*exprs("sort_array(collect_list(struct(pos, dist, near_id, near_first, near_second))) AS around"))
+    )
+    vote = f"""struct(IF(n.near_id = {id_column}, n.near_second, n.near_first) AS label,
+                      1 / greatest(n.dist, 1e-300D) AS weight)"""
+    overruled = f"""{rows.measures["labelled"]} - int({label} IS NOT NULL) >= {fewest_labels}
+        AND size(jury) = {jury} AND size(array_distinct(jury.label)) = 1
+        AND aggregate(jury.weight, 0D, (total, weight) -> total + weight) > nearest.weight"""
     return (
-        with_nearest(rows, voters, k=k + 1, ties=[id_column])
-        .selectExpr(id_column, label, "dist", "pos", f"{vote} AS vote")
-        .selectExpr("*", f"{own_rank} AS own_rank")
-        .where(f"pos <= {k} OR own_rank IS NOT NULL")
-        .groupBy(id_column, label, "vote")
-        .agg(*exprs("sort_array(collect_list(dist)) AS dists", "min(pos) AS nearest"))
-        .selectExpr("*", "aggregate(dists, 0D, (total, d) -> total + 1 / greatest(d, 1e-300D)) AS weight")
-        .groupBy(id_column, label)
-        .agg(*exprs("max_by(vote, struct(vote IS NOT NULL, weight, -nearest)) AS predicted"))
+        attach(rows.frame, around, POINT)
+        .selectExpr(id_column, label, f"filter(transform(around, n -> {vote}), v -> v.label IS NOT NULL) AS votes")
+        .selectExpr(id_column, label, "get(votes, 0) AS nearest", f"slice(votes, 2, {jury}) AS jury")
+        .selectExpr(id_column, label, f"IF({overruled}, jury[0].label, nearest.label) AS predicted")
     )
 
 

@@ -4,20 +4,13 @@ Each side is dissolved first. Its boxes then no longer overlap, so the pieces th
 join finds can simply be added up.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.geometry import (
-    BOX,
-    POINT,
-    area,
-    as_box,
-    has_area,
-    intersection,
-    power_of_two_below,
-)
-from quadrille.functions.sql import exprs
+from quadrille.functions.geometry import BOX, POINT, area, as_box, floor_to, has_area, intersection, power_of_two_below
+from quadrille.functions.sql import double, exprs, listed
 from quadrille.kernels.cover import ALL_QUADRANTS, NE, NW, SE, SW
 from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
 from quadrille.operators.union import dissolve, union_measures
@@ -79,10 +72,17 @@ def points_in_union(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) ->
     )
 
 
-def squares_around(points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
-    """The square of the given side around each distinct location of a key."""
-    bounds = [f"{axis} {sign} {side / 2}D" for sign in "-+" for axis in POINT]
-    return points.selectExpr(*keys, *as_box(bounds)).distinct()
+def area_of_squares(points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
+    """Per key, the ``area`` that squares of the given side around its points cover.
+
+    Far enough out, doubles are too coarse to hold a square's corners. Such points are measured
+    on separate sheets, each with an origin of its own.
+    """
+    size = double(2.0 ** (math.frexp(side)[1] + 44))
+    origins = {axis: f"IF(abs({axis}) < {size}, 0D, {floor_to(axis, size)})" for axis in POINT}
+    bounds = [f"{axis} - {origins[axis]} {sign} {double(side / 2)}" for sign in "-+" for axis in POINT]
+    squares = points.selectExpr(*keys, f"xxhash64({listed(origins.values())}) AS _sheet", *as_box(bounds))
+    return union_measures(squares.distinct(), [*keys, "_sheet"]).groupBy(*keys).agg(*exprs("sum(area) AS area"))
 
 
 def estimated_union_area(boxes: DataFrame, keys: Sequence[str], error: float = 0.02) -> DataFrame:
@@ -94,7 +94,7 @@ def estimated_union_area(boxes: DataFrame, keys: Sequence[str], error: float = 0
     """
     snapped = []
     for side, low, high in zip(BOX, BOX[:2] * 2, BOX[2:] * 2):
-        step = power_of_two_below(f"({high} - {low}) * {error / 2.5}D")
+        step = power_of_two_below(f"({high} - {low}) * {double(error / 2.5)}")
         snapped.append(f"coalesce(rint({side} / {step}) * {step} + 0D, {side})")
     coarse = boxes.where(has_area()).selectExpr(*keys, *as_box(snapped)).distinct()
     return union_measures(coarse, keys).drop("perimeter")

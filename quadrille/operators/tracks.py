@@ -11,8 +11,7 @@ from quadrille.functions.sql import double, exprs
 from quadrille.operators.hull import convex_hulls
 from quadrille.operators.hull_measures import hull_sizes
 from quadrille.operators.join import points_per_key
-from quadrille.operators.overlay import squares_around
-from quadrille.operators.union import union_measures
+from quadrille.operators.overlay import area_of_squares
 from quadrille.plans.concurrency import together
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
@@ -60,14 +59,12 @@ def footprints(points: DataFrame, keys: Sequence[str], square_side: float) -> Da
     """
     size = double(square_side)
     vertices, covered = together(
-        points.sparkSession,
-        lambda: convex_hulls(points, keys),
-        lambda: union_measures(squares_around(points, keys, square_side), keys),
+        points.sparkSession, lambda: convex_hulls(points, keys), lambda: area_of_squares(points, keys, square_side)
     )
     hulls = hull_sizes(vertices, keys).selectExpr(*keys, f"area + {size} * (width + height + {size}) AS hull_area")
     return (
-        hulls.join(covered, list(keys), "left")
-        .selectExpr(*keys, f"least(greatest(area, {size} * {size}), hull_area) AS footprint_area", "hull_area")
+        hulls.join(covered, list(keys))
+        .selectExpr(*keys, "least(area, hull_area) AS footprint_area", "hull_area")
         .selectExpr("*", "footprint_area / hull_area AS fill_share")
     )
 

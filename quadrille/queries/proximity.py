@@ -32,7 +32,7 @@ def closest_pairs_top_k(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Every location with its number of points and its nearest other location."""
     locations = Dataset(spark, folder).points().groupBy(*POINT).agg(*exprs("count(*) AS n_points"))
-    return nearest.nearest_others(locations).drop("pos")
+    return nearest.nearest_others(locations).drop("pos", "n_near")
 
 
 def nearest_site_per_point(spark: SparkSession, folder: str) -> DataFrame:

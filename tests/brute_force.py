@@ -64,6 +64,10 @@ def holds(ring, point) -> bool:
     return min(ring) <= point <= max(ring) and all(turn(a, b, point) >= 0 for a, b in sides(ring))
 
 
+def surrounds(ring, point) -> bool:
+    return all(turn(a, b, point) > 0 for a, b in sides(ring))
+
+
 def rings_meet(one, other) -> bool:
     if any(holds(one, point) for point in other) or any(holds(other, point) for point in one):
         return True
@@ -142,7 +146,8 @@ def regions(on: np.ndarray) -> list[list[tuple]]:
     """The parts of a raster that hang together by edges, in order, as runs (column, from, to)."""
     sets, before = Sets(), []
     for i, column in enumerate(on):
-        runs = [(i, *run) for run in np.flatnonzero(np.diff(column, prepend=False, append=False)).reshape(-1, 2).tolist()]
+        changes = np.flatnonzero(np.diff(column, prepend=False, append=False))
+        runs = [(i, *run) for run in changes.reshape(-1, 2).tolist()]
         for run in runs:
             sets.find(run)
             for other in before:

@@ -122,7 +122,7 @@ class Computed:
 
     def device_footprints(self):
         for device, points in _tracks(self.data).items():
-            squares = [(x - 10, y - 10, x + 10, y + 10) for x, y in set(points)]
+            squares = [(x - 10, y - 10, x + 10, y + 10) for x, y in (np.unique(points, axis=0) - points[0]).tolist()]
             covered, wrapped = brute.area_and_perimeter(squares)[0], brute.ring_area(brute.hull(_corners(squares)))
             yield device, covered, wrapped, covered / wrapped
 
@@ -131,7 +131,7 @@ class Computed:
         for device, ring in _device_hulls(self.data):
             west, east = min(ring), max(ring)
             for site in sites:
-                if west < site[2:] < east and all(brute.turn(a, b, site[2:]) > 0 for a, b in brute.sides(ring)):
+                if west < site[2:] < east and brute.surrounds(ring, site[2:]):
                     yield (device, *site[:2])
 
     def device_hull_overlaps(self):

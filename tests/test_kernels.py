@@ -79,7 +79,8 @@ def test_far_point_that_hides_a_long_convex_stretch():
 def test_smallest_circles(groups):
     group, x, y = np.array([(n, *point) for n, points in enumerate(groups) for point in points]).T
     radius = smallest_circles(group.astype(int), x, y)[-1]
-    assert radius.tolist() == pytest.approx([brute.enclosing_radius(brute.hull(points)) for points in groups], rel=1e-12)
+    expected = [brute.enclosing_radius(brute.hull(points)) for points in groups]
+    assert radius.tolist() == pytest.approx(expected, rel=1e-12)
 
 
 @examples
@@ -149,7 +150,8 @@ def test_connected_boxes(seed, corners_count):
 
 
 def gaps(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    dx, dy = np.maximum(np.maximum(targets[:2, None] - queries[2:, :, None], queries[:2, :, None] - targets[2:, None]), 0)
+    queries, targets = queries[:, :, None], targets[:, None]
+    dx, dy = np.maximum(np.maximum(targets[:2] - queries[2:], queries[:2] - targets[2:]), 0)
     return np.sqrt(dx * dx + dy * dy)
 
 
@@ -192,8 +194,8 @@ def test_nearest_box(seed):
 
 def test_cuts_balance_a_fence_and_a_dense_spot():
     rng = np.random.default_rng(0)
-    fence, spot, rest = [np.zeros(2000), rng.random(2000)], 7 + rng.random((2, 2000)) * 1e-9, rng.random((2, 2000)) * 1e9
-    x, y = np.concatenate([fence, spot, rest], axis=1)
+    fence, spot = [np.zeros(2000), rng.random(2000)], 7 + rng.random((2, 2000)) * 1e-9
+    x, y = np.concatenate([fence, spot, rng.random((2, 2000)) * 1e9], axis=1)
     bounds = balanced_cuts(np.stack([x, y, 0 * x]), 5)[2].reshape(-1, 4)
     loads = [((x >= a) & (y >= b) & (x < c) & (y < d)).sum() for a, b, c, d in bounds]
     assert sum(loads) == len(x) and max(loads) < 1.3 * len(x) / 32

@@ -47,10 +47,11 @@ def test_unusable_coordinates_are_dropped_or_refused(spark, value):
 
 def test_joins_with_boxes_of_every_size(session):
     sizes = (0.0, 5e-324, 1e-9, 1.0, 16.0, 3e5, 1.7e308)
-    boxes = [(-w, -h, w, h) for w, h in product(sizes, sizes[::2])] + [(1.0, 1.0, 17.0, 17.0), (1e300, 0.0, 1e300, 1.0)]
+    boxes = [(-w, -h, w, h) for w, h in product(sizes, sizes[::2])]
+    boxes += [(1.0, 1.0, 17.0, 17.0), (1e300, 0.0, 1e300, 1.0)]
     points = list(product((0.0, -1e-9, 0.5, 16.0, 1e300), repeat=2))
     box_frame = frame(session, boxes, BOXES)
-    touching = [a + b for a in boxes for b in boxes if all(max(a[i], b[i]) <= min(a[i + 2], b[i + 2]) for i in (0, 1))]
+    touching = [a + b for a in boxes for b in boxes if all(a[i] <= b[i + 2] and b[i] <= a[i + 2] for i in (0, 1))]
     holding = [p + b for p in points for b in boxes if b[0] < p[0] < b[2] and b[1] < p[1] < b[3]]
     assert sorted(tuples(join.join_windows(box_frame, box_frame))) == sorted(touching)
     assert sorted(tuples(join.join_windows(frame(session, points, POINTS), box_frame))) == sorted(holding)
@@ -64,9 +65,11 @@ def test_join_names_the_columns_that_clash(spark):
 
 def test_contacts_of_an_id_with_a_pile_of_boxes(spark):
     pile = [(1, -i, -i, 1000 - i, 1000) for i in range(400)] + [(1, 2000, 0, 2000, 9)]
-    others = [(2, 1000, 1000, 1001, 1001), (3, 0, 1000, 5, 1001), (4, 5, 5, 6, 6), (5, 1999, 1, 2001, 2), (6, 7, 7, 7, 7)]
+    others = [(2, 1000, 1000, 1001, 1001), (3, 0, 1000, 5, 1001), (4, 5, 5, 6, 6)]
+    others += [(5, 1999, 1, 2001, 2), (6, 7, 7, 7, 7)]
     pairs = join.touching_pairs(frame(spark, pile + others, f"id long, {BOXES}"), "id")
-    assert sorted(tuples(pairs)) == [(1, 2, "corner"), (1, 3, "edge"), (1, 4, "overlap"), (1, 5, "edge"), (1, 6, "corner")]
+    contacts = {2: "corner", 3: "edge", 4: "overlap", 5: "edge", 6: "corner"}
+    assert sorted(tuples(pairs)) == [(1, other, contact) for other, contact in contacts.items()]
 
 
 def test_boxes_that_meet_at_a_corner_are_one_group_but_two_polygons(spark):
@@ -101,8 +104,8 @@ def test_pile_of_boxes_overloads_no_tile(cramped):
 def test_hull_and_pairs_of_degenerate_sets(spark, points):
     given, ring = frame(spark, points, POINTS), brute.hull(points)
     assert tuples(convex_hull(given).orderBy("pos").select(*POINT)) == ring
-    for found, pair in ((closest.closest_pair(given), brute.closest(points)), (farthest_pair(given), brute.farthest(ring))):
-        assert tuples(found) == ([(*pair[0], *pair[1], pair[2])] if len(ring) > 1 else [])
+    for find, pair in ((closest.closest_pair, brute.closest(points)), (farthest_pair, brute.farthest(ring))):
+        assert tuples(find(given)) == ([(*pair[0], *pair[1], pair[2])] if len(ring) > 1 else [])
 
 
 def test_distance_that_underflows_to_zero_makes_no_closest_pair(spark):
@@ -128,9 +131,10 @@ def test_measures_and_joins_of_hulls_with_many_vertices(spark):
         tuples(enclosing_shapes(hulls)),
         [(key, *brute.tightest_strip_and_box(ring), brute.enclosing_radius(ring)) for key, ring in rings.items()],
     )
-    assert sorted(tuples(hull_relations(hulls))) == [(1, 2, "contains"), (1, 3, "meets"), (2, 3, "meets"), (3, 4, "contains")]
+    relations = sorted(tuples(hull_relations(hulls)))
+    assert relations == [(1, 2, "contains"), (1, 3, "meets"), (2, 3, "meets"), (3, 4, "contains")]
     sites = sorted({*ellipse(200), *ellipse(33, 999.7, 999.7), (0.0, 0.0)})
-    inside = [(k, *p) for k, ring in rings.items() for p in sites if all(brute.turn(*s, p) > 0 for s in brute.sides(ring))]
+    inside = [(k, *p) for k, ring in rings.items() for p in sites if brute.surrounds(ring, p)]
     assert sorted(tuples(points_in_hulls(frame(spark, sites, POINTS), hulls))) == inside
 
 
@@ -152,8 +156,8 @@ def test_components_of_scattered_chains_and_a_star(cramped):
 def test_positions_along_scattered_cycles(cramped):
     nodes = random.Random(0).sample(range(1, 500), 100)
     cycles = [[0, *nodes[:60]], [-1, *nodes[60:]]]
-    steps = frame(cramped, [s for c in cycles for s in brute.sides(c)], "node long, successor long").repartition(7, "node")
-    found = tuples(graph.cycle_positions(steps).drop("successor"))
+    steps = frame(cramped, [s for c in cycles for s in brute.sides(c)], "node long, successor long")
+    found = tuples(graph.cycle_positions(steps.repartition(7, "node")).drop("successor"))
     assert sorted(found) == sorted((node, cycle[0], i) for cycle in cycles for i, node in enumerate(cycle))
 
 
@@ -169,7 +173,7 @@ def test_crowd_of_queries_far_from_all_targets(cramped):
     targets = sorted(ellipse(100, 1e6, 1e6))
     found = nearest.nearest_targets(frame(cramped, queries, POINTS), frame(cramped, targets, POINTS), k=2)
     ranked = ((q, sorted(targets, key=lambda t: brute.distance(q, t))[:2]) for q in queries)
-    expected = [(*q, *t, brute.distance(q, t), pos) for q, best in ranked for pos, t in enumerate(best, 1)]
+    expected = [(*q, *t, brute.distance(q, t), pos, 2) for q, best in ranked for pos, t in enumerate(best, 1)]
     assert sorted(tuples(found)) == sorted(expected)
 
 
@@ -178,10 +182,19 @@ def test_own_label_never_changes_a_prediction(spark):
     predictions = set()
     for own in ("a", "b", None):
         sites = frame(spark, [(0, own, 1.0, 0.0), *others], f"id long, label string, {POINTS}")
-        predictions.add(neighbourhoods.predict_labels(sites, "id", "label").where("id = 0").first().predicted)
+        predicted = neighbourhoods.predict_labels(sites, "id", "label", jury=2, fewest_labels=13)
+        predictions.add(predicted.where("id = 0").first().predicted)
     assert len(predictions) == 1
 
 
+def test_stray_label_is_overruled_only_among_enough_labels(spark):
+    rows = [(i, "stray" if i == 5 else "usual", float(i), 0.0) for i in range(12)]
+    sites = frame(spark, rows, f"id long, label string, {POINTS}")
+    for fewest_labels, misled in ((11, []), (12, [(6,)])):
+        predicted = neighbourhoods.predict_labels(sites, "id", "label", fewest_labels=fewest_labels)
+        assert tuples(predicted.where("predicted = 'stray'").select("id")) == misled
+
+
 def test_accuracy_counts_only_labelled_points(spark):
     predictions = frame(spark, [("a", "a"), ("a", "b"), (None, "a"), ("b", None)], "label string, predicted string")
     assert tuples(neighbourhoods.label_accuracy(predictions, "label")) == [(3, 1, 1 / 3)]

@@ -53,8 +53,8 @@ def test_size_check_counts_the_length_of_strings(cramped):
     points = frame(cramped, [(1, 1)], POINTS)
     for name, expected in (("w", True), ("w" * 5000, False)):
         windows = frame(cramped, [(name, 0, 0, 2, 2)], f"wid string, {BOXES}")
-        assert ("BroadcastHashJoin" in plan_of(join_points(points, windows))) == expected
-        assert ("BroadcastHashJoin" in plan_of(attach(points, windows.selectExpr("xmin AS x", "wid"), ["x"]))) == expected
+        for joined in (join_points(points, windows), attach(points, windows.selectExpr("xmin AS x", "wid"), ["x"])):
+            assert ("BroadcastHashJoin" in plan_of(joined)) == expected
 
 
 def test_hot_key_of_exact_copies_is_spread_over_tasks(cramped):

@@ -10,9 +10,9 @@ from quadrille.jobs.districts import DailyCounts, DailySketches
 from quadrille.jobs.edits import StoredGroups, StoredJoin, StoredRectangles
 from quadrille.queries import plain_sql
 from quadrille.sources import text
-from quadrille.sources.dataset import Dataset
+from quadrille.sources.dataset import SCHEMAS, Dataset
 from quadrille.sources.store import Table
-from tests.support import BOXES, POINTS, Plain, Stopped, assert_same_rows, frame, stop_before_publishing, tuples
+from tests.support import BOXES, Plain, Stopped, assert_same_rows, frame, stop_before_publishing, tuples
 
 
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
@@ -85,7 +85,7 @@ def test_validation_divides_usable_and_unusable_rectangles(spark, tmp_path):
 
 def reports(spark, *days_and_devices):
     rows = [(1, 1, 1, device, *[datetime(2024, 3, day, 23, 59)] * 2) for day, device in days_and_devices]
-    return frame(spark, rows, f"{POINTS}, point_id long, device_id long, seen_at timestamp_ntz, received_at timestamp_ntz")
+    return frame(spark, rows, SCHEMAS["geo_points"])
 
 
 def test_rerun_of_some_days_replaces_them_and_leaves_the_others(spark, tmp_path):

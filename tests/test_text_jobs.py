@@ -79,8 +79,9 @@ def test_rejected_lines_are_kept_and_can_fail_the_run(spark, tmp_path):
 
 
 def test_range_query_needs_a_window(spark, tmp_path):
+    points, windows = saved(tmp_path, "points", "1,1,1"), saved(tmp_path, "windows", "\n1,2\n")
     with pytest.raises(ValueError, match="no usable window"):
-        text_jobs.range_query(spark, saved(tmp_path, "p", "1,1,1"), saved(tmp_path, "w", "\n1,2\n"), str(tmp_path / "out"))
+        text_jobs.range_query(spark, points, windows, str(tmp_path / "out"))
 
 
 def test_failed_write_is_not_marked_complete(spark, tmp_path):
