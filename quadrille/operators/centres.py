@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import INFINITY, double, exprs, listed
 from quadrille.kernels.columns import chunks, matrix
-from quadrille.plans.limits import Limits
+from quadrille.plans.staging import stage
 
 # The seeds are guessed from one point per square of a grid with this many squares a side.
 _GUESSING_GRID = 128
@@ -107,8 +107,8 @@ def kmeans(points: DataFrame, k: int, tolerance: float = 0.005) -> DataFrame:
     The search ends when one more step would lower the total error by no more than the share
     ``tolerance``. The centres do not depend on the order or partitioning of the rows.
     """
-    spark = points.sparkSession
-    points = points.select(*POINT).repartition(Limits(spark).partitions).persist()
+    spark, staged = points.sparkSession, stage(points.select(*POINT))
+    points = staged.spread().persist()
     try:
         settled = _settle(points, sorted(farthest_first(points, k)), tolerance)
     finally:

@@ -80,8 +80,7 @@ def _layers_in_tasks(points: Staged, keys: Sequence[str], layers: range) -> Data
                 ).to_batches()
 
     schema = StructType([points.frame.schema[key] for key in keys] + StructType.fromDDL(_VERTEX).fields)
-    by_key = points.frame.repartition(Limits(points.frame.sparkSession).partitions_for(points.rows), *keys)
-    return by_key.sortWithinPartitions(*keys).mapInArrow(wrap, schema)
+    return points.spread(*keys, effort=len(layers)).sortWithinPartitions(*keys).mapInArrow(wrap, schema)
 
 
 def _straightened(chains: Staged, keys: Sequence[str]) -> DataFrame:

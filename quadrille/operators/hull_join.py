@@ -14,9 +14,8 @@ from quadrille.functions.sql import exprs
 from quadrille.operators.hull import NEXT, ONE_GROUP, as_one_group, convex_hulls
 from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
 from quadrille.plans.grid import box_candidates
-from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.staging import stage
 
 # Up to this many vertices, a row is simply tried against every part of its hull.
 _FEW_VERTICES = 64
@@ -58,14 +57,9 @@ class Hulls:
         return spanning.withColumn("side", exact_cross(("from_x", "from_y"), NEXT, POINT))
 
 
-def _spread(candidates: DataFrame) -> DataFrame:
-    """Each candidate is about to meet many edges, so even few are dealt out to all cores."""
-    return checkpoint(candidates.repartition(Limits(candidates.sparkSession).partitions))
-
-
 def points_in_hulls(points: DataFrame, hulls: Hulls) -> DataFrame:
     """Each distinct row of ``points`` with the keys of the hulls that it lies strictly inside."""
-    nearby = _spread(join_points(points, hulls.boxes()).drop(*BOX))
+    nearby = stage(join_points(points, hulls.boxes()).drop(*BOX)).spread(effort=2)
     return (
         hulls.sides(nearby)
         .groupBy(*hulls.keys, *points.columns)
@@ -84,7 +78,7 @@ def hull_relations(hulls: Hulls) -> DataFrame:
     """
     (key,) = hulls.keys
     boxes = hulls.boxes()
-    pairs = _spread(
+    pairs = stage(
         join_boxes(boxes.toDF("key_a", "n_a", *BOX), boxes.toDF("key_b", "n_b", *BOX))
         .where("key_a < key_b")
         .selectExpr(
@@ -95,7 +89,7 @@ def hull_relations(hulls: Hulls) -> DataFrame:
             f"""stack(2, true, key_a, n_a, n_b, other_xmin, other_xmax, false, key_b, n_b, n_a, xmin, xmax)
                 AS (of_a, {key}, n_vertices, n_other, low, high)""",
         )
-    )
+    ).spread(effort=10)
     corners = hulls.vertices.select(key, "n_vertices", *POINT)
     visiting = hulls.meeting(pairs, ("low", "high"), corners, ("x", "x")).selectExpr(
         f"* EXCEPT ({key}, n_vertices, n_other, low, high)",

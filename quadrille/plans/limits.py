@@ -45,7 +45,3 @@ class Limits:
     def partitions(self) -> int:
         """Partitions worth having in a shuffle."""
         return max(self.cores, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-
-    def partitions_for(self, rows: int) -> int:
-        """Partitions for rows that are small but costly, which Spark would merge by their size."""
-        return min(self.partitions, rows // 10_000 + 1)

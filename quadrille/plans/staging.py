@@ -14,6 +14,8 @@ from quadrille.plans.limits import Limits
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROWS_WORTH_A_TASK = 20_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -80,6 +82,12 @@ class Staged:
     def fits_broadcast(self) -> bool:
         return (self.measures["bytes"] or 0) <= Limits(self.frame.sparkSession).broadcast_bytes
 
+    def spread(self, *keys: str, effort: int = 1) -> DataFrame:
+        """The rows dealt out by their number, for costly steps. Spark goes by their size, and
+        would leave small rows to few tasks however much ``effort`` each takes."""
+        useful = self.rows * effort // _ROWS_WORTH_A_TASK + 1
+        return self.frame.repartition(min(useful, Limits(self.frame.sparkSession).partitions), *keys)
+
     def narrowed(self, frame: DataFrame) -> "Staged":
         """Rows derived from these that are no more and no wider, so the measures still bound them."""
         return Staged(frame, self.measures)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from quadrille.functions.geometry import BOX, Box, extent_of
-from quadrille.functions.sql import INFINITY, double, listed, prefixed
+from quadrille.functions.sql import INFINITY, double, exprs, listed, prefixed
 from quadrille.kernels.columns import matrix
 from quadrille.kernels.cuts import balanced_cuts
 from quadrille.plans.limits import Limits
@@ -145,25 +145,20 @@ class Tiling:
         Visitors that ``may_crowd`` are counted first. A tile with more than a task's worth is
         then served by several tasks, each with a share of them and a copy of the residents.
         """
-        unit = ["tile"]
-        crowded = may_crowd and stage(
-            visitors.groupBy("tile")
-            .count()
-            .selectExpr("tile", f"ceil(count / {self.limits.task_rows}) AS _shares")
-            .where("_shares > 1")
-        )
-        if crowded and crowded.rows:
-            unit.append("_share")
-            shares = (
-                f"pmod(xxhash64({listed(visitors.columns)}), coalesce(_shares, 1))",
-                "explode(sequence(0L, coalesce(_shares, 1) - 1))",
-            )
+        if may_crowd and (crowded := self._crowded_tiles(visitors)).rows:
+            unit, tasks = ["tile", "_share"], min(self.tiles + crowded.measures["shares"], 2 * self.limits.partitions)
+            one_share = f"pmod(xxhash64({listed(visitors.columns)}), coalesce(_shares, 1))"
+            every_share = "explode(sequence(0L, coalesce(_shares, 1) - 1))"
             visitors, residents = (
                 attach(side, crowded, ["tile"], "left")
                 .selectExpr("* EXCEPT (_shares)", f"{share} AS _share")
-                .repartition(4 * self.limits.partitions, *unit)
-                for side, share in zip((visitors, residents), shares)
+                .repartition(2 * tasks, *unit)
+                for side, share in ((visitors, one_share), (residents, every_share))
             )
         else:
-            visitors, residents = self.by_tile(visitors), self.by_tile(residents)
+            unit, visitors, residents = ["tile"], self.by_tile(visitors), self.by_tile(residents)
         return visitors.groupBy(*unit).cogroup(residents.groupBy(*unit)).applyInArrow(step, schema)
+
+    def _crowded_tiles(self, placed: DataFrame) -> Staged:
+        shares = placed.groupBy("tile").agg(*exprs(f"ceil(count(*) / {self.limits.task_rows}) AS _shares"))
+        return stage(shares.where("_shares > 1"), shares="sum(_shares)")

@@ -13,6 +13,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
+        .config(limits.TABLE_BUCKETS, "3")
         .config("spark.driver.memory", "6g")
         # Tests run many short plans, which never repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
@@ -36,7 +37,6 @@ def cramped(spark):
     session.conf.set(limits.TASK_ROWS, 24)
     session.conf.set(limits.BROADCAST_BYTES, 2000)
     session.conf.set(limits.TILE_LEVELS, 3)
-    session.conf.set(limits.TABLE_BUCKETS, 3)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 

@@ -7,6 +7,7 @@ where the answer is open, checked against their promise.
 import inspect
 import math
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -56,6 +57,12 @@ def _corners(boxes) -> list[tuple]:
     return [(x, y) for box in boxes for x in box[::2] for y in box[1::2]]
 
 
+def _wide_gaps_closed(values, widest: float) -> np.ndarray:
+    """The values moved together until no gap is wider than given, so that doubles can resolve them."""
+    distinct, index = np.unique(values, return_inverse=True)
+    return np.minimum(np.diff(distinct, prepend=distinct[0]), widest).cumsum()[index]
+
+
 def _pair_lines(pair) -> list[tuple]:
     return [(1, *pair[0], pair[2]), (2, *pair[1], pair[2])] if pair and pair[2] else []
 
@@ -122,8 +129,10 @@ class Computed:
 
     def device_footprints(self):
         for device, points in _tracks(self.data).items():
-            squares = [(x - 10, y - 10, x + 10, y + 10) for x, y in (np.unique(points, axis=0) - points[0]).tolist()]
-            covered, wrapped = brute.area_and_perimeter(squares)[0], brute.ring_area(brute.hull(_corners(squares)))
+            exact = [tuple(map(Fraction, point)) for point in brute.hull(points)]
+            wrapped = brute.ring_area(brute.hull(_corners((x - 10, y - 10, x + 10, y + 10) for x, y in exact)))
+            xs, ys = (_wide_gaps_closed(values, 40) for values in zip(*set(points)))
+            covered = brute.area_and_perimeter(np.transpose([xs - 10, ys - 10, xs + 10, ys + 10]))[0]
             yield device, covered, wrapped, covered / wrapped
 
     def sites_in_device_hulls(self):

@@ -2,12 +2,15 @@
 
 import math
 from datetime import date, datetime
+from functools import partial
+from unittest import mock
 
 import pytest
 
 from quadrille.jobs import ingest
 from quadrille.jobs.districts import DailyCounts, DailySketches
 from quadrille.jobs.edits import StoredGroups, StoredJoin, StoredRectangles
+from quadrille.plans.concurrency import together
 from quadrille.queries import plain_sql
 from quadrille.sources import text
 from quadrille.sources.dataset import SCHEMAS, Dataset
@@ -103,44 +106,38 @@ def test_sketches_merge_over_any_days(spark, tmp_path):
     assert tuples(sketches.estimate([date(2024, 3, 4), date(2024, 3, 5)])) == [("all", 5, 3, 1)]
 
 
-def refresh_in_disorder(stored, data: Dataset) -> None:
-    """Later edits first, with a stop between the log and the table, then the earlier ones."""
+def refresh_in_disorder(stored, data: Dataset):
+    """Later edits first, with a stop between the log and the table; then the earlier ones; then,
+    after starting over, all of them again. Returns what that last refresh does."""
     edits, is_late = data.table("rect_edits"), "hour(edited_at) IN (2, 3)"
     stored.build(data.table("geo_rects"))
-    with stop_before_publishing(f"{stored.table.path}/versions"), pytest.raises(Stopped):
+    with mock.patch.object(stored.table, "replace", side_effect=Stopped), pytest.raises(Stopped):
         stored.refresh(edits.where(is_late))
     for batch in (edits.where(is_late), edits.where(f"NOT {is_late}")):
         stored.refresh(batch)
+    rows = tuples(stored.table.read())
+    stored.build(data.table("geo_rects"))
+    repeated = stored.refresh(edits)
+    assert_same_rows(tuples(stored.table.read()), rows)
+    return repeated
 
 
-def test_rectangles_after_edits_in_disorder(spark, awkward, tmp_path):
-    stored, plain = StoredRectangles(spark, str(tmp_path)), Plain(awkward)
-    for _ in range(2):
-        refresh_in_disorder(stored, Dataset(spark, awkward))
-        assert_same_rows(tuples(stored.table.read()), plain.run(plain_sql("rect_edits_upsert"))[1])
-    invalid = plain.rows(
-        "SELECT DISTINCT edit_id FROM rect_edits "
-        "WHERE (edit_kind = 'delete' OR edit_kind = 'put' AND isfinite(x1 + y1 + x2 + y2)) IS NOT TRUE"
-    )
-    assert_same_rows(tuples(stored.log.quarantine.read().select("edit_id")), invalid)
-
+def test_edits_in_disorder_give_the_results_of_one_batch(spark, awkward, tmp_path):
+    data, plain = Dataset(spark, awkward), Plain(awkward)
+    rects, groups = StoredRectangles(spark, f"{tmp_path}/rects"), StoredGroups(spark, f"{tmp_path}/groups")
+    matches = StoredJoin(spark, f"{tmp_path}/matches", data.windows())
+    delta, *_ = together(spark, *(partial(refresh_in_disorder, stored, data) for stored in (matches, rects, groups)))
 
-def test_matches_after_edits_in_disorder(spark, awkward, tmp_path):
-    data = Dataset(spark, awkward)
-    stored = StoredJoin(spark, str(tmp_path), data.windows())
-    refresh_in_disorder(stored, data)
-    expected = Plain(awkward).rows(
+    assert_same_rows(tuples(rects.table.read()), plain.run(plain_sql("rect_edits_upsert"))[1])
+    assert_same_rows(tuples(groups.sizes()), plain.run(plain_sql("union_groups_refresh"))[1])
+    touching = plain.rows(
         "SELECT DISTINCT wid, id FROM boxes a JOIN windows b ON source = 'edited_rects' "
         "AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"
     )
-    assert_same_rows(tuples(stored.table.read()), expected)
-    assert stored.refresh(data.table("rect_edits")).isEmpty()
-
-
-def test_groups_after_edits_in_disorder(spark, awkward, tmp_path):
-    data, stored = Dataset(spark, awkward), StoredGroups(spark, str(tmp_path))
-    expected = Plain(awkward).run(plain_sql("union_groups_refresh"))[1]
-    refresh_in_disorder(stored, data)
-    assert_same_rows(tuples(stored.sizes()), expected)
-    stored.refresh(data.table("rect_edits"))
-    assert_same_rows(tuples(stored.sizes()), expected)
+    assert_same_rows(tuples(matches.table.read()), touching)
+    assert delta.isEmpty()
+    invalid = plain.rows(
+        "SELECT DISTINCT edit_id FROM rect_edits "
+        "WHERE (edit_kind = 'delete' OR edit_kind = 'put' AND isfinite(x1 + y1 + x2 + y2)) IS NOT TRUE"
+    )
+    assert_same_rows(tuples(rects.log.quarantine.read().select("edit_id")), invalid)
