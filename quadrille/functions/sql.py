@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def double(value: float) -> str:
     return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def interval(span: timedelta) -> str:
+    """A SQL literal for a span of time, to the microsecond."""
+    return f"INTERVAL '{span.total_seconds():f}' SECOND"
+
+
 def listed(items: Iterable[object]) -> str:
     """The items as a comma-separated argument list."""
     return ", ".join(map(str, items))

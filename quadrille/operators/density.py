@@ -6,15 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.geometry import BOX, POINT, floor_to, has_area
+from quadrille.functions.geometry import BOX, POINT, as_box, floor_to, has_area
 from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.plans.grid import point_candidates
 from quadrille.plans.staging import checkpoint, stage
 
-# Levels of the quadtree that one shuffle resolves, and how many such shuffles are made before
-# all higher levels, which have few cells, are done in one.
-_LEVELS_PER_BAND = 6
-_BANDS = 2
+# The quadtree is rolled up to blocks of these levels, each of at most 4096 cells of the one
+# before. Above the last, cells are few enough to do all levels at once.
+_BLOCK_LEVELS = (6, 12)
 
 _SUMMARY_STEPS = (1, 32, 1024)
 _PART = prefixed("part_", BOX)
@@ -56,6 +55,15 @@ def _uncut_squares(cells: DataFrame, levels: range, capacity: int, *block: str)
     )
 
 
+def _in_crowded_blocks(cells: DataFrame, side: str, capacity: int) -> DataFrame:
+    """The cells whose enclosing square of a side is over capacity, with a ``block`` that names it."""
+    return (
+        cells.selectExpr("*", f"xxhash64({listed(floor_to(axis, side) for axis in POINT)}) AS block")
+        .selectExpr("*", "sum(n_points) OVER (PARTITION BY block) AS in_block")
+        .where(f"in_block > {capacity}")
+    )
+
+
 def quadtree_cells(points: DataFrame, capacity: int) -> DataFrame:
     """The occupied leaves ``xmin``, ``ymin``, ``side`` of a quadtree, with their ``n_points``.
 
@@ -72,30 +80,22 @@ def quadtree_cells(points: DataFrame, capacity: int) -> DataFrame:
     total, lowest, highest = (int(unit.measures[name] or 0) for name in ("total", "lowest", "highest"))
     top = max(-lowest - 1, highest, 0).bit_length()
     radius = f"pow(2D, {top})"
-    if total <= capacity:
-        root = unit.frame.selectExpr(f"-{radius} AS xmin", f"-{radius} AS ymin", f"2 * {radius} AS side", "n_points")
-        return root.groupBy("xmin", "ymin", "side").agg(*exprs("sum(n_points) AS n_points"))
 
+    def squares(cells: DataFrame, *corner_and_side: str) -> DataFrame:
+        return cells.groupBy(*exprs(*corner_and_side)).sum("n_points").toDF("xmin", "ymin", "side", "n_points")
+
+    if total <= capacity:
+        return squares(unit.frame, f"-{radius}", f"-{radius}", f"2 * {radius}")
     cells, level, leaves = unit.frame, 0, []
-    while level + _LEVELS_PER_BAND < top and len(leaves) < _BANDS:
-        band = range(level, level := level + _LEVELS_PER_BAND)
-        side = double(2.0**level)
-        crowded = (
-            cells.selectExpr("*", *(f"{floor_to(axis, side)} AS block_{axis}" for axis in POINT))
-            .selectExpr("*", "xxhash64(block_x, block_y) AS block")
-            .selectExpr("*", "sum(n_points) OVER (PARTITION BY block) AS in_block")
-            .where(f"in_block > {capacity}")
-        )
-        leaves.append(_uncut_squares(crowded, band, capacity, "block"))
-        cells = _counts(cells, side)
+    for block_level in (n for n in _BLOCK_LEVELS if n < top):
+        side = double(2.0**block_level)
+        crowded = _in_crowded_blocks(cells, side, capacity)
+        leaves.append(_uncut_squares(crowded, range(level, block_level), capacity, "block"))
+        cells, level = _counts(cells, side), block_level
     if level < top:
         leaves.append(_uncut_squares(cells, range(level, top), capacity))
-    quarters = (
-        cells.groupBy(*exprs(*(f"IF({axis} < 0, -{radius}, 0D) AS {axis}" for axis in POINT), f"{radius} AS side"))
-        .agg(*exprs("sum(n_points) AS n_points"))
-        .where(f"n_points <= {capacity} OR side = 1")
-    )
-    return reduce(DataFrame.union, leaves, quarters).toDF("xmin", "ymin", "side", "n_points")
+    quarters = squares(cells, *(f"IF({axis} < 0, -{radius}, 0D)" for axis in POINT), radius)
+    return reduce(DataFrame.union, leaves, quarters.where(f"n_points <= {capacity} OR side = 1"))
 
 
 class CountSummary:
@@ -120,32 +120,36 @@ class CountSummary:
         lower = [f"0D - {floor_to(f'({half} - {bound})', side)}" for bound in BOX[:2]]
         return lower + [floor_to(f"({bound} + {half})", side) for bound in BOX[2:]]
 
-    def estimate(self, summary: DataFrame, windows: DataFrame) -> DataFrame:
-        """The distinct windows with ``est_points``. A window is filled with the largest squares
-        that fit, so a large one reads fine squares only along its border."""
-        distinct = windows.distinct()
+    def _parts(self, windows: DataFrame) -> DataFrame:
+        """Per window and ``side``, up to four boxes: what such squares fill and larger ones do not."""
         steps = listed(f"{side}, {larger}" for side, larger in zip(self.sides, [*self.sides[1:], "NULL"]))
         west, south, east, north = outer = prefixed("outer_", BOX)
         left, bottom, right, top = inner = prefixed("inner_", BOX)
-        hollow = f"larger IS NOT NULL AND {has_area(inner)}"
-        frame = [
-            (west, south, east, f"IF({hollow}, {bottom}, {north})"),
-            (west, f"IF({hollow}, {top}, NULL)", east, north),
-            (west, f"IF({hollow}, {bottom}, NULL)", left, top),
-            (right, f"IF({hollow}, {bottom}, NULL)", east, top),
-        ]
         bounds = zip([*self._whole_squares("side"), *self._whole_squares("larger")], [*outer, *inner])
-        parts = checkpoint(
-            distinct.selectExpr("*", f"stack({len(self.sides)}, {steps}) AS (side, larger)")
+        around = [
+            (west, south, east, bottom),
+            (west, top, east, north),
+            (west, bottom, left, top),
+            (right, bottom, east, top),
+        ]
+        hollow, solid = (
+            f"array({listed(f'struct({listed(as_box(box))})' for box in boxes)})" for boxes in (around, [outer])
+        )
+        parts = f"inline(IF(larger IS NOT NULL AND {has_area(inner)}, {hollow}, {solid})) AS ({listed(_PART)})"
+        return (
+            windows.selectExpr("*", f"stack({len(self.sides)}, {steps}) AS (side, larger)")
             .selectExpr("*", *(f"{bound} AS {name}" for bound, name in bounds))
-            .selectExpr(*windows.columns, "side", f"stack(4, {listed(map(listed, frame))}) AS ({listed(_PART)})")
+            .selectExpr(*windows.columns, "side", parts)
             .where(has_area(_PART))
         )
-        found = point_candidates(summary, POINT, parts, _PART, ["side"]).where(
-            "x >= part_xmin AND x < part_xmax AND y >= part_ymin AND y < part_ymax"
-        )
+
+    def estimate(self, summary: DataFrame, windows: DataFrame) -> DataFrame:
+        """The distinct windows with ``est_points``. A window is filled with the largest squares
+        that fit, so a large one reads fine squares only along its border."""
         return (
-            found.select(*windows.columns, "n_points")
+            point_candidates(summary, POINT, checkpoint(self._parts(windows.distinct())), _PART, ["side"])
+            .where("x >= part_xmin AND x < part_xmax AND y >= part_ymin AND y < part_ymax")
+            .select(*windows.columns, "n_points")
             .union(windows.selectExpr("*", "0L"))
             .groupBy(*windows.columns)
             .agg(*exprs("sum(n_points) AS est_points"))

@@ -33,10 +33,10 @@ class Hulls:
         self.vertices = self._staged.frame
 
     def meeting(self, rows: DataFrame, at: Interval, parts: DataFrame, span: Interval) -> DataFrame:
-        """Join rows with those ``parts`` (vertices or edges) of their hull whose ``span`` meets
-        the interval they are ``at``. Both carry the hull's keys and ``n_vertices``."""
+        """Join rows with those ``parts`` of their hull, at most two per vertex, whose ``span``
+        meets the interval they are ``at``. Both carry the hull's keys and ``n_vertices``."""
         on, few = [*self.keys, "n_vertices"], f"n_vertices <= {_FEW_VERTICES}"
-        found = attach(rows.where(few), self._staged.narrowed(parts.where(few)), on)
+        found = attach(rows.where(few), self._staged.narrowed(parts.where(few), times=2), on)
         if (self._staged.measures["most_vertices"] or 0) > _FEW_VERTICES:
             asked, offered = ((low, "0D", high, "0D") for low, high in (at, span))
             many = box_candidates(rows.where(f"NOT {few}"), asked, parts.where(f"NOT {few}"), offered, on)

@@ -17,7 +17,7 @@ from quadrille.functions.geometry import (
     touches,
     within,
 )
-from quadrille.functions.sql import double, exprs, listed, prefixed
+from quadrille.functions.sql import double, exprs, prefixed
 from quadrille.operators.union import dissolve
 from quadrille.plans.grid import box_candidates, point_candidates
 from quadrille.plans.numbering import numbered_within
@@ -140,10 +140,9 @@ def touching_pairs(boxes: DataFrame, id_column: str) -> DataFrame:
     a, b = (distinct.withColumnRenamed(id_column, name) for name in ("id_a", "id_b"))
     xmin, ymin, xmax, ymax = intersection(BOX, OTHER_BOX)
     dimensions = f"max(int({xmin} < {xmax}) + int({ymin} < {ymax}))"
-    kinds = listed(map(repr, ("corner", "edge", "overlap")))
     return (
         join_boxes(a, b)
         .where("id_a < id_b")
         .groupBy("id_a", "id_b")
-        .agg(*exprs(f"array({kinds})[{dimensions}] AS contact"))
+        .agg(*exprs(f"array('corner', 'edge', 'overlap')[{dimensions}] AS contact"))
     )

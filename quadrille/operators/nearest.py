@@ -174,7 +174,7 @@ def nearest_per_sector(
     """
     staged = as_staged(locations)
     per_sector = staged.frame.selectExpr("*", f"explode(sequence(0, {sectors - 1})) AS sector")
-    queries = Staged(per_sector, {"rows": sectors * staged.rows})
+    queries = staged.narrowed(per_sector, times=sectors)
     return _nearest(queries, staged, ties, 1, float(within), search.in_sector).where("dist IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from quadrille.functions.geometry import POINT, cross, distance, side, surroundings
-from quadrille.functions.sql import double, exprs
+from quadrille.functions.sql import double, exprs, interval, listed
 from quadrille.operators.hull import convex_hulls
 from quadrille.operators.hull_measures import hull_sizes
 from quadrille.operators.join import points_per_key
@@ -114,6 +114,19 @@ def visits(points: DataFrame, windows: DataFrame, device: str, time: str, key: s
     )
 
 
+def _space_time_cells(time: str, radius: float, gap: timedelta) -> list[tuple[str, ...]]:
+    """For x, y and time: SQL for the first cell within a fix's reach, its own, and the last."""
+    side = double(2.0 ** math.ceil(math.log2(4 * radius or 1)))
+    west, south, east, north = surroundings(POINT * 2, double(radius))
+    second, seconds = f"bigint({time} - {_EPOCH})", math.ceil(gap.total_seconds()) + 1
+    reaches = (
+        ((west, "x", east), side),
+        ((south, "y", north), side),
+        ((f"{second} - {seconds}", second, f"{second} + {seconds}"), 4 * seconds),
+    )
+    return [tuple(f"floor(({value}) / {size})" for value in values) for values, size in reaches]
+
+
 def encounters(points: DataFrame, device: str, time: str, radius: float, gap: timedelta) -> DataFrame:
     """The pairs ``device_a < device_b`` with fixes within ``radius`` and ``gap`` of each other:
     how many such pairs of fixes they have, the least distance and the earliest time.
@@ -121,29 +134,21 @@ def encounters(points: DataFrame, device: str, time: str, radius: float, gap: ti
     A fix first asks which other devices were in the cells of space and time around it, and only
     then meets their fixes. A busy device's fixes are thus never compared with each other.
     """
-    cell = double(2.0 ** math.ceil(math.log2(4 * radius))) if radius else "1D"
-    seconds = math.ceil(gap.total_seconds()) + 1
-    second = f"bigint({time} - {_EPOCH})"
-    west, south, east, north = surroundings(POINT * 2, double(radius))
-    reaches = {
-        "_column": (west, "x", east, cell),
-        "_row": (south, "y", north, cell),
-        "_slot": (f"({second} - {seconds})", second, f"({second} + {seconds})", 4 * seconds),
-    }
-    own_cell = ", ".join(f"floor({at} / {size})" for _, at, _, size in reaches.values())
-    fixes = stage(points.select(device, time, *POINT).distinct().selectExpr("*", f"xxhash64({own_cell}) AS _cell"))
-    others = fixes.frame.toDF("device_b", "time_b", "x_b", "y_b", "_cell")
-
-    asking = fixes.frame.drop("_cell")
-    for name, (low, _, high, size) in reaches.items():
-        asking = asking.selectExpr("*", f"explode(sequence(floor({low} / {size}), floor({high} / {size}))) AS {name}")
-    asking = asking.selectExpr(f"{device} AS device_a", time, *POINT, f"xxhash64({', '.join(reaches)}) AS _cell")
-    present = fixes.narrowed(others.select("_cell", "device_b").distinct())
-    in_company = checkpoint(attach(asking, present, ["_cell"]).where("device_a < device_b"))
+    axes = _space_time_cells(time, radius, gap)
+    own_cell = f"xxhash64({listed(own for _, own, _ in axes)}) AS cell"
+    fixes = stage(points.select(device, time, *POINT).distinct().selectExpr("*", own_cell))
+    others = fixes.frame.toDF("device_b", "time_b", "x_b", "y_b", "cell")
+    present = fixes.narrowed(others.select("cell", "device_b").distinct())
+
+    asking = fixes.frame
+    for name, (first, _, last) in zip(("_i", "_j", "_k"), axes):
+        asking = asking.selectExpr("*", f"explode(sequence({first}, {last})) AS {name}")
+    asking = asking.selectExpr(f"{device} AS device_a", f"{time} AS time_a", *POINT, "xxhash64(_i, _j, _k) AS cell")
+    in_company = checkpoint(attach(asking, present, ["cell"]).where("device_a < device_b"))
     return (
-        attach(in_company, fixes.narrowed(others), ["_cell", "device_b"])
+        attach(in_company, fixes.narrowed(others), ["cell", "device_b"])
         .selectExpr("*", f"{distance(POINT, ('x_b', 'y_b'))} AS dist")
-        .where(f"dist <= {double(radius)} AND abs({time} - time_b) <= INTERVAL '{gap.total_seconds():f}' SECOND")
+        .where(f"dist <= {double(radius)} AND abs(time_a - time_b) <= {interval(gap)}")
         .groupBy("device_a", "device_b")
-        .agg(*exprs("count(*) AS n_encounters", "min(dist) AS min_dist", f"min(least({time}, time_b)) AS first_at"))
+        .agg(*exprs("count(*) AS n_encounters", "min(dist) AS min_dist", "min(least(time_a, time_b)) AS first_at"))
     )

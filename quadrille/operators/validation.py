@@ -50,7 +50,7 @@ def classify_rects(rows: DataFrame, id_column: str) -> DataFrame:
                  WHEN x1 = x2 AND y1 = y2 THEN 'point'
                  WHEN x1 = x2 OR y1 = y2 THEN 'segment'
                  ELSE 'area' END AS status""",
-        *as_box([f"IF({listed([usable, bound])}, NULL)" for bound in ordered_corners()]),
+        *as_box([f"IF({usable}, {bound}, NULL)" for bound in ordered_corners()]),
         f"IF({usable}, x1 > x2 OR y1 > y2, NULL) AS swapped",
         "coalesce(id_rows, 1) AS id_rows",
     )

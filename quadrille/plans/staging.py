@@ -15,6 +15,8 @@ from quadrille.plans.limits import Limits
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _ROWS_WORTH_A_TASK = 20_000
+# Longer rows count as several towards a task's limit.
+_USUAL_ROW_BYTES = 256
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,13 +76,17 @@ class Staged:
     def rows(self) -> int:
         return self.measures["rows"]
 
+    @property
+    def size(self) -> int:
+        return self.measures["bytes"] or 0
+
     @property
     def fits_task(self) -> bool:
-        return self.rows <= Limits(self.frame.sparkSession).task_rows
+        return max(self.rows, self.size / _USUAL_ROW_BYTES) <= Limits(self.frame.sparkSession).task_rows
 
     @property
     def fits_broadcast(self) -> bool:
-        return (self.measures["bytes"] or 0) <= Limits(self.frame.sparkSession).broadcast_bytes
+        return self.size <= Limits(self.frame.sparkSession).broadcast_bytes
 
     def spread(self, *keys: str, effort: int = 1) -> DataFrame:
         """The rows dealt out by their number, for costly steps. Spark goes by their size, and
@@ -88,9 +94,10 @@ class Staged:
         useful = self.rows * effort // _ROWS_WORTH_A_TASK + 1
         return self.frame.repartition(min(useful, Limits(self.frame.sparkSession).partitions), *keys)
 
-    def narrowed(self, frame: DataFrame) -> "Staged":
-        """Rows derived from these that are no more and no wider, so the measures still bound them."""
-        return Staged(frame, self.measures)
+    def narrowed(self, frame: DataFrame, times: int = 1) -> "Staged":
+        """Rows derived from these that are no wider and at most ``times`` as many, with the
+        bounds on their count and size that follow."""
+        return Staged(frame, {"rows": times * self.rows, "bytes": times * self.size})
 
 
 def _measured(frame: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:

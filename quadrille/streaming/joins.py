@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT
-from quadrille.functions.sql import exprs
+from quadrille.functions.sql import exprs, interval
 from quadrille.operators.join import id_lists, join_boxes, join_points
 from quadrille.operators.validation import usable_boxes, usable_points
 from quadrille.plans.staging import Staged, checkpoint
@@ -56,7 +56,7 @@ class HourlyCounts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, districts: DataFrame, late_after: timedelta):
         super().__init__(spark, folder, ["hour_start"])
         self.districts = districts
-        self.is_late = f"received_at - seen_at > INTERVAL '{late_after.total_seconds():f}' SECOND"
+        self.is_late = f"received_at - seen_at > {interval(late_after)}"
 
     def update(self, rows: DataFrame, batch: int | None) -> None:
         def totals(counts: DataFrame) -> DataFrame:
