@@ -35,7 +35,8 @@ def join_points(
     """One row per point and box that holds it, with the columns of both.
 
     A point on a box's border only matches if ``border`` is set. Rows must also agree in the
-    columns ``on``.
+    columns ``on``. The points may be a stream. Both sides may be read more than once, so
+    checkpoint one that is costly to compute or could come out differently.
     """
     boxes = boxes if border else boxes.where(has_area())
     return point_candidates(points, POINT, boxes, BOX, on).where(inside(border=border))
@@ -104,7 +105,7 @@ def points_per_key(points: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
 def window_summary(points: DataFrame, windows: DataFrame, key: str, member: str) -> DataFrame:
     """Per window ``key``: its windows, the points in any of them, and their distinct ``member``
     values. Keys without points are included."""
-    counted = points.groupBy(*POINT, member).count()
+    counted = checkpoint(points.groupBy(*POINT, member).count())
     found = points_per_key(counted, windows, key).groupBy(key)
     found = found.agg(*exprs("sum(count) AS n_points", f"count(DISTINCT {member}) AS n_members"))
     return windows.groupBy(key).agg(*exprs("count(*) AS n_windows")).join(found, key, "left").fillna(0)
@@ -113,7 +114,7 @@ def window_summary(points: DataFrame, windows: DataFrame, key: str, member: str)
 def unmatched_points(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The rows strictly inside no box; ``on_border`` tells if one lies on some box's border."""
     reached = (
-        join_points(points.select(*POINT).distinct(), boxes.select(*BOX).distinct(), border=True)
+        join_points(checkpoint(points.select(*POINT).distinct()), boxes.select(*BOX).distinct(), border=True)
         .groupBy(*POINT)
         .agg(*exprs(f"bool_or({inside()}) AS _matched"))
     )

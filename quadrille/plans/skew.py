@@ -17,18 +17,12 @@ _SAMPLED_PER_TASK = 100
 _SALTED_KEYS = 10_000
 
 
-def salted_join(
-    rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Shuffle join in which every hot key of ``rows`` is spread over several tasks.
-
-    The partners of a hot key are repeated once per salt. ``how`` is any join type that does
-    not keep unmatched partners. ``rows`` is read twice, so it should be cheap to compute.
-    """
-    limits, on = Limits(rows.sparkSession), list(on)
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Staged:
+    """The hashes of the keys that would overload a task, and how many ``_salts`` each needs."""
+    limits = Limits(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limits.task_rows)
     tasks = f"ceil(count / {double(fraction * limits.task_rows)})"
-    hot = stage(
+    return stage(
         rows.select(*on)
         .sample(fraction, seed=0)
         .groupBy(F.xxhash64(*on).alias("_hot_key"))
@@ -38,7 +32,17 @@ def salted_join(
         .limit(_SALTED_KEYS)
         .selectExpr("_hot_key", f"least({tasks}, {4 * limits.partitions}) AS _salts")
     )
-    if not hot.rows:
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle join in which every hot key of ``rows`` is spread over several tasks.
+
+    The partners of a hot key are repeated once per salt. ``how`` is any join type that does
+    not keep unmatched partners. ``rows`` is read once more to find its hot keys, which cannot
+    be done for a stream.
+    """
+    on = list(on)
+    if rows.isStreaming or not (hot := _hot_keys(rows, on)).rows:
         return rows.join(partners.hint("merge"), on, how)
 
     def with_salt(frame: DataFrame, salt: str) -> DataFrame:

@@ -7,6 +7,7 @@ from quadrille.functions.sql import exprs
 from quadrille.operators import groups, outline, overlay, union
 from quadrille.operators.groups import GROUP
 from quadrille.operators.nearest import nearest_other_key
+from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint
 from quadrille.sources.dataset import Dataset
@@ -82,8 +83,11 @@ def approx_union_area(spark: SparkSession, folder: str) -> DataFrame:
 def points_per_union_group(spark: SparkSession, folder: str) -> DataFrame:
     """The points and devices inside each merged shape, seams included."""
     data = Dataset(spark, folder)
-    shapes = groups.merged_groups(data.rects(with_area=True))
-    points = data.points("device_id").groupBy("device_id", *POINT).count()
+    shapes, points = together(
+        spark,
+        lambda: groups.merged_groups(data.rects(with_area=True)),
+        lambda: checkpoint(data.points("device_id").groupBy("device_id", *POINT).count()),
+    )
     return (
         overlay.points_in_union(points, shapes, GROUP)
         .groupBy(*GROUP)

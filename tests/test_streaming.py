@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quadrille.operators.join import join_points
 from quadrille.operators.range_query import QueryWindow
+from quadrille.operators.validation import usable_points
 from quadrille.sources.dataset import SCHEMAS, Dataset
 from quadrille.streaming.joins import HourlyCounts, LatestPositions, PointMatches, RectangleLists
 from quadrille.streaming.range_query import RangeWatch, arriving_lines
@@ -64,6 +66,14 @@ def test_stop_and_restart_change_nothing(results, awkward, name):
     check(name, results[name].result(), Plain(awkward))
 
 
+def test_plain_spatial_join_takes_a_stream(session, awkward, tmp_path):
+    data = Dataset(session, awkward)
+    matches = join_points(usable_points(data.as_stream("geo_points")), data.windows())
+    writer = matches.select("wid", "point_id", "x", "y").writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    check("point_window_pairs", session.read.parquet(f"{tmp_path}/out").toArrow(), Plain(awkward))
+
+
 def test_range_watch_resumes_and_keeps_rejected_lines(spark, tmp_path):
     (tmp_path / "in").mkdir()
     lines = arriving_lines(spark, str(tmp_path / "in"))
