@@ -97,4 +97,6 @@ def estimated_union_area(boxes: DataFrame, keys: Sequence[str], error: float = 0
         step = power_of_two_below(f"({high} - {low}) * {double(error / 2.5)}")
         snapped.append(f"coalesce(rint({side} / {step}) * {step} + 0D, {side})")
     coarse = boxes.where(has_area()).selectExpr(*keys, *as_box(snapped)).distinct()
-    return union_measures(coarse, keys).drop("perimeter")
+    # The last digits depend on the order of summation, so an estimate goes without them.
+    unit = power_of_two_below("area * 1e-6D")
+    return union_measures(coarse, keys).selectExpr(*keys, f"coalesce(rint(area / {unit}) * {unit}, area) AS area")

@@ -102,8 +102,21 @@ def test_rerun_of_some_days_replaces_them_and_leaves_the_others(spark, tmp_path)
 def test_sketches_merge_over_any_days(spark, tmp_path):
     districts = frame(spark, [("all", 0, 0, 2, 2)], f"district string, {BOXES}")
     sketches = DailySketches(spark, str(tmp_path))
-    sketches.run(reports(spark, (4, 1), (4, 2), (5, 2), (5, 3), (5, None), (6, 4)), districts)
+    sketches.run(reports(spark, (4, 1), (4, 2), (5, 2), (5, 3), (5, None), (6, 4), (7, None)), districts)
     assert tuples(sketches.estimate([date(2024, 3, 4), date(2024, 3, 5)])) == [("all", 5, 3, 1)]
+    assert tuples(sketches.estimate([date(2024, 3, 7)])) == [("all", 1, 0, 1)]
+
+
+def test_full_sketches_are_close_and_blind_to_repeats(spark, tmp_path):
+    districts = frame(spark, [("all", -1, -1, 1e6, 1)], f"district string, {BOXES}")
+    estimates = []
+    for rows in (100_000, 250_000):
+        day = "make_timestamp_ntz(2024, 3, 4 + id % 3, 0, 0, 0) AS received_at"
+        points = spark.range(rows).selectExpr("id % 100000 AS device_id", "double(device_id) AS x", "0D AS y", day)
+        sketches = DailySketches(spark, f"{tmp_path}/{rows}")
+        sketches.run(points, districts)
+        estimates.append(sketches.estimate().first()[2:])
+    assert estimates[0] == estimates[1] == pytest.approx((100_000, 100_000), rel=0.03)
 
 
 def refresh_in_disorder(stored, data: Dataset):
