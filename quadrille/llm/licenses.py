@@ -143,8 +143,11 @@ def _scanned(automaton: ahocorasick.Automaton, notices: Mapping[str, str], utf8:
     text = _Text(utf8)
     mentions = _mentions(automaton, text)
     tags, found = ([m for m in mentions if (m.phrase == TAG) == is_tag] for is_tag in (True, False))
-    statements = [*_tag_statements(text, tags), *_notice_statements(text, found, notices)]
-    labels = {notices[mention.phrase] for mention in found}.union(*statements) - expressions.PRECEDENCE.keys()
+    statements = list(_tag_statements(text, tags))
+    tagged = set().union(*statements) - expressions.PRECEDENCE.keys()
+    labels = tagged | {notices[mention.phrase] for mention in found}
+    # The wording of a licence that a tag offers as a choice does not make it binding.
+    statements += [stated for stated in _notice_statements(text, found, notices) if not tagged.issuperset(stated)]
     # Rights are reserved by default, and many licences open with that line.
     granted = [statement for statement in statements if statement != ["all-rights-reserved"]] or statements
     parts = sorted(set(map(expressions.evaluate, granted))) or [expressions.Terms(None, 0.0)]
