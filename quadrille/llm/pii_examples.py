@@ -20,7 +20,7 @@ _PERSONAL_CUES = {
         "Author: {}", "written by {}", "signed by {}", "Sincerely, {}", "Regards, {}", "Herr {}", "Frau {}",
         "ich heiße {}", "Monsieur {}", "Madame {}", "je m'appelle {}", "Señor {}", "Señora {}", "me llamo {}",
     ),
-    "user": ("username {}", "Username: {}", "login: {}", "@{}", "Benutzername: {}", "identifiant: {}", "usuario: {}"),
+    "user": ("username {}", "Username: {}", "login: {}", "Benutzername: {}", "pseudo: {}", "usuario: {}", *["@{}"] * 3),
     "phone": ("Phone: {}", "Tel. {}", "call {}", "mobile {}", "Telefon: {}", "téléphone {}", "teléfono {}"),
     "card": ("card number {}", "credit card {}", "Visa {}", "Kreditkarte {}", "carte bancaire {}", "tarjeta {}"),
 }

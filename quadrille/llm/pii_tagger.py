@@ -1,5 +1,6 @@
 """The features by which a skip-chain field tags personal data, and the way from labels to spans."""
 
+import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from quadrille.llm.pii_patterns import KINDS, Span, pattern_spans
 from quadrille.llm.skip_chain import SkipChainField, Tokens
 
 _MARKS = string.punctuation + "«»‘’“”„¡¿…"
+# A value runs from word to word, and ends where a mark before a space ends a phrase.
+_VALUE = re.compile(r"(?:\((?=\w+\) \w))?\w++(?:(?:(?![,.;:!?]\s)\W)++\w++)*")
 _LABELS = len(KINDS) + 1
 # A token sees the attributes of the tokens at these distances.
 _WINDOW = (-2, -1, 0, 1, 2)
@@ -70,15 +73,14 @@ class _Passage:
         return labels
 
     def spans(self, labels: np.ndarray) -> Iterator[tuple[int, Span]]:
-        """The runs of equal labels without the marks around them, and the rows of their texts."""
+        """The values in the runs of equal labels, and the rows of their texts."""
         tagged = np.flatnonzero(labels)
         breaks = (np.diff(tagged) > 1) | (np.diff(labels[tagged]) != 0) | (np.diff(self.row[tagged]) != 0)
         for run in np.split(tagged, np.flatnonzero(breaks) + 1) if len(tagged) else ():
             row = int(self.row[run[0]])
-            start, end = (int(place - self._text_starts[row]) for place in (self._starts[run[0]], self._ends[run[-1]]))
-            if opened := self.texts[row][start:end].lstrip(_MARKS + string.whitespace):
-                start = end - len(opened)
-                yield row, Span(KINDS[labels[run[0]] - 1], start, start + len(opened.rstrip(_MARKS + string.whitespace)))
+            start, end = (place - self._text_starts[row] for place in (self._starts[run[0]], self._ends[run[-1]]))
+            for value in _VALUE.finditer(self.texts[row], start, end):
+                yield row, Span(KINDS[labels[run[0]] - 1], *value.span())
 
 
 def _tokens(passage: _Passage, vocabularies: Sequence[pa.Array]) -> tuple[Tokens, int]:

@@ -18,7 +18,7 @@ import numpy as np
 # Sides of a token. The opposite of a side is its number with the last bit flipped.
 _PREVIOUS, _NEXT, _EARLIER_MENTION, _LATER_MENTION = range(4)
 _TOLERANCE = 1e-3
-# A token is an entity only if that is at least this probable.
+# A run of tokens is an entity only if that is at least this probable for one of them.
 _CONFIDENCE = 0.85
 # Messages around a loop need not settle; a token stops sending after so many turns.
 _MOST_TURNS = 30
@@ -58,7 +58,9 @@ class _Graph:
     def labels(self) -> np.ndarray:
         labels = self.beliefs.argmax(axis=1)
         tagged = np.flatnonzero(labels)
-        labels[tagged[_probabilities(self.beliefs[tagged])[:, 0] > 1 - _CONFIDENCE]] = 0
+        run = tagged - np.arange(len(tagged)) + self._tokens.row[tagged]
+        is_sure = _probabilities(self.beliefs[tagged])[:, 0] <= 1 - _CONFIDENCE
+        labels[tagged[~np.isin(run, run[is_sure])]] = 0
         return labels
 
     def link_mentions(self) -> None:
@@ -137,7 +139,7 @@ class SkipChainField:
         features: int,
         labels: int,
         epochs: int = 6,
-        rate: float = 1.0,
+        rate: float = 1.5,
         sparsity: float = 0.02,
     ) -> "SkipChainField":
         """Maximise the likelihood of the batches' labels by AdaGrad, with an L1 penalty that
