@@ -7,7 +7,8 @@ of a tree deals the fingerprints into shards, and each shard's task continues it
 
 Distances over 64 bits bunch around 32, where an overlap of three would copy a third of the rows
 at every level. But a close pair differs by at most half the distance in one half of the bits.
-So there are two trees, each measuring one half, with a third of the overlap.
+So there are two trees, each measuring one half, with a third of the overlap. Where many
+fingerprints agree in their tree's half, it forks in the same way over the bits that still vary.
 """
 
 from collections import deque
@@ -19,14 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.sql import exprs
+from quadrille.functions.sql import exprs, listed
 from quadrille.kernels.graphs import least_connected
 from quadrille.llm.batches import Columns, each_row, map_batches, numbers
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import stage, stage_as_table
 
-_HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
+HALVES = (0x00000000FFFFFFFF, 0xFFFFFFFF00000000)
 _ALL_BITS = 0xFFFFFFFFFFFFFFFF
 _SHARD = ["half", "shard"]
 _LINK = "a bigint, b bigint"
@@ -35,6 +36,8 @@ _LEAF_SIZE = 384
 _VANTAGES_TRIED = 4
 # A split must leave no more than this share of the comparisons.
 _WORTHWHILE = 0.9
+# A fork doubles the work at first, which only so many evenly varying bits repay.
+_FORK_BITS = 12
 _COMPARED_AT_ONCE = 1 << 20
 # One tier of a tree is fitted to a sample of this size, with at most so many nodes.
 _SAMPLE_SIZE = 8192
@@ -43,42 +46,57 @@ _TIER_NODES = 1024
 
 
 class Split(NamedTuple):
-    """A division by the distance to ``vantage`` in the bits of ``mask``."""
+    """A division by the distance to ``vantage`` in the bits of ``mask``, and the half of the bits
+    that each branch goes on to measure."""
 
     vantage: int
     mask: int
     radius: int
     reach: int
+    inner_half: int
+    outer_half: int
 
-    def sides(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which points belong to the inner branch, and which to the outer."""
+    def branches(self, points: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """Which points belong to the inner branch and which to the outer, each with its half."""
         distance = np.bitwise_count((points ^ np.uint64(self.vantage)) & np.uint64(self.mask))
-        return distance <= self.radius + self.reach, distance > self.radius
+        return [(distance < self.radius + self.reach, self.inner_half), (distance >= self.radius, self.outer_half)]
+
+
+def _split_by(points: np.ndarray, mask: int, reach: int, half: int) -> Split | None:
+    options = []
+    for vantage in points[:: len(points) // _VANTAGES_TRIED + 1]:
+        distance = np.bitwise_count((points ^ vantage) & np.uint64(mask))
+        within = np.cumsum(np.bincount(distance, minlength=65 + reach)) / len(points)
+        left = within[reach:] ** 2 + (1 - within[:65]) ** 2
+        options.append((left.min(), Split(int(vantage), mask, int(left.argmin()) + 1, reach, half, half)))
+    comparisons, split = min(options)
+    return split if comparisons <= _WORTHWHILE else None
+
+
+def _fork(points: np.ndarray, max_distance: int) -> Split | None:
+    """A split that gives all points to both branches, and deals the varying bits out between them."""
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    shares = (points[:: len(points) // _SAMPLE_SIZE + 1, None] & bits > 0).mean(axis=0)
+    evenness = 4 * shares * (1 - shares)
+    halves = [int(bits[np.argsort(evenness)[n::2]].sum()) for n in (0, 1)]
+    pays = evenness.sum() >= _FORK_BITS and all(_split_by(points, half, max_distance // 2, half) for half in halves)
+    return Split(0, 0, 0, 1, *halves) if pays else None
 
 
 def best_split(points: np.ndarray, half: int, max_distance: int) -> Split | None:
-    """The split that leaves the fewest comparisons, on all bits if the half does not tell the
-    points apart. None if they lie so close together that no split pays."""
-    for mask, reach in ((_HALVES[half], max_distance // 2), (_ALL_BITS, max_distance)):
-        options = []
-        for vantage in points[:: len(points) // _VANTAGES_TRIED + 1]:
-            distance = np.bitwise_count((points ^ vantage) & np.uint64(mask))
-            within = np.cumsum(np.bincount(distance, minlength=65 + reach)) / len(points)
-            left = within[reach:] ** 2 + (1 - within[:65]) ** 2
-            options.append((left.min(), Split(int(vantage), mask, int(left.argmin()), reach)))
-        if (best := min(options))[0] <= _WORTHWHILE:
-            return best[1]
-    return None
+    """A split that saves comparisons, or None if the points lie too close together for any."""
+    by_half = _split_by(points, half, max_distance // 2, half)
+    return by_half or _split_by(points, _ALL_BITS, max_distance, half) or _fork(points, max_distance)
 
 
 def close_pairs(points: np.ndarray, half: int, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The indexes of close pairs, in portions: all that the half's tree answers for, some repeatedly."""
-    pending = [np.arange(len(points))]
+    pending = [(np.arange(len(points)), half)]
     while pending:
-        members = pending.pop()
+        members, half = pending.pop()
         held = points[members]
         if len(held) > _LEAF_SIZE and (split := best_split(held, half, max_distance)):
-            pending += [members[side] for side in split.sides(held)]
+            pending += [(members[side], its_half) for side, its_half in split.branches(held)]
             continue
         step = _COMPARED_AT_ONCE // len(held) + 1
         for start in range(0, len(held), step):
@@ -89,21 +107,25 @@ def close_pairs(points: np.ndarray, half: int, max_distance: int) -> Iterator[tu
 
 def _fitted_tier(sample: np.ndarray, half: int, max_distance: int, leaf_size: float) -> np.ndarray:
     """Rows of a node's number and its split. The branches of row ``i`` are nodes ``2i+1`` and ``2i+2``."""
-    tier, pending = [], deque([(0, sample)])
+    tier, pending = [], deque([(0, sample, half)])
     while pending and len(tier) < _TIER_NODES:
-        node, held = pending.popleft()
+        node, held, half = pending.popleft()
         if len(held) > leaf_size and (split := best_split(held, half, max_distance)):
-            pending += [(2 * len(tier) + 1 + n, held[side]) for n, side in enumerate(split.sides(held))]
+            branches = enumerate(split.branches(held), 2 * len(tier) + 1)
+            pending += [(child, held[side], its_half) for child, (side, its_half) in branches]
             tier.append((node, *split))
     return np.array(tier, np.uint64)
 
 
-def _leaves(tier: np.ndarray, points: np.ndarray) -> dict[int, np.ndarray]:
-    held = {0: points}
+def _leaves(tier: np.ndarray, points: np.ndarray) -> list[Columns]:
+    held = {0: (points, 0)}
     for row, (node, *split) in enumerate(tier.reshape(-1, 1 + len(Split._fields)).tolist()):
-        here = held.pop(node)
-        held[2 * row + 1], held[2 * row + 2] = (here[side] for side in Split(*split).sides(here))
-    return held
+        here, _ = held.pop(node)
+        held[2 * row + 1], held[2 * row + 2] = ((here[side], half) for side, half in Split(*split).branches(here))
+    return [
+        {"leaf": leaf, "half": np.uint64(half).view(np.int64), "members": members.view(np.int64)}
+        for leaf, (members, half) in held.items()
+    ]
 
 
 def _unsigned(values: pa.ListScalar) -> np.ndarray:
@@ -127,24 +149,24 @@ def shards(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         for row in each_row(batches):
             sample, (half, shard, total) = _unsigned(row["members"]), (row[n].as_py() for n in (*_SHARD, "total"))
             leaf_size = len(sample) * max(most / 2 / total, _FEWEST_SAMPLED / _SAMPLE_SIZE)
-            if (tier := _fitted_tier(sample, half, max_distance, leaf_size)).size:
+            if (tier := _fitted_tier(sample, half & _ALL_BITS, max_distance, leaf_size)).size:
                 yield [{"half": half, "shard": shard, "tier": tier.ravel().view(np.int64)}]
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
         for row in each_row(batches):
-            shard = {name: row[name].as_py() for name in _SHARD}
             leaves = _leaves(_unsigned(row["tier"]), _unsigned(row["members"]))
-            yield [{**shard, "leaf": leaf, "members": held.view(np.int64)} for leaf, held in leaves.items()]
+            yield [{"shard": row["shard"].as_py(), **leaf} for leaf in leaves]
 
-    rows, finished = fingerprints.selectExpr("explode(array(0, 1)) AS half", "0L AS shard", "fingerprint"), []
+    halves = listed(f"{half}L" for half in np.array(HALVES, np.uint64).view(np.int64))
+    rows, finished = fingerprints.selectExpr(f"explode(array({halves})) AS half", "0L AS shard", "fingerprint"), []
     while (large := stage(rows.groupBy(*_SHARD).agg(*exprs("count(*) AS total")).where(f"total > {most}"))).rows:
         sized = attach(rows, large, _SHARD)
         sample = _gathered(sized.where(f"pmod(xxhash64(fingerprint, shard), total) < {_SAMPLE_SIZE}"), "total")
-        tiers = stage(map_batches(sample, fit, "half int, shard bigint, tier array<bigint>"))
+        tiers = stage(map_batches(sample, fit, "half bigint, shard bigint, tier array<bigint>"))
         finished.append(attach(rows, tiers, _SHARD, "left_anti"))
         portions = attach(_gathered(sized, f"pmod(xxhash64(fingerprint), total DIV {most} + 1)"), tiers, _SHARD)
         leaves = map_batches(
-            portions.select(*_SHARD, "members", "tier"), descend, "half int, shard bigint, leaf int, members array<bigint>"
+            portions.select(*_SHARD, "members", "tier"), descend, "half bigint, shard bigint, leaf int, members array<bigint>"
         )
         below = leaves.selectExpr("half", "xxhash64(shard, leaf) AS shard", "explode(members) AS fingerprint")
         rows = stage_as_table(below).frame
@@ -159,7 +181,7 @@ def hamming_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in each_row(batches):
             members = numbers(row["members"].values)
-            for a, b in close_pairs(members.view(np.uint64), row["half"].as_py(), max_distance):
+            for a, b in close_pairs(members.view(np.uint64), row["half"].as_py() & _ALL_BITS, max_distance):
                 yield {"a": members[a], "b": members[b]}
 
     distinct = stage_as_table(fingerprints.select("fingerprint").dropna().distinct()).frame
@@ -175,7 +197,7 @@ def spanning_links(distinct: DataFrame, max_distance: int) -> DataFrame:
         for row in each_row(batches):
             members = numbers(row["members"].values)
             root, pending, held = np.arange(len(members)), [], 0
-            for pairs in close_pairs(members.view(np.uint64), row["half"].as_py(), max_distance):
+            for pairs in close_pairs(members.view(np.uint64), row["half"].as_py() & _ALL_BITS, max_distance):
                 pending.append(pairs)
                 if (held := held + len(pairs[0])) >= _COMPARED_AT_ONCE:
                     root, pending, held = _joined(root, pending), [], 0

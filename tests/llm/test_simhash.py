@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from quadrille.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
-from quadrille.llm.vantage import close_pairs, hamming_pairs, shards
+from quadrille.llm.vantage import HALVES, close_pairs, hamming_pairs, shards
 from quadrille.plans.limits import TASK_ROWS
 from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -55,7 +55,7 @@ def all_close_pairs(points: np.ndarray, distance: int) -> set[tuple[int, int]]:
 
 
 def edited_rows() -> list[tuple]:
-    rows, words = [], prose("base", 300).split()
+    rows, words = [], prose("base", 1500).split()
     for number in range(30):
         words[number * 7] = "changed"
         rows.append((100 - number, " ".join(words), "en", "web"))
@@ -69,9 +69,10 @@ def test_fingerprints_follow_their_definition(size):
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 6])
-def test_the_two_trees_find_every_close_pair(distance):
-    points = np.array(crowded_fingerprints(4500), np.uint64)
-    found = {pair for half in (0, 1) for a, b in close_pairs(points, half, distance) for pair in zip(a.tolist(), b.tolist())}
+@pytest.mark.parametrize("fixed_bits", [0, HALVES[0]])
+def test_the_two_trees_find_every_close_pair(distance, fixed_bits):
+    points = np.unique(np.array(crowded_fingerprints(4500), np.uint64) | np.uint64(fixed_bits))
+    found = {pair for half in HALVES for a, b in close_pairs(points, half, distance) for pair in zip(a.tolist(), b.tolist())}
     assert found == all_close_pairs(points, distance)
 
 
