@@ -4,13 +4,14 @@ import math
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.geometry import BOX, Box
+from quadrille.functions.geometry import Box
 from quadrille.functions.sql import double, exprs
-from quadrille.operators.hull import ONE_GROUP, as_one_group, convex_hull, convex_hulls, hull_candidates
-from quadrille.plans.staging import stage
+from quadrille.operators.hull import convex_hull
 
 # The shares of the allowed error that the two thinning steps may use.
 _STRIP_SHARE, _ARC_SHARE = 0.08, 0.9
+# The bound on an arc's distance from its chord holds for small turns only.
+_GREATEST_ERROR = 0.01
 
 
 def _strip_ends(points: DataFrame, bounds: Box, error: float) -> DataFrame:
@@ -30,15 +31,16 @@ def _arc_ends(hull: DataFrame, bounds: Box, step: float) -> DataFrame:
     """
     west, south, east, north = (f"{bound} / 8" for bound in bounds)
     x, y, width, height = f"(x / 8 - {west})", f"(y / 8 - {south})", f"({east} - {west})", f"({north} - {south})"
-    progress = f"""CASE WHEN next_y >= y AND next_x > x THEN {x} + {y}
-                        WHEN next_y > y THEN 2 * {width} - {x} + {y}
-                        WHEN next_x < x THEN 2 * {width} - {x} + 2 * {height} - {y}
-                        ELSE 2 * {width} + {x} + 2 * {height} - {y} END / (2 * ({width} + {height}))"""
+    walked = f"""CASE WHEN next_y >= y AND next_x > x THEN {x} + {y}
+                      WHEN next_y > y THEN 2 * {width} - {x} + {y}
+                      WHEN next_x < x THEN 2 * {width} - {x} + 2 * {height} - {y}
+                      ELSE 2 * {width} + {x} + 2 * {height} - {y} END"""
+    progress = f"coalesce(try_divide({walked}, 2 * ({width} + {height})), 0)"
     turn = "atan2(next_y - y, next_x - x) / (2 * pi()) + IF(next_y < y, 1, 0)"
     return (
         hull.selectExpr("struct(x, y) AS vertex", f"{progress} + {turn} AS way")
         .groupBy(*exprs(f"floor(way / {double(step)})"))
-        .agg(*exprs("array(min_by(vertex, way), max_by(vertex, way)) AS ends"))
+        .agg(*exprs("array(min(struct(way, vertex)).vertex, max(struct(way, vertex)).vertex) AS ends"))
         .selectExpr("inline(ends)")
     )
 
@@ -46,16 +48,13 @@ def _arc_ends(hull: DataFrame, bounds: Box, step: float) -> DataFrame:
 def approximate_hull(points: DataFrame, error: float) -> DataFrame:
     """A hull of few of the points that misses none by more than ``error`` times their diameter.
 
-    It has at most about 5.3 / sqrt(error) vertices, however many the true hull has, and a true
-    hull too large for one task is never built.
+    It has at most about 5.3 / sqrt(error) vertices, and the true hull is never built. Which points
+    are chosen depends only on the set of points. They are read twice, for their extent and for
+    the strips; ``error`` may be at most 0.01.
     """
-    error = min(error, 0.01)
-    candidates = stage(
-        hull_candidates(as_one_group(points), ONE_GROUP), xmin="min(x)", ymin="min(y)", xmax="max(x)", ymax="max(y)"
-    )
-    bounds = [double(candidates.measures[name] or 0) for name in BOX]
-    if not candidates.fits_task:
-        candidates = stage(as_one_group(_strip_ends(candidates.frame, bounds, _STRIP_SHARE * error)))
-    hull = stage(convex_hulls(candidates, ONE_GROUP).drop(*ONE_GROUP))
-    step = math.sqrt(2 * _ARC_SHARE * error / math.pi)
-    return hull.frame if hull.rows <= 4 / step else convex_hull(_arc_ends(hull.frame, bounds, step))
+    if not 0 < error <= _GREATEST_ERROR:
+        raise ValueError(f"the error must be above 0 and at most {_GREATEST_ERROR}")
+    extent = points.agg(*exprs("min(x)", "min(y)", "max(x)", "max(y)")).first()
+    bounds = [double(bound or 0) for bound in extent]
+    rough = convex_hull(_strip_ends(points, bounds, _STRIP_SHARE * error))
+    return convex_hull(_arc_ends(rough, bounds, math.sqrt(2 * _ARC_SHARE * error / math.pi)))

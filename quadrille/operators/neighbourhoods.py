@@ -92,43 +92,22 @@ def spanning_tree(points: DataFrame, id_column: str) -> DataFrame:
     return minimum_spanning_forest(links).union(on_the_spot.selectExpr("first", id_column, "0D"))
 
 
-def predict_labels(points: DataFrame, id_column: str, label: str, jury: int = 4, fewest_labels: int = 500) -> DataFrame:
-    """Every point with a label ``predicted`` from the other points; ids are unique.
+def predict_labels(points: DataFrame, id_column: str, label: str) -> DataFrame:
+    """Every point with the label of the nearest other labelled point as ``predicted``.
 
-    It is the label of the nearest labelled point, unless the next ``jury`` locations all agree on
-    another and outweigh it by inverse distance. That corrects stray wrong labels, but only pays
-    on average, so it takes ``fewest_labels`` other labelled points. A point's own label never
-    counts, which makes the predictions for labelled points a leave-one-out test.
+    Ids are unique, and the least wins ties. A point's own label never counts, which makes the
+    predictions for labelled points a leave-one-out test.
     """
-    rows = stage(points.select(id_column, label, *POINT), labelled=f"count({label})")
+    rows = checkpoint(points.select(id_column, label, *POINT))
     # A location speaks through its first point, or to that point through its second.
-    speakers = (
-        first_per_location(rows.frame.where(f"{label} IS NOT NULL"), [id_column], 2)
-        .groupBy(*POINT)
-        .agg(
-            *exprs(
-                f"min({id_column}) AS id",
-                f"min_by({label}, {id_column}) AS first",
-                f"IF(count(*) > 1, max_by({label}, {id_column}), NULL) AS second",
-            )
-        )
-    )
+    speakers = first_per_location(rows.where(f"{label} IS NOT NULL"), [id_column], 2)
     around = (
-        nearest_targets(rows.frame.select(*POINT).distinct(), speakers, k=jury + 2, ties=["id"])
+        nearest_targets(rows.select(*POINT).distinct(), speakers, k=2, ties=[id_column])
         .groupBy(*POINT)
-        .agg(*exprs("sort_array(collect_list(struct(pos, dist, near_id, near_first, near_second))) AS around"))
-    )
-    vote = f"""struct(IF(n.near_id = {id_column}, n.near_second, n.near_first) AS label,
-                      1 / greatest(n.dist, 1e-300D) AS weight)"""
-    overruled = f"""{rows.measures["labelled"]} - int({label} IS NOT NULL) >= {fewest_labels}
-        AND size(jury) = {jury} AND size(array_distinct(jury.label)) = 1
-        AND aggregate(jury.weight, 0D, (total, weight) -> total + weight) > nearest.weight"""
-    return (
-        attach(rows.frame, around, POINT)
-        .selectExpr(id_column, label, f"filter(transform(around, n -> {vote}), v -> v.label IS NOT NULL) AS votes")
-        .selectExpr(id_column, label, "get(votes, 0) AS nearest", f"slice(votes, 2, {jury}) AS jury")
-        .selectExpr(id_column, label, f"IF({overruled}, jury[0].label, nearest.label) AS predicted")
+        .agg(*exprs(f"collect_list(struct(pos, near_{id_column} AS id, near_{label} AS label)) AS around"))
     )
+    nearest_other = f"array_min(filter(around, near -> near.id != {id_column}))"
+    return attach(rows, around, POINT).selectExpr(id_column, label, f"{nearest_other}.label AS predicted")
 
 
 def label_accuracy(predictions: DataFrame, label: str) -> DataFrame:

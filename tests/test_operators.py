@@ -18,6 +18,7 @@ from quadrille.operators.hull_measures import enclosing_shapes, farthest_pair, f
 from quadrille.operators.hull_sketch import approximate_hull
 from quadrille.operators.range_query import QueryWindow, points_in_window
 from quadrille.operators.validation import usable_boxes, usable_points
+from quadrille.plans.limits import TASK_ROWS
 from quadrille.plans.staging import stage
 from tests import brute_force as brute
 from tests.expectations import assert_good_centres, assert_nearly_the_hull
@@ -146,6 +147,17 @@ def test_approximate_hull_is_small_and_close(spark, height):
     assert_nearly_the_hull(ring, points, 0.001)
 
 
+def test_approximate_hull_depends_only_on_the_points(spark):
+    points = ellipse(3000, height=700)
+    roomy = approximate_hull(frame(spark, points, POINTS), 0.01)
+    tight = spark.newSession()
+    tight.conf.set(TASK_ROWS, 1500)
+    reordered = frame(tight, points[::-1], POINTS).repartition(5)
+    assert sorted(tuples(approximate_hull(reordered, 0.01))) == sorted(tuples(roomy))
+    with pytest.raises(ValueError, match="at most"):
+        approximate_hull(roomy, 0.05)
+
+
 def test_components_of_scattered_chains_and_a_star(cramped):
     links = [(i, i + 1) for i in range(150) if i != 99] + [(1000, 1001 + i) for i in range(80)]
     found = graph.connected_components(frame(cramped, links, "a long, b long").repartition(7, "b"))
@@ -182,17 +194,17 @@ def test_own_label_never_changes_a_prediction(spark):
     predictions = set()
     for own in ("a", "b", None):
         sites = frame(spark, [(0, own, 1.0, 0.0), *others], f"id long, label string, {POINTS}")
-        predicted = neighbourhoods.predict_labels(sites, "id", "label", jury=2, fewest_labels=13)
+        predicted = neighbourhoods.predict_labels(sites, "id", "label")
         predictions.add(predicted.where("id = 0").first().predicted)
     assert len(predictions) == 1
 
 
-def test_stray_label_is_overruled_only_among_enough_labels(spark):
-    rows = [(i, "stray" if i == 5 else "usual", float(i), 0.0) for i in range(12)]
-    sites = frame(spark, rows, f"id long, label string, {POINTS}")
-    for fewest_labels, misled in ((11, []), (12, [(6,)])):
-        predicted = neighbourhoods.predict_labels(sites, "id", "label", fewest_labels=fewest_labels)
-        assert tuples(predicted.where("predicted = 'stray'").select("id")) == misled
+@pytest.mark.parametrize("blocks", [3, 84])
+def test_small_minorities_keep_their_label_at_any_size(spark, blocks):
+    block = [("retail", 0, 0), ("retail", 0, 10), *(("housing", x, y) for x, y in product((20, 21), (0, 1)))]
+    rows = [(6 * n + i, label, 1000 * n + x, y) for n in range(blocks) for i, (label, x, y) in enumerate(block)]
+    predicted = neighbourhoods.predict_labels(frame(spark, rows, f"id long, label string, {POINTS}"), "id", "label")
+    assert sorted(tuples(predicted)) == [(site, label, label) for site, label, *_ in rows]
 
 
 def test_accuracy_counts_only_labelled_points(spark):
