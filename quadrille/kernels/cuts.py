@@ -1,45 +1,66 @@
-"""The cuts of a balanced k-d tree over a sample."""
+"""The cuts of a balanced k-d tree over a sample of boxes; a point is a box without extent.
+
+A box goes to both halves if it crosses the cut, so cuts are judged by what each half would get.
+That load is counted in sides, since boxes without a side in a tile are all alike there.
+"""
 
 import numpy as np
 
 _KEY_AXIS = 2
-# An axis is passed over if ties keep its smaller half below this share of the sample.
-_EVEN_ENOUGH = 0.45
+# An axis is passed over if it leaves more than this share of the load in its larger half.
+_EVEN_ENOUGH = 0.55
 
 
-def _evenest_cut(values: np.ndarray) -> tuple[float, float]:
-    """The smaller half's share of the values, and the least value of the upper half.
+def _evenest_cut(parted: np.ndarray, crossing: np.ndarray) -> tuple[float, float]:
+    """The larger half's share of the load, and the least value of the upper half.
 
-    Equal values cannot be parted; their cut is NaN, which no value reaches.
+    Each of the values ``parted`` goes to one half, and each of the intervals ``crossing`` (a 2 x n
+    array) to all that it reaches. Equal values cannot be parted; their cut is NaN, which no value
+    reaches.
     """
-    values = np.sort(values)
-    steps = np.flatnonzero(values[1:] != values[:-1]) + 1
+    parted, (starts, ends) = np.sort(parted), np.sort(crossing)
+    steps = np.flatnonzero(parted[1:] != parted[:-1]) + 1
     if not len(steps):
-        return 0.0, np.nan
-    smaller = np.minimum(steps, len(values) - steps)
-    return smaller.max() / len(values), values[steps[smaller.argmax()]]
+        return np.inf, np.nan
+    cuts, total = parted[steps], len(parted) + len(starts)
+    larger = np.maximum(steps + starts.searchsorted(cuts), total - steps - ends.searchsorted(cuts))
+    return larger.min() / total, cuts[larger.argmin()]
+
+
+def _best_cut(sample: np.ndarray, within: np.ndarray) -> tuple[int, float]:
+    """The key if that splits the sample evenly, else the longer side, else whatever does best."""
+    sides = [sample[axis:4:2][within[axis::2]] for axis in (0, 1)]
+    options = [(_KEY_AXIS, *_evenest_cut(sample[4], np.empty((2, 0))))]
+    for axis in sorted((0, 1), key=lambda axis: -np.ptp(sides[axis] / 2) if len(sides[axis]) else 0):
+        crossing = np.repeat(sample[axis:4:2], within[1 - axis :: 2].sum(axis=0), axis=1)
+        options.append((axis, *_evenest_cut(sides[axis], crossing)))
+    axis, _, cut = min(options, key=lambda option: max(option[1], _EVEN_ENOUGH))
+    return axis, cut
 
 
-def balanced_cuts(spots: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Halve a sample ``depth`` times; ``spots`` has a row each for x, y and the key's hash.
+def balanced_cuts(sample: np.ndarray, depth: int, enough: float = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Halve a sample ``depth`` times, or until a part has no more than ``enough`` boxes.
 
-    Returns the axis and the cut of every inner node (the root is 1, and node n has the
-    children 2n and 2n + 1), and four bounds per leaf. The key is cut where that splits the
-    sample evenly, else the longer side.
+    ``sample`` has a row for each of the four bounds, and one for the key's hash. Returns the axis
+    and the cut of every inner node (the root is 1, and node n has the children 2n and 2n + 1), and
+    four bounds per leaf.
     """
     leaves = 1 << depth
     axes, cuts = np.zeros(leaves, np.int32), np.full(leaves, np.nan)
     bounds = np.tile([-np.inf, -np.inf, np.inf, np.inf], (2 * leaves, 1))
-    held = {1: spots}
+    held = {1: sample}
     for node in range(1, leaves):
-        here = held.pop(node)
-        width, height = np.ptp(here[:2] / 2, axis=1) if here.size else (0, 0)
-        preferred = (_KEY_AXIS, 0, 1) if width >= height else (_KEY_AXIS, 1, 0)
-        options = [(axis, *_evenest_cut(here[axis])) for axis in preferred]
-        axis, _, cut = max(options, key=lambda option: min(option[1], _EVEN_ENOUGH))
-        axes[node], cuts[node] = axis, cut
-        above = here[axis] >= cut
-        held[2 * node], held[2 * node + 1] = here[:, ~above], here[:, above]
+        here, (low, high) = held.pop(node), np.tile(bounds[node].reshape(2, 2), 2)[:, :, None]
+        within = np.isfinite(here[:4]) & (low <= here[:4]) & (here[:4] < high)
+        kept = within.any(axis=0)
+        covers = np.flatnonzero(~kept)
+        kept[covers[np.unique(here[4, covers], return_index=True)[1]]] = True
+        here = here[:, kept]
+        if here.shape[1] > enough:
+            axes[node], cuts[node] = _best_cut(here, within[:, kept])
+        axis, cut = axes[node], cuts[node]
+        first, last = here[[4, 4] if axis == _KEY_AXIS else [axis, axis + 2]] >= cut
+        held[2 * node], held[2 * node + 1] = here[:, ~first], here[:, last]
         bounds[2 * node] = bounds[2 * node + 1] = bounds[node]
         if axis != _KEY_AXIS and not np.isnan(cut):
             bounds[2 * node, axis + 2] = bounds[2 * node + 1, axis] = cut

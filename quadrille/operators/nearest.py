@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from quadrille.functions.geometry import BOX, POINT, as_box, extent_of, intersection, surroundings
-from quadrille.functions.sql import exprs, listed, prefixed
+from quadrille.functions.geometry import BOX, POINT, Point, as_box, distance, extent_of, intersection, surroundings
+from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.kernels import search
 from quadrille.kernels.columns import extended, group_numbers, matrix
 from quadrille.plans.skew import attach
@@ -28,6 +28,8 @@ from quadrille.plans.staging import Staged, as_staged, checkpoint, stage
 from quadrille.plans.tiling import TILE_BOX, Tiling, clearance
 
 _NEAR = "near_"
+# The directions in which the sectors begin, from east on.
+_DIRECTIONS = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 
 
 @dataclass(frozen=True)
@@ -82,6 +84,26 @@ class _Search:
         return cut.groupBy(*where).agg(*exprs(f"min(struct({listed(rest)})) AS first")).select(*where, "first.*")
 
 
+def _toward_sectors(tiling: Tiling, travellers: DataFrame, residents: DataFrame) -> DataFrame:
+    """Send each query to the tiles whose points may lie in its sector and within its ``_reach``.
+
+    An empty sector has no limit to its reach. But a sector is where two half planes meet, and a
+    tile's extent in the eight directions shows whether it has a point in each of them.
+    """
+
+    def along(point: Point, margin: str) -> list[str]:
+        x, y = point
+        slack = f"(abs({x}) * 1e-15D + abs({y}) * 1e-15D + 1e-300D)"
+        return [f"{x} * {double(dx / 4)} + {y} * {double(dy / 4)} {margin} {slack}" for dx, dy in _DIRECTIONS]
+
+    maxima = {f"_most{n}": sql for n, sql in enumerate(along(prefixed(_NEAR, POINT), "+"))}
+    ahead = [f"({most} - ({own}))" for most, own in zip(maxima, along(POINT, "-"))]
+    in_sector = " ".join(f"WHEN {n} THEN least({ahead[n - 6]}, {ahead[n - 1]})" for n in range(search.SECTORS))
+    gaps = [f"4 * least({ahead[n]}, {ahead[n + 4]}, 0)" for n in (0, 2)]
+    condition = f"CASE sector {in_sector} END >= 0 AND {distance(gaps, ('0', '0'))} <= _reach"
+    return tiling.place_where(travellers, surroundings(POINT * 2, "_reach"), residents, maxima, condition)
+
+
 def _nearest(
     queries: Staged, targets: Staged, ties: Sequence[str], k: int, within: float, rule: search.Rule
 ) -> DataFrame:
@@ -95,10 +117,11 @@ def _nearest(
     schema = StructType(queries.frame.schema.fields + near + added)
 
     tiling = Tiling(targets)
-    merge = wanted.merge_pieces if target_box == BOX and not targets.fits_task else None
-    residents = tiling.place(targets.frame, target_box, merge).selectExpr(
-        "tile", *(f"{name} AS {_NEAR}{name}" for name in target_columns)
-    )
+    if target_box == BOX and not targets.fits_task:
+        placed = tiling.place_boxes(targets.frame, wanted.merge_pieces)
+    else:
+        placed = tiling.place(targets.frame, target_box)
+    residents = placed.selectExpr("tile", *(f"{name} AS {_NEAR}{name}" for name in target_columns))
     landmarks = tiling.sample and tiling.sample.rename_columns(prefixed(_NEAR, tiling.sample.column_names))
 
     def at_home(visitors: pa.Table, held: pa.Table) -> pa.Table:
@@ -124,7 +147,10 @@ def _nearest(
         return done
 
     travellers = first.frame.where("_reach IS NOT NULL").select(*query_columns, "_reach")
-    placed = tiling.place(travellers, surroundings(query_box, "_reach")).drop(*TILE_BOX)
+    if rule is search.in_sector:
+        placed = _toward_sectors(tiling, travellers, residents).drop(*TILE_BOX)
+    else:
+        placed = tiling.place(travellers, surroundings(query_box, "_reach")).drop(*TILE_BOX)
     may_crowd = first.measures["open"] > tiling.limits.task_rows
     per_query, order = f"PARTITION BY {listed(query_columns)}", listed(["dist NULLS LAST", *prefixed(_NEAR, ties)])
     best = (

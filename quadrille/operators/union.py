@@ -70,7 +70,7 @@ def cut_into_tiles(boxes: Staged, keys: Sequence[str] = (), *, counted: bool = F
     rows = boxes.frame.selectExpr("*", "1L AS weight") if counted else pinned(boxes.frame)
     if boxes.fits_task:
         return tiling, _open_ended(tiling.place(rows, BOX))
-    return tiling, tiling.place(rows, BOX, _add_weights if counted else _merge_bands)
+    return tiling, tiling.place_boxes(rows, _add_weights if counted else _merge_bands)
 
 
 def as_tile(pieces: pa.Table, keys: Sequence[str] = ()) -> Tile:

@@ -3,16 +3,18 @@
 A tiling is a balanced k-d tree fitted to a sample. Rows find their tiles in generated JVM
 code, by comparisons alone, so the magnitude of the coordinates plays no part. The tree is
 built in tiers: the first from a collected sample of fixed size, each further one by a task
-per tile of the tier above. The number of tiles thus grows with the data, and their load does
-not.
+per tile of the tier above. That bounds the load of points. A box is copied to every tile that
+it crosses, so the pieces of boxes are counted, and overloaded tiles are cut again.
 
 With keys, the hash of the key is a third axis that is cut first. Small keys then stay whole
 and only heavy ones are split by location.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -22,14 +24,17 @@ from quadrille.functions.sql import INFINITY, double, exprs, listed, prefixed
 from quadrille.kernels.columns import matrix
 from quadrille.kernels.cuts import balanced_cuts
 from quadrille.plans.limits import Limits
+from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import Staged, stage
+from quadrille.plans.staging import Staged, checkpoint, stage, stage_as_table
 
 TILE_BOX = prefixed("tile_", BOX)
 
 _SAMPLE_PER_TILE = 128
 _FEWEST_TILE_ROWS = 500
-_SPOT = ("_spot_x", "_spot_y", "_spot_key")
+# A tile with more than so many tasks' worth of pieces is cut again.
+_OVERLOAD = 2
+_TREE = "tile int, _axes array<int>, _cuts array<double>, _bounds array<double>"
 
 
 def clearance(box: Box) -> str:
@@ -59,26 +64,13 @@ class Tiling:
 
     def _add_tier(self, data: Staged, depth: int) -> None:
         box = extent_of(data.frame.columns)
-        corner = f"xxhash64({listed(box)})"
         fraction = min(1.0, (self.tiles << depth) * _SAMPLE_PER_TILE / data.rows)
-        spots = data.frame.sample(fraction, seed=len(self._tiers)).selectExpr(
-            "*",
-            f"IF({corner} & 1 = 0, {box[0]}, {box[2]}) AS _spot_x",
-            f"IF({corner} & 2 = 0, {box[1]}, {box[3]}) AS _spot_y",
-            f"{self.key} AS _spot_key",
-        )
-
-        def fit(rows: pa.Table) -> pa.Table:
-            axes, cuts, bounds = balanced_cuts(matrix(rows, _SPOT), depth)
-            return pa.table({"tile": rows["tile"][:1], "_axes": [axes], "_cuts": [cuts], "_bounds": [bounds]})
-
+        sample = data.frame.sample(fraction, seed=len(self._tiers))
         if self._tiers:
-            schema = "tile int, _axes array<int>, _cuts array<double>, _bounds array<double>"
-            placed = self.place(spots, _SPOT[:2] * 2).select("tile", *_SPOT)
-            trees = stage(self.each_tile(placed, fit, schema))
+            trees = stage(self._fitted(self.place(sample, box), box, depth, "0D"))
         else:
-            self.sample = spots.toArrow()
-            axes, cuts, bounds = balanced_cuts(matrix(self.sample, _SPOT), depth)
+            self.sample = sample.selectExpr("*", f"{self.key} AS _key").toArrow()
+            axes, cuts, bounds = balanced_cuts(matrix(self.sample, [*box, "_key"]), depth)
             trees = [
                 f"array({listed(axes)}) AS _axes",
                 f"array({listed(map(double, cuts))}) AS _cuts",
@@ -87,6 +79,39 @@ class Tiling:
         self._tiers.append((depth, trees))
         self.tiles <<= depth
 
+    def _fitted(self, sample: DataFrame, box: Box, depth: int, leaf_share: str) -> DataFrame:
+        """A tree for every tile of a placed sample that can be cut, down to a share of its rows."""
+
+        def fit(rows: pa.Table) -> pa.Table:
+            enough = rows["_share"][0].as_py() * rows.num_rows
+            axes, cuts, bounds = balanced_cuts(matrix(rows, [*box, "_key"]), depth, enough)
+            tree = pa.table({"tile": rows["tile"][:1], "_axes": [axes], "_cuts": [cuts], "_bounds": [bounds]})
+            return tree.filter([not np.isnan(cuts[1])])
+
+        narrow = sample.selectExpr("tile", *dict.fromkeys(box), f"{self.key} AS _key", f"{leaf_share} AS _share")
+        return self.each_tile(narrow, fit, _TREE)
+
+    def _descend(self, rows: DataFrame, box: Box, depth: int, first_leaf: str) -> DataFrame:
+        """Move rows that carry their tile's tree to the leaves that they reach."""
+        first, last = (
+            f"2 * _node + IF(CASE _axes[_node] WHEN 0 THEN {x} WHEN 1 THEN {y} ELSE {self.key} END"
+            " >= _cuts[_node], 1, 0)"
+            for x, y in (box[:2], box[2:])
+        )
+        # A point has one child per level. Its last step is a generator all the same, which
+        # stops a filter on the tile from being rewritten in terms of all earlier steps.
+        steps = [first] * (depth - 1) + [f"explode(array({first}))"]
+        rows = rows.selectExpr("*", "1 AS _node")
+        for step in steps if first == last else [f"explode(sequence({first}, {last}))"] * depth:
+            rows = rows.selectExpr("* EXCEPT (_node)", f"{step} AS _node")
+        leaf = f"(_node - {1 << depth})"
+        picks = zip(("greatest", "greatest", "least", "least"), TILE_BOX)
+        return rows.selectExpr(
+            f"* EXCEPT (_node, _axes, _cuts, _bounds, tile, {listed(TILE_BOX)})",
+            f"{first_leaf} + {leaf} AS tile",
+            *(f"{pick}({n}, _bounds[4 * {leaf} + {i}]) AS {n}" for i, (pick, n) in enumerate(picks)),
+        )
+
     def place(
         self, rows: DataFrame, box: Box, combine: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
@@ -97,34 +122,58 @@ class Tiling:
         """
         plane = [f"{sign}{INFINITY} AS {name}" for sign, name in zip("--++", TILE_BOX)]
         rows = rows.selectExpr("*", "0 AS tile", *plane)
-        first, last = (
-            f"2 * _node + IF(CASE _axes[_node] WHEN 0 THEN {x} WHEN 1 THEN {y} ELSE {self.key} END"
-            " >= _cuts[_node], 1, 0)"
-            for x, y in (box[:2], box[2:])
-        )
         for depth, trees in self._tiers:
-            if isinstance(trees, Staged):
-                rows = attach(rows, trees, ["tile"], "left").selectExpr("*", "1 AS _node")
-            else:
-                rows = rows.selectExpr("*", *trees, "1 AS _node")
-            # A point has one child per level. Its last step is a generator all the same, which
-            # stops a filter on the tile from being rewritten in terms of all earlier steps.
-            steps = [first] * (depth - 1) + [f"explode(array({first}))"]
-            for step in steps if first == last else [f"explode(sequence({first}, {last}))"] * depth:
-                rows = rows.selectExpr("* EXCEPT (_node)", f"{step} AS _node")
-            leaf = f"(_node - {1 << depth})"
-            picks = zip(("greatest", "greatest", "least", "least"), TILE_BOX)
-            rows = rows.selectExpr(
-                f"* EXCEPT (_node, _axes, _cuts, _bounds, tile, {listed(TILE_BOX)})",
-                f"tile * {1 << depth} + {leaf} AS tile",
-                *(f"{pick}({n}, _bounds[4 * {leaf} + {i}]) AS {n}" for i, (pick, n) in enumerate(picks)),
-            )
+            rows = attach(rows, trees, ["tile"], "left") if isinstance(trees, Staged) else rows.selectExpr("*", *trees)
+            first_leaf = "coalesce(_first, tile)" if "_first" in rows.columns else f"tile * {1 << depth}"
+            rows = self._descend(rows, box, depth, first_leaf).drop("_first")
             rows = combine(rows) if combine else rows
         return rows
 
+    def place_boxes(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``place`` the boxes that the tiles were fitted to, and cut the tiles further until none
+        has much more than a task's worth of pieces. Later placements use the finer tiles too."""
+        limit, settled = self.limits.task_rows, []
+        pieces = checkpoint(self.place(rows, BOX, combine))
+        while True:
+            loads = pieces.groupBy("tile").agg(*exprs("count(*) AS _load")).where(f"_load > {_OVERLOAD * limit}")
+            if not (heavy := stage(loads, most="max(_load)")).rows:
+                return reduce(DataFrame.unionByName, settled, pieces)
+            # It can take a cut along each axis to halve a load.
+            depth = min(math.ceil(2 * math.log2(heavy.measures["most"] / limit)), self.limits.tile_levels)
+            lot = f"pmod(xxhash64({listed(pieces.columns)}), greatest({limit}, _load DIV {1 << depth}))"
+            sample = attach(pieces, heavy, ["tile"]).where(f"{lot} < {_SAMPLE_PER_TILE}")
+            trees = numbered(self._fitted(sample, BOX, depth, f"{limit} / _load"), ["tile"])
+            trees = stage(trees.selectExpr("* EXCEPT (pos)", f"int({self.tiles} + (pos - 1) * {1 << depth}) AS _first"))
+            self._tiers.append((depth, trees))
+            self.tiles += trees.rows << depth
+            settled.append(attach(pieces, trees, ["tile"], "anti"))
+            finer = self._descend(attach(pieces, trees, ["tile"]), BOX, depth, "_first").drop("_first")
+            pieces = stage_as_table(combine(finer)).frame
+
+    def place_where(
+        self, rows: DataFrame, box: Box, residents: DataFrame, maxima: Mapping[str, str], condition: str
+    ) -> DataFrame:
+        """``place`` rows only in those tiles of points whose content meets a condition.
+
+        ``maxima`` names SQL on the placed ``residents``, whose greatest values in a tile the
+        condition may use. It is tested after every tier, so that a branch is given up early.
+        """
+        greatest = exprs(*(f"max({name}) AS {name}" for name in maxima))
+        values = residents.selectExpr("tile", *(f"{sql} AS {name}" for name, sql in maxima.items()))
+        summaries = []
+        for depth, _ in reversed(self._tiers):
+            summaries.append(stage(values.groupBy("tile").agg(*greatest)))
+            values = summaries[-1].frame.selectExpr(f"shiftright(tile, {depth}) AS tile", *maxima)
+
+        def pruned(placed: DataFrame) -> DataFrame:
+            return attach(placed, summaries.pop(), ["tile"]).where(condition).drop(*maxima)
+
+        return self.place(rows, box, pruned)
+
     def by_tile(self, placed: DataFrame) -> DataFrame:
         """The placed rows with the tiles dealt out evenly over the partitions."""
-        return placed.repartitionById(min(self.tiles, 4 * self.limits.partitions), "tile")
+        # Tiles that were cut again leave gaps of a power of two, which an odd count evens out.
+        return placed.repartitionById(min(self.tiles, 4 * self.limits.partitions + 1), "tile")
 
     def each_tile(
         self, placed: DataFrame, step: Callable[[pa.Table], pa.Table], schema: StructType | str

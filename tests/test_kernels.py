@@ -196,7 +196,7 @@ def test_cuts_balance_a_fence_and_a_dense_spot():
     rng = np.random.default_rng(0)
     fence, spot = [np.zeros(2000), rng.random(2000)], 7 + rng.random((2, 2000)) * 1e-9
     x, y = np.concatenate([fence, spot, rng.random((2, 2000)) * 1e9], axis=1)
-    bounds = balanced_cuts(np.stack([x, y, 0 * x]), 5)[2].reshape(-1, 4)
+    bounds = balanced_cuts(np.stack([x, y, x, y, 0 * x]), 5)[2].reshape(-1, 4)
     loads = [((x >= a) & (y >= b) & (x < c) & (y < d)).sum() for a, b, c, d in bounds]
     assert sum(loads) == len(x) and max(loads) < 1.3 * len(x) / 32
 
