@@ -1,6 +1,7 @@
 """Spatial joins between points and boxes, and the usual summaries of their matches."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,8 @@ from quadrille.functions.geometry import (
     within,
 )
 from quadrille.functions.sql import double, exprs, prefixed
-from quadrille.operators.union import dissolve
+from quadrille.kernels.cover import ALL_QUADRANTS, NE, NW, SE, SW
+from quadrille.operators.union import PIN, dissolve, pinned
 from quadrille.plans.grid import box_candidates, point_candidates
 from quadrille.plans.numbering import numbered_within
 from quadrille.plans.skew import attach
@@ -27,6 +29,8 @@ from quadrille.plans.staging import checkpoint, stage
 OTHER_BOX = prefixed("other_", BOX)
 
 _MANY_BOXES = 256
+_PILE_BOXES = 32
+_PILE = dict(zip(PIN, prefixed("_pile_", POINT)))
 
 
 def join_points(
@@ -96,10 +100,41 @@ def id_list_parts(matches: DataFrame, keys: Sequence[str], id_column: str, lengt
     return id_lists(ranked.selectExpr("*", f"(pos - 1) DIV {length} AS part"), [*keys, "part"], id_column)
 
 
+def points_on_union(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct row of ``points`` with the keys whose union holds it, and ``is_interior`` if
+    all four quadrants beside the point are covered, which includes seams."""
+    east, north, west, south = "x < xmax", "y < ymax", "x > xmin", "y > ymin"
+    beside = {NE: (north, east), NW: (north, west), SW: (south, west), SE: (south, east)}
+    quadrants = " + ".join(f"IF({a} AND {b}, {bit}, 0)" for bit, (a, b) in beside.items())
+    return (
+        join_points(points, checkpoint(dissolve(boxes, keys)), border=True)
+        .groupBy(*keys, *points.columns)
+        .agg(*exprs(f"bit_or({quadrants}) = {ALL_QUADRANTS} AS is_interior"))
+    )
+
+
+def _contacts(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points on the boxes of each key, at least once each, and ``is_interior`` where strictly inside.
+
+    A pile of near copies is dissolved first, so that a point meets it once. Its boxes have inner
+    points in common, so it has no seams: what is inside their union is inside one of them.
+    """
+    distinct, pile = pinned(boxes.select(*keys, *BOX).distinct()), [*keys, *PIN]
+    piles = stage(distinct.where(has_area()).groupBy(*pile).count().where(f"count > {_PILE_BOXES}"))
+    found = []
+    if piles.rows:
+        counted, is_piled = attach(distinct, piles, pile, "left"), f"count IS NOT NULL AND {has_area()}"
+        piled = counted.where(is_piled).withColumnsRenamed(_PILE)
+        found.append(points_on_union(points, piled, [*keys, *_PILE.values()]))
+        distinct = counted.where(f"NOT ({is_piled})")
+    singly = join_points(points, distinct.select(*keys, *BOX), border=True)
+    found.append(singly.selectExpr("*", f"{inside()} AS is_interior"))
+    return reduce(DataFrame.union, (part.select(*keys, *points.columns, "is_interior") for part in found))
+
+
 def points_per_key(points: DataFrame, boxes: DataFrame, key: str) -> DataFrame:
     """Each distinct row of ``points`` once per ``key`` that has a box holding it."""
-    matches = join_points(points, boxes.select(key, *BOX).distinct())
-    return matches.select(key, *points.columns).distinct()
+    return _contacts(points, boxes, [key]).where("is_interior").drop("is_interior").distinct()
 
 
 def window_summary(points: DataFrame, windows: DataFrame, key: str, member: str) -> DataFrame:
@@ -114,9 +149,9 @@ def window_summary(points: DataFrame, windows: DataFrame, key: str, member: str)
 def unmatched_points(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The rows strictly inside no box; ``on_border`` tells if one lies on some box's border."""
     reached = (
-        join_points(checkpoint(points.select(*POINT).distinct()), boxes.select(*BOX).distinct(), border=True)
+        _contacts(checkpoint(points.select(*POINT).distinct()), boxes, [])
         .groupBy(*POINT)
-        .agg(*exprs(f"bool_or({inside()}) AS _matched"))
+        .agg(*exprs("bool_or(is_interior) AS _matched"))
     )
     return (
         attach(points, reached, POINT, "left")

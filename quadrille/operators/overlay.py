@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame
 
 from quadrille.functions.geometry import BOX, POINT, area, as_box, floor_to, has_area, intersection, power_of_two_below
 from quadrille.functions.sql import double, exprs, listed
-from quadrille.kernels.cover import ALL_QUADRANTS, NE, NW, SE, SW
-from quadrille.operators.join import OTHER_BOX, join_boxes, join_points
+from quadrille.operators.join import OTHER_BOX, join_boxes, points_on_union
 from quadrille.operators.union import dissolve, union_measures
 from quadrille.plans.concurrency import together
 from quadrille.plans.numbering import numbered
@@ -56,20 +55,8 @@ def overlay_areas(boxes: DataFrame, key: str) -> DataFrame:
 
 
 def points_in_union(points: DataFrame, boxes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct row of ``points`` with the keys whose union has it in its interior.
-
-    That is so if all four quadrants beside the point are covered, which includes seams.
-    """
-    east, north, west, south = "x < xmax", "y < ymax", "x > xmin", "y > ymin"
-    beside = {NE: (north, east), NW: (north, west), SW: (south, west), SE: (south, east)}
-    quadrants = " + ".join(f"IF({a} AND {b}, {bit}, 0)" for bit, (a, b) in beside.items())
-    return (
-        join_points(points, checkpoint(dissolve(boxes, keys)), border=True)
-        .groupBy(*keys, *points.columns)
-        .agg(*exprs(f"bit_or({quadrants}) AS quadrants"))
-        .where(f"quadrants = {ALL_QUADRANTS}")
-        .drop("quadrants")
-    )
+    """Each distinct row of ``points`` with the keys whose union has it in its interior, seams included."""
+    return points_on_union(points, boxes, keys).where("is_interior").drop("is_interior")
 
 
 def area_of_squares(points: DataFrame, keys: Sequence[str], side: float) -> DataFrame:
