@@ -1,18 +1,32 @@
-"""The one predicate that plain double arithmetic cannot decide: which side of a line."""
+"""The one predicate that plain double arithmetic cannot always decide: which side of a line."""
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quadrille.functions.geometry import Point
+from quadrille.functions.sql import double
 from quadrille.kernels import orientation
 
 
-def exact_cross(a: Point, b: Point, p: Point) -> Column:
-    """Like ``geometry.cross``, but with the right sign however close p is to the line a-b."""
+def trusted_cross(a: Point, b: Point, p: Point) -> str:
+    """SQL for ``geometry.cross`` where its sign and about ten digits are surely right, else null."""
+    left, right = f"({b[0]} - {a[0]}) * ({p[1]} - {a[1]})", f"({b[1]} - {a[1]}) * ({p[0]} - {a[0]})"
+    error = f"{double(orientation.TEN_DIGITS)} * (abs({left}) + abs({right})) + {double(orientation.UNDERFLOW)}"
+    return f"IF(nanvl(abs({left} - {right}), 0D) > {error}, {left} - {right}, NULL)"
+
+
+def with_exact_cross(rows: DataFrame, name: str, a: Point, b: Point, p: Point) -> DataFrame:
+    """The rows with ``geometry.cross`` as a column, of the right sign however close p is to a-b.
+
+    Only the rows that doubles leave in doubt go to Python. The rows are read twice.
+    """
 
     def cross(*coordinates: pa.Array) -> pa.Array:
         return pa.array(orientation.cross(*(values.to_numpy() for values in coordinates)))
 
-    return F.arrow_udf(cross, DoubleType())(*a, *b, *p)
+    coincide = " OR ".join(f"{u[0]} = {v[0]} AND {u[1]} = {v[1]}" for u, v in ((a, b), (a, p), (b, p)))
+    quick = rows.selectExpr("*", f"IF({coincide}, 0D, {trusted_cross(a, b, p)}) AS {name}")
+    doubtful = quick.where(f"{name} IS NULL").withColumn(name, F.arrow_udf(cross, DoubleType())(*a, *b, *p))
+    return quick.where(f"{name} IS NOT NULL").union(doubtful)

@@ -14,6 +14,7 @@ SIGN_ONLY, TEN_DIGITS = 1e-15, 1e-6
 _SPLITTER = 2.0**27 + 1
 # Products of factors in this range, and their errors, neither overflow nor underflow.
 _SMALLEST, _LARGEST = 1e-130, 1e130
+UNDERFLOW = _SMALLEST**2
 
 
 def _product_error(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -56,7 +57,7 @@ def cross(*coordinates: np.ndarray, accuracy: float = TEN_DIGITS) -> np.ndarray:
     with np.errstate(all="ignore"):
         left, right = (bx - ax) * (py - ay), (by - ay) * (px - ax)
         value = left - right
-        trusted = np.abs(value) > accuracy * (np.abs(left) + np.abs(right)) + _SMALLEST**2
+        trusted = np.abs(value) > accuracy * (np.abs(left) + np.abs(right)) + UNDERFLOW
         doubtful = np.flatnonzero(~trusted)
         if len(doubtful):
             value[doubtful] = _nearly_zero(np.stack([values[doubtful] for values in coordinates]))

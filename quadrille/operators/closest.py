@@ -17,15 +17,15 @@ from quadrille.kernels.columns import extended, group_numbers, matrix
 from quadrille.kernels.crowding import closest_candidates
 from quadrille.operators.join import join_within_distance
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import stage
+from quadrille.plans.staging import Staged, stage
 from quadrille.plans.tiling import Tiling, clearance
 
 PAIR = ("x1", "y1", "x2", "y2")
 
 
-def _close_pairs(points: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def _close_pairs(points: DataFrame | Staged, keys: Sequence[str], count: int) -> DataFrame:
     """Pairs of locations, among them each key's ``count`` closest at a distance above zero."""
-    locations = stage(points.select(*keys, *POINT).distinct())
+    locations = points if isinstance(points, Staged) else stage(points.select(*keys, *POINT).distinct())
     tiling = Tiling(locations, keys, fewest_rows=4 * count)
     placed = tiling.place(locations.frame, POINT * 2).selectExpr(
         *keys, *POINT, "tile", f"{clearance(POINT * 2)} AS _clearance"
@@ -55,8 +55,11 @@ def least_pairs(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return best.where("best IS NOT NULL").select(*keys, *(f"best.{name}" for name in (*PAIR, "dist")))
 
 
-def closest_pair(points: DataFrame) -> DataFrame:
-    """The two locations ``x1, y1`` and ``x2, y2`` at the least ``dist`` above zero, as one row."""
+def closest_pair(points: DataFrame | Staged) -> DataFrame:
+    """The two locations ``x1, y1`` and ``x2, y2`` at the least ``dist`` above zero, as one row.
+
+    Staged points are taken to be distinct already.
+    """
     return least_pairs(_close_pairs(points, (), 1).where("dist > 0"), ())
 
 

@@ -10,6 +10,7 @@ A hull is a row per vertex: ``pos`` (from 1 at the least vertex, counter-clockwi
 ``wedge``, the area of the triangle between the least vertex, this one and the next.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -18,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from quadrille.functions.exact import exact_cross
+from quadrille.functions.exact import trusted_cross, with_exact_cross
 from quadrille.functions.geometry import POINT
-from quadrille.functions.sql import exprs, listed, prefixed
+from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.kernels.chains import convex_layers, lower_chains
 from quadrille.kernels.columns import extended, group_numbers, matrix, run_starts, whole_groups
 from quadrille.kernels.orientation import cross
@@ -35,6 +36,7 @@ ONE_GROUP = ("_everything",)
 
 # A key with no more points per layer than this in a batch has few to lose there.
 _USUAL_VERTICES = 16
+_FILTER_DIRECTIONS = 8
 _VERTEX = "layer int, pos int, n_vertices int, " + listed(
     f"{name} double" for name in (*POINT, *PREVIOUS, *NEXT, "wedge")
 )
@@ -45,6 +47,22 @@ def as_one_group(points: DataFrame) -> DataFrame:
     return points.selectExpr(f"true AS {ONE_GROUP[0]}", *POINT)
 
 
+def may_be_vertex(sample: DataFrame) -> str:
+    """SQL that rules out most points as vertices of their hull, given any sample of them.
+
+    A point that is surely left of every edge between the sample's outermost points lies inside
+    their hull (Akl and Toussaint, 1978).
+    """
+    angles = (2 * math.pi * n / _FILTER_DIRECTIONS for n in range(_FILTER_DIRECTIONS))
+    heights = (f"x * {double(math.cos(angle) / 2)} + y * {double(math.sin(angle) / 2)}" for angle in angles)
+    outermost = sample.agg(*exprs(*(f"max_by(struct(x, y), {height})" for height in heights))).first()
+    ring = list(dict.fromkeys(tuple(map(double, point)) for point in outermost if point))
+    if len(ring) < 3:
+        return "true"
+    is_inside = " AND ".join(f"{trusted_cross(a, b, POINT)} > 0" for a, b in zip(ring, ring[1:] + ring[:1]))
+    return f"({is_inside}) IS NOT TRUE"
+
+
 def hull_candidates(points: DataFrame, keys: Sequence[str], layers: int = 1) -> DataFrame:
     """Drop points that lie too deep within their own batch; among more they only lie deeper."""
 
@@ -135,13 +153,15 @@ def _hulls_in_blocks(locations: DataFrame, keys: Sequence[str], layer: int) -> D
 
     linked = ring.join(moved(1, PREVIOUS), [*keys, "pos"]).join(moved(-1, NEXT), [*keys, "pos"])
     first = ring.where("pos = 1").selectExpr(*keys, "x AS _first_x", "y AS _first_y")
-    return attach(linked, first, keys).select(
+    return with_exact_cross(attach(linked, first, keys), "_area", ("_first_x", "_first_y"), POINT, NEXT).selectExpr(
         *keys,
-        *exprs(f"{layer} AS layer", "int(pos) AS pos", "int(group_size) AS n_vertices"),
+        f"{layer} AS layer",
+        "int(pos) AS pos",
+        "int(group_size) AS n_vertices",
         *POINT,
         *PREVIOUS,
         *NEXT,
-        (exact_cross(("_first_x", "_first_y"), POINT, NEXT) / 2).alias("wedge"),
+        "_area / 2 AS wedge",
     )
 
 

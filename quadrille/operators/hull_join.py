@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import exact_cross
+from quadrille.functions.exact import with_exact_cross
 from quadrille.functions.geometry import BOX, POINT, as_box, within
 from quadrille.functions.sql import exprs
 from quadrille.operators.hull import NEXT, ONE_GROUP, as_one_group, convex_hulls
@@ -54,7 +54,7 @@ class Hulls:
         edges = self.vertices.selectExpr(*self.keys, "n_vertices", "x AS from_x", "y AS from_y", *NEXT)
         span = ("least(from_x, next_x)", "greatest(from_x, next_x)")
         spanning = self.meeting(points, ("x", "x"), edges, span)
-        return spanning.withColumn("side", exact_cross(("from_x", "from_y"), NEXT, POINT))
+        return with_exact_cross(spanning, "side", ("from_x", "from_y"), NEXT, POINT)
 
 
 def points_in_hulls(points: DataFrame, hulls: Hulls) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import exact_cross
+from quadrille.functions.exact import with_exact_cross
 from quadrille.functions.geometry import POINT, distance
 from quadrille.functions.sql import double, exprs, listed
 from quadrille.kernels.circles import smallest_circles
@@ -149,8 +149,7 @@ def enclosing_shapes(hulls: Hulls) -> DataFrame:
     along = "(tip_x - x) * (next_x - x) + (tip_y - y) * (next_y - y)"
     length = f"first({distance(POINT, NEXT)})"
     return (
-        _with_tips(hulls, 1, 2, 3)
-        .withColumn("across", exact_cross(POINT, NEXT, _TIP))
+        with_exact_cross(_with_tips(hulls, 1, 2, 3), "across", POINT, NEXT, _TIP)
         .groupBy(*hulls.keys, "pos")
         .agg(
             *exprs(
