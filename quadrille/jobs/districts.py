@@ -1,13 +1,14 @@
-"""Daily figures per district, in tables that are divided by day."""
+"""Daily figures per district, in plain Parquet tables that are partitioned by day."""
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille.functions.sql import exprs
 from quadrille.operators.join import join_points
-from quadrille.sources.store import Table
+from quadrille.sources.sinks import replace_days
 
 # Sketches keep 2 ** 14 hashes: exact up to that many values, then a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -26,7 +27,7 @@ class DailyCounts:
     """Exact numbers of points, point ids and devices per district and day of ``seen_at``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "seen_day")
+        self.spark, self.path = spark, path
 
     def run(self, points: DataFrame, districts: DataFrame, days: Collection[date] | None = None) -> None:
         """Count all or some days anew; other days stay as they are."""
@@ -41,7 +42,13 @@ class DailyCounts:
                 )
             )
         )
-        self.table.replace(counts, days)
+        replace_days(counts, self.path, "seen_day", days)
+
+    def read(self) -> DataFrame:
+        """The stored counts, even if there are none."""
+        schema = "district string, n_points bigint, n_ids bigint, n_devices bigint, seen_day date"
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored.select("district", "seen_day", "n_points", "n_ids", "n_devices")
 
 
 class DailySketches:
@@ -51,7 +58,7 @@ class DailySketches:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "received_day")
+        self.spark, self.path = spark, path
 
     def run(self, points: DataFrame, districts: DataFrame, days: Collection[date] | None = None) -> None:
         """Summarise all or some days anew; other days stay as they are."""
@@ -66,7 +73,7 @@ class DailySketches:
                 )
             )
         )
-        self.table.replace(sketches, days)
+        replace_days(sketches, self.path, "received_day", days)
 
     def estimate(self, days: Collection[date] | None = None) -> DataFrame:
         """Per district over all or some days: ``n_points``, ``est_devices``, ``est_locations``."""
@@ -74,4 +81,7 @@ class DailySketches:
             f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS est_{name}"
             for name in ("devices", "locations")
         )
-        return self.table.read(days).groupBy("district").agg(*exprs("sum(n_points) AS n_points", *estimates))
+        schema = "district string, n_points bigint, devices binary, locations binary, received_day date"
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        chosen = stored if days is None else stored.where(F.col("received_day").isin(list(days)))
+        return chosen.groupBy("district").agg(*exprs("sum(n_points) AS n_points", *estimates))

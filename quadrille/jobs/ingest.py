@@ -11,14 +11,14 @@ from quadrille.functions.sql import exprs
 from quadrille.operators.validation import UNUSABLE, classify_rects
 from quadrille.plans.concurrency import together
 from quadrille.plans.staging import checkpoint, stage
-from quadrille.sources.store import Table
+from quadrille.sources.sinks import replace_parquet
 from quadrille.sources.text import REJECTED, LineFormat, RejectedInput, TextInput, parse_lines
 
 
 def audit_lines(inputs: Mapping[str, tuple[DataFrame, LineFormat]], quarantine: str) -> DataFrame:
     """Count the lines of each named input per verdict, with the first ``line_no`` of each.
 
-    Inputs have the columns ``line_no`` and ``line``. The rejected lines replace the ``Table`` at
+    Inputs have the columns ``line_no`` and ``line``. The rejected lines replace the Parquet folder
     ``quarantine``. Every input is read once.
     """
     verdicts = reduce(
@@ -34,7 +34,7 @@ def audit_lines(inputs: Mapping[str, tuple[DataFrame, LineFormat]], quarantine:
         ).agg(*exprs("count(*) AS n_lines", "min(line_no) AS first_line_no"))
     )
     rejected = tally.where(REJECTED).select("input_name", "rejected.*", "verdict")
-    Table(tally.sparkSession, quarantine).replace(rejected)
+    replace_parquet(rejected, quarantine)
     return tally.groupBy("input_name", "verdict").agg(
         *exprs("sum(n_lines) AS n_lines", "min(first_line_no) AS first_line_no")
     )
@@ -42,18 +42,17 @@ def audit_lines(inputs: Mapping[str, tuple[DataFrame, LineFormat]], quarantine:
 
 def load_text(
     spark: SparkSession, inputs: Mapping[str, tuple[str, LineFormat]], folder: str, *, strict: bool = False
-) -> dict[str, Table]:
-    """Parse each named text input into the ``Table`` ``<folder>/<name>``.
+) -> dict[str, DataFrame]:
+    """Parse each named text input into the Parquet table ``<folder>/<name>``, and return the tables.
 
-    Its rejected lines go to ``<folder>/<name>.rejected``. A table is replaced as a whole or not
-    at all, so a load that was stopped can simply be run again.
+    Its rejected lines go to ``<folder>/<name>.rejected``. A table is replaced as a whole, so
+    a load that was stopped can simply be run again.
     """
 
-    def load(name: str, path: str, layout: LineFormat) -> Table:
-        lines, table = TextInput(spark, path, layout), Table(spark, f"{folder}/{name}")
-        lines.keep_rejected(f"{table.path}.rejected", strict)
-        table.replace(lines.accepted.frame)
-        return table
+    def load(name: str, path: str, layout: LineFormat) -> DataFrame:
+        lines = TextInput(spark, path, layout)
+        lines.keep_rejected(f"{folder}/{name}.rejected", strict)
+        return replace_parquet(lines.accepted.frame, f"{folder}/{name}")
 
     return dict(zip(inputs, together(spark, *(partial(load, name, *given) for name, given in inputs.items()))))
 
@@ -64,11 +63,10 @@ def validate_rectangles(rects: DataFrame, id_column: str, folder: str, *, strict
 
     If ``strict``, an unusable row raises ``RejectedInput`` before the usable ones are written.
     """
-    spark = rects.sparkSession
     report = stage(classify_rects(rects, id_column), unusable=f"count_if({UNUSABLE})")
-    Table(spark, f"{folder}/quarantine").replace(report.frame.where(UNUSABLE).select(*rects.columns, "status"))
+    replace_parquet(report.frame.where(UNUSABLE).select(*rects.columns, "status"), f"{folder}/quarantine")
     if strict and report.measures["unusable"]:
         raise RejectedInput(f"{report.measures['unusable']} rectangles lack four finite coordinates")
     others = [name for name in rects.columns if name not in CORNERS]
-    Table(spark, f"{folder}/usable").replace(report.frame.where(f"NOT {UNUSABLE}").select(*others, *BOX))
+    replace_parquet(report.frame.where(f"NOT {UNUSABLE}").select(*others, *BOX), f"{folder}/usable")
     return report.frame

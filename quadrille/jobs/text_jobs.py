@@ -1,7 +1,7 @@
 """Whole jobs from text files to text files.
 
 Every job refuses an ``output`` that exists, and marks its output complete only at the end.
-Lines that it cannot use are kept, with the reason, in a ``Table`` per input under
+Lines that it cannot use are kept, with the reason, in a Parquet folder per input under
 ``<output>.rejected``; with ``strict`` they also end the job. It returns the rows that it wrote,
 with their line number as ``pos``.
 """
@@ -26,6 +26,8 @@ from quadrille.sources.sinks import refuse_existing, write_lines
 
 JOIN_MODES = {"points": text.POINTS_WITH_ID, "rectangles": text.RECTS_WITH_ID}
 
+_HULL_SAMPLE = 0.01
+
 
 def rejects_path(output: str, role: str = "input") -> str:
     """Where a job keeps the rejected lines of its 'input' or its 'windows'."""
@@ -49,6 +51,11 @@ class _Run:
             self._storing_rejects.append(in_background(self.spark, keep_rejected))
         return lines.accepted
 
+    def read_outer_points(self, path: str) -> DataFrame:
+        """The ``x,y`` points that may lie on their hull. Only a sample is parsed twice."""
+        sample = text.parse_lines(text.read_lines(self.spark, path).sample(_HULL_SAMPLE, seed=0), text.POINTS)
+        return self.read(path, text.POINTS, where=hull.may_be_vertex(sample.where("verdict = 'ok'"))).frame
+
     def write(self, rows: DataFrame, line: str, single_file: bool) -> DataFrame:
         for storing in self._storing_rejects:
             storing.result()
@@ -141,17 +148,17 @@ def convex_hull(
 ) -> DataFrame:
     """Write the corners of the convex hull of the ``x,y`` points, sorted by x and then y."""
     run = _Run(spark, output, strict)
-    vertices = hull.convex_hull(run.read(source, text.POINTS).frame).select(*POINT)
+    vertices = hull.convex_hull(run.read_outer_points(source)).select(*POINT)
     return run.write(numbered(vertices, POINT), point_text(), single_file)
 
 
 def closest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the two different ``x,y`` points that lie closest together, the lesser first."""
     run = _Run(spark, output, strict)
-    return run.write_pair(closest.closest_pair(run.read(source, text.POINTS).frame))
+    return run.write_pair(closest.closest_pair(run.read(source, text.POINTS, distinct=True)))
 
 
 def farthest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the two ``x,y`` points that lie farthest apart, the lesser first."""
     run = _Run(spark, output, strict)
-    return run.write_pair(hull_measures.farthest_pair(run.read(source, text.POINTS).frame))
+    return run.write_pair(hull_measures.farthest_pair(run.read_outer_points(source)))

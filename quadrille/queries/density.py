@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.operators import centres, density
 from quadrille.sources.dataset import Dataset
-from quadrille.sources.store import Table
+from quadrille.sources.sinks import replace_parquet
 
 
 def density_pyramid(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,9 +22,8 @@ def quadtree_cells(spark: SparkSession, folder: str) -> DataFrame:
 def approx_window_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The points per window, from a stored summary; exact but for 20 metres along the border."""
     data, counts = Dataset(spark, folder), density.CountSummary(tolerance=20)
-    summary = Table(spark, data.new_path("point_counts"))
-    summary.replace(counts.summarise(data.points()))
-    return counts.estimate(summary.read(), data.windows())
+    summary = replace_parquet(counts.summarise(data.points()), data.new_path("point_counts"))
+    return counts.estimate(summary, data.windows())
 
 
 def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:

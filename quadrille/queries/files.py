@@ -80,8 +80,7 @@ def load_text_inputs(spark: SparkSession, folder: str) -> DataFrame:
     data, names = Dataset(spark, folder), ("point_lines", "rect_lines", "window_lines")
     inputs = {name: (path, LINE_TABLES[name]) for name, path in zip(names, _exported(data, *names))}
     loaded = []
-    for name, table in ingest.load_text(spark, inputs, data.new_path("typed")).items():
-        rows = table.read()
+    for name, rows in ingest.load_text(spark, inputs, data.new_path("typed")).items():
         keys = ("id", "string(NULL) AS wid") if "id" in rows.columns else ("bigint(NULL) AS id", "wid")
         loaded.append(rows.selectExpr(f"'{name}' AS input_name", *keys, *as_box(extent_of(rows.columns))))
     return reduce(DataFrame.union, loaded)

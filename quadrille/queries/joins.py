@@ -74,7 +74,7 @@ def district_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     counts = DailyCounts(spark, data.new_path("daily_counts"))
     counts.run(data.points("point_id", "device_id", "seen_at"), data.districts())
-    return counts.table.read()
+    return counts.read()
 
 
 def approx_district_distincts(spark: SparkSession, folder: str) -> DataFrame:

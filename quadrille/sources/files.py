@@ -23,6 +23,17 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def move_to(self, path: str) -> None:
+        """Give this file or folder a path that is not taken."""
+        target = self._hadoop_path(path)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"cannot move {self.path} to {path}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

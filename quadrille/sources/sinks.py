@@ -1,4 +1,9 @@
-"""Ordered text output."""
+"""Ordered text output, and plain Parquet that a rerun replaces."""
+
+import posixpath
+import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,3 +24,49 @@ def write_lines(rows: DataFrame, text: str, path: str, *, single_file: bool = Fa
     """
     rows = rows.coalesce(1).sortWithinPartitions("pos") if single_file else rows
     rows.selectExpr(f"string({text})").write.mode("errorifexists").text(path)
+
+
+def _work_folder(parent: str) -> str:
+    """A new folder for one replacement, under a name that Spark's readers pass over."""
+    return posixpath.join(parent, "_replaced", uuid.uuid4().hex)
+
+
+def _swap(spark: SparkSession, parent: str, work: str, name: str) -> None:
+    """Put ``<work>/new/<name>``, if there is one, in place. What was there is kept as ``<work>/old/<name>``."""
+    current, fresh = Location(spark, posixpath.join(parent, name)), Location(spark, f"{work}/new/{name}")
+    if current.exists():
+        current.move_to(f"{work}/old/{name}")
+    if fresh.exists():
+        fresh.move_to(current.path)
+
+
+def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Make the rows the content of a Parquet folder, and return them as read from it.
+
+    Unlike Spark's overwrite mode this deletes nothing: an earlier folder stays until the new one
+    is complete, and is then kept under ``_replaced`` beside it.
+    """
+    spark, (parent, name) = rows.sparkSession, posixpath.split(path.rstrip("/"))
+    if Location(spark, path).exists():
+        work = _work_folder(parent)
+        rows.write.parquet(f"{work}/new/{name}")
+        _swap(spark, parent, work, name)
+    else:
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def replace_days(rows: DataFrame, path: str, column: str, days: Collection[date] | None = None) -> None:
+    """``replace_parquet`` for all or some days of a folder partitioned by a date column. A day
+    without rows is left without a folder."""
+    spark, table = rows.sparkSession, Location(rows.sparkSession, path)
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    if not table.exists():
+        writer.parquet(path)
+        return
+    work = _work_folder(path)
+    writer.parquet(f"{work}/new")
+    outdated = table.names() if days is None else [f"{column}={day.isoformat()}" for day in days]
+    for name in {*outdated, *Location(spark, f"{work}/new").names()}:
+        if name.startswith(f"{column}="):
+            _swap(spark, path, work, name)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.functions.geometry import CORNERS, POINT, as_box, finite, ordered_corners
 from quadrille.functions.sql import listed
 from quadrille.plans.staging import stage
-from quadrille.sources.store import Table
+from quadrille.sources.files import Location
+from quadrille.sources.sinks import replace_parquet
 
 # What a field may hold: a decimal number with optional sign and exponent, or a whole number.
 _DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
@@ -99,32 +100,38 @@ def first_line(spark: SparkSession, path: str) -> str | None:
 class TextInput:
     """The lines under a path, parsed once and divided into ``accepted`` and ``rejected``.
 
-    ``accepted`` has the typed fields of the usable lines that satisfy ``where``, and on request
-    a column ``place`` that sorts in their order. ``rejected`` has file, line and verdict.
+    ``accepted`` has the typed fields of the usable lines that satisfy ``where``; nothing else of
+    them is stored. On request they are ``distinct``, or have a column ``place`` that sorts in their
+    order. ``rejected`` has file, line and verdict.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: LineFormat, *, where: str = "true", with_place: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: LineFormat,
+        *,
+        where: str = "true",
+        distinct: bool = False,
+        with_place: bool = False,
     ):
         parsed = parse_lines(read_lines(spark, path), layout)
         fields = parsed.columns[parsed.columns.index("verdict") + 1 :]
-        staged = stage(
-            parsed.where(f"{REJECTED} OR verdict = 'ok' AND ({where})").selectExpr(
-                *fields,
-                *(["struct(file, place) AS place"] if with_place else []),
-                f"IF({REJECTED}, struct(file, line, verdict), NULL) AS rejected",
-            ),
-            rejected="count(rejected)",
+        # Its place keeps a rejected line apart from its repeats.
+        wanted = parsed.where(f"{REJECTED} OR verdict = 'ok' AND ({where})").selectExpr(
+            *fields,
+            *(["struct(file, place) AS place"] if with_place else []),
+            f"IF({REJECTED}, struct(file, line, verdict, place), NULL) AS rejected",
         )
+        staged = stage(wanted.distinct() if distinct else wanted, rejected="count(rejected)")
         self.path, self.n_rejected = path, staged.measures["rejected"]
         self.accepted = staged.narrowed(staged.frame.where("rejected IS NULL").drop("rejected"))
-        self.rejected = staged.frame.where("rejected IS NOT NULL").select("rejected.*")
+        self.rejected = staged.frame.where("rejected IS NOT NULL").select("rejected.*").drop("place")
 
     def keep_rejected(self, table_path: str, strict: bool = False) -> None:
-        """Make the rejected lines the content of a ``Table``; if ``strict``, any is an error."""
-        table = Table(self.rejected.sparkSession, table_path)
-        if self.n_rejected or table.exists:
-            table.replace(self.rejected)
+        """Make the rejected lines the content of a Parquet folder; if ``strict``, any is an error."""
+        if self.n_rejected or Location(self.rejected.sparkSession, table_path).exists():
+            replace_parquet(self.rejected, table_path)
         if self.n_rejected and strict:
             example = self.rejected.first()
             raise RejectedInput(

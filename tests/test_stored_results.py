@@ -14,8 +14,9 @@ from quadrille.plans.concurrency import together
 from quadrille.queries import plain_sql
 from quadrille.sources import text
 from quadrille.sources.dataset import SCHEMAS, Dataset
+from quadrille.sources.files import Location
 from quadrille.sources.store import Table
-from tests.support import BOXES, Plain, Stopped, assert_same_rows, frame, stop_before_publishing, tuples
+from tests.support import BOXES, POINTS, Plain, Stopped, assert_same_rows, frame, stop_before_publishing, tuples
 
 
 def test_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
@@ -60,17 +61,19 @@ def test_load_after_a_stop_neither_loses_nor_doubles_rows(spark, tmp_path):
     # The line without a number is made up for the test.
     (tmp_path / "in.txt").write_text("1,2\n1,2\nn/a,3\n")
     inputs, folder = {"points": (str(tmp_path / "in.txt"), text.POINTS)}, str(tmp_path / "typed")
-    with stop_before_publishing("points/versions"), pytest.raises(Stopped):
+    # A stopped run may have left some of its rows.
+    frame(spark, [(1, 2)], POINTS).write.parquet(f"{folder}/points")
+    with mock.patch.object(Location, "move_to", side_effect=Stopped), pytest.raises(Stopped):
         ingest.load_text(spark, inputs, folder)
     for _ in range(2):
-        assert tuples(ingest.load_text(spark, inputs, folder)["points"].read()) == [(1, 2), (1, 2)]
-    assert Table(spark, f"{folder}/points.rejected").read().count() == 1
+        assert tuples(ingest.load_text(spark, inputs, folder)["points"]) == [(1, 2), (1, 2)]
+    assert spark.read.parquet(f"{folder}/points.rejected").count() == 1
 
 
 def test_audit_quarantines_unusable_lines_unchanged(spark, tmp_path):
     lines = frame(spark, [(1, "1,2"), (2, ""), (5, " 7 "), (8, "1,?")], "line_no long, line string")
-    ingest.audit_lines({"points": (lines, text.POINTS)}, str(tmp_path))
-    quarantined = tuples(Table(spark, str(tmp_path)).read())
+    ingest.audit_lines({"points": (lines, text.POINTS)}, f"{tmp_path}/quarantine")
+    quarantined = tuples(spark.read.parquet(f"{tmp_path}/quarantine"))
     assert sorted(quarantined) == [("points", 5, " 7 ", "short"), ("points", 8, "1,?", "bad_coordinate")]
 
 
@@ -79,10 +82,10 @@ def test_validation_divides_usable_and_unusable_rectangles(spark, tmp_path):
     rects = frame(spark, rows, "id long, x1 double, y1 double, x2 double, y2 double")
     with pytest.raises(text.RejectedInput):
         ingest.validate_rectangles(rects, "id", str(tmp_path), strict=True)
-    assert not Table(spark, f"{tmp_path}/usable").exists
+    assert not (tmp_path / "usable").exists()
     ingest.validate_rectangles(rects, "id", str(tmp_path))
-    assert tuples(Table(spark, f"{tmp_path}/usable").read()) == [(1, 1, 2, 5, 6)]
-    quarantined = Table(spark, f"{tmp_path}/quarantine").read().select("id", "status")
+    assert tuples(spark.read.parquet(f"{tmp_path}/usable")) == [(1, 1, 2, 5, 6)]
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").select("id", "status")
     assert sorted(tuples(quarantined)) == [(2, "missing"), (3, "non_finite")]
 
 
@@ -96,7 +99,9 @@ def test_rerun_of_some_days_replaces_them_and_leaves_the_others(spark, tmp_path)
     DailyCounts(spark, str(tmp_path)).run(reports(spark, (4, 1), (5, 1), (6, 1)), districts)
     counts = DailyCounts(spark, str(tmp_path))
     counts.run(reports(spark, (4, 1), (4, 2), (5, 1), (5, 2)), districts, [date(2024, 3, 5), date(2024, 3, 6)])
-    assert sorted(tuples(counts.table.read().selectExpr("day(seen_day)", "n_devices"))) == [(4, 1), (5, 2)]
+    for stored in (counts.read(), spark.read.parquet(str(tmp_path))):
+        assert sorted(tuples(stored.selectExpr("day(seen_day)", "n_devices"))) == [(4, 1), (5, 2)]
+    assert len(list(tmp_path.glob("_replaced/*/old/seen_day=*"))) == 2
 
 
 def test_sketches_merge_over_any_days(spark, tmp_path):

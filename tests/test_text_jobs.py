@@ -1,6 +1,7 @@
 """The files that the text jobs write. All input lines, damaged ones too, are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -8,9 +9,10 @@ from pyspark.errors import PySparkException
 
 from quadrille import cli
 from quadrille.jobs import text_jobs
+from quadrille.plans.staging import stage
 from quadrille.sources import text
 from quadrille.sources.sinks import write_lines
-from quadrille.sources.store import Table
+from tests import brute_force as brute
 from tests.support import frame, tuples
 
 WINDOWS = "2,0,0,10,10\n10,10,10,0,0\n2,4,4,6,6\nunused,50,50,60,60\n"
@@ -74,10 +76,32 @@ def test_rejected_lines_are_kept_and_can_fail_the_run(spark, tmp_path):
         text_jobs.convex_hull(spark, points, output, strict=True)
     assert not Path(output).exists()
     text_jobs.convex_hull(spark, points, output)
-    rejected = Table(spark, text_jobs.rejects_path(output)).read()
+    rejected = spark.read.parquet(text_jobs.rejects_path(output))
     assert sorted(tuples(rejected.drop("file"))) == [("1,n/a", "bad_coordinate"), ("7", "short")]
 
 
+@pytest.mark.parametrize("job", [text_jobs.convex_hull, text_jobs.farthest_pair])
+def test_hull_jobs_store_only_the_outer_points(spark, tmp_path, job):
+    points = [(float(n * 37 % 199), float(n * 91 % 211)) for n in range(40_000)]
+    source, stored = saved(tmp_path, "points", "".join(f"{x},{y}\n" for x, y in points)), []
+
+    def counting(rows, **aggregates):
+        stored.append(stage(rows, **aggregates))
+        return stored[-1]
+
+    with mock.patch.object(text, "stage", counting):
+        found = tuples(job(spark, source, str(tmp_path / "out")).select("x", "y"))
+    ring = brute.hull(points)
+    assert found == sorted(ring if job is text_jobs.convex_hull else brute.farthest(ring)[:2])
+    assert stored[0].rows < len(points) / 5
+
+
+def test_closest_pair_job_keeps_repeated_rejects(spark, tmp_path):
+    output = str(tmp_path / "out")
+    text_jobs.closest_pair(spark, saved(tmp_path, "points", "1,1\n7\n1,1\n7\n2,2\n"), output)
+    assert tuples(spark.read.parquet(text_jobs.rejects_path(output)).drop("file")) == [("7", "short")] * 2
+
+
 def test_range_query_needs_a_window(spark, tmp_path):
     points, windows = saved(tmp_path, "points", "1,1,1"), saved(tmp_path, "windows", "\n1,2\n")
     with pytest.raises(ValueError, match="no usable window"):
