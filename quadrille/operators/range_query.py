@@ -4,10 +4,9 @@ import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quadrille.functions.geometry import POINT, inside, touches
-from quadrille.functions.sql import double
+from quadrille.functions.sql import double, listed
 from quadrille.plans.staging import stage
 from quadrille.plans.tiling import TILE_BOX, Tiling
 
@@ -38,28 +37,31 @@ def points_in_window(points: DataFrame, window: QueryWindow) -> DataFrame:
 
 
 def store_by_location(points: DataFrame, path: str) -> None:
-    """Write the points as Parquet, with a folder per tile of about equal load.
+    """Write the points as Parquet, sorted along tiles of about equal load.
 
-    The folder names hold the tile's bounds, and rows are sorted within a tile, so that a range
-    query skips whole folders first and then row groups and pages.
+    The first tier of tiles, 256 at most by default, makes the folders, whose names hold their
+    bounds. A range query skips whole folders first, and then row groups and pages by their statistics.
     """
+
+    def with_folder(placed: DataFrame) -> DataFrame:
+        known = "_folder" in placed.columns
+        return placed if known else placed.selectExpr("*", f"struct({listed(TILE_BOX)}) AS _folder")
+
     staged = stage(points)
-    # Rebalancing also splits a tile that one very frequent location overloads.
-    tiles = Tiling(staged).place(staged.frame, POINT * 2).hint("rebalance", "tile").drop("tile")
-    tiles.sortWithinPartitions(*TILE_BOX, *POINT).write.parquet(
-        path, partitionBy=list(TILE_BOX) if staged.rows else None
-    )
+    tiles = with_folder(Tiling(staged).place(staged.frame, POINT * 2, with_folder))
+    # The partition number lets a tile be split that one very frequent location overloads.
+    placed = tiles.selectExpr(*points.columns, "tile", "_folder.*", "spark_partition_id() AS _source")
+    ordered = placed.repartitionByRange("tile", "_source").sortWithinPartitions(*TILE_BOX, "tile", *POINT)
+    ordered.drop("tile", "_source").write.parquet(path, partitionBy=list(TILE_BOX) if staged.rows else None)
 
 
 class StoredPoints:
-    """A table written by ``store_by_location``, opened once for any number of queries."""
+    """A table written by ``store_by_location``, listed once for any number of queries."""
 
     def __init__(self, spark: SparkSession, path: str):
-        fields = [field for field in spark.read.parquet(path).schema if field.name not in TILE_BOX]
-        bounds = [StructField(name, DoubleType()) for name in TILE_BOX]
-        self.tiles = spark.read.schema(StructType(fields + bounds)).parquet(path)
+        self.tiles = spark.read.parquet(path)
 
     def in_window(self, window: QueryWindow) -> DataFrame:
-        """The rows strictly inside the window, read from the tiles that it reaches."""
-        reached = self.tiles.where(touches(TILE_BOX, window.bounds)).drop(*TILE_BOX)
-        return points_in_window(reached, window)
+        """The rows strictly inside the window, read from the folders that it reaches."""
+        folder = [f"double({bound})" for bound in TILE_BOX]
+        return points_in_window(self.tiles.where(touches(folder, window.bounds)).drop(*TILE_BOX), window)

@@ -42,6 +42,15 @@ def test_stored_range_query_reads_only_the_tiles_that_it_reaches(spark, tmp_path
     assert tuples(stored.in_window(QueryWindow(0, 0, 2, 2))) == [(101, 1, 1)]
 
 
+def test_stored_points_have_a_bounded_number_of_folders(cramped, tmp_path):
+    points = cramped.range(2500).selectExpr("id", "(id % 50) * 1e6D AS x", "(id DIV 50) * -0.1D AS y")
+    store_by_location(points, str(tmp_path / "points"))
+    assert len({file.parent for file in tmp_path.rglob("*.parquet")}) == 2**3
+    window = QueryWindow(1e7, -1, 4e7, -3)
+    found = StoredPoints(cramped, str(tmp_path / "points")).in_window(window)
+    assert sorted(tuples(found)) == tuples(points_in_window(points, window))
+
+
 def test_spatial_join_is_an_equi_join_that_broadcasts_only_small_windows(spark, cramped):
     small, large = (plan_of(point_window_pairs(session, shared_dataset("sf0.01"))) for session in (spark, cramped))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
