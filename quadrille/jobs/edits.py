@@ -17,11 +17,13 @@ from quadrille.operators.join import join_boxes
 from quadrille.operators.union import PIN, pinned
 from quadrille.operators.validation import usable_boxes
 from quadrille.plans.concurrency import together
+from quadrille.plans.locality import Regions, id_range
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, checkpoint, stage
 from quadrille.sources.store import Table
 
 _ID = ["rect_id"]
+_BY_ID = [id_range("rect_id")]
 _VALID = f"(edit_kind <=> 'delete' OR edit_kind <=> 'put' AND {finite(*CORNERS)})"
 
 
@@ -46,8 +48,8 @@ class EditLog:
     """The winning edit of every id so far, deletes included, and the invalid edits."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.latest = Table.bucketed(spark, f"{folder}/latest_edits", _ID)
-        self.quarantine = Table.bucketed(spark, f"{folder}/invalid_edits", ["edit_id"])
+        self.latest = Table.bucketed(spark, f"{folder}/latest_edits", _BY_ID)
+        self.quarantine = Table.bucketed(spark, f"{folder}/invalid_edits", [id_range("edit_id")])
 
     def record(self, edits: DataFrame) -> Staged:
         """Take in a batch, and return the edit that now wins for each id with a valid one in it."""
@@ -71,7 +73,7 @@ class StoredRectangles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.log = EditLog(spark, folder)
-        self.table = Table.bucketed(spark, f"{folder}/rectangles", _ID)
+        self.table = Table.bucketed(spark, f"{folder}/rectangles", _BY_ID)
 
     def build(self, rects: DataFrame) -> None:
         """Start from the rows with finite corners, unless the table has been started."""
@@ -94,7 +96,7 @@ class StoredJoin:
 
     def __init__(self, spark: SparkSession, folder: str, windows: DataFrame):
         self.log = EditLog(spark, folder)
-        self.table = Table.bucketed(spark, f"{folder}/matches", _ID)
+        self.table = Table.bucketed(spark, f"{folder}/matches", _BY_ID)
         self.windows = windows.select("wid", *BOX).distinct()
 
     def _matches(self, rects: DataFrame) -> DataFrame:
@@ -108,7 +110,7 @@ class StoredJoin:
     def refresh(self, edits: DataFrame) -> DataFrame:
         """Join the edited rectangles again. Returns the pairs 'added' or 'removed' as ``delta``."""
         winners = self.log.record(edits)
-        before = attach(self.table.read(), _ids(winners), _ID, "semi")
+        before = attach(self.table.read(self.table.partitions_of(winners.frame)), _ids(winners), _ID, "semi")
         delta = checkpoint(
             before.selectExpr("wid", *_ID, "-1 AS change")
             .union(self._matches(_puts(winners)).selectExpr("*", "1"))
@@ -126,18 +128,22 @@ class StoredJoin:
         return delta
 
 
-def _piles(boxes: DataFrame, *keys: str) -> DataFrame:
-    """One box around each pile of near copies, so that piles meet once instead of pairwise."""
+def _piles(boxes: DataFrame) -> DataFrame:
+    """One box around each pile of near copies, so that a stored box meets it once."""
     bounds = exprs(*as_box(["min(xmin)", "min(ymin)", "max(xmax)", "max(ymax)"]))
-    return checkpoint(pinned(boxes).groupBy(*keys, *PIN).agg(*bounds).drop(*PIN))
+    return checkpoint(pinned(boxes).groupBy(*PIN).agg(*bounds).drop(*PIN))
 
 
 class StoredGroups:
-    """Every rectangle with the merged shape that it belongs to."""
+    """Every rectangle with the merged shape that it belongs to.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Shapes that begin in the same square of ``region_side`` share a bucket. A refresh scans the
+    table for what the edits reach, but shuffles only those shapes and rewrites only their buckets.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, region_side: float = 1024):
         self.log = EditLog(spark, folder)
-        self.table = Table.bucketed(spark, f"{folder}/groups", GROUP)
+        self.table = Table.bucketed(spark, f"{folder}/groups", [Regions(region_side).of_point(GROUP)])
 
     def build(self, rects: DataFrame) -> None:
         """Group all rectangles, unless that has been done."""
@@ -149,7 +155,7 @@ class StoredGroups:
         winners = self.log.record(edits)
         stored, new = self.table.read(), _boxes(_puts(winners))
         losing = attach(stored, _ids(winners), _ID, "semi").select(*GROUP)
-        gaining = join_boxes(_piles(stored, *GROUP), _piles(new)).select(*GROUP)
+        gaining = join_boxes(stored.select(*GROUP, *BOX), _piles(new)).select(*GROUP)
         reached = stage(losing.union(gaining).distinct(), partitions=self.table.partitions_sql)
 
         partitions = reached.measures["partitions"]

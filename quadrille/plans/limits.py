@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 TASK_ROWS = "spark.quadrille.taskRows"
 BROADCAST_BYTES = "spark.quadrille.broadcastBytes"
 TILE_LEVELS = "spark.quadrille.tileLevels"
-TABLE_BUCKETS = "spark.quadrille.tableBuckets"
+TABLE_GRAIN = "spark.quadrille.tableGrain"
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,9 @@ class Limits:
         return int(self.spark.conf.get(TILE_LEVELS, "8"))
 
     @property
-    def table_buckets(self) -> int:
-        """Buckets of a new maintained table; a change rewrites the buckets that it touches."""
-        return int(self.spark.conf.get(TABLE_BUCKETS, str(self.cores)))
+    def table_grain(self) -> int:
+        """A maintained table of n times so many bytes has about the square root of n buckets."""
+        return int(self.spark.conf.get(TABLE_GRAIN, "4096"))
 
     @property
     def cores(self) -> int:

@@ -1,6 +1,7 @@
 """Parquet tables that a job can change and that a stop never leaves half changed."""
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -21,20 +22,24 @@ class Table:
     a small file under ``versions`` that lists the current folders. Nothing is overwritten or
     deleted, so a DataFrame keeps reading the version that it was made from.
 
-    ``partition`` is SQL for a row's partition, a number or a date; a table that exists keeps the
-    one it was created with. A change that carries a ``batch`` number is applied only once.
+    ``partition`` is SQL for a row's partition number; a table that exists keeps the one it was
+    created with. A change that carries a ``batch`` number is applied only once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str = "0"):
+    def __init__(self, spark: SparkSession, path: str, partition: str = "0", buckets: int | None = None):
         self.spark, self.path = spark, path
-        self._state = {"version": 0, "batch": -1, "partition": partition, "folders": {}}
+        self._state = {"version": 0, "batch": -1, "partition": partition, "buckets": buckets, "folders": {}}
         if versions := Location(spark, f"{path}/versions").names():
             self._state = json.loads(Location(spark, f"{path}/versions/{versions[-1]}").read_text())
 
     @classmethod
     def bucketed(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> "Table":
-        """A table partitioned by a hash of ``keys``, which are columns or SQL."""
-        return cls(spark, path, f"pmod(xxhash64({listed(keys)}), {Limits(spark).table_buckets})")
+        """A table partitioned by a hash of ``keys``, which are columns or SQL.
+
+        Its buckets grow in number and in size with the square root of its bytes, so a few changes
+        rewrite an ever smaller share. It is dealt out anew each time it has grown fourfold.
+        """
+        return cls(spark, path, f"xxhash64({listed(keys)})", buckets=1)
 
     @property
     def exists(self) -> bool:
@@ -43,7 +48,14 @@ class Table:
     @property
     def partitions_sql(self) -> str:
         """An aggregate that lists the partitions to which some rows belong."""
-        return f"collect_set({self._state['partition']})"
+        return f"collect_set({self._partition(self._state['buckets'])})"
+
+    def _partition(self, buckets: int | None) -> str:
+        return f"pmod({self._state['partition']}, {buckets})" if buckets else self._state["partition"]
+
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions to which the rows belong; they need only the columns that decide it."""
+        return rows.selectExpr(self.partitions_sql).first()[0]
 
     def has_applied(self, batch: int | None) -> bool:
         return batch is not None and batch <= self._state["batch"]
@@ -62,22 +74,30 @@ class Table:
         """Drop all or some partitions and add the rows, as one change."""
         if self.has_applied(batch):
             return
+        self._publish(rows, partitions, batch, self._state["buckets"])
+        size = sum(sum(sizes.values()) for sizes in self._state["folders"].values())
+        wanted = math.isqrt(size // Limits(self.spark).table_grain)
+        if self._state["buckets"] and wanted >= 2 * self._state["buckets"]:
+            self._publish(self.read(), None, None, wanted)
+
+    def _publish(self, rows: DataFrame, partitions: Collection | None, batch: int | None, buckets: int | None) -> None:
         name = uuid.uuid4().hex
-        divided = rows.selectExpr("*", f"{self._state['partition']} AS part")
-        if self._state["partition"] != "0":
+        divided = rows.selectExpr("*", f"{self._partition(buckets)} AS part")
+        if self._state["partition"] != "0" and buckets != 1:
             divided = divided.hint("rebalance", "part")
-        divided.write.parquet(f"{self.path}/data/{name}", partitionBy="part")
+        divided.write.parquet(folder := f"{self.path}/data/{name}", partitionBy="part")
 
         current = self._state["folders"]
         dropped = current if partitions is None else set(map(str, partitions))
-        folders = {part: names for part, names in current.items() if part not in dropped}
-        for written in Location(self.spark, f"{self.path}/data/{name}").names():
+        folders = {part: sizes for part, sizes in current.items() if part not in dropped}
+        for written in Location(self.spark, folder).names():
             part = written.removeprefix("part=")
-            folders[part] = [*folders.get(part, ()), name]
+            folders[part] = {**folders.get(part, {}), name: Location(self.spark, f"{folder}/{written}").size()}
         state = {
             **self._state,
             "version": self._state["version"] + 1,
             "batch": self._state["batch"] if batch is None else batch,
+            "buckets": buckets,
             "schema": rows.schema.jsonValue(),
             "folders": folders,
         }

@@ -9,6 +9,7 @@ from quadrille.functions.geometry import BOX, POINT
 from quadrille.functions.sql import exprs, interval
 from quadrille.operators.join import id_lists, join_boxes, join_points
 from quadrille.operators.validation import usable_boxes, usable_points
+from quadrille.plans.locality import id_range
 from quadrille.plans.staging import Staged, checkpoint
 from quadrille.streaming.job import StreamJob
 
@@ -22,7 +23,7 @@ class PointMatches(StreamJob):
     """Each ``wid`` and ``point_id`` that ever matched, with the earliest ``received_at``."""
 
     def __init__(self, spark: SparkSession, folder: str, windows: DataFrame):
-        super().__init__(spark, folder, ["point_id"])
+        super().__init__(spark, folder, [id_range("point_id")])
         self.windows = checkpoint(windows.select("wid", *BOX).distinct())
 
     def update(self, rows: DataFrame, batch: int | None) -> None:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.functions.geometry import BOX, POINT
-from quadrille.functions.sql import INFINITY, exprs
+from quadrille.functions.geometry import BOX, POINT, surroundings
+from quadrille.functions.sql import INFINITY, double, exprs
 from quadrille.operators.closest import closest_pairs, least_pairs
 from quadrille.operators.hull_join import Hulls
 from quadrille.operators.hull_measures import hull_spans
@@ -11,12 +11,14 @@ from quadrille.operators.join import join_boxes, join_points, join_within_distan
 from quadrille.operators.union import dissolve, outline_corners
 from quadrille.operators.validation import usable_boxes, usable_points
 from quadrille.plans.concurrency import together
+from quadrille.plans.locality import Regions, read_regions
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.staging import Staged, checkpoint, stage
 from quadrille.sources.store import Table
 from quadrille.streaming.job import StreamJob
 
-_DEVICE, _DISTRICT = ["device_id"], ["district"]
+_DEVICE, _DISTRICT, _REGION = ["device_id"], ["district"], ["region"]
+_WHOLE_DISTRICT = "xxhash64(district)"
 
 
 class DeviceHulls(StreamJob):
@@ -48,60 +50,76 @@ class DistrictClosestPairs(StreamJob):
 
     All locations are kept, since any may get a neighbour later. A batch is compared only with
     those nearer to it than their district's current pair, which are a few per new location.
+
+    Once that pair is no further apart than ``region_side``, a district's locations are filed by
+    region, and a batch reads only the regions next to it. Until then they are filed together,
+    and their spacing bounds their number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, districts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, districts: DataFrame, region_side: float = 64):
         super().__init__(spark, folder, _DISTRICT)
-        self.locations = Table.bucketed(spark, f"{folder}/locations", _DISTRICT)
-        self.districts = districts
-
-    def _challengers(self, new: DataFrame, known: DataFrame) -> DataFrame:
-        """The new locations, and the known ones that could form a better pair with them."""
-        centres = attach(new, self.table.read().select(*_DISTRICT, "dist"), _DISTRICT, "left").selectExpr(
-            *_DISTRICT, "x AS new_x", "y AS new_y", f"coalesce(dist, {INFINITY}) AS radius"
-        )
+        self.locations = Table.bucketed(spark, f"{folder}/locations", _REGION)
+        self.districts, self.regions = districts, Regions(region_side)
+        self._is_dense = f"radius <= {double(region_side)}"
+
+    def _with_radius(self, locations: DataFrame) -> DataFrame:
+        current = attach(locations, self.table.read().select(*_DISTRICT, "dist"), _DISTRICT, "left")
+        return current.selectExpr(*_DISTRICT, *POINT, f"coalesce(dist, {INFINITY}) AS radius")
+
+    def _known_near(self, arrived: DataFrame) -> DataFrame:
+        """The known locations that equal an arrived one, or could form a better pair with it."""
+        centres = self._with_radius(arrived)
+        around = self.regions.with_points_in(centres.where(self._is_dense), surroundings(POINT * 2, "radius"))
+        known = read_regions(self.locations, around.union(arrived.selectExpr(_WHOLE_DISTRICT)))
+        centres = centres.withColumnsRenamed({"x": "new_x", "y": "new_y"})
         near = join_within_distance(known, centres, ("new_x", "new_y"), "radius", on=_DISTRICT)
-        return new.union(near.select(*new.columns))
+        return checkpoint(near.select(*arrived.columns).distinct())
 
     def update(self, rows: DataFrame, batch: int | None) -> None:
         located = join_points(usable_points(rows.select(*POINT)), self.districts)
-        arrived = stage(located.select(*_DISTRICT, *POINT).distinct(), partitions=self.locations.partitions_sql)
-        new = challengers = arrived.frame
+        new = challengers = arrived = checkpoint(located.select(*_DISTRICT, *POINT).distinct())
         if self.locations.exists:
-            known = self.locations.read(arrived.measures["partitions"])
-            new = checkpoint(new.join(known, new.columns, "anti"))
-            challengers = self._challengers(new, known)
-        # Pairs come first: a repeated batch must still find its locations new.
+            near = self._known_near(arrived)
+            new, challengers = arrived.join(near, arrived.columns, "anti"), arrived.union(near)
         self.table.merge(
             closest_pairs(challengers, _DISTRICT),
             lambda stored, found: least_pairs(stored.unionByName(found.frame), _DISTRICT),
             batch,
         )
-        self.locations.append(new, batch)
+        region = f"IF({self._is_dense}, {self.regions.of_point()}, {_WHOLE_DISTRICT}) AS region"
+        self.locations.append(self._with_radius(new).selectExpr(*arrived.columns, region), batch)
 
 
 class UnionOutline(StreamJob):
     """The corners of the union of all rectangles, each 'convex', 'concave' or a 'pinch'.
 
     Corners change only on ground that a batch covers. There they are found anew, from the batch
-    and the stored ground that it touches. ``region_side`` keeps nearby corners in one bucket.
+    and the stored ground that it touches. Both are filed by squares of ``region_side``, and a
+    batch reads only those that it reaches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, region_side: float = 4096):
-        super().__init__(spark, folder, [f"floor({axis} / {region_side})" for axis in POINT])
-        self.ground = Table(spark, f"{folder}/ground")
+    def __init__(self, spark: SparkSession, folder: str, region_side: float = 512):
+        super().__init__(spark, folder, _REGION)
+        self.ground = Table.bucketed(spark, f"{folder}/ground", _REGION)
+        self.regions = Regions(region_side)
+
+    def _filed(self, corners: DataFrame) -> DataFrame:
+        return corners.selectExpr(*POINT, "quadrants", f"{self.regions.of_point()} AS region")
 
     def _redraw(self, added: DataFrame, batch: int | None) -> None:
         def on_added(corners: DataFrame) -> DataFrame:
-            return join_points(corners, added, border=True).select(*POINT, "quadrants").distinct()
+            return self._filed(join_points(corners, added, border=True)).distinct()
 
         def redrawn() -> DataFrame:
-            touched = join_boxes(self.ground.read(), added).select(*BOX).distinct()
+            nearby = read_regions(self.ground, self.regions.with_boxes_touching(added))
+            touched = join_boxes(nearby, added).select(*BOX).distinct()
             return on_added(checkpoint(outline_corners(added.union(touched))))
 
-        fresh, stale = together(
-            self.spark, redrawn, lambda: stage(on_added(self.table.read()), partitions=self.table.partitions_sql)
-        )
+        def outdated() -> Staged:
+            nearby = read_regions(self.table, self.regions.with_points_in(added))
+            return stage(on_added(nearby), partitions=self.table.partitions_sql)
+
+        fresh, stale = together(self.spark, redrawn, outdated)
         partitions = stale.measures["partitions"]
         kept = attach(self.table.read(partitions), stale, POINT, "anti")
         self.table.replace(fresh.unionByName(kept), partitions, batch)
@@ -111,8 +129,8 @@ class UnionOutline(StreamJob):
         if self.ground.exists:
             self._redraw(added, batch)
         else:
-            self.table.replace(outline_corners(added).drop("tile"), batch=batch)
-        self.ground.append(added, batch)
+            self.table.replace(self._filed(outline_corners(added)), batch=batch)
+        self.ground.append(added.selectExpr("*", f"{self.regions.of_box()} AS region"), batch)
 
     def result(self) -> DataFrame:
         kind = "array('convex', 'pinch', 'concave')[bit_count(quadrants) - 1]"

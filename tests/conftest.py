@@ -13,7 +13,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
-        .config(limits.TABLE_BUCKETS, "3")
+        .config(limits.TABLE_GRAIN, "512")
         .config("spark.driver.memory", "6g")
         # Tests run many short plans, which never repay the JVM's optimising compiler.
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
