@@ -20,6 +20,8 @@ BOXES = "xmin double, ymin double, xmax double, ymax double"
 
 
 def shared_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample datasets sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
