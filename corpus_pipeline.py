@@ -3,6 +3,11 @@
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder
 with the labels and the benchmark. Stages hand their documents on through Parquet on shared
 storage, so a lost executor never sets the job back by more than the running stage.
+
+Documents with null or reused ids are judged by their text like any other, and further columns
+are carried along. Null and empty texts go in the first stage if their language can be judged,
+and all but one of them in the second. Repeated rows are one group of duplicates; only the mix
+repeats rows again. Empty tables give an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
