@@ -39,7 +39,8 @@ _HEADER_COLUMNS = {
     "payload_digest": "warc-payload-digest",
     "refers_to": "warc-refers-to",
 }
-_RECORDS = f"{_PLACES}, {listed(f'{name} string' for name in _HEADER_COLUMNS)}, headers map<string, string>, payload binary"
+_RECORDS = listed([_PLACES, *(f"{name} string" for name in _HEADER_COLUMNS)])
+_RECORDS += ", headers map<string, string>, payload binary"
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -75,7 +76,8 @@ def _indexed_places(package: str) -> Iterator[Columns]:
         starts = {name: zip_directory.data_offset(file, archive) for name, archive in archives.items()}
         for index in indexes:
             pieces = zip_directory.content(file, index)
-            for name, offset, length in warc.index_entries(warc.gunzipped(pieces) if index.name.endswith(".gz") else pieces):
+            pieces = warc.gunzipped(pieces) if index.name.endswith(".gz") else pieces
+            for name, offset, length in warc.index_entries(pieces):
                 archive = archives.get(name := posixpath.basename(name))
                 if archive is None or not 0 <= offset < offset + length <= archive.size:
                     raise ValueError(f"{index.name} points outside the archives")
@@ -122,8 +124,9 @@ def read_records(places: DataFrame, strict: bool = True) -> DataFrame:
 
     def records(span: Columns) -> Iterator[Columns]:
         package, start = span["package"], span["places"][0]["offset"]
+        end = max(place["offset"] + place["length"] for place in span["places"])
         with _opened(package) as file:
-            data = file.read_at(span["end"] - start, start)
+            data = file.read_at(end - start, start)
         for place in span["places"]:
             try:
                 headers, payload = warc.decode_record(data[(at := place["offset"] - start) : at + place["length"]])
@@ -147,7 +150,7 @@ def read_records(places: DataFrame, strict: bool = True) -> DataFrame:
         places.selectExpr("package", "archive", "offset", "length", "error", f"offset DIV {_SPAN_BYTES} AS span")
         .repartition(Limits(places.sparkSession).partitions, "package", "span")
         .groupBy("package", "span", "error")
-        .agg(*exprs("sort_array(collect_set(struct(offset, length, archive))) AS places", "max(offset + length) AS end"))
+        .agg(*exprs("sort_array(collect_set(struct(offset, length, archive))) AS places"))
     )
     return map_batches(spans, read, _RECORDS)
 

@@ -47,7 +47,8 @@ def _record(page: Columns, date: str) -> tuple[Columns, bytes]:
     }
     head = _HTTP_HEAD % len(page["text"])
     if is_revisit:
-        return {**headers, "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(page["original"], digest)}, head
+        original = _record_id(page["original"], digest)
+        return {**headers, "WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}, head
     return headers, head + page["text"]
 
 
@@ -59,7 +60,8 @@ def _add_member(package: zipfile.ZipFile, path: str, method: int, pieces: Iterab
         for piece in pieces:
             member.write(piece)
             digest.update(piece)
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": entry.file_size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{digest.hexdigest()}", "bytes": entry.file_size}
 
 
 def _write_package(uri: str, pages: Iterator[Columns], captured_at: datetime, package_bytes: int, level: int) -> None:
@@ -71,7 +73,8 @@ def _write_package(uri: str, pages: Iterator[Columns], captured_at: datetime, pa
         while offset < package_bytes and indexed < _INDEX_BYTES and (page := next(pages, None)):
             headers, block = _record(page, date)
             yield (record := warc.encode_record(headers, block, level))
-            place = {"digest": headers["WARC-Payload-Digest"], "filename": _ARCHIVE, "offset": offset, "length": len(record)}
+            place = {"filename": _ARCHIVE, "offset": offset, "length": len(record)}
+            place["digest"] = headers["WARC-Payload-Digest"]
             index.append(warc.index_line(headers["WARC-Target-URI"] or "", timestamp, place).encode())
             offset, indexed = offset + len(record), indexed + len(index[-1])
 
@@ -116,7 +119,9 @@ def write_packages(
             yield [{"name": name}]
 
     rows = pages.selectExpr(
-        "bigint(page_id) AS page_id", "make_valid_utf8(string(url)) AS url", "binary(coalesce(string(html), '')) AS text"
+        "bigint(page_id) AS page_id",
+        "make_valid_utf8(string(url)) AS url",
+        "binary(coalesce(string(html), '')) AS text",
     ).selectExpr("*", "unhex(sha1(text)) AS digest")
     originals = (
         rows.where(f"length(text) >= {min_revisit_bytes}")

@@ -64,7 +64,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, masked: bool = False) ->
         for block in text_blocks(batches, _BLOCK_BYTES):
             texts = numbers(block["text"]).tolist()
             spans = [_in_order(*found) for found in tagger.tag(texts)]
-            yield {"doc_id": block["doc_id"], "spans": spans, "text": list(map(_masked, texts, spans)) if masked else None}
+            found = {"doc_id": block["doc_id"], "spans": spans}
+            yield found | {"text": list(map(_masked, texts, spans))} if masked else found
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     return map_batches(texts, find, f"doc_id bigint, spans {_SPANS}" + ", text string" * masked)

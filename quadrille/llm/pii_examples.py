@@ -33,8 +33,11 @@ _OTHER_CUES = {
 }
 # Values that are personal data by their form, whatever stands around them.
 _SELF_EVIDENT = ("{word}.##@{word}.example", "1##.##.#.1##", "+## (###) ###-####", "+# ### ### ####")
-_PHONES = ("###-###-####", "###.###.####", "(###) ###-####", "0### #######", "0#########")
-_CARDS = ("################", "####-####-####-####", "#### #### #### ####")
+_FORMS = {
+    "user": ("{word}##", "{word}_{word}", "{word}#"),
+    "phone": ("###-###-####", "###.###.####", "(###) ###-####", "0### #######", "0#########"),
+    "card": ("################", "####-####-####-####", "#### #### #### ####"),
+}
 _PASSAGE_WORDS = 40
 _CLUTTERED_SHARE = 0.1
 
@@ -65,7 +68,7 @@ class _Writer:
         if kind == "name":
             parts = [f"{self._word()}{pick('nrsl')}".title() for _ in range(pick((1, 2, 2)))]
             return " ".join(parts), lambda: pick([*parts * 4, " ".join(parts), parts[-1].upper(), f"{parts[-1]}'s"])
-        value = self._filled(pick({"user": ("{word}##", "{word}_{word}", "{word}#"), "phone": _PHONES, "card": _CARDS}[kind]))
+        value = self._filled(pick(_FORMS[kind]))
         return value, lambda: value
 
     def _insertions(self) -> list[tuple[str, str, str | None]]:

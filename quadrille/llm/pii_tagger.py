@@ -31,7 +31,8 @@ def _shapes(words: pa.Array) -> pa.Array:
     classes = np.zeros(codes.max(initial=0) + 1, np.uint32)
     for code in np.flatnonzero(np.bincount(codes)).tolist():
         letter = chr(code)
-        classes[code] = ord("A" if letter.isupper() else "a" if letter.isalpha() else "0" if letter.isdigit() else letter)
+        shape = "A" if letter.isupper() else "a" if letter.isalpha() else "0" if letter.isdigit() else letter
+        classes[code] = ord(shape)
     codes = classes[codes]
     continues = (codes == np.append(0, codes[:-1])) & (codes | 32 == ord("a"))
     return pa.array(codes[~continues].tobytes().decode("utf-32-le").split(" ")[: len(words)], pa.string())

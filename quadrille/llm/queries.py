@@ -77,7 +77,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def _base32(hexadecimal: str) -> str:
     """SQL for a SHA-1 in the base 32 of RFC 4648; ten hexadecimal digits make eight."""
     groups = (f"lpad(conv(substr({hexadecimal}, {start}, 10), 16, 32), 8, '0')" for start in range(1, 41, 10))
-    return f"translate(concat({listed(groups)}), '0123456789ABCDEFGHIJKLMNOPQRSTUV', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567')"
+    digits, alphabet = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return f"translate(concat({listed(groups)}), '{digits}', '{alphabet}')"
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -165,9 +165,8 @@ def shards(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         tiers = stage(map_batches(sample, fit, "half bigint, shard bigint, tier array<bigint>"))
         finished.append(attach(rows, tiers, _SHARD, "left_anti"))
         portions = attach(_gathered(sized, f"pmod(xxhash64(fingerprint), total DIV {most} + 1)"), tiers, _SHARD)
-        leaves = map_batches(
-            portions.select(*_SHARD, "members", "tier"), descend, "half bigint, shard bigint, leaf int, members array<bigint>"
-        )
+        schema = "half bigint, shard bigint, leaf int, members array<bigint>"
+        leaves = map_batches(portions.select("shard", "members", "tier"), descend, schema)
         below = leaves.selectExpr("half", "xxhash64(shard, leaf) AS shard", "explode(members) AS fingerprint")
         rows = stage_as_table(below).frame
     everything = reduce(DataFrame.unionByName, finished, rows)

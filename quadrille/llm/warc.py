@@ -40,7 +40,8 @@ def decode_record(data: bytes) -> Record:
     data = zlib.decompress(data, _GZIP) if data.startswith(_GZIP_MAGIC) else data
     if not data.startswith(b"WARC/") or (head_end := data.find(_BLANK_LINE)) < 0:
         raise ValueError("not a WARC record")
-    fields = (line.partition(":") for line in _FOLD.sub(" ", data[:head_end].decode(errors="replace")).split("\r\n")[1:])
+    lines = _FOLD.sub(" ", data[:head_end].decode(errors="replace")).split("\r\n")
+    fields = (line.partition(":") for line in lines[1:])
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
     start = head_end + len(_BLANK_LINE)
     end = start + int(headers.get("content-length", -1))

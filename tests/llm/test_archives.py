@@ -5,6 +5,7 @@ import io
 import json
 import zipfile
 from unittest import mock
+from urllib.parse import quote
 
 import pyarrow as pa
 import pytest
@@ -79,10 +80,11 @@ def test_odd_pages_survive_the_round_trip(session, tmp_path):
     write_packages(with_clashing_columns(frame(session, rows, PAGES)), folder, min_revisit_bytes=1, package_bytes=9000)
     # What a lost executor might leave behind.
     (tmp_path / "archive" / "unfinished.wacz").write_bytes(b"PK")
-    records = resolve_revisits(read_packages(session, folder).selectExpr("*", "bigint(headers['page-id']) AS id"), ["id", "payload"])
+    records = read_packages(session, folder).selectExpr("*", "bigint(headers['page-id']) AS id")
+    records = resolve_revisits(records, ["id", "payload"])
     found = records.selectExpr("id", "url", "string(coalesce(original.payload, payload))", "record_type", "original.id")
     expected = [
-        (page_id, url and url.replace(" y\r\n", "%20y%0D%0A"), html or "", "revisit" if original else "response", original)
+        (page_id, url and quote(url, ":/"), html or "", "revisit" if original else "response", original)
         for (page_id, url, html), original in ((row, pages[row]) for row in rows)
     ]
     assert_same_rows(tuples(found), expected)

@@ -67,7 +67,8 @@ def test_overlaps_equal_tiling_all_pairs(session):
 
 def test_odd_rows_and_disguised_passages(spark):
     words = prose("secret", 40).split()
-    items = [(7, " ".join(words)), (9, " ".join(words).upper()), (None, prose(4)), (1, None), (2, ""), (3, "One"), (4, prose(1))]
+    items = [(7, " ".join(words)), (9, " ".join(words).upper())]
+    items += [(None, prose(4)), (1, None), (2, ""), (3, "One"), (4, prose(1))]
     # Made-up leaks: reordered, shouted, at the end of a very long text, and too short to count.
     leaks = [
         (20, " ".join([*words[30:], prose(20), *words[10:30], "\n", *words[:10]])),
@@ -82,7 +83,8 @@ def test_odd_rows_and_disguised_passages(spark):
     assert {row[2:] for row in rated if not row[1]} == {(0, 0.0, None)}
     assert_same_rows(
         [(row[0], *row[2:]) for row in rated if row[1]],
-        [(1, 1, 1.0, 4), (1, 1, 1.0, 4), (2, 1, 1.0, 4), (None, 1, 1.0, None), (20, 1, 1.0, 7), (21, 1, 1.0, 7), (22, 1, 0.5, 7)],
+        [(1, 1, 1.0, 4), (1, 1, 1.0, 4), (2, 1, 1.0, 4), (None, 1, 1.0, None)]
+        + [(20, 1, 1.0, 7), (21, 1, 1.0, 7), (22, 1, 0.5, 7)],
     )
     kept = drop_contaminated(docs, benchmark, min_match=5)
     assert kept.dtypes == docs.dtypes

@@ -17,7 +17,8 @@ def words_of(text: str | None) -> list[str]:
 
 def plain_mentions(text: str | None, phrases) -> list[tuple]:
     words, wanted = words_of(text), [(phrase, phrase.split()) for phrase in phrases]
-    return sorted((n, phrase) for phrase, own in wanted for n, word in enumerate(words) if word == own[0] and words[n : n + len(own)] == own)
+    starts = ((n, phrase, own) for phrase, own in wanted for n, word in enumerate(words) if word == own[0])
+    return sorted((n, phrase) for n, phrase, own in starts if words[n : n + len(own)] == own)
 
 
 class Rated(float):
@@ -68,7 +69,7 @@ def test_statements_are_evaluated(spark):
         ),
         "SPDX-License-Identifier: (MIT": (["malformed-tag"], "malformed-tag", 0.9),
         "SPDX-License-Identifier": (["malformed-tag"], "malformed-tag", 0.9),
-        "Under the MIT License or, at your option, the GNU General Public License.": (["gpl", "mit"], "mit OR gpl", 0.2),
+        "The MIT License or, at your option, the GNU General Public License.": (["gpl", "mit"], "mit OR gpl", 0.2),
         "Code under the MIT license. Pictures: CC BY-SA.": (["cc-by-sa", "mit"], "cc-by-sa AND mit", 0.6),
         "All rights reserved. BSD license.": (["all-rights-reserved", "bsd"], "bsd", 0.2),
         "All rights\nreserved": (["all-rights-reserved"], "all-rights-reserved", 1.0),
@@ -81,10 +82,8 @@ def test_statements_are_evaluated(spark):
 def test_mentions_equal_a_search_word_by_word(spark):
     draw = random.Random(0)
     scraps = [*NOTICES, TAG, "CC BY", "cc", "or", "É", "😀", "2", "(", "MIT"]
-    texts = [
-        re.sub(" ", lambda _: draw.choice([" "] * 6 + ["", "_", ",\n", " ", "\x00"]), " ".join(draw.choices(scraps, k=n)))
-        for n in range(80)
-    ]
+    gaps = [" "] * 6 + ["", "_", ",\n", "\u00a0", "\x00"]
+    texts = [re.sub(" ", lambda _: draw.choice(gaps), " ".join(draw.choices(scraps, k=n))) for n in range(80)]
     rows = odd_rows() + [(n, text, "en", "web") for n, text in enumerate(texts)]
     found = scan_licenses(with_clashing_columns(frame(spark, rows, DOCS))).collect()
     assert [(row.doc_id, row.n_words, sorted(map(tuple, row.mentions))) for row in found] == [
@@ -93,7 +92,8 @@ def test_mentions_equal_a_search_word_by_word(spark):
 
 
 def test_own_notices_and_no_documents(spark):
-    assert scan_licenses(documents(spark, ["Tous droits réservés!"]), {"tous droits réservés": "mine"}).first().labels == ["mine"]
+    notices = {"tous droits réservés": "mine"}
+    assert scan_licenses(documents(spark, ["Tous droits réservés!"]), notices).first().labels == ["mine"]
     assert scan_licenses(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="lower-case"):
         scan_licenses(documents(spark, []), {"MIT License": "mit"})

@@ -37,7 +37,8 @@ def skewed_rows() -> list[tuple]:
 
 @pytest.mark.parametrize("share", [0.5, 1.0, 2.9, 5.0])
 def test_excess_is_reshared_until_no_source_is_above_its_cap(spark, share):
-    sizes, weights = {"a": 1, "b": 30, "c": 200, "d": 5000, "e": 0, "f": 70, None: 400}, {"a": 3, "b": 2, "c": 1.5, "d": 1, "e": 1, None: 2}
+    sizes = {"a": 1, "b": 30, "c": 200, "d": 5000, "e": 0, "f": 70, None: 400}
+    weights = {"a": 3, "b": 2, "c": 1.5, "d": 1, "e": 1, None: 2}
     found = source_targets(frame(spark, sizes.items(), "source string, source_size bigint"), weights, share)
     assert_same_rows(tuples(found.select("source", "target")), plain_targets(sizes, weights, share).items())
 
@@ -48,7 +49,8 @@ def test_every_source_comes_near_its_target_however_it_is_partitioned(spark, cra
         sizes[source] += len((text or "").encode().split())
     targets = plain_targets(sizes, dealt_weights(sizes))
     plan = tuples(plan_mix(with_clashing_columns(frame(spark, rows, DOCS)), (1, 2, 3)).select(*PLAN))
-    assert_same_rows([row[:7] for row in plan], [(*r, len((r[1] or "").encode().split()), sizes[r[3]], targets[r[3]]) for r in rows])
+    expected = [(*row, len((row[1] or "").encode().split()), sizes[row[3]], targets[row[3]]) for row in rows]
+    assert_same_rows([row[:7] for row in plan], expected)
     by_source = defaultdict(list)
     for *_, source, size, _, _, copies in plan:
         by_source[source].append((size, copies))

@@ -69,7 +69,8 @@ def test_patterns_equal_plain_regular_expressions():
 
 
 def test_patterns_cope_with_huge_runs():
-    for text in ("a" * 10**6 + "@", "1" * 10**6, "1 " * 10**6, "+1" + " " * 10**6, "@a.b" * 10**5 + "9" * 9000 + ".1.1.1"):
+    many = 10**6
+    for text in ("a" * many + "@", "1" * many, "1 " * many, "+1" + " " * many, "@a.b" * 10**5 + "9" * 9000 + ".1.1.1"):
         assert {span.kind for span in pattern_spans(text)} <= {"email"}
 
 
@@ -79,7 +80,8 @@ def test_beliefs_equal_enumeration_on_a_chain_and_come_close_on_a_loop():
     emission[:, 0] = chain[0] = chain[:, 0] = skip[0] = skip[:, 0] = 0
     emission[0, 1] = 5
     field = skip_chain.SkipChainField(emission, chain, skip + skip.T)
-    graph = skip_chain._Graph(field, skip_chain.Tokens(np.arange(count)[None], np.zeros(count, int), np.array([0, *[-1] * 5, 0])))
+    tokens = skip_chain.Tokens(np.arange(count)[None], np.zeros(count, int), np.array([0, *[-1] * 5, 0]))
+    graph = skip_chain._Graph(field, tokens)
     for has_loop, tolerance in ((False, 2e-3), (True, 2e-2)):
         exact = np.zeros((count, labels))
         for path in map(np.array, product(range(labels), repeat=count)):

@@ -16,8 +16,16 @@ from quadrille.llm.licenses import NOTICES
 from quadrille.llm.sketches import sketch_documents
 from quadrille.llm.tables import Corpus
 from quadrille.plans.staging import stage_as_table
-from tests.llm import test_decontamination, test_licenses, test_mixing, test_personal_data, test_simhash, test_token_counts
-from tests.support import assert_same_rows, shared_dataset, tuples
+from tests.llm import (
+    test_decontamination,
+    test_licenses,
+    test_mixing,
+    test_personal_data,
+    test_simhash,
+    test_token_counts,
+)
+from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
+from tests.support import arrow_table, assert_same_rows, frame, shared_dataset, tuples
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +42,8 @@ def leaked_ids(folder: str) -> set[int]:
         return f" {' '.join(test_decontamination.words_of(text))} "
 
     items, docs = [spaced(text) for _, text in table(folder, "benchmark")], table(folder, "documents")
-    return {doc_id for doc_id, text in ((row[0], spaced(row[1])) for row in docs) if any(item in text for item in items)}
+    texts = {doc_id: spaced(text) for doc_id, text, *_ in docs}
+    return {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
 
 
 def test_simhash_groups(spark, folder):
@@ -46,7 +55,8 @@ def test_simhash_groups(spark, folder):
 def test_token_counts(spark, folder):
     encode = test_token_counts.whole_encoding(queries.TOKENIZER)
     counts = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text, *_ in table(folder, "documents")]
-    assert_same_rows(tuples(queries.token_counts(spark, folder).drop("n_chunks")), [(*row, row[2] > 2048) for row in counts])
+    found = queries.token_counts(spark, folder).drop("n_chunks")
+    assert_same_rows(tuples(found), [(*row, row[2] > 2048) for row in counts])
 
 
 def test_quality_agrees_with_labels_that_the_scoring_model_never_saw(spark, folder):
@@ -75,7 +85,8 @@ def test_license_scan(spark, folder):
 
 def test_archive_round_trip(spark, folder):
     payloads = [(page_id, html.encode()) for page_id, _, html in table(folder, "pages")]
-    expected = [(n, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response", None) for n, data in payloads]
+    digests = {data: base64.b32encode(hashlib.sha1(data).digest()).decode() for _, data in payloads}
+    expected = [(page_id, len(data), digests[data], "response", None) for page_id, data in payloads]
     assert_same_rows(tuples(queries.archive_round_trip(spark, folder)), expected)
 
 
@@ -101,11 +112,14 @@ def test_personal_data_spans(spark, folder):
 
 
 def test_source_mix(spark, folder):
-    docs, sizes, taken = [(row[0], len(row[1].encode().split()), row[3]) for row in table(folder, "documents")], Counter(), Counter()
+    docs = [(row[0], len(row[1].encode().split()), row[3]) for row in table(folder, "documents")]
+    sizes, taken = Counter(), Counter()
     for _, size, source in docs:
         sizes[source] += size
-    targets, rows = test_mixing.plain_targets(sizes, test_mixing.dealt_weights(sizes)), queries.source_mix(spark, folder).collect()
-    assert_same_rows([row[:4] for row in rows], [(doc_id, size, sizes[source], targets[source]) for doc_id, size, source in docs])
+    targets = test_mixing.plain_targets(sizes, test_mixing.dealt_weights(sizes))
+    rows = queries.source_mix(spark, folder).collect()
+    expected = [(doc_id, size, sizes[source], targets[source]) for doc_id, size, source in docs]
+    assert_same_rows([row[:4] for row in rows], expected)
     for row in rows:
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.25 * target for source, target in targets.items())
@@ -132,3 +146,22 @@ def test_every_pipeline_stage_takes_effect(spark, folder):
     assert Counter(row[: len(columns)] for row in sharded) == Counter(mixed)
     assert len({row[-2:] for row in sharded}) == len(mixed)
     assert_same_rows(tuples(corpus_pipeline.run(spark, folder)), sharded)
+
+
+@pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "empty tables"])
+def test_pipeline_on_awkward_tables(spark, tmp_path, is_empty):
+    clean = [(n, prose(n), "en", "web") for n in range(100, 200)]
+    tables = {
+        "labels": ([(n, 1, None) for n in range(100, 180)] + [(None, 1, 0)], "doc_id bigint, quality int, toxic int"),
+        "benchmark": ([(None, prose(4)), (1, None)], "item_id bigint, text string"),
+    }
+    for name, (rows, schema) in tables.items():
+        pq.write_table(arrow_table([] if is_empty else rows * 2, schema), tmp_path / f"{name}.parquet")
+    docs = with_clashing_columns(frame(spark, [] if is_empty else odd_rows(3000) + clean, DOCS))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    copies = Counter(row.text for row in result.select("text").collect())
+    assert result.columns == docs.columns
+    assert result.select("shard", "slot").distinct().count() == copies.total()
+    assert bool(copies) != is_empty and max(copies.values(), default=0) <= 3 and prose(4) not in copies

@@ -38,7 +38,8 @@ def test_a_run_of_equal_rows_is_cut_into_ranges(cramped):
 
 @pytest.mark.parametrize("shards", [1, 7])
 def test_shards_are_contiguous_balanced_and_gapless(session, shards):
-    rows = odd_rows(500) + [(n % 150, prose(n, n % 40), "en", "web") for n in range(400)] + [(50, "copy", "en", "web")] * 200
+    rows = odd_rows(500) + [(n % 150, prose(n, n % 40), "en", "web") for n in range(400)]
+    rows += [(50, "copy", "en", "web")] * 200
     docs = with_clashing_columns(frame(session, rows, DOCS))
     placed = assign_shards(docs, shards)
     assert placed.columns == docs.columns
@@ -57,5 +58,6 @@ def test_shards_are_contiguous_balanced_and_gapless(session, shards):
 
 
 def test_fewer_documents_than_shards(spark):
-    assert tuples(assign_shards(documents(spark, ["a", "b"]), 24).select("shard", "slot").orderBy("shard")) == [(6, 0), (18, 0)]
+    placed = assign_shards(documents(spark, ["a", "b"]), 24)
+    assert sorted(tuples(placed.select("shard", "slot"))) == [(6, 0), (18, 0)]
     assert assign_shards(documents(spark, []), 24).isEmpty()

@@ -72,7 +72,8 @@ def test_fingerprints_follow_their_definition(size):
 @pytest.mark.parametrize("fixed_bits", [0, HALVES[0]])
 def test_the_two_trees_find_every_close_pair(distance, fixed_bits):
     points = np.unique(np.array(crowded_fingerprints(4500), np.uint64) | np.uint64(fixed_bits))
-    found = {pair for half in HALVES for a, b in close_pairs(points, half, distance) for pair in zip(a.tolist(), b.tolist())}
+    portions = (portion for half in HALVES for portion in close_pairs(points, half, distance))
+    found = {pair for a, b in portions for pair in zip(a.tolist(), b.tolist())}
     assert found == all_close_pairs(points, distance)
 
 
@@ -80,7 +81,8 @@ def test_pairs_are_exact_across_shards(cramped):
     values = crowded_fingerprints(900)
     rows = frame(cramped, [(signed(value),) for value in values * 2] + [(None,)], "fingerprint bigint")
     pairs = [(values[a], values[b]) for a, b in all_close_pairs(np.array(values, np.uint64), 3)]
-    assert_same_rows(tuples(hamming_pairs(rows, 3)), [(*sorted(map(signed, (a, b))), (a ^ b).bit_count()) for a, b in pairs])
+    expected = [(*sorted(map(signed, (a, b))), (a ^ b).bit_count()) for a, b in pairs]
+    assert_same_rows(tuples(hamming_pairs(rows, 3)), expected)
 
 
 def test_shards_stay_small_when_a_third_of_the_fingerprints_share_half_their_bits(spark):

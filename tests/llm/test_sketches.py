@@ -14,9 +14,11 @@ def shingles(text: str | None) -> set[tuple]:
 
 
 def estimates(spark, pairs, k: int) -> list[tuple]:
-    sketched = frame(spark, pairs, "a string, b string").select(*(sketches.text_sketch(F.col(c), k).alias(c) for c in "ab"))
+    texts = frame(spark, pairs, "a string, b string")
+    sketched = texts.select(*(sketches.text_sketch(F.col(name), k).alias(name) for name in "ab"))
     a, b = F.col("a"), F.col("b")
-    return tuples(sketched.select(sketches.resemblance(a, b, k), sketches.containment(a, b, k), sketches.distinct_count(a, k)))
+    measures = sketches.resemblance(a, b, k), sketches.containment(a, b, k), sketches.distinct_count(a, k)
+    return tuples(sketched.select(*measures))
 
 
 def exact(a: str | None, b: str | None) -> tuple:
@@ -32,7 +34,8 @@ def test_small_sets_are_measured_exactly(spark):
 
 
 def test_large_sets_are_estimated_closely(spark):
-    pairs = [(f"{prose(n, 6000)} {prose(-n, 2000)}", f"{prose(f'x{n}', 1500 * n)} {prose(n, 6000)}") for n in range(1, 7)]
+    shared = {n: prose(n, 6000) for n in range(1, 7)}
+    pairs = [(f"{text} {prose(-n, 2000)}", f"{prose(f'x{n}', 1500 * n)} {text}") for n, text in shared.items()]
     for found, pair in zip(estimates(spark, pairs, 1024), pairs):
         assert found[:2] == pytest.approx(exact(*pair)[:2], abs=0.06)
         assert found[2] == pytest.approx(exact(*pair)[2], rel=0.1)
@@ -51,6 +54,7 @@ def test_odd_rows_are_sketched_without_python_or_a_shuffle(spark):
     rows = odd_rows()
     sketched = sketches.sketch_documents(with_clashing_columns(frame(spark, rows, DOCS)))
     found = tuples(sketched.select("doc_id", sketches.sketch_text(F.col("sketch"))))
-    assert [(doc_id, len(text) // 16) for doc_id, text in found] == [(row[0], min(len(shingles(row[1])), 64)) for row in rows]
+    sizes = [(row[0], min(len(shingles(row[1])), 64)) for row in rows]
+    assert [(doc_id, len(text) // 16) for doc_id, text in found] == sizes
     assert found[0][1] == found[3][1] != found[2][1]
     assert sketches.sketch_documents(documents(spark, [])).isEmpty()
