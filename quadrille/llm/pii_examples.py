@@ -92,7 +92,8 @@ class _Writer:
     def _cluttered(self, word: str) -> str:
         """The word as markup or spam would have it, for an odd look alone means nothing."""
         marks = "".join(self._random.choices(string.punctuation + string.digits, k=self._random.randint(0, 4)))
-        return self._random.choice((word, word, word.title(), word.upper())) + marks
+        styled = self._random.choice((word, word, word.title(), word.upper())) + marks
+        return " ".join([styled] * self._random.choice((1,) * 7 + (6,)))
 
     def example(self, passage: str) -> Example:
         words = passage.split() or self._prose()

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quadrille.llm.batches import numbers, split_words
+from quadrille.llm.batches import hashes, numbers, split_words
 from quadrille.llm.pii_examples import Example
 from quadrille.llm.pii_patterns import KINDS, Span, pattern_spans
 from quadrille.llm.skip_chain import SkipChainField, Tokens
@@ -23,6 +23,9 @@ _LABELS = len(KINDS) + 1
 _WINDOW = (-2, -1, 0, 1, 2)
 _FEWEST_SEEN = 5
 _EXAMPLES_PER_STEP = 50
+# A longer text is searched in pieces, and so many characters around a token decide its label.
+_PIECE_CHARS = 1 << 20
+_CONTEXT_CHARS = 200
 
 
 def _shapes(words: pa.Array) -> pa.Array:
@@ -49,7 +52,7 @@ class _Passage:
         self._text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         codes = np.frombuffer(f" {' '.join(texts)} ".encode("ascii", "replace"), np.uint8)
         is_space = (codes == 32) | (codes - np.uint8(9) < 5)
-        self._starts, self._ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T.copy()
+        self.starts, self._ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T.copy()
         self.patterns = [pattern_spans(text) for text in texts]
         self.pattern_labels = self.labels(self.patterns)
         self.word = self._similar(core)[self.number]
@@ -60,8 +63,8 @@ class _Passage:
         Plain lower-case words, like those with nothing left, have none."""
         notable = np.flatnonzero(~(numbers(pc.utf8_is_lower(core)) & numbers(pc.utf8_is_alpha(core))))
         plain = pc.replace_substring_regex(pc.utf8_lower(core.take(notable)), r"['’]s$|[[:punct:]]", "")
-        word = np.full(len(core), -1, np.int32)
-        word[notable] = np.where(numbers(pc.utf8_length(plain)) > 1, numbers(pc.dictionary_encode(plain).indices), -1)
+        word = np.full(len(core), -1, np.int64)
+        word[notable] = np.where(numbers(pc.utf8_length(plain)) > 1, (hashes(plain) >> 2).view(np.int64), -1)
         return word
 
     def labels(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
@@ -69,7 +72,7 @@ class _Passage:
         labels = np.zeros(len(self.row), np.int32)
         for base, own in zip(self._text_starts, spans):
             for kind, start, end in own:
-                first, after = self._ends.searchsorted(base + start, "right"), self._starts.searchsorted(base + end)
+                first, after = self._ends.searchsorted(base + start, "right"), self.starts.searchsorted(base + end)
                 labels[first:after] = KINDS.index(kind) + 1
         return labels
 
@@ -79,14 +82,14 @@ class _Passage:
         breaks = (np.diff(tagged) > 1) | (np.diff(labels[tagged]) != 0) | (np.diff(self.row[tagged]) != 0)
         for run in np.split(tagged, np.flatnonzero(breaks) + 1) if len(tagged) else ():
             row = int(self.row[run[0]])
-            start, end = (place - self._text_starts[row] for place in (self._starts[run[0]], self._ends[run[-1]]))
+            start, end = (place - self._text_starts[row] for place in (self.starts[run[0]], self._ends[run[-1]]))
             for value in _VALUE.finditer(self.texts[row], start, end):
                 yield row, Span(KINDS[labels[run[0]] - 1], *value.span())
 
 
-def _tokens(passage: _Passage, vocabularies: Sequence[pa.Array]) -> tuple[Tokens, int]:
+def _tokens(passage: _Passage, vocabularies: Sequence[pa.Array], one_document: bool = False) -> tuple[Tokens, int]:
     """The tokens with the word, shape and pattern at every place of their window, and the number
-    of possible features."""
+    of possible features. The texts are separate documents, or parts of ``one_document``."""
     attributes = [
         (numbers(pc.index_in(spelling, known).fill_null(len(known)))[passage.number], len(known) + 1)
         for spelling, known in zip(passage.spellings, vocabularies)
@@ -101,7 +104,8 @@ def _tokens(passage: _Passage, vocabularies: Sequence[pa.Array]) -> tuple[Tokens
             features.append(np.roll(values, -distance) + np.int32(used))
             features[-1][beyond_text] = used + size
             used += size + 1
-    return Tokens(np.stack(features), passage.row, passage.word), used
+    word = passage.word if one_document else np.where(passage.word < 0, -1, passage.word + passage.row)
+    return Tokens(np.stack(features), passage.row, word), used
 
 
 @dataclass(frozen=True)
@@ -124,10 +128,41 @@ class Tagger:
             batches.append((_tokens(passage, vocabularies)[0], passage.labels(spans)))
         return cls(vocabularies, SkipChainField.fit(batches, _tokens(whole, vocabularies)[1], _LABELS))
 
+    def _added(self, passage: _Passage, one_document: bool = False) -> Iterator[tuple[int, Span]]:
+        labels = self.field.labels(_tokens(passage, self.vocabularies, one_document)[0])
+        return passage.spans(np.where(passage.pattern_labels, 0, labels))
+
+    def _places_of_interest(self, text: str) -> np.ndarray:
+        """Where a huge text has a token that looks like an entity, or another mention of one."""
+        starts, places, words = range(0, len(text), _PIECE_CHARS - 2 * _CONTEXT_CHARS), [], set()
+        for start in starts:
+            piece = _Passage([text[start : start + _PIECE_CHARS]])
+            found = self.field.labels(_tokens(piece, self.vocabularies)[0]) > 0
+            places.append(start + piece.starts[found])
+            words.update(piece.word[found & (piece.word >= 0)].tolist())
+        for start in starts if words else ():
+            piece = _Passage([text[start : start + _PIECE_CHARS]])
+            places.append(start + piece.starts[np.isin(piece.word, list(words))])
+        return np.unique(np.concatenate(places))
+
+    def _tag_huge(self, text: str) -> tuple[list[Span], list[Span]]:
+        """The field holds only the surroundings of those places; all other tokens send no message."""
+        places, added = self._places_of_interest(text), []
+        if len(places):
+            groups = np.split(places, np.flatnonzero(np.diff(places) > 2 * _CONTEXT_CHARS) + 1)
+            begins = [max(int(group[0]) - _CONTEXT_CHARS, 0) for group in groups]
+            parts = _Passage([text[begin : group[-1] + _CONTEXT_CHARS] for begin, group in zip(begins, groups)])
+            for part, (kind, start, end) in self._added(parts, one_document=True):
+                span = Span(kind, begins[part] + start, begins[part] + end)
+                # Anything further out would rest on a word that the part's ends have cut.
+                if groups[part][0] < span.end and span.start < groups[part][-1] + _CONTEXT_CHARS // 2:
+                    added.append(span)
+        return pattern_spans(text), added
+
     def tag(self, texts: Sequence[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text, the spans that the patterns find, and those that the field adds elsewhere."""
-        passage, added = _Passage(texts), [[] for _ in texts]
-        labels = self.field.labels(_tokens(passage, self.vocabularies)[0])
-        for row, span in passage.spans(np.where(passage.pattern_labels, 0, labels)):
+        passage, added = _Passage([text if len(text) <= _PIECE_CHARS else "" for text in texts]), [[] for _ in texts]
+        for row, span in self._added(passage):
             added[row].append(span)
-        return list(zip(passage.patterns, added))
+        found = zip(texts, zip(passage.patterns, added))
+        return [spans if len(text) <= _PIECE_CHARS else self._tag_huge(text) for text, spans in found]

@@ -26,7 +26,7 @@ _MOST_TURNS = 30
 
 class Tokens(NamedTuple):
     """The tokens of several texts: the numbers of their ``features``, one row per template; the
-    ``row`` of their text; and a ``word`` number shared by similar tokens, or -1."""
+    ``row`` of their text; and a ``word`` number shared by the similar tokens of a document, or -1."""
 
     features: np.ndarray
     row: np.ndarray
@@ -65,12 +65,11 @@ class _Graph:
 
     def link_mentions(self) -> None:
         """Add the skip edges of the words taken for entities, and pass messages until they settle again."""
-        (_, row, word), anchors = self._tokens, self.labels() > 0
+        word = self._tokens.word
         mentions = np.flatnonzero(word >= 0)
-        key = row[mentions].astype(np.int64) << 32 | word[mentions]
-        wanted = np.isin(key, key[anchors[mentions]])
-        order = np.argsort(key[wanted], kind="stable")
-        mentions, key = mentions[wanted][order], key[wanted][order]
+        mentions = mentions[np.isin(word[mentions], word[self.labels() > 0])]
+        mentions = mentions[np.argsort(word[mentions], kind="stable")]
+        key = word[mentions]
         earlier, later = mentions[:-1][key[1:] == key[:-1]], mentions[1:][key[1:] == key[:-1]]
         self._neighbours[_LATER_MENTION, earlier], self._neighbours[_EARLIER_MENTION, later] = later, earlier
         self._propagate(np.union1d(earlier, later))

@@ -11,7 +11,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from quadrille.llm import skip_chain
+from quadrille.llm import pii_tagger, skip_chain
 from quadrille.llm.personal_data import find_personal_data, fit_tagger
 from quadrille.llm.pii_examples import planted_examples
 from quadrille.llm.pii_patterns import pattern_spans
@@ -113,6 +113,15 @@ def test_one_cue_labels_every_mention_in_its_own_document_only(spark, tagger):
     assert masked[2] == "Dear [NAME], we sent [NAME] parcel to Lisbon. Phone: [PHONE] or write to [EMAIL]"
 
 
+def test_a_text_searched_in_pieces_gets_the_same_spans(tagger, monkeypatch):
+    examples = planted_examples([prose(-n, 300) for n in range(1, 40)], 39, seed=2)
+    text = f"{prose(0)} as Okonkwo said {' '.join(example.text for example in examples)} to Mrs. Okonkwo"
+    whole = tagger.tag([text, "", prose(1, 2000)])
+    monkeypatch.setattr(pii_tagger, "_PIECE_CHARS", 3000)
+    assert tagger.tag([text, "", prose(1, 2000)]) == whole
+    assert text[slice(*whole[0][1][0][1:])] == "Okonkwo"
+
+
 def test_odd_rows_and_overlapping_kinds(spark):
     rows = odd_rows() + [(9, "😀 +1 192.168.100.200@x.example", "en", "web")]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
