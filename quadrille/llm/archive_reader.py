@@ -11,10 +11,12 @@ import posixpath
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille.functions.sql import exprs, listed
 from quadrille.llm import warc, zip_directory
@@ -47,7 +49,7 @@ def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path behind an address as Spark writes it."""
     if "://" not in uri or uri.startswith("file:"):
         return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), ":/@"))
 
 
 def _opened(uri: str) -> pa.NativeFile:
@@ -59,7 +61,7 @@ def packages_in(spark: SparkSession, folder: str, pattern: str = "*.{wacz,zip}")
     """The address of every ``package`` in a folder: those in its manifest, or else all that match."""
     if Location(spark, f"{folder}/{MANIFEST}").exists():
         names = spark.read.schema("name string").parquet(f"{folder}/{MANIFEST}")
-        return spark.sql("SELECT concat(:folder, '/', name) AS package FROM {names}", {"folder": folder}, names=names)
+        return names.select(F.concat(F.lit(f"{Location(spark, folder).address}/"), "name").alias("package"))
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.selectExpr("path AS package")
 

@@ -107,9 +107,9 @@ def write_packages(
     """
     if package_bytes < 1:
         raise ValueError("a package needs room for a record")
-    if Location(pages.sparkSession, folder).exists():
+    if (target := Location(pages.sparkSession, folder)).exists():
         raise FileExistsError(folder)
-    captured_at = (captured_at or datetime.now(UTC)).astimezone(UTC)
+    folder, captured_at = target.address, (captured_at or datetime.now(UTC)).astimezone(UTC)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
         rows = chain.from_iterable(block.to_pylist() for block in text_blocks(batches))
