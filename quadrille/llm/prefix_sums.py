@@ -36,17 +36,22 @@ class PrefixSums:
     total: int | Decimal
 
 
+def cuts_below(value: Column, cuts: Column, count: int) -> Column:
+    """How many of an array's ``count`` ascending cuts are less than the value, by binary search."""
+    steps = F.lit([1 << bit for bit in range(max(count.bit_length() - 1, 0), -1, -1)])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: F.when(F.get(cuts, low + step - 1) < value, low + step).otherwise(low)
+    )
+
+
 def _range_number(keys: Staged, ranges: int) -> Column:
-    """The range of a row, by binary search among cuts drawn from a sample weighted by bytes."""
+    """The range of a row, between cuts drawn from a sample weighted by bytes."""
     stride = (keys.measures["load"] or 0) // (ranges * _SAMPLED_PER_RANGE) + 1
     sample = keys.frame.where(f"pmod(xxhash64({_KEY}), {stride}) < load").selectExpr(f"{_KEY} AS key").distinct()
     chosen = f"filter(sort_array(collect_list(key)), (key, i) -> i % {_SAMPLED_PER_RANGE} = 0)"
     text, count = sample.agg(*exprs(f"to_json({chosen})", f"size({chosen})")).first()
     cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType)))
-    steps = F.lit([1 << bit for bit in range(count.bit_length(), -1, -1)])
-    return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(cuts, low + step - 1) < F.expr(_KEY), low + step).otherwise(low)
-    )
+    return cuts_below(F.expr(_KEY), cuts, count)
 
 
 def _earlier(value: str, partition: str, order: str) -> str:

@@ -1,8 +1,6 @@
 """Seed joins and Karp-Rabin tiling against tiling every pair by direct comparison."""
 
 import random
-import re
-import unicodedata
 
 import numpy as np
 from hypothesis import given, settings
@@ -11,6 +9,7 @@ from hypothesis import strategies as st
 from quadrille.llm import decontamination
 from quadrille.llm.decontamination import benchmark_overlaps, drop_contaminated, rate_contamination
 from quadrille.llm.string_tiling import greedy_tiles
+from tests.llm.brute_force import item_words, plain_tiles
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -18,27 +17,6 @@ ITEMS = "item_id bigint, text string"
 SEQUENCES = st.lists(st.integers(1, 3), max_size=40)
 
 
-def plain_tiles(pattern: list, text: list, min_match: int) -> list[tuple]:
-    pattern, text, tiles = list(pattern), list(text), []
-    while True:
-        best = (0, 0, 0)
-        for i in range(len(pattern)):
-            for j in (j for j, word in enumerate(text) if word == pattern[i]):
-                length = 0
-                while i + length < len(pattern) and j + length < len(text) and pattern[i + length] == text[j + length]:
-                    length += 1
-                best = (i, j, length) if length > best[2] else best
-        i, j, length = best
-        if length < min_match:
-            return tiles
-        tiles.append(best)
-        pattern[i : i + length], text[j : j + length] = [None] * length, [...] * length
-
-
-def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\W_]+", unicodedata.normalize("NFKC", text or "").lower())
-
-
 @given(SEQUENCES, SEQUENCES, st.integers(1, 5))
 @settings(max_examples=300, deadline=None, database=None)
 def test_tiling_equals_direct_comparison(pattern, text, min_match):
@@ -57,8 +35,8 @@ def test_overlaps_equal_tiling_all_pairs(session):
         texts.append(" ".join(draw.sample(pieces, len(pieces))))
     expected = []
     for (doc_id, text), (item_id, item) in ((doc, item) for doc in enumerate(texts) for item in items):
-        tiles = plain_tiles(words_of(item), words_of(text), 4)
-        if (coverage := sum(tile[2] for tile in tiles) / len(words_of(item))) >= 0.5:
+        tiles = plain_tiles(item_words(item), item_words(text), 4)
+        if (coverage := sum(tile[2] for tile in tiles) / len(item_words(item))) >= 0.5:
             expected.append((doc_id, item_id, coverage, sorted(tiles)))
     found = benchmark_overlaps(documents(session, texts), frame(session, items, ITEMS)).collect()
     assert 10 < len(expected) < 100

@@ -7,20 +7,11 @@ import pytest
 
 from quadrille.llm.license_expressions import RESTRICTION, evaluate, to_postfix, tokens
 from quadrille.llm.licenses import NOTICES, TAG, scan_licenses
+from tests.llm.brute_force import notice_words, plain_mentions
 from tests.llm.texts import DOCS, documents, odd_rows, with_clashing_columns
 from tests.support import frame, tuples
 
 
-def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-
-
-def plain_mentions(text: str | None, phrases) -> list[tuple]:
-    words, wanted = words_of(text), [(phrase, phrase.split()) for phrase in phrases]
-    starts = ((n, phrase, own) for phrase, own in wanted for n, word in enumerate(words) if word == own[0])
-    return sorted((n, phrase) for n, phrase, own in starts if words[n : n + len(own)] == own)
-
-
 class Rated(float):
     """A restriction that Python's ``|`` and ``&`` combine, with the precedence of OR and AND."""
 
@@ -87,7 +78,7 @@ def test_mentions_equal_a_search_word_by_word(spark):
     rows = odd_rows() + [(n, text, "en", "web") for n, text in enumerate(texts)]
     found = scan_licenses(with_clashing_columns(frame(spark, rows, DOCS))).collect()
     assert [(row.doc_id, row.n_words, sorted(map(tuple, row.mentions))) for row in found] == [
-        (doc_id, len(words_of(text)), plain_mentions(text, [*NOTICES, TAG])) for doc_id, text, *_ in rows
+        (doc_id, len(notice_words(text)), plain_mentions(text, [*NOTICES, TAG])) for doc_id, text, *_ in rows
     ]
 
 

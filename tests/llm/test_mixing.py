@@ -1,34 +1,17 @@
 """Targets against resharing by hand, and the guarantees of systematic sampling."""
 
 from collections import Counter, defaultdict
-from itertools import cycle
 
 import pytest
 
 from quadrille.llm.mixing import mix_sources, plan_mix, source_targets
+from tests.llm.brute_force import dealt_weights, plain_targets
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 PLAN = ("doc_id", "text", "lang", "source", "size", "source_size", "target", "copies")
 
 
-def plain_targets(sizes: dict, weights: dict, share: float = 1.0, max_repeats: int = 3) -> dict:
-    targets, budget, left = {}, share * sum(sizes.values()), dict(sizes)
-    while left:
-        total = sum(weights.get(source, 0) for source in left)
-        wanted = {source: budget * weights.get(source, 0) / (total or 1) for source in left}
-        if not (above := [source for source in left if wanted[source] > max_repeats * left[source]]):
-            return targets | wanted
-        for source in above:
-            targets[source] = float(max_repeats * left.pop(source))
-            budget -= targets[source]
-    return targets
-
-
-def dealt_weights(sources) -> dict:
-    return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle((1, 2, 3))))
-
-
 def skewed_rows() -> list[tuple]:
     sources = ["hot"] * 6 + ["web", "books", "Zed", None, "￮", "😀"]
     rows = [(100 + n, prose(n, n % 50), "en", sources[n % 12]) for n in range(600)]

@@ -4,7 +4,6 @@ All names, addresses and numbers in this file are made up for the tests.
 """
 
 import random
-import re
 from dataclasses import replace
 from itertools import product
 
@@ -16,36 +15,11 @@ from quadrille.llm.personal_data import find_personal_data, fit_tagger
 from quadrille.llm.pii_examples import planted_examples
 from quadrille.llm.pii_patterns import pattern_spans
 from quadrille.llm.pii_tagger import Tagger
+from tests.llm.brute_force import PLAIN_PATTERNS, plain_spans
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, tuples
 
 
-def digits(text: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", text)]
-
-
-def is_card(text: str) -> bool:
-    own = digits(text)[::-1]
-    return 14 <= len(own) <= 19 and (sum(own[::2]) + sum(2 * d - 9 * (d > 4) for d in own[1::2])) % 10 == 0
-
-
-PLAIN_PATTERNS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
-}
-
-
-def plain_spans(text: str) -> list[tuple]:
-    return [
-        (kind, *found.span())
-        for kind, (pattern, holds) in PLAIN_PATTERNS.items()
-        for found in re.finditer(pattern, text)
-        if holds(found[0])
-    ]
-
-
 @pytest.fixture(scope="module")
 def tagger():
     return Tagger.fit(planted_examples([prose(n, 40) for n in range(1500)], 3000))

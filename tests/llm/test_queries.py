@@ -16,14 +16,7 @@ from quadrille.llm.licenses import NOTICES
 from quadrille.llm.sketches import sketch_documents
 from quadrille.llm.tables import Corpus
 from quadrille.plans.staging import stage_as_table
-from tests.llm import (
-    test_decontamination,
-    test_licenses,
-    test_mixing,
-    test_personal_data,
-    test_simhash,
-    test_token_counts,
-)
+from tests.llm import brute_force as brute
 from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, frame, shared_dataset, tuples
 
@@ -39,7 +32,7 @@ def table(folder: str, name: str) -> list[tuple]:
 
 def leaked_ids(folder: str) -> set[int]:
     def spaced(text: str) -> str:
-        return f" {' '.join(test_decontamination.words_of(text))} "
+        return f" {' '.join(brute.item_words(text))} "
 
     items, docs = [spaced(text) for _, text in table(folder, "benchmark")], table(folder, "documents")
     texts = {doc_id: spaced(text) for doc_id, text, *_ in docs}
@@ -47,13 +40,13 @@ def leaked_ids(folder: str) -> set[int]:
 
 
 def test_simhash_groups(spark, folder):
-    groups = test_simhash.plain_groups(table(folder, "documents"))
+    groups = brute.plain_groups(table(folder, "documents"))
     expected = [(doc_id, f"{value % 2**64:016x}", component) for doc_id, value, component in groups]
     assert_same_rows(tuples(queries.simhash_groups(spark, folder)), expected)
 
 
 def test_token_counts(spark, folder):
-    encode = test_token_counts.whole_encoding(queries.TOKENIZER)
+    encode = brute.whole_encoding(queries.TOKENIZER)
     counts = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text, *_ in table(folder, "documents")]
     found = queries.token_counts(spark, folder).drop("n_chunks")
     assert_same_rows(tuples(found), [(*row, row[2] > 2048) for row in counts])
@@ -74,10 +67,10 @@ def test_benchmark_contamination(spark, folder):
 def test_license_scan(spark, folder):
     expected = []
     for doc_id, text, *_ in table(folder, "documents"):
-        found = test_licenses.plain_mentions(text, queries.TRACKED_NOTICES)
+        found = brute.plain_mentions(text, queries.TRACKED_NOTICES)
         ends = (found[0][0], found[-1][0]) if found else (None, None)
         labels = ",".join(sorted({NOTICES[phrase] for _, phrase in found}))
-        expected.append((doc_id, len(test_licenses.words_of(text)), len(found), *ends, labels))
+        expected.append((doc_id, len(brute.notice_words(text)), len(found), *ends, labels))
     rows = queries.license_scan(spark, folder).collect()
     assert_same_rows([row[:6] for row in rows], expected)
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} and 0 <= row.score <= 1 for row in rows)
@@ -102,10 +95,10 @@ def test_balanced_shards(spark, folder):
 def test_personal_data_spans(spark, folder):
     rows, unchanged = {row.doc_id: row for row in queries.personal_data_spans(spark, folder).collect()}, 0
     for doc_id, text, *_ in table(folder, "documents"):
-        spans = sorted(test_personal_data.plain_spans(text), key=lambda span: span[1])
+        spans = sorted(brute.plain_spans(text), key=lambda span: span[1])
         written, counts = [":".join(map(str, span)) for span in spans], Counter(span[0] for span in spans)
         digest = hashlib.sha256(",".join(written).encode()).hexdigest()
-        assert rows[doc_id][1:6] == (*(counts[kind] for kind in test_personal_data.PLAIN_PATTERNS), digest)
+        assert rows[doc_id][1:6] == (*(counts[kind] for kind in brute.PLAIN_PATTERNS), digest)
         assert set(written) <= set(rows[doc_id].spans.split(","))
         unchanged += rows[doc_id].spans == ",".join(written)
     assert unchanged >= 0.995 * len(rows)
@@ -116,7 +109,7 @@ def test_source_mix(spark, folder):
     sizes, taken = Counter(), Counter()
     for _, size, source in docs:
         sizes[source] += size
-    targets = test_mixing.plain_targets(sizes, test_mixing.dealt_weights(sizes))
+    targets = brute.plain_targets(sizes, brute.dealt_weights(sizes))
     rows = queries.source_mix(spark, folder).collect()
     expected = [(doc_id, size, sizes[source], targets[source]) for doc_id, size, source in docs]
     assert_same_rows([row[:4] for row in rows], expected)
@@ -139,7 +132,7 @@ def test_every_pipeline_stage_takes_effect(spark, folder):
         kept.append(tuples(docs))
     given, good, distinct, clean, mixed, sharded = kept
     assert set(good) < set(given)
-    assert {row[0] for row in distinct} == {component for *_, component in test_simhash.plain_groups(good)}
+    assert {row[0] for row in distinct} == {component for *_, component in brute.plain_groups(good)}
     assert {row[0] for row in clean} == {row[0] for row in distinct} - leaked_ids(folder)
     assert len(good) > len(distinct) > len(clean)
     assert set(mixed) < set(clean) and max(Counter(mixed).values()) in (2, 3)

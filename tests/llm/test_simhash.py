@@ -1,44 +1,18 @@
 """SimHash groups and the vantage-point search against comparing all pairs."""
 
 import random
-import re
-from itertools import combinations
 
 import numpy as np
 import pytest
-from xxhash import xxh64_intdigest
 
 from quadrille.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
 from quadrille.llm.vantage import HALVES, close_pairs, hamming_pairs, shards
 from quadrille.plans.limits import TASK_ROWS
+from tests.llm.brute_force import plain_fingerprint, plain_groups, signed
 from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 
-def signed(value: int) -> int:
-    return value - (value >> 63 << 64)
-
-
-def plain_fingerprint(text: str | None, size: int = 3) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [" ".join(words[n : n + size]) for n in range(max(len(words) - size + 1, bool(words)))]
-    hashes = [xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def plain_groups(rows) -> list[tuple]:
-    prints = [plain_fingerprint(text) for _, text, *_ in rows]
-    group = {value: {value} for value in prints}
-    for a, b in combinations(group, 2):
-        if (a ^ b).bit_count() <= 3:
-            group.update(dict.fromkeys(joined := group[a] | group[b], joined))
-    named = [(row[0], value) for row, value in zip(rows, prints) if row[0] is not None]
-    return [
-        (row[0], signed(value), min((doc_id for doc_id, other in named if other in group[value]), default=None))
-        for row, value in zip(rows, prints)
-    ]
-
-
 def crowded_fingerprints(count: int) -> list[int]:
     """A third scattered, a third in chains of small steps, and a third in one crowd."""
     draw, centre = random.Random(count), 0x0123456789ABCDEF

@@ -1,15 +1,13 @@
 """Spliced chunks against encoding whole texts with the tokenizer libraries themselves."""
 
-import os
 import random
 
 import numpy as np
 import pytest
-import sentencepiece
-import tokenizers
 
 from quadrille.llm.encoders import TokenizerFile
 from quadrille.llm.token_counts import count_tokens, spliced_ids
+from tests.llm.brute_force import whole_encoding
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -17,19 +15,12 @@ WORD_BPE = "word_bpe_49k.json"
 FILES = [WORD_BPE, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 # Made-up scraps that a careless cut would encode differently.
 SCRAPS = [
-    *" ,,\n,\t,'s,'ll,',.,the,Word,é,́,İ,ΟΔΟΣ,😀,𠀀,漢字,가, ,\x00,12345".split(","),
+    *(" ", "\n", "\t", "\u00a0", "\x00", "'s", "'ll", "'", ".", "the", "Word", "12345"),
+    *("é", "\u0301", "İ", "ΟΔΟΣ", "😀", "𠀀", "漢字", "\u1100\u1161"),
     *("<|endoftext|>", "<|startoftext|>", "<s>", "<|end", " " * 90, "ab" * 150, "\n" * 40, "!" * 70),
 ]
 
 
-def whole_encoding(name: str):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return sentencepiece.SentencePieceProcessor(model_file=path).encode
-    tokenizer = tokenizers.Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-
-
 def scrambled(seed: int) -> str:
     draw = random.Random(seed)
     return "".join(draw.choices(SCRAPS, [30 / (len(scrap) + 2) for scrap in SCRAPS], k=draw.randint(0, 600)))
