@@ -8,7 +8,7 @@ offsets in both chunks, and lie clear of the cuts.
 """
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,10 @@ from quadrille.llm.batches import Columns, map_batches, numbers, split_words, te
 from quadrille.llm.corpus import TEXT
 from quadrille.llm.encoders import Encoder, TokenizerFile, Tokens
 
-_REMEMBERED_WORDS = 500_000
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = " One  two\tthree's\n\n4 5,\r\n- (six) é ́ . "
+_REMEMBERED_WORDS = 2_000_000
+_LONGEST_REMEMBERED = 32
+_WORDS_AT_ONCE = 1024
+_SPACING_PROBE = " One  two\tthree's\n\n4 5,\r\n- (six) \u00e9 \u0301 . "
 
 
 def _chunk(encoder: Encoder, text: str, begin: int, end: int) -> Tokens:
@@ -64,21 +65,19 @@ def spliced_ids(encoder: Encoder, text: str, chunk_chars: int, overlap_chars: in
     yield left.ids[given:]
 
 
-class _WordCounts:
-    """Counts texts word by word, and remembers a bounded number of words."""
-
-    def __init__(self, encoder: Encoder):
-        self._encoder, self._known = encoder, {}
-
-    def of(self, texts: pa.Array) -> np.ndarray:
-        words = split_words(texts)
-        distinct = numbers(words.distinct).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_AT_ONCE):
-            self._known.update(zip(new, self._encoder.counts(list(new))))
-        counts = np.fromiter(map(self._known.__getitem__, distinct), np.int64, len(distinct))
-        return np.bincount(words.row, counts[words.number], len(texts))
+def _counts_by_word(encoder: Encoder, known: dict[str, int], texts: pa.Array) -> np.ndarray:
+    """Each text's tokens as the sum of its words', of which a bounded number are kept as ``known``."""
+    words = split_words(texts)
+    distinct = numbers(words.distinct)
+    counts = np.fromiter(map(known.get, distinct, repeat(-1)), np.int64, len(distinct))
+    new = np.flatnonzero(counts < 0)
+    for some in np.array_split(new, len(new) // _WORDS_AT_ONCE + 1):
+        counts[some] = encoder.counts(distinct[some].tolist())
+    new = new[numbers(pc.utf8_length(words.distinct))[new] <= _LONGEST_REMEMBERED]
+    if len(known) + len(new) > _REMEMBERED_WORDS:
+        known.clear()
+    known.update(zip(distinct[new], counts[new].tolist()))
+    return np.bincount(words.row, counts[words.number], len(texts))
 
 
 def _ignores_spacing(encoder: Encoder) -> bool:
@@ -104,20 +103,24 @@ def count_tokens(
     file = TokenizerFile.read(tokenizer)
     if drops_spaces and not _ignores_spacing(file.encoder()):
         raise ValueError(f"{tokenizer} does not drop white space")
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(file))
+    # A worker process keeps its copy of a broadcast, so the words that it knows serve its later tasks too.
+    shipped, known = map(docs.sparkSession.sparkContext.broadcast, (tuple(file), {}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = TokenizerFile(*shipped.value).encoder()
-        by_word = _WordCounts(encoder)
         for block in text_blocks(batches):
             texts = block["text"]
             fits = numbers(pc.utf8_length(texts)) <= chunk_chars
             tokens, chunks, short = np.zeros(len(fits), np.int64), np.ones(len(fits), np.int32), texts.filter(fits)
-            tokens[fits] = by_word.of(short) if drops_spaces else [encoder.counts([text])[0] for text in numbers(short)]
+            if drops_spaces:
+                tokens[fits] = _counts_by_word(encoder, known.value, short)
+            else:
+                tokens[fits] = [encoder.counts([text])[0] for text in numbers(short)]
             for row in np.flatnonzero(~fits):
                 sizes = [len(ids) for ids in spliced_ids(encoder, texts[row].as_py(), chunk_chars, overlap_chars)]
                 tokens[row], chunks[row] = sum(sizes), len(sizes)
-            yield {"doc_id": block["doc_id"], "n_bytes": pc.binary_length(texts), "n_tokens": tokens, "n_chunks": chunks}
+            n_bytes = pc.binary_length(texts)
+            yield {"doc_id": block["doc_id"], "n_bytes": n_bytes, "n_tokens": tokens, "n_chunks": chunks}
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     return map_batches(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint, n_chunks int")
