@@ -21,8 +21,8 @@ class Thresholds:
     """Where a language's documents are cut.
 
     The cutoff is ``tolerance`` times the perplexity that the share ``trusted_quantile`` of its
-    trusted texts stay below, so a clean corpus loses next to nothing. It is never lower than the
-    ``corpus_quantile`` of all its texts, so narrow trusted text cannot wipe out a language.
+    trusted texts stay below, so a clean corpus loses next to nothing. The ``corpus_quantile`` of all
+    its texts counts instead if it is higher, so narrow trusted text cannot wipe out a language.
     Every text is first forgiven ``grace`` nats, or one odd word would condemn a short one.
     """
 
@@ -42,7 +42,9 @@ def _held_out_losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ids = stage(trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct())
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_DOC} AS doc", "string(lang) AS lang", f"{TEXT} AS text")
     own, other = (f"xxhash64(lang, pmod(xxhash64(text), 2) = {fold}) AS model" for fold in (0, 1))
-    models = TrigramModels.train(attach(rows, ids, ["doc_id"], "left_semi").selectExpr(own, "text"))
+    training = attach(rows, ids, ["doc_id"], "left_semi").selectExpr(own, "text")
+    # Training reads its texts twice, which must not shuffle the corpus twice.
+    models = TrigramModels.train(training if ids.fits_broadcast else stage_as_table(training).frame)
     losses = models.losses(rows.selectExpr("doc", other, "text"))
     distinct = rows.groupBy("doc_id", "doc", "lang").agg(*exprs("count(*) AS rows"))
     scored = attach(distinct, ids, ["doc_id"], "left").join(losses, "doc", "left")
@@ -68,7 +70,7 @@ def _limits(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
         f"min(bin) FILTER (WHERE {name}_share >= {double(share)}) / {_BINS}"
         for name, share in (("corpus", thresholds.corpus_quantile), ("trusted", thresholds.trusted_quantile))
     )
-    limit = f"IF({trusted} IS NULL, NULL, greatest({corpus}, {trusted} + {double(math.log(thresholds.tolerance))}))"
+    limit = f"IF({trusted} IS NULL, NULL, greatest({corpus}, {trusted}) + {double(math.log(thresholds.tolerance))})"
     return histogram.selectExpr("language", "bin", *shares).groupBy("language").agg(*exprs(f"{limit} AS limit"))
 
 
