@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 from quadrille.kernels.columns import run_heads
 
 # Every row counts as this many bytes besides its text, which bounds the rows of a block as well.
-ROW_BYTES = 128
+_ROW_BYTES = 128
 
 Columns = dict[str, object]
 
@@ -37,7 +37,7 @@ def map_batches(
 def text_blocks(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices whose ``text`` has about ``size`` bytes. No text is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES)
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
         for run in runs(ends // size):
             yield batch[run]
 
@@ -49,12 +49,12 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]
             yield dict(zip(batch.schema.names, values))
 
 
-def runs(values: np.ndarray) -> list[slice]:
-    """The stretches of equal values."""
-    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_heads(values)).tolist(), len(values)])]
+def runs(*columns: np.ndarray) -> list[slice]:
+    """The stretches of equal rows."""
+    return [slice(*ends) for ends in pairwise([*np.flatnonzero(run_heads(*columns)).tolist(), len(columns[0])])]
 
 
-def lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.Array:
+def lists(values: np.ndarray | pa.Array, row: np.ndarray, rows: int) -> pa.Array:
     """One list for each of so many rows, from values whose ``row`` numbers ascend."""
     return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(rows + 1)).astype(np.int32), values)
 

@@ -5,7 +5,7 @@ second the column. All counts of a context thus share a cell, and the bigram cou
 off to are those of its column. The grid grows with the training text; no model is ever broadcast.
 
 To score texts, their trigrams are sent to the cells and joined there with the counts. Trigrams
-travel in sorted, compressed packets of a few bytes each, and only sums per document come back.
+travel in compressed packets, at a few bytes each, and only sums per document come back.
 """
 
 from collections.abc import Iterator
@@ -20,90 +20,101 @@ from pyspark.sql import DataFrame
 from quadrille.functions.sql import double, exprs, listed
 from quadrille.kernels.columns import run_heads
 from quadrille.llm import ngrams
-from quadrille.llm.batches import ROW_BYTES, Columns, each_row, map_batches, numbers, runs, text_blocks
+from quadrille.llm.batches import Columns, lists, map_batches, numbers, runs, text_blocks
 from quadrille.llm.corpus import DOC_TYPE
 from quadrille.llm.ngrams import ORDER, TOKEN_BITS, VOCABULARY
+from quadrille.llm.packets import NGRAMS, SMALL
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, stage, stage_as_table
 
-_COUNTS = "model bigint, side int, cell int, grams binary, counts binary"
-_LOOKUPS = f"model bigint, cell int, size int, grams binary, owners binary, docs array<{DOC_TYPE}>"
+_COUNTS = "model bigint, side int, cell int, size int, grams binary, counts binary"
+_LOOKUPS = f"model bigint, cell int, size int, grams binary, docs array<{DOC_TYPE}>, words array<int>"
 
-# The rows of a block are numbered in the bits that a trigram leaves free.
-_ROW_BITS = 15
-_BLOCK_BYTES = ROW_BYTES << _ROW_BITS
+_BLOCK_BYTES = 4 << 20
+_GRAMS_AT_ONCE = 1 << 19
 # For each row that a task may hold, a cell takes so many bytes of training text, and a task so many lookups.
-_CELL_BYTES_PER_ROW = 128
-_LOOKUPS_PER_ROW = 64
+_CELL_BYTES_PER_ROW = 64
+_LOOKUPS_PER_ROW = 32
 _LOAD_SAMPLE = 0.01
+# A document costs a partial sum in every cell, so all models that fit this grid cost the same per document.
+_LEAST_SIDE = 3
 # Losses are added up as integers of this many parts per nat, so that their order does not matter.
 _LOSS_SCALE = 1 << 20
 
 
-def _cells(block: pa.RecordBatch) -> Iterator[tuple[Columns, np.ndarray, np.ndarray]]:
-    """For each cell that a block of texts reaches: its key, its trigrams in order, and their rows."""
+def _addressed(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The trigrams of a block of texts, their rows and cells, and a number for their model and cell."""
     grams, row = ngrams.trigrams(block["text"])
-    models, first, model_of_row = np.unique(numbers(block["model"]), return_index=True, return_inverse=True)
-    tagged, model_of_gram = grams << _ROW_BITS | row, model_of_row.astype(np.int16)[row]
-    by_model = np.argsort(model_of_gram, kind="stable")
-    for same_model in runs(model_of_gram := model_of_gram[by_model]):
-        number = model_of_gram[same_model.start]
-        side, own = block["side"][first[number]].as_py(), np.sort(tagged[by_model[same_model]])
-        context = (own >> _ROW_BITS + TOKEN_BITS).astype(np.uint32)
-        cell = (context // VOCABULARY % side * side + context % VOCABULARY % side).astype(np.min_scalar_type(side**2))
-        by_cell = np.argsort(cell, kind="stable")
-        for same_cell in runs(cell := cell[by_cell]):
-            held = own[by_cell[same_cell]]
-            key = {"model": int(models[number]), "side": side, "cell": int(cell[same_cell.start])}
-            yield key, held >> _ROW_BITS, held & (1 << _ROW_BITS) - 1
+    sides, context = numbers(block["side"]).astype(np.uint32), (grams >> TOKEN_BITS).astype(np.uint32)
+    side = sides[row]
+    cell = (context >> TOKEN_BITS) % side * side + context % VOCABULARY % side
+    first_cells = np.unique(numbers(block["model"]), return_inverse=True)[1] * int(sides.max()) ** 2
+    address = first_cells[row] + cell
+    return grams, row, cell, address.astype(np.min_scalar_type(address.max(initial=0)))
 
 
-def _count_packet(key: Columns, grams: np.ndarray, counts: np.ndarray) -> Columns:
-    return {**key, "grams": ngrams.pack_sorted(grams), "counts": ngrams.pack(counts)}
+def _run_lengths(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal rows starts, and its length."""
+    starts = np.flatnonzero(run_heads(*columns))
+    return starts, np.diff(starts, append=len(columns[0]))
 
 
-def _unpacked(packet: dict[str, pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
-    return ngrams.unpack_sorted(packet["grams"].as_py()), ngrams.unpack(packet["counts"].as_py())
+def _count_packets(grams: np.ndarray, counts: np.ndarray, sizes: np.ndarray | None = None) -> Columns:
+    sizes = np.array([len(grams)]) if sizes is None else sizes
+    return {"size": sizes, "grams": NGRAMS.encode(grams, sizes), "counts": SMALL.encode(counts, sizes)}
 
 
-def _by_key(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[Columns, Iterator[dict]]]:
-    return groupby(each_row(batches), lambda row: {name: row[name].as_py() for name in names})
+def _unpacked(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    sizes = numbers(packets["size"])
+    return NGRAMS.decode(packets["grams"], sizes), SMALL.decode(packets["counts"], sizes)
 
 
-def _dealt(packets: DataFrame, keys: list[str], *then: str) -> DataFrame:
-    """The packets of each key in a row. They are dense, so their size does not say how many tasks they need."""
-    return packets.repartition(Limits(packets.sparkSession).partitions, *keys).sortWithinPartitions(*keys, *then)
+def _by_key(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[Columns, Iterator[pa.RecordBatch]]]:
+    """The keys of sorted packets, each as columns of one row, and its packets in bounded portions."""
+    portions = (
+        batch[run]
+        for batch in batches
+        for run in runs(*(numbers(batch[name]) for name in names), np.cumsum(numbers(batch["size"])) // _GRAMS_AT_ONCE)
+    )
+    return groupby(portions, lambda packets: {name: [packets[name][0].as_py()] for name in names})
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in text_blocks(batches, _BLOCK_BYTES):
-        yield [_count_packet(key, *np.unique(grams, return_counts=True)) for key, grams, _ in _cells(block)]
+        grams, row, cell, address = _addressed(block)
+        order = np.lexsort((grams, address))
+        starts, counts = _run_lengths(address[order], grams[order])
+        distinct = order[starts]
+        starts, sizes = _run_lengths(address[distinct])
+        first = distinct[starts]
+        key = {"model": block["model"].take(row[first]), "side": block["side"].take(row[first]), "cell": cell[first]}
+        yield key | _count_packets(grams[distinct], counts, sizes)
 
 
-def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
+def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One packet per cell, with the numbers of its n-grams that were seen one to four times."""
-    for key, packets in _by_key(batches, "model", "side", "cell"):
+    for key, portions in _by_key(batches, "model", "side", "cell"):
         parts, waiting = [], 0
-        for packet in packets:
-            parts.append(_unpacked(packet))
+        for packets in portions:
+            parts.append(_unpacked(packets))
             if (waiting := waiting + len(parts[-1][0])) > len(parts[0][0]):
                 parts, waiting = [ngrams.summed(*map(np.concatenate, zip(*parts)))], 0
         grams, counts = ngrams.summed(*map(np.concatenate, zip(*parts)))
-        yield [{**_count_packet(key, grams, counts), "seen": [int((counts == n).sum()) for n in (1, 2, 3, 4)]}]
+        yield key | _count_packets(grams, counts) | {"seen": [[int((counts == n).sum()) for n in (1, 2, 3, 4)]]}
 
 
 def _continuations(shards: DataFrame, order: int) -> DataFrame:
     """Packets that count, for the n-grams of this order, the different tokens seen before them."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Columns]]:
-        for shard in each_row(batches):
-            model, side, cell = (shard[name].as_py() for name in ("model", "side", "cell"))
-            shorter = ngrams.suffixes(ngrams.unpack_sorted(shard["grams"].as_py()), order)
-            key = {"model": model, "side": side, "cell": cell % side ** (order - 1)}
-            yield [_count_packet(key, *np.unique(shorter, return_counts=True))]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for key, portions in _by_key(batches, "model", "side", "cell"):
+            for packets in portions:
+                shorter = ngrams.suffixes(NGRAMS.decode(packets["grams"], numbers(packets["size"])), order)
+                yield key | _count_packets(*np.unique(shorter, return_counts=True))
 
-    return map_batches(shards.select("model", "side", "cell", "grams"), count, _COUNTS)
+    cell = f"cell % int(pow(side, {order - 1})) AS cell"
+    return map_batches(shards.selectExpr("model", "side", cell, "size", "grams"), count, _COUNTS)
 
 
 def _discounts() -> str:
@@ -116,36 +127,50 @@ def _discounts() -> str:
 
 
 def _make_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Packets with the trigrams of their ``docs`` in a row, so many ``words`` for each."""
     for block in text_blocks(batches, _BLOCK_BYTES):
-        packets, askers = [], []
-        for key, grams, row in _cells(block):
-            asks = np.bincount(row) > 0
-            owners = ngrams.pack((np.cumsum(asks) - 1)[row])
-            packets.append((key["model"], key["cell"], len(grams), ngrams.pack_sorted(grams), owners))
-            askers.append(np.flatnonzero(asks))
-        if packets:
-            ends = np.cumsum([0, *map(len, askers)], dtype=np.int32)
-            docs = pa.ListArray.from_arrays(ends, block["doc"].take(np.concatenate(askers)))
-            yield {**dict(zip(("model", "cell", "size", "grams", "owners"), zip(*packets))), "docs": docs}
+        columns = _addressed(block)
+        order = np.argsort(columns[-1], kind="stable")
+        grams, row, cell, address = (column[order] for column in columns)
+        (first, sizes), (asking, words) = _run_lengths(address), _run_lengths(address, row)
+        packet = np.searchsorted(first, asking, "right") - 1
+        yield {
+            "model": block["model"].take(row[first]),
+            "cell": cell[first],
+            "size": sizes,
+            "grams": NGRAMS.encode(grams, sizes),
+            "docs": lists(block["doc"].take(row[asking]), packet, len(first)),
+            "words": lists(words, packet, len(first)),
+        }
+
+
+def _answers(levels: list[ngrams.Level], lookups: pa.RecordBatch) -> Columns:
+    distinct, number = np.unique(NGRAMS.decode(lookups["grams"], numbers(lookups["size"])), return_inverse=True)
+    probability = np.full(len(distinct), 1 / VOCABULARY)
+    for level in levels:
+        probability = level.interpolated(distinct, probability)
+    loss, words = np.rint(-np.log(probability) * _LOSS_SCALE).astype(np.int64), numbers(lookups["words"].flatten())
+    totals = np.add.reduceat(loss[number], np.cumsum(words) - words)
+    return {"doc": lookups["docs"].flatten(), "words": words, "loss": totals}
 
 
 def _answer_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A cell's counts arrive first, lowest order first, and its lookups then stream past them."""
-    for _, packets in _by_key(batches, "model", "cell", "salt"):
-        levels = []
-        for packet in packets:
-            if (step := packet["step"].as_py()) <= ORDER:
-                levels.append(ngrams.Level(step, *_unpacked(packet), packet["discounts"].as_py()))
-                continue
-            grams, owners = ngrams.unpack_sorted(packet["grams"].as_py()), ngrams.unpack(packet["owners"].as_py())
-            heads = run_heads(grams)
-            distinct = grams[heads]
-            probability = np.full(len(distinct), 1 / VOCABULARY)
-            for level in levels:
-                probability = level.interpolated(distinct, probability)
-            loss = np.rint(-np.log(probability) * _LOSS_SCALE)[np.cumsum(heads) - 1]
-            totals = np.bincount(owners, loss).astype(np.int64)
-            yield {"doc": packet["docs"].values, "words": np.bincount(owners), "loss": totals}
+    levels, served = [], None
+    for key, portions in _by_key(batches, "model", "cell", "salt", "step"):
+        *cell, (step,) = key.values()
+        levels, served = levels if cell == served else [], cell
+        for packets in portions:
+            if step <= ORDER:
+                levels.append(ngrams.Level(step, *_unpacked(packets), packets["discounts"][0].as_py()))
+            else:
+                yield _answers(levels, packets)
+
+
+def _dealt(packets: DataFrame, groups: int, keys: list[str], *then: str) -> DataFrame:
+    """The packets of each key in a row. A key is a task's worth of work, so few should share a partition."""
+    partitions = max(Limits(packets.sparkSession).cores, 2 * groups)
+    return packets.repartition(partitions, *keys).sortWithinPartitions(*keys, *then)
 
 
 @dataclass(frozen=True)
@@ -159,13 +184,14 @@ class TrigramModels:
     def train(cls, texts: DataFrame) -> "TrigramModels":
         """One model for every number in ``model``, from every word of its ``text`` values."""
         cell_bytes = _CELL_BYTES_PER_ROW * Limits(texts.sparkSession).task_rows
-        side = f"int(sqrt(sum(octet_length(text)) / {cell_bytes})) + 1 AS side"
-        grids = stage(texts.groupBy("model").agg(*exprs(side)))
+        side = f"int(greatest(ceil(sqrt(sum(octet_length(text)) / {cell_bytes})), {_LEAST_SIDE})) AS side"
+        grids = stage(texts.groupBy("model").agg(*exprs(side)), cells="coalesce(sum(side * side), 0)")
         packets = map_batches(attach(texts.select("model", "text"), grids, ["model"]), _count_trigrams, _COUNTS)
         levels = []
         for order in range(ORDER, 0, -1):
             packets = _continuations(levels[-1], order) if levels else packets
-            merged = map_batches(_dealt(packets, ["model", "cell"]), _merge_counts, f"{_COUNTS}, seen array<bigint>")
+            dealt = _dealt(packets, grids.measures["cells"], ["model", "cell"])
+            merged = map_batches(dealt, _merge_counts, f"{_COUNTS}, seen array<bigint>")
             levels.append(stage_as_table(merged.selectExpr("*", f"{order} AS step")).frame)
         shards = reduce(DataFrame.union, levels)
         discounts = shards.groupBy("model", "step").agg(*exprs(f"{_discounts()} AS discounts"))
@@ -183,21 +209,29 @@ class TrigramModels:
             self._lookups(texts.sample(_LOAD_SAMPLE, seed=0))
             .groupBy("model", "cell")
             .agg(*exprs(f"int(ceil(sum(size) / {double(sampled_per_task)})) AS salts"))
-            .where("salts > 1")
+            .where("salts > 1"),
+            added="coalesce(sum(salts - 1), 0)",
         )
 
         def salted(packets: DataFrame, salt: str) -> DataFrame:
             known = attach(packets, busy, ["model", "cell"], "left").fillna({"salts": 1})
             return known.selectExpr("* EXCEPT (salts)", f"{salt} AS salt")
 
-        # A bigram shard serves the cells of its column, and a model's unigram shard serves them all.
-        served = "explode(sequence(cell, side * side - 1, int(pow(side, step - 1)))) AS cell"
-        counts = salted(self.shards.selectExpr("* EXCEPT (side, cell)", served), "explode(sequence(0, salts - 1))")
+        # A model's unigram shard goes to every column, and with that column's bigram shard to all its cells.
+        lower = (
+            self.shards.where(f"step < {ORDER}")
+            .selectExpr("* EXCEPT (cell)", "explode(IF(step = 1, sequence(0, side - 1), array(cell))) AS cell")
+            .repartition(Limits(texts.sparkSession).partitions, "model", "cell")
+            .selectExpr("* EXCEPT (cell)", "explode(sequence(cell, side * side - 1, side)) AS cell")
+        )
+        counts = salted(self.shards.where(f"step = {ORDER}").unionByName(lower), "explode(sequence(0, salts - 1))")
         lookups = salted(
-            self._lookups(texts).selectExpr("* EXCEPT (size)", f"{ORDER + 1} AS step"),
+            self._lookups(texts).selectExpr("*", f"{ORDER + 1} AS step"),
             "int(pmod(xxhash64(spark_partition_id()), salts))",
         )
-        joined = _dealt(counts.unionByName(lookups, allowMissingColumns=True), ["model", "cell", "salt"], "step")
+        groups = self.grids.measures["cells"] + busy.measures["added"]
+        packets = counts.unionByName(lookups, allowMissingColumns=True)
+        joined = _dealt(packets, groups, ["model", "cell", "salt"], "step")
         parts = map_batches(joined, _answer_lookups, f"doc {DOC_TYPE}, words bigint, loss bigint")
         loss = f"double(sum(cast(loss AS decimal(19)))) / {_LOSS_SCALE} AS loss"
         return parts.groupBy("doc").agg(*exprs("sum(words) AS words", loss))

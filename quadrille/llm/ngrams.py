@@ -9,7 +9,6 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 from quadrille.kernels.columns import run_heads
 from quadrille.llm.batches import hashes, numbers, split_words
@@ -71,25 +70,6 @@ def suffixes(grams: np.ndarray, order: int) -> np.ndarray:
     return grams & ((1 << order * TOKEN_BITS) - 1)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Small integers compressed, with the bytes of equal significance side by side."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<i8").ravel()
-
-
-def pack_sorted(values: np.ndarray) -> bytes:
-    """Ascending integers, compressed as their differences."""
-    return pack(np.diff(values, prepend=0))
-
-
-def unpack_sorted(packed: bytes) -> np.ndarray:
-    return np.cumsum(unpack(packed))
-
-
 def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and the total count of each."""
     order = np.argsort(grams, kind="stable")

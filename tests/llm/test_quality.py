@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quadrille.llm import ngrams
+from quadrille.llm import ngrams, packets
 from quadrille.llm.kneser_ney import TrigramModels
 from quadrille.llm.quality import drop_low_quality, rate_quality
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
@@ -24,7 +24,8 @@ class TextbookModel:
     """Interpolated modified Kneser-Ney in dictionaries."""
 
     def __init__(self, texts):
-        counts, self.followers, self.discounts = Counter(g for text in texts for g in trigrams_of(text)), defaultdict(dict), {}
+        self.followers, self.discounts = defaultdict(dict), {}
+        counts = Counter(gram for text in texts for gram in trigrams_of(text))
         for order in (3, 2, 1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
@@ -54,9 +55,13 @@ def junk(seed: int) -> str:
     ][seed % 5]
 
 
-def test_packing_round_trip():
-    values = np.sort(np.random.default_rng(0).integers(0, 2**63, 1000))
-    assert np.array_equal(ngrams.unpack_sorted(ngrams.pack_sorted(values)), values)
+@pytest.mark.parametrize("codec", [packets.SMALL, packets.NGRAMS])
+def test_packing_round_trip(codec):
+    sizes = np.array([3, 600, 1, 1, 400_000, 7])
+    values = np.random.default_rng(0).integers(0, 2**63, sizes.sum())
+    encoded = codec.encode(values, sizes)
+    assert np.array_equal(codec.decode(encoded, sizes), values)
+    assert np.array_equal(codec.decode(encoded[2:4], sizes[2:4]), values[603:605])
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():
@@ -75,7 +80,8 @@ def test_sharded_losses_equal_the_textbook_model(session):
     training = [(n % 2, prose(n, 120)) for n in range(80)] + [(2, "tiny"), (3, "")]
     asked = [(n % 2, prose(-n)) for n in range(20)] + [(0, junk(n)) for n in range(5)] + [(2, "tiny text"), (0, "One")]
     asked += [(0, "th er th er th " * 20)] * 300
-    texts = frame(session, [(n, *row) for n, row in enumerate([*asked, (0, ""), (9, "no model")])], "n long, model long, text string")
+    rows = [(n, *row) for n, row in enumerate([*asked, (0, ""), (9, "no model")])]
+    texts = frame(session, rows, "n long, model long, text string")
     models = TrigramModels.train(frame(session, training, "model long, text string"))
     found = models.losses(texts.selectExpr("struct(n AS doc_id, 0L AS digest) AS doc", "model", "text"))
     plain = {model: TextbookModel([text for own, text in training if own == model]) for model in (0, 1, 2)}
@@ -86,8 +92,10 @@ def test_sharded_losses_equal_the_textbook_model(session):
 
 @pytest.fixture(scope="module")
 def corpus():
-    clean = [(100 + n, prose(n + 100, 40 + n % 90, lang), lang, "web") for n, lang in enumerate(["en", "en", "fi"] * 100)]
-    return clean + [(1000 + n, junk(n), "en", "web") for n in range(40)] + odd_rows() + [(2000, "Untaught.", "xx", "web")]
+    languages = enumerate(["en", "en", "fi"] * 100)
+    clean = [(100 + n, prose(n + 100, 40 + n % 90, lang), lang, "web") for n, lang in languages]
+    bad = [(1000 + n, junk(n), "en", "web") for n in range(40)]
+    return clean + bad + odd_rows() + [(2000, "Untaught.", "xx", "web")]
 
 
 def trusted_ids(session):
@@ -111,6 +119,11 @@ def test_dropping_keeps_whole_rows_and_their_repeats(spark, corpus):
     assert (counts[1], counts[None], counts[100], counts[1000]) == (3, 3, 1, 0)
 
 
+def test_narrow_trusted_text_does_not_wipe_out_a_language(spark):
+    texts = [f"{prose(0)} {prose(-n, 2)}" for n in range(1, 11)] + [prose(n) for n in range(1, 91)]
+    assert drop_low_quality(documents(spark, texts), spark.range(10).toDF("doc_id")).count() == 100
+
+
 @pytest.mark.parametrize("texts", [[], [prose(1), junk(1), None]])
 def test_nothing_is_rejected_without_trusted_text(spark, texts):
     rated = rate_quality(documents(spark, texts), frame(spark, [], "doc_id bigint"))
