@@ -9,8 +9,10 @@ from quadrille.functions.sql import double, listed
 from quadrille.sources.store import Table
 
 _IDS_PER_RANGE = 1024
-# Boxes are filed in the finest of these grids whose regions are as large as they are.
+# Boxes are filed in the finest of these grids whose cells are as large as they are. A region is
+# several cells wide, so that a search seldom has to look into the next one.
 _SCALES = (1, 16, 256, 4096)
+_CELL_BITS = 3
 # A search that spans more regions than this reads everything instead of listing them.
 _MOST_REGIONS = 4096
 
@@ -27,10 +29,10 @@ class Regions:
     side: float
 
     def _cell(self, coordinate: str, scale: object) -> str:
-        return f"floor({coordinate} / {double(self.side)} / {scale})"
+        return f"floor({coordinate} / {double(self.side / 2**_CELL_BITS)} / {scale})"
 
     def _region(self, point: Point, scale: int) -> str:
-        return f"xxhash64({scale}, {listed(self._cell(axis, scale) for axis in point)})"
+        return f"xxhash64({scale}, {listed(f'{self._cell(axis, scale)} >> {_CELL_BITS}' for axis in point)})"
 
     def of_point(self, point: Point = POINT) -> str:
         """SQL for the region that holds a point."""
@@ -38,7 +40,7 @@ class Regions:
 
     def of_box(self) -> str:
         """SQL for the region of a box's least corner, in a grid where it ends no further than the
-        next region. Boxes too large for any grid share region 0."""
+        next cell. Boxes too large for any grid share region 0."""
         cases = []
         for scale in _SCALES:
             west, south, east, north = (self._cell(side, scale) for side in BOX)
@@ -47,16 +49,16 @@ class Regions:
         return f"CASE {' '.join(cases)} ELSE 0L END"
 
     def _reached(self, rows: DataFrame, box: Box, scales: tuple[int, ...], back: int) -> DataFrame:
-        """The regions under each box and so many ``back``, or null if they are too many."""
+        """The regions under each box and so many cells ``back``, or null if they are too many."""
         west, south = (f"try_subtract({self._cell(side, 'scale')}, {back})" for side in box[:2])
         east, north = (self._cell(side, "scale") for side in box[2:])
-        cells = rows.selectExpr("*", f"explode(array({listed(scales)})) AS scale").selectExpr(
-            "scale", f"{west} AS west", f"{south} AS south", f"{east} AS east", f"{north} AS north"
-        )
-        are_few = f"(try_subtract(east, west) + 1D) * (try_subtract(north, south) + 1D) <= {_MOST_REGIONS}"
+        scaled = rows.selectExpr("*", f"explode(array({listed(scales)})) AS scale")
+        cells = scaled.selectExpr("scale", *(f"{cell} >> {_CELL_BITS}" for cell in (west, south, east, north)))
+        are_few = f"(east - west + 1D) * (north - south + 1D) <= {_MOST_REGIONS}"
         column = "transform(sequence(south, north), j -> xxhash64(scale, i, j))"
         every = f"flatten(transform(sequence(west, east), i -> {column}))"
-        return cells.selectExpr(f"explode_outer(IF({are_few}, {every}, NULL)) AS region")
+        spans = cells.toDF("scale", "west", "south", "east", "north")
+        return spans.selectExpr(f"explode_outer(IF({are_few}, {every}, NULL)) AS region")
 
     def with_points_in(self, rows: DataFrame, box: Box = BOX) -> DataFrame:
         """The regions of all points that may lie on the rows' boxes."""

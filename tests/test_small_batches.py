@@ -46,6 +46,12 @@ def squares(session, count: int):
     return session.range(count).selectExpr("id AS rect_id", *corners, "'parcel' AS layer")
 
 
+def stretched(rects):
+    """Edits that make each square twice as high."""
+    edit = "rect_id AS edit_id", "'put' AS edit_kind", "TIMESTAMP_NTZ '2024-03-04' AS edited_at"
+    return rects.selectExpr("* EXCEPT (y2)", "y1 + 20 AS y2", *edit)
+
+
 def test_buckets_follow_the_size_of_a_table(spark, tmp_path):
     session = spark.newSession()
     session.conf.set(TABLE_GRAIN, 4096)
@@ -59,8 +65,7 @@ def test_buckets_follow_the_size_of_a_table(spark, tmp_path):
 
 def test_twenty_edits_rewrite_and_regroup_little(fine, tmp_path):
     rects = squares(fine, 40_000)
-    edit = "rect_id AS edit_id", "'put' AS edit_kind", "TIMESTAMP_NTZ '2024-03-04' AS edited_at", "y1 + 20 AS y2"
-    edits = rects.where("rect_id BETWEEN 7000 AND 7019").selectExpr("* EXCEPT (y2)", *edit)
+    edits = stretched(rects.where("rect_id BETWEEN 7000 AND 7019"))
     windows = frame(fine, [("all", -1, -1, 1e6, 1e6), ("gained", 0, 10_515, 1e6, 10_516)], f"wid string, {BOXES}")
     for stored in (
         edit_jobs.StoredRectangles(fine, f"{tmp_path}/rects"),
@@ -75,6 +80,14 @@ def test_twenty_edits_rewrite_and_regroup_little(fine, tmp_path):
         assert 20 <= fine.read.parquet(*set(stored.table.read().inputFiles()) - before).count() < 4000
 
 
+def test_twenty_scattered_edits_rewrite_a_small_share(fine, tmp_path):
+    stored, rects = edit_jobs.StoredRectangles(fine, str(tmp_path)), squares(fine, 400_000)
+    stored.build(rects)
+    before = set(stored.table.read().inputFiles())
+    stored.refresh(stretched(rects.where("rect_id % 20000 = 0")))
+    assert 20 <= fine.read.parquet(*set(stored.table.read().inputFiles()) - before).count() < 400_000 / 6
+
+
 def test_one_point_reads_little_of_a_dense_district(fine, tmp_path):
     districts = frame(fine, [("hub", -1, -1, 1e4, 1e4)], f"district string, {BOXES}")
     job = DistrictClosestPairs(fine, str(tmp_path), districts)
@@ -92,7 +105,7 @@ def test_one_rectangle_reads_little_of_the_outline(fine, tmp_path):
         job.update(frame(fine, [(3005, 3005, 3020, 3020)], CORNERS), 1)
     assert sorted(tuples(job.result().groupBy("corner_kind").count())) == [("concave", 2), ("convex", 160_002)]
     assert fine.read.parquet(*files[job.table.path]).count() < 160_000 / 20
-    assert fine.read.parquet(*files[job.ground.path]).count() < 40_000 / 3
+    assert fine.read.parquet(*files[job.ground.path]).count() < 40_000 / 8
 
 
 def test_regions_lead_to_every_touching_box_at_any_scale(spark):
