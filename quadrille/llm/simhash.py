@@ -74,7 +74,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
         .selectExpr("fingerprint", "least", "coalesce(component, fingerprint) AS component")
     )
     leaders = shared.groupBy("component").agg(*exprs("min(least).doc AS leader"))
-    led = salted_join(shared.select("fingerprint", "component"), leaders, ["component"]).drop("component")
+    led = attach(shared.select("fingerprint", "component"), leaders, ["component"]).drop("component")
     return salted_join(signed, led, ["fingerprint"], "left").selectExpr(
         "doc", "fingerprint", "coalesce(leader, doc) AS leader"
     )
