@@ -11,6 +11,7 @@ entity sends empty messages, and loopy belief propagation only has to visit toke
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -142,14 +143,17 @@ class SkipChainField:
         sparsity: float = 0.02,
     ) -> "SkipChainField":
         """Maximise the likelihood of the batches' labels by AdaGrad, with an L1 penalty that
-        clears the weights of features which met an entity by chance."""
+        clears the weights of features which met an entity by chance. The last epoch is averaged."""
         field = cls(*(np.zeros((rows, labels), np.float32) for rows in (features, labels, labels)))
         weights = field.emission, field.chain, field.skip
         squares = [np.ones_like(values) for values in weights]
-        for batch in [*batches] * epochs:
-            for values, square, gradient in zip(weights, squares, field._gradients(*batch)):
+        means = [np.zeros_like(values) for values in weights]
+        for epoch, batch in product(range(1, epochs + 1), batches):
+            for values, square, mean, gradient in zip(weights, squares, means, field._gradients(*batch)):
                 square += gradient**2
                 step = rate / np.sqrt(square)
                 values += step * gradient
                 values -= np.clip(values, -step * sparsity, step * sparsity)
-        return field
+                if epoch == epochs:
+                    mean += values / len(batches)
+        return cls(*means)
