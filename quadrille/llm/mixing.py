@@ -1,5 +1,6 @@
 """Mixing sources to target weights by systematic sampling (Madow, 1949), in DataFrame operations only."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,10 +25,10 @@ def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
     if not isinstance(weights, Mapping):
         ranked = numbered(sources.selectExpr("*", "source IS NULL AS unnamed"), ["unnamed", "source"])
         return ranked.select(*sources.columns, F.get(F.lit(values), (F.col("pos") - 1) % len(values)).alias("weight"))
-    weight = F.when(F.lit(False), 0.0)
-    for source, value in zip(weights, values):
-        weight = weight.when(F.col("source").eqNullSafe(source), value)
-    return sources.withColumn("weight", weight.otherwise(0.0))
+    named = json.dumps({source: value for source, value in zip(weights, values) if source is not None})
+    weight = F.try_element_at(F.from_json(F.lit(named), "map<string, double>"), F.col("source"))
+    unlisted = F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(0.0)
+    return sources.withColumn("weight", F.coalesce(weight, unlisted))
 
 
 def source_targets(sources: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3) -> DataFrame:
