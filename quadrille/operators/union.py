@@ -18,7 +18,7 @@ from quadrille.kernels import cover
 from quadrille.kernels.cells import Tile
 from quadrille.kernels.columns import extended, group_numbers, matrix
 from quadrille.plans.staging import Staged, as_staged, stage
-from quadrille.plans.tiling import TILE_BOX, Tiling
+from quadrille.plans.tiling import TILE_BOX, Tiling, open_ended
 
 PIN = ("pin_x", "pin_y")
 
@@ -35,10 +35,7 @@ def pinned(boxes: DataFrame) -> DataFrame:
 
 
 def _open_ended(placed: DataFrame) -> DataFrame:
-    """Move the sides that lie outside a box's tile to infinity."""
-    lower = [f"IF({side} < {border}, -{INFINITY}, {side})" for side, border in zip(BOX[:2], TILE_BOX)]
-    upper = [f"IF({side} < {border}, {side}, {INFINITY})" for side, border in zip(BOX[2:], TILE_BOX[2:])]
-    return placed.selectExpr(f"* EXCEPT ({listed(BOX)})", *as_box(lower + upper))
+    return placed.selectExpr(f"* EXCEPT ({listed(BOX)})", *open_ended())
 
 
 def _merge_bands(placed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from quadrille.functions.geometry import BOX, Box, extent_of
+from quadrille.functions.geometry import BOX, Box, as_box, extent_of
 from quadrille.functions.sql import INFINITY, double, exprs, listed, prefixed
 from quadrille.kernels.columns import matrix
 from quadrille.kernels.cuts import balanced_cuts
@@ -44,6 +44,13 @@ def clearance(box: Box) -> str:
     return f"(least({listed(gaps)}) * 0.999999999D - 1e-150D)"
 
 
+def open_ended(box: Box = BOX) -> list[str]:
+    """Select items for a placed row's bounds, with those outside its tile moved to infinity."""
+    lower = [f"IF({side} < {border}, -{INFINITY}, {side})" for side, border in zip(box[:2], TILE_BOX)]
+    upper = [f"IF({side} < {border}, {side}, {INFINITY})" for side, border in zip(box[2:], TILE_BOX[2:])]
+    return as_box(lower + upper)
+
+
 class Tiling:
     """Tiles fitted to staged points or boxes. A tile owns its lower and left border."""
 
@@ -67,7 +74,10 @@ class Tiling:
         fraction = min(1.0, (self.tiles << depth) * _SAMPLE_PER_TILE / data.rows)
         sample = data.frame.sample(fraction, seed=len(self._tiers))
         if self._tiers:
-            trees = stage(self._fitted(self.place(sample, box), box, depth, "0D"))
+            # Long boxes can bring a tile far more of the sample than its tree needs.
+            draw = f"row_number() OVER (PARTITION BY tile ORDER BY xxhash64({listed([*box, self.key])})) AS _draw"
+            placed = self.place(sample, box).selectExpr("*", draw).where(f"_draw <= {4 * _SAMPLE_PER_TILE << depth}")
+            trees = stage(self._fitted(placed, box, depth, "0D"))
         else:
             self.sample = sample.selectExpr("*", f"{self.key} AS _key").toArrow()
             axes, cuts, bounds = balanced_cuts(matrix(self.sample, [*box, "_key"]), depth)
@@ -84,11 +94,11 @@ class Tiling:
 
         def fit(rows: pa.Table) -> pa.Table:
             enough = rows["_share"][0].as_py() * rows.num_rows
-            axes, cuts, bounds = balanced_cuts(matrix(rows, [*box, "_key"]), depth, enough)
+            axes, cuts, bounds = balanced_cuts(matrix(rows, [*BOX, "_key"]), depth, enough)
             tree = pa.table({"tile": rows["tile"][:1], "_axes": [axes], "_cuts": [cuts], "_bounds": [bounds]})
             return tree.filter([not np.isnan(cuts[1])])
 
-        narrow = sample.selectExpr("tile", *dict.fromkeys(box), f"{self.key} AS _key", f"{leaf_share} AS _share")
+        narrow = sample.selectExpr("tile", *open_ended(box), f"{self.key} AS _key", f"{leaf_share} AS _share")
         return self.each_tile(narrow, fit, _TREE)
 
     def _descend(self, rows: DataFrame, box: Box, depth: int, first_leaf: str) -> DataFrame:

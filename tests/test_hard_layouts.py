@@ -7,9 +7,10 @@ from unittest import mock
 import numpy as np
 import pytest
 
+from quadrille.functions.geometry import BOX
 from quadrille.operators import join, nearest, neighbourhoods, union
 from quadrille.operators.groups import GROUP, merged_groups
-from quadrille.plans.limits import TASK_ROWS
+from quadrille.plans.limits import TASK_ROWS, TILE_LEVELS
 from quadrille.plans.staging import stage
 from quadrille.plans.tiling import Tiling
 from tests import brute_force as brute
@@ -70,6 +71,18 @@ def test_long_boxes_overload_no_tile(limited, boxes, shapes, corners):
     assert merged_groups(given).select(*GROUP).distinct().count() == shapes
 
 
+def test_lower_tiers_cut_only_inside_their_tile(spark):
+    session, draw = spark.newSession(), random.Random(0).random
+    session.conf.set(TASK_ROWS, 12)
+    session.conf.set(TILE_LEVELS, 3)
+    starts = [(200 * draw(), 200 * draw()) for _ in range(300)]
+    boxes = pile(300) + [(x, y, x + 90 * draw(), y + 0.1) for x, y in starts]
+    given = stage(frame(session, boxes, BOXES))
+    placed = Tiling(given).place(given.frame, BOX)
+    assert placed.where("tile_xmin >= tile_xmax OR tile_ymin >= tile_ymax").isEmpty()
+    assert_same_rows(*(tuples(union.outline_corners(frame(s, boxes, BOXES)).drop("tile")) for s in (session, spark)))
+
+
 def test_nearest_box_in_a_mesh(limited):
     boxes, draw = strips(120) + turned(strips(120)), random.Random(0).uniform
     points = [(draw(1999, 2004), draw(1999, 2004)) for _ in range(100)]
