@@ -54,6 +54,11 @@ def _addressed(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return grams, row, cell, address.astype(np.min_scalar_type(address.max(initial=0)))
 
 
+def _ordered(address: np.ndarray, then: np.ndarray) -> np.ndarray:
+    order = np.argsort(then)
+    return order[np.argsort(address[order], kind="stable")]
+
+
 def _run_lengths(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal rows starts, and its length."""
     starts = np.flatnonzero(run_heads(*columns))
@@ -83,7 +88,7 @@ def _by_key(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[Co
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         grams, row, cell, address = _addressed(block)
-        order = np.lexsort((grams, address))
+        order = _ordered(address, grams)
         starts, counts = _run_lengths(address[order], grams[order])
         distinct = order[starts]
         starts, sizes = _run_lengths(address[distinct])
@@ -129,8 +134,8 @@ def _discounts() -> str:
 def _make_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Packets with the trigrams of their ``docs`` in a row, so many ``words`` for each."""
     for block in text_blocks(batches, _BLOCK_BYTES):
-        columns = _addressed(block)
-        order = np.argsort(columns[-1], kind="stable")
+        grams, row, cell, address = columns = _addressed(block)
+        order = _ordered(address, row.astype(np.int64) << ORDER * TOKEN_BITS | grams)
         grams, row, cell, address = (column[order] for column in columns)
         (first, sizes), (asking, words) = _run_lengths(address), _run_lengths(address, row)
         packet = np.searchsorted(first, asking, "right") - 1
@@ -169,7 +174,7 @@ def _answer_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _dealt(packets: DataFrame, groups: int, keys: list[str], *then: str) -> DataFrame:
     """The packets of each key in a row. A key is a task's worth of work, so few should share a partition."""
-    partitions = max(Limits(packets.sparkSession).cores, 2 * groups)
+    partitions = 2 * min(max(groups, 1), Limits(packets.sparkSession).partitions)
     return packets.repartition(partitions, *keys).sortWithinPartitions(*keys, *then)
 
 

@@ -14,6 +14,9 @@ import zstandard
 
 _WORTH_PACKING = 512
 _INTEGER, _TOKEN = np.dtype("<i8"), np.dtype("<u2")
+_TOKENS = _INTEGER.itemsize // _TOKEN.itemsize
+# N-grams come in sorted runs, so their tokens from this place up mostly ascend.
+_FIRST_ASCENDING = 2
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -29,20 +32,28 @@ def _restored(packed: bytes) -> np.ndarray:
 
 
 def _ranked(grams: np.ndarray) -> bytes:
-    """The 16-bit tokens listed by frequency, and the n-grams with each token's place in that list."""
-    counts = np.bincount(tokens := grams.view(_TOKEN))
-    listed = np.flatnonzero(counts)
-    listed = listed[np.argsort(-counts[listed], kind="stable")]
-    rank = np.zeros(len(counts), _TOKEN)
-    rank[listed] = np.arange(len(listed))
-    head = _squeezed(np.diff(listed, prepend=0) & 0xFFFF)
-    return len(head).to_bytes(4) + head + _squeezed(rank[tokens])
+    """For each place of the n-grams, the list of its 16-bit tokens and everyone's rank in it: the
+    frequent ones first, or where tokens ascend, in order and as steps from the rank before."""
+    lists, ranks = [], []
+    for place, tokens in enumerate(grams.view(_TOKEN).reshape(-1, _TOKENS).T):
+        counts = np.bincount(tokens)
+        listed, rank = np.flatnonzero(counts), np.zeros(len(counts), np.int32)
+        if place < _FIRST_ASCENDING:
+            listed = listed[np.argsort(-counts[listed], kind="stable")]
+        rank[listed] = np.arange(len(listed))
+        lists.append(np.diff(listed, prepend=0).astype(_TOKEN))
+        ranks.append(rank[tokens] if place < _FIRST_ASCENDING else np.diff(rank[tokens], prepend=0) % len(listed))
+    head = _squeezed(np.concatenate([list(map(len, lists)), *lists], dtype=_INTEGER))
+    return len(head).to_bytes(4) + head + _squeezed(np.stack(ranks, axis=1).astype(_TOKEN))
 
 
 def _unranked(packed: bytes) -> np.ndarray:
     head_end = 4 + int.from_bytes(packed[:4])
-    listed = np.cumsum(_restored(packed[4:head_end])).astype(_TOKEN)
-    return listed[_restored(packed[head_end:]).view(_TOKEN)].view(_INTEGER)
+    head, grams = _restored(packed[4:head_end]), _restored(packed[head_end:])
+    lists = np.split(head[_TOKENS:], np.cumsum(head[: _TOKENS - 1]))
+    for place, (steps, ranks) in enumerate(zip(lists, grams.view(_TOKEN).reshape(-1, _TOKENS).T)):
+        ranks[:] = np.cumsum(steps)[ranks if place < _FIRST_ASCENDING else np.cumsum(ranks) % len(steps)]
+    return grams
 
 
 class Codec(NamedTuple):
