@@ -12,7 +12,7 @@ from quadrille.plans.skew import attach, salted_join
 from quadrille.plans.staging import stage, stage_as_table
 
 _DOC = identity("lang")
-# Quantiles are read from a histogram of all losses, with this many bins per nat.
+# Losses are rounded to this many bins per nat, which bounds the memory of their exact quantiles.
 _BINS = 256
 
 
@@ -56,22 +56,12 @@ def _limits(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
     """Each ``language`` with its ``limit`` for the loss after grace. Copies of a text count once."""
     binned = f"ceil(greatest(loss - {double(thresholds.grace)} / words, 0) * {_BINS}) AS bin"
     texts = scored.where("loss IS NOT NULL").groupBy("language", "doc.digest", *exprs(binned))
-    histogram = (
-        texts.agg(*exprs("bool_or(is_trusted) AS is_trusted"))
-        .groupBy("language", "bin")
-        .agg(*exprs("count(*) AS corpus", "count_if(is_trusted) AS trusted"))
-    )
-    shares = (
-        f"try_divide(sum({name}) OVER (PARTITION BY language ORDER BY bin), sum({name}) OVER (PARTITION BY language))"
-        f" AS {name}_share"
-        for name in ("corpus", "trusted")
-    )
     corpus, trusted = (
-        f"min(bin) FILTER (WHERE {name}_share >= {double(share)}) / {_BINS}"
-        for name, share in (("corpus", thresholds.corpus_quantile), ("trusted", thresholds.trusted_quantile))
+        f"percentile_disc({double(share)}) WITHIN GROUP (ORDER BY IF({counts}, bin, NULL)) / {_BINS}"
+        for counts, share in (("true", thresholds.corpus_quantile), ("is_trusted", thresholds.trusted_quantile))
     )
     limit = f"IF({trusted} IS NULL, NULL, greatest({corpus}, {trusted}) + {double(math.log(thresholds.tolerance))})"
-    return histogram.selectExpr("language", "bin", *shares).groupBy("language").agg(*exprs(f"{limit} AS limit"))
+    return texts.agg(*exprs("bool_or(is_trusted) AS is_trusted")).groupBy("language").agg(*exprs(f"{limit} AS limit"))
 
 
 def _judged(docs: DataFrame, trusted: DataFrame, thresholds: Thresholds) -> DataFrame:
