@@ -10,7 +10,7 @@ from quadrille.functions.sql import double
 from quadrille.kernels import orientation
 
 
-def trusted_cross(a: Point, b: Point, p: Point) -> str:
+def _trusted_cross(a: Point, b: Point, p: Point) -> str:
     """SQL for ``geometry.cross`` where its sign and about ten digits are surely right, else null."""
     left, right = f"({b[0]} - {a[0]}) * ({p[1]} - {a[1]})", f"({b[1]} - {a[1]}) * ({p[0]} - {a[0]})"
     error = f"{double(orientation.TEN_DIGITS)} * (abs({left}) + abs({right})) + {double(orientation.UNDERFLOW)}"
@@ -27,6 +27,6 @@ def with_exact_cross(rows: DataFrame, name: str, a: Point, b: Point, p: Point) -
         return pa.array(orientation.cross(*(values.to_numpy() for values in coordinates)))
 
     coincide = " OR ".join(f"{u[0]} = {v[0]} AND {u[1]} = {v[1]}" for u, v in ((a, b), (a, p), (b, p)))
-    quick = rows.selectExpr("*", f"IF({coincide}, 0D, {trusted_cross(a, b, p)}) AS {name}")
+    quick = rows.selectExpr("*", f"IF({coincide}, 0D, {_trusted_cross(a, b, p)}) AS {name}")
     doubtful = quick.where(f"{name} IS NULL").withColumn(name, F.arrow_udf(cross, DoubleType())(*a, *b, *p))
     return quick.where(f"{name} IS NOT NULL").union(doubtful)

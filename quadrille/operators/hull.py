@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from quadrille.functions.exact import trusted_cross, with_exact_cross
+from quadrille.functions.exact import with_exact_cross
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.kernels.chains import convex_layers, lower_chains
@@ -56,11 +56,17 @@ def may_be_vertex(sample: DataFrame) -> str:
     angles = (2 * math.pi * n / _FILTER_DIRECTIONS for n in range(_FILTER_DIRECTIONS))
     heights = (f"x * {double(math.cos(angle) / 2)} + y * {double(math.sin(angle) / 2)}" for angle in angles)
     outermost = sample.agg(*exprs(*(f"max_by(struct(x, y), {height})" for height in heights))).first()
-    ring = list(dict.fromkeys(tuple(map(double, point)) for point in outermost if point))
-    if len(ring) < 3:
+    ring = list(dict.fromkeys(filter(None, outermost)))
+    size = max((abs(value) for point in ring for value in point), default=0)
+    if len(ring) < 3 or not 1e-100 < size < 1e100:
         return "true"
-    is_inside = " AND ".join(f"{trusted_cross(a, b, POINT)} > 0" for a, b in zip(ring, ring[1:] + ring[:1]))
-    return f"({is_inside}) IS NOT TRUE"
+    # Within the ring's own magnitude, a fixed margin covers all rounding.
+    tests = [f"greatest(abs(x), abs(y)) <= {double(size)}"]
+    for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1]):
+        u, v = ay - by, bx - ax
+        margin = 1e-12 * size * math.hypot(u, v) + 1e-300
+        tests.append(f"x * {double(u)} + y * {double(v)} > {double(u * ax + v * ay + margin)}")
+    return f"NOT ({' AND '.join(tests)})"
 
 
 def hull_candidates(points: DataFrame, keys: Sequence[str], layers: int = 1) -> DataFrame:
