@@ -88,7 +88,7 @@ def test_odd_pages_survive_the_round_trip(session, tmp_path):
         for (page_id, url, html), original in ((row, pages[row]) for row in rows)
     ]
     assert_same_rows(tuples(found), expected)
-    written = [row.package for row in packages_in(session, folder).collect()]
+    written = [row.package.removeprefix("file:") for row in packages_in(session, folder).collect()]
     assert len(written) > 3
     assert all(zipfile.ZipFile(path).testzip() is None for path in written)
     with pytest.raises(FileExistsError):
