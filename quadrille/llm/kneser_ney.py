@@ -46,6 +46,8 @@ _LOSS_SCALE = 1 << 20
 def _addressed(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The trigrams of a block of texts, their rows and cells, and a number for their model and cell."""
     grams, row = ngrams.trigrams(block["text"])
+    # Arrow would keep the words' memory, which the numpy steps that follow cannot use.
+    pa.default_memory_pool().release_unused()
     sides, context = numbers(block["side"]).astype(np.uint32), (grams >> TOKEN_BITS).astype(np.uint32)
     side = sides[row]
     cell = (context >> TOKEN_BITS) % side * side + context % VOCABULARY % side
