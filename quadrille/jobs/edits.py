@@ -24,7 +24,7 @@ from quadrille.sources.store import Table
 
 _ID = ["rect_id"]
 _BY_ID = [id_range("rect_id")]
-_VALID = f"(edit_kind <=> 'delete' OR edit_kind <=> 'put' AND {finite(*CORNERS)})"
+VALID_EDIT = f"(edit_kind <=> 'delete' OR edit_kind <=> 'put' AND {finite(*CORNERS)})"
 
 
 def _latest(edits: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class EditLog:
         """Take in a batch, and return the edit that now wins for each id with a valid one in it."""
 
         def keep_valid() -> Staged:
-            winners = stage(_latest(edits.where(_VALID)), partitions=self.latest.partitions_sql)
+            winners = stage(_latest(edits.where(VALID_EDIT)), partitions=self.latest.partitions_sql)
             if self.latest.exists:
                 known = attach(self.latest.read(winners.measures["partitions"]), _ids(winners), _ID, "semi")
                 winners = stage(_latest(known.unionByName(winners.frame)))
@@ -63,7 +63,7 @@ class EditLog:
             return winners
 
         def keep_invalid() -> None:
-            self.quarantine.upsert(edits.where(f"NOT {_VALID}").dropDuplicates(["edit_id"]), ["edit_id"])
+            self.quarantine.upsert(edits.where(f"NOT {VALID_EDIT}").dropDuplicates(["edit_id"]), ["edit_id"])
 
         return together(edits.sparkSession, keep_valid, keep_invalid)[0]
 

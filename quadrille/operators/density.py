@@ -37,6 +37,34 @@ def density_pyramid(points: DataFrame, sides: Sequence[int], member: str) -> Dat
     )
 
 
+def hotspots(points: DataFrame, side: int, day: str) -> DataFrame:
+    """Per square cell and ``day`` with points: their number, the occupied cells and the points
+    within one cell and one day, and the Getis-Ord Gi* statistic of these as ``z_score``.
+
+    The score is null if all cells hold equally many points, or all lie in the neighbourhood.
+    """
+    key = [f"floor({axis} / {side}) AS cell_{axis}" for axis in POINT]
+    cells = stage(
+        points.where(f"{day} IS NOT NULL").groupBy(*exprs(*key), day).count(),
+        total="coalesce(sum(count), 0)",
+        squares="coalesce(sum(cast(count AS decimal(18)) * count), 0)",
+    )
+    n, total = cells.rows, cells.measures["total"]
+    spread = double(math.sqrt(n * int(cells.measures["squares"]) - total**2))
+    excess = f"double(cast(near_points AS decimal(18)) * {n} - {total}L * near_cells)"
+    chance = f"{spread} * sqrt(near_cells * ({n}L - near_cells) / {max(n - 1, 1)})"
+    moved = "cell_x + step % 3 - 1 AS cell_x", "cell_y + step DIV 3 % 3 - 1 AS cell_y"
+    return (
+        cells.frame.selectExpr("*", "explode(sequence(0, 26)) AS step")
+        .selectExpr(*moved, f"date_add({day}, int(step DIV 9) - 1) AS {day}", "count", "step = 13 AS is_own")
+        .groupBy("cell_x", "cell_y", day)
+        .agg(*exprs("max(IF(is_own, count, NULL)) AS n_points", "int(count(*)) AS near_cells", "sum(count)"))
+        .withColumnRenamed("sum(count)", "near_points")
+        .where("n_points IS NOT NULL")
+        .selectExpr("*", f"try_divide({excess}, {chance}) AS z_score")
+    )
+
+
 def _counts(cells: DataFrame, side: str, *keys: str) -> DataFrame:
     """``n_points`` added up per square of a side, which ``x``, ``y`` name by its least corner."""
     corner = exprs(*(f"{floor_to(axis, side)} AS {axis}" for axis in POINT))

@@ -69,14 +69,15 @@ def footprints(points: DataFrame, keys: Sequence[str], square_side: float) -> Da
     )
 
 
-def _presences(points: DataFrame, windows: DataFrame, device: str, time: str, key: str) -> DataFrame:
-    """Each fix once per ``key`` that it lies in; ``fix_no`` rises by one along a device's track.
-
-    A device has one fix per time: its least location.
-    """
+def numbered_fixes(points: DataFrame, device: str, time: str) -> DataFrame:
+    """One fix per device and time, its least location; ``fix_no`` rises by one along a device's track."""
     fixes = points.groupBy(device, time).agg(*exprs("min(struct(x, y)) AS fix"))
-    track = numbered(fixes.select(device, time, "fix.*"), [device, time], "fix_no")
-    return points_per_key(track, windows, key).drop(*POINT)
+    return numbered(fixes.select(device, time, "fix.*"), [device, time], "fix_no")
+
+
+def _presences(points: DataFrame, windows: DataFrame, device: str, time: str, key: str) -> DataFrame:
+    """Each fix once per ``key`` that it lies in."""
+    return points_per_key(numbered_fixes(points, device, time), windows, key).drop(*POINT)
 
 
 def flows(points: DataFrame, areas: DataFrame, device: str, time: str, key: str) -> DataFrame:

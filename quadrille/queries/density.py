@@ -14,6 +14,12 @@ def density_pyramid(spark: SparkSession, folder: str) -> DataFrame:
     return cells.withColumnRenamed("n_members", "n_devices")
 
 
+def space_time_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per square of 100 m and day, scored by how much more they crowd there than chance explains."""
+    points = Dataset(spark, folder).points("seen_at").where("greatest(abs(x), abs(y)) <= 1e15D")
+    return density.hotspots(points.selectExpr("*", "date(seen_at) AS seen_day"), 100, "seen_day")
+
+
 def quadtree_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Squares that hold at most 256 points each, unless they are only a metre wide."""
     return density.quadtree_cells(Dataset(spark, folder).points(), capacity=256)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT, as_box, intersection
 from quadrille.jobs.districts import DailyCounts, DailySketches
-from quadrille.operators import join, tracks
+from quadrille.operators import join, tracks, traffic
 from quadrille.operators.range_query import QueryWindow, StoredPoints, store_by_location
 from quadrille.sources.dataset import Dataset
 
@@ -97,6 +97,13 @@ def district_flows(spark: SparkSession, folder: str) -> DataFrame:
     return tracks.flows(data.device_points("seen_at"), data.districts(), "device_id", "seen_at", "district")
 
 
+def track_window_crossings(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic through every window id along the devices' paths, passes that left no point included."""
+    data = Dataset(spark, folder)
+    legs = traffic.legs(data.device_points("seen_at"), "device_id", "seen_at", 1000, timedelta(minutes=5))
+    return traffic.window_traffic(legs, data.windows(), "device_id", "wid")
+
+
 def site_distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with all points within 50 metres."""
     data = Dataset(spark, folder)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import CORNERS, POINT
 from quadrille.jobs.edits import StoredGroups, StoredJoin, StoredRectangles
+from quadrille.jobs.history import points_as_of, write_history
 from quadrille.jobs.text_jobs import read_query_window
 from quadrille.plans.concurrency import together
 from quadrille.sources.dataset import Dataset
@@ -40,6 +41,13 @@ def union_groups_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return stored.sizes()
 
 
+def points_in_rects_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every point with the map features that held it as they stood when it was measured."""
+    data = Dataset(spark, folder)
+    history = write_history(data.table("geo_rects"), data.table("rect_edits"), data.new_path("history"))
+    return points_as_of(data.points("point_id", "seen_at"), history, "seen_at").drop(*POINT)
+
+
 def stream_range_query(spark: SparkSession, folder: str) -> DataFrame:
     """The points of arriving text files that fall in the query window."""
     data = Dataset(spark, folder)

@@ -220,3 +220,15 @@ def quadtree(points, capacity: int) -> list[tuple]:
     while not all(-radius <= value < radius for point in points for value in point):
         radius *= 2
     return cut(-radius, -radius, 2 * radius, points)
+
+
+def stretch_inside(a, b, box) -> tuple[Fraction, Fraction] | None:
+    """The shares of the way from a to b between which it runs strictly inside the box."""
+    enters, leaves = Fraction(0), Fraction(1)
+    for start, end, low, high in zip(a, b, box[:2], box[2:]):
+        if max(start, end) <= low or min(start, end) >= high:
+            return None
+        if start != end:
+            shares = [(Fraction(side) - Fraction(start)) / (Fraction(end) - Fraction(start)) for side in (low, high)]
+            enters, leaves = max(enters, min(shares)), min(leaves, max(shares))
+    return (enters, leaves) if enters < leaves else None

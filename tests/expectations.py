@@ -8,7 +8,7 @@ import inspect
 import math
 from collections import defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -168,6 +168,26 @@ class Computed:
     def quadtree_cells(self):
         return brute.quadtree(self.data.rows("SELECT x, y FROM points"), 256)
 
+    def track_window_crossings(self):
+        fixes = self.data.rows(
+            "SELECT device_id, seen_at, min([x, y]) FROM points "
+            "WHERE device_id IS NOT NULL AND seen_at IS NOT NULL GROUP BY ALL ORDER BY ALL"
+        )
+        windows, found = self.data.rows("FROM windows"), defaultdict(list)
+        for (device, left_at, a), (same, reached_at, b) in pairwise(fixes):
+            if device != same or a == b or (reached_at - left_at).total_seconds() > 300 or brute.distance(a, b) > 1000:
+                continue
+            met = defaultdict(list)
+            for wid, *box in windows:
+                if stretch := brute.stretch_inside(a, b, box):
+                    met[wid].append((*stretch, any(brute.stretch_inside(end, end, box) for end in (a, b))))
+            for wid, parts in met.items():
+                pieces = pairwise(sorted({share for part in parts for share in part[:2]}))
+                covered = sum(high - low for low, high in pieces if any(p[0] <= low and high <= p[1] for p in parts))
+                found[wid].append((device, not any(part[2] for part in parts), covered * brute.distance(a, b)))
+        totals = ((wid, *zip(*legs)) for wid, legs in found.items())
+        return [(wid, len(ids), len(set(ids)), sum(passes), sum(lengths)) for wid, ids, passes, lengths in totals]
+
 
 def assert_nearly_the_hull(ring: list[tuple], points: list[tuple], error: float) -> None:
     assert set(ring) <= set(points) and ring == brute.hull(ring) and bool(ring) == bool(points)
