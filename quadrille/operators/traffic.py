@@ -14,16 +14,16 @@ from quadrille.plans.staging import checkpoint
 _START, _END = CORNERS[:2], CORNERS[2:]
 
 
-def legs(points: DataFrame, device: str, time: str, longest: float, gap: timedelta) -> DataFrame:
-    """The segments ``x1, y1, x2, y2`` between a device's consecutive fixes at different locations,
-    each with a ``leg`` number and its ``length``, unless they exceed that length or gap in time."""
+def steps(points: DataFrame, device: str, time: str, longest: float, gap: timedelta) -> DataFrame:
+    """The segments ``x1, y1, x2, y2`` between a device's consecutive fixes, each with a ``leg``
+    number and its ``length``, unless they exceed that length or gap in time."""
     fixes = numbered_fixes(points, device, time)
     starts = fixes.selectExpr(device, "fix_no AS leg", f"{time} AS left_at", "x AS x1", "y AS y1")
     ends = fixes.selectExpr(device, "fix_no - 1 AS leg", f"{time} AS reached_at", "x AS x2", "y AS y2")
     return checkpoint(
         starts.join(ends, [device, "leg"])
-        .where(f"(x1 != x2 OR y1 != y2) AND reached_at - left_at <= {interval(gap)}")
-        .selectExpr(device, "leg", *CORNERS, f"{distance(_START, _END)} AS length")
+        .where(f"reached_at - left_at <= {interval(gap)}")
+        .selectExpr(device, "leg", "left_at", "reached_at", *CORNERS, f"{distance(_START, _END)} AS length")
         .where(f"length <= {double(longest)}")
     )
 
@@ -44,7 +44,7 @@ def _entering(segments: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def window_traffic(segments: DataFrame, windows: DataFrame, device: str, key: str) -> DataFrame:
-    """Per window ``key``: the ``legs`` that run strictly inside one of its windows, their devices,
+    """Per window ``key``: the ``steps`` that move strictly inside one of its windows, their devices,
     the passes among them with neither end inside, and their ``inside_length``, overlaps counted once."""
     (west, east), (south, north) = (
         [f"try_divide({side} - {start}, {end} - {start})" for side in OTHER_BOX[axis::2]]
@@ -52,7 +52,7 @@ def window_traffic(segments: DataFrame, windows: DataFrame, device: str, key: st
     )
     earlier = f"PARTITION BY {key}, leg ORDER BY enters ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        _entering(segments, windows.where(has_area()).select(key, *BOX).distinct())
+        _entering(segments.where("x1 != x2 OR y1 != y2"), windows.where(has_area()).select(key, *BOX).distinct())
         .selectExpr(
             *(key, device, "leg", "length"),
             f"greatest(0D, least({west}, {east}), least({south}, {north})) AS enters",

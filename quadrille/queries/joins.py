@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT, as_box, intersection
 from quadrille.jobs.districts import DailyCounts, DailySketches
-from quadrille.operators import join, tracks, traffic
+from quadrille.operators import join, tracks, traffic, trips
 from quadrille.operators.range_query import QueryWindow, StoredPoints, store_by_location
 from quadrille.sources.dataset import Dataset
+from quadrille.sources.sinks import replace_parquet
 
 STANDARD_WINDOWS = {
     "block": QueryWindow(-100, -100, 150, 100),
@@ -100,10 +101,17 @@ def district_flows(spark: SparkSession, folder: str) -> DataFrame:
 def track_window_crossings(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic through every window id along the devices' paths, passes that left no point included."""
     data = Dataset(spark, folder)
-    legs = traffic.legs(data.device_points("seen_at"), "device_id", "seen_at", 1000, timedelta(minutes=5))
+    legs = traffic.steps(data.device_points("seen_at"), "device_id", "seen_at", 1000, timedelta(minutes=5))
     return traffic.window_traffic(legs, data.windows(), "device_id", "wid")
 
 
+def device_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device's trips; each is also stored as a line that misses no fix by over 10 metres."""
+    data = Dataset(spark, folder)
+    found = trips.trips(data.device_points("seen_at"), "device_id", "seen_at", 1000, timedelta(minutes=5), error=10)
+    return replace_parquet(found, data.new_path("trips")).drop("line")
+
+
 def site_distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with all points within 50 metres."""
     data = Dataset(spark, folder)

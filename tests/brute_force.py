@@ -232,3 +232,17 @@ def stretch_inside(a, b, box) -> tuple[Fraction, Fraction] | None:
             shares = [(Fraction(side) - Fraction(start)) / (Fraction(end) - Fraction(start)) for side in (low, high)]
             enters, leaves = max(enters, min(shares)), min(leaves, max(shares))
     return (enters, leaves) if enters < leaves else None
+
+
+def stray(p, a, b) -> float:
+    """The distance from p to the segment a-b."""
+    dx, dy = b[0] - a[0], b[1] - a[1]
+    share = min(max(((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / (dx * dx + dy * dy or 1), 0), 1)
+    return math.hypot(p[0] - a[0] - share * dx, p[1] - a[1] - share * dy)
+
+
+def douglas_peucker_size(line, error: float) -> int:
+    worst, at = max(((stray(p, line[0], line[-1]), -n) for n, p in enumerate(line)))
+    if worst <= error:
+        return 2
+    return douglas_peucker_size(line[: 1 - at], error) + douglas_peucker_size(line[-at:], error) - 1

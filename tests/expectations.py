@@ -255,6 +255,26 @@ class Promised:
             assert 100 * (spacings < estimate).mean() <= pct + 1
             assert 100 * (spacings <= estimate).mean() >= pct - 1
 
+    def device_trips(self, rows):
+        fixes = self.data.rows(
+            "SELECT device_id, seen_at, min([x, y]) FROM points "
+            "WHERE device_id IS NOT NULL AND seen_at IS NOT NULL GROUP BY ALL ORDER BY ALL"
+        )
+        runs = [fixes[:1]]
+        for a, b in pairwise(fixes):
+            if a[0] != b[0] or (b[1] - a[1]).total_seconds() > 300 or brute.distance(a[2], b[2]) > 1000:
+                runs.append([])
+            runs[-1].append(b)
+        surplus = 0
+        for row, run in zip(sorted(rows), [run for run in runs if len(run) > 1], strict=True):
+            line, kept = [fix[2] for fix in run], row[5]
+            assert row[:4] == (*run[0][:2], run[-1][1], len(run))
+            assert row[4] == pytest.approx(sum(brute.distance(a, b) for a, b in pairwise(line)))
+            assert kept == sorted({1, *kept, len(run)})
+            assert all(brute.stray(p, line[a - 1], line[b - 1]) <= 10 for a, b in pairwise(kept) for p in line[a:b])
+            surplus += len(kept) - 1.1 * brute.douglas_peucker_size(line, 10)
+        assert surplus <= 0
+
     def kmeans_centres(self, rows):
         assert_good_centres(rows, self.data.rows("SELECT x, y FROM points"), 16)
 
