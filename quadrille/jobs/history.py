@@ -9,9 +9,11 @@ from quadrille.operators.join import join_points
 from quadrille.operators.validation import usable_boxes
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint
+from quadrille.plans.staging import checkpoint, stage
 from quadrille.sources.sinks import replace_parquet
 
+_MANY_PUTS = 64
+
 
 def write_history(rects: DataFrame, edits: DataFrame, folder: str) -> DataFrame:
     """Write and return ``<folder>/history``; invalid edits go to ``<folder>/invalid_edits``.
@@ -32,10 +34,42 @@ def write_history(rects: DataFrame, edits: DataFrame, folder: str) -> DataFrame:
     return replace_parquet(versions.select("rect_id", "edit_id", "valid_from", "valid_to", *BOX), f"{folder}/history")
 
 
+def _seconds(time: str) -> str:
+    return f"bigint(cast({time} - TIMESTAMP_NTZ '1970-01-01' AS INTERVAL SECOND))"
+
+
+def _slot(time: str) -> str:
+    """SQL for the stretch of 16 to the ``_level`` seconds that holds a time."""
+    return f"shiftright({_seconds(time)}, 4 * _level)"
+
+
+def version_candidates(points: DataFrame, history: DataFrame, time: str) -> DataFrame:
+    """The points in the versions that hold at about their ``time``, among them all that hold at it.
+
+    The versions of a much edited id are filed in one or two stretches of time as long as they
+    last, so that a point does not meet them all.
+    """
+    busy = stage(history.groupBy("rect_id").agg(*exprs("count(edit_id) AS _puts")).where(f"_puts > {_MANY_PUTS}"))
+    if not busy.rows:
+        return join_points(points, history)
+    level = f"int(ceil(log2({_seconds('valid_to')} - {_seconds('valid_from')} + 1) / 4))"
+    filed = attach(history, busy, ["rect_id"], "left")
+    filed = filed.selectExpr("* EXCEPT (_puts)", f"IF(_puts IS NULL, NULL, {level}) AS _level")
+    filed = stage(filed, levels="array_join(collect_set(string(_level)), ',')")
+    lasting = join_points(points, filed.frame.where("_level IS NULL").drop("_level"))
+    if not (levels := filed.measures["levels"]):
+        return lasting
+    slots = f"explode(sequence({_slot('valid_from')}, {_slot('valid_to')})) AS _slot"
+    brief = filed.frame.where("_level IS NOT NULL").selectExpr("*", slots)
+    asking = points.selectExpr("*", f"explode(array({levels})) AS _level")
+    met = join_points(asking.selectExpr("*", f"{_slot(time)} AS _slot"), brief, on=["_level", "_slot"])
+    return lasting.unionByName(met.drop("_level", "_slot"))
+
+
 def points_as_of(points: DataFrame, history: DataFrame, time: str) -> DataFrame:
     """Every point row once for each ``rect_id`` that it lay strictly inside at its ``time``, with
     the ``edit_id`` then in force."""
     rows = checkpoint(points.where(f"{time} IS NOT NULL").selectExpr("*", "monotonically_increasing_id() AS _row"))
     in_force = f"({time} < valid_from OR {time} >= valid_to) IS NOT TRUE"
-    matches = join_points(rows, history).where(in_force)
+    matches = version_candidates(rows, history, time).where(in_force)
     return matches.select(*rows.columns, "rect_id", "edit_id").distinct().drop("_row")

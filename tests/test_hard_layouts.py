@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
 from unittest import mock
 
 import numpy as np
 import pytest
 
 from quadrille.functions.geometry import BOX
+from quadrille.jobs.history import points_as_of, version_candidates
 from quadrille.operators import join, nearest, neighbourhoods, union
 from quadrille.operators.groups import GROUP, merged_groups
 from quadrille.plans.limits import TASK_ROWS, TILE_LEVELS
@@ -128,3 +131,18 @@ def test_sites_on_a_line_visit_few_tiles(limited, slope):
         tree = tuples(neighbourhoods.spanning_tree(frame(limited, sites, f"id long, {POINTS}"), "id"))
     assert_same_rows(tree, [(a[0], b[0], brute.distance(a[1:], b[1:])) for a, b in zip(sites, sites[1:])])
     assert sum(visits) < 20 * len(sites)
+
+
+def test_point_meets_few_versions_of_a_much_edited_box(session):
+    draw, start = random.Random(0), datetime(2024, 3, 9, 20)
+    pauses = [timedelta(seconds=draw.choice((0.25, 3, 16, 200, 5000))) for _ in range(1500)]
+    times = list(accumulate(pauses, initial=start))
+    spans = list(pairwise([None, *times, None]))
+    versions = [(7, n, *span, *box) for n, (span, box) in enumerate(zip(spans, pile(len(spans))))]
+    seen = [start - pauses[0], *times[::3], *(time + pause / 2 for time, pause in zip(times[::2], pauses[::2]))]
+    columns = f"rect_id long, edit_id long, valid_from timestamp_ntz, valid_to timestamp_ntz, {BOXES}"
+    history = frame(session, versions, columns)
+    points = frame(session, [(time, 50.0, 50.0) for time in seen], f"at timestamp_ntz, {POINTS}")
+    expected = [(time, sum(edited <= time for edited in times)) for time in seen]
+    assert_same_rows(tuples(points_as_of(points, history, "at").select("at", "edit_id")), expected)
+    assert version_candidates(points, history, "at").count() < 25 * len(seen)
