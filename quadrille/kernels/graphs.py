@@ -46,3 +46,29 @@ def stretches(
     while not np.array_equal(earlier := start[start], start):
         start, walked = earlier, walked + walked[start]
     return start, walked
+
+
+def _hops(links: list[list[int]], nodes: list[int], start: int) -> dict[int, int]:
+    """The steps from the start to each of the nodes that a path among them reaches, nearest first."""
+    allowed, hops, queue = set(nodes), {start: 0}, [start]
+    for node in queue:
+        for other in links[node]:
+            if other in allowed and other not in hops:
+                hops[other] = hops[node] + 1
+                queue.append(other)
+    return hops
+
+
+def even_pieces(links: list[list[int]], nodes: list[int], count: int) -> list[list[int]]:
+    """The nodes in ``count`` pieces of equal size with few links between them.
+
+    Each cut parts those nearer to one of two distant nodes from the rest; their order breaks ties.
+    """
+    if count < 2 or len(nodes) < 2:
+        return [nodes]
+    near = _hops(links, nodes, next(reversed(_hops(links, nodes, nodes[len(nodes) // 2]))))
+    far = _hops(links, nodes, next(reversed(near)))
+    ordered = sorted(nodes, key=lambda node: near.get(node, len(nodes)) - far.get(node, 0))
+    half = count // 2
+    cut = len(nodes) * half // count
+    return even_pieces(links, ordered[:cut], half) + even_pieces(links, ordered[cut:], count - half)

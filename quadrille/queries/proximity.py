@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import exprs
-from quadrille.operators import closest, nearest, neighbourhoods
+from quadrille.operators import closest, nearest, neighbourhoods, voronoi
 from quadrille.operators.join import points_per_key
 from quadrille.plans.staging import checkpoint
 from quadrille.sources.dataset import Dataset
+from quadrille.sources.sinks import replace_parquet
 
 _log = logging.getLogger(__name__)
 
@@ -77,6 +78,14 @@ def site_spanning_tree(spark: SparkSession, folder: str) -> DataFrame:
     return tree.toDF("site_a", "site_b", "dist")
 
 
+def site_voronoi_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of the ground nearest to each site, and the sites that it borders on. The cells
+    end 1000 metres beyond the outermost sites, and are also stored as rings."""
+    data = Dataset(spark, folder)
+    cells = voronoi.voronoi_cells(data.sites(), "site_id", margin=1000)
+    return replace_parquet(cells, data.new_path("voronoi_cells")).drop("ring")
+
+
 def approx_spacing_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Percentiles of the distance from a location to its nearest other one."""
     return neighbourhoods.spacing_percentiles(Dataset(spark, folder).points(), [5, 25, 50, 75, 95])

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.functions.geometry import POINT
+from quadrille.functions.geometry import BOX, POINT
 from quadrille.functions.sql import exprs
-from quadrille.operators import groups, outline, overlay, union
+from quadrille.operators import conflation, groups, outline, overlay, union
 from quadrille.operators.groups import GROUP
 from quadrille.operators.nearest import nearest_other_key
 from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint
 from quadrille.sources.dataset import Dataset
+from quadrille.sources.sinks import replace_parquet
 
 
 def union_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +100,11 @@ def union_group_nearest(spark: SparkSession, folder: str) -> DataFrame:
     """Every merged shape's closest other shape, and the distance between them."""
     shapes = groups.merged_groups(Dataset(spark, folder).rects(with_area=True))
     return nearest_other_key(union.dissolve(shapes, GROUP), GROUP).toDF(*GROUP, "near_x", "near_y", "dist")
+
+
+def rect_conflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which rectangle replaces which among repeated surveys of a feature; the kept ones are stored."""
+    data = Dataset(spark, folder)
+    features = checkpoint(conflation.conflate(data.rects("rect_id"), "rect_id", threshold=0.8))
+    replace_parquet(features.where("is_kept").select("rect_id", *BOX), data.new_path("kept_features"))
+    return features

@@ -1,7 +1,7 @@
 """Geometry done the slow and obvious way, with no code in common with the library."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
@@ -246,3 +246,57 @@ def douglas_peucker_size(line, error: float) -> int:
     if worst <= error:
         return 2
     return douglas_peucker_size(line[: 1 - at], error) + douglas_peucker_size(line[-at:], error) - 1
+
+
+def conflation(rows, threshold: float = 0.8) -> list[tuple]:
+    """For rows of an id and four bounds: each distinct one, if it is kept, by which id, and its count."""
+
+    def match(a, b) -> bool:
+        shared = max(min(a[2], b[2]) - max(a[0], b[0]), 0) * max(min(a[3], b[3]) - max(a[1], b[1]), 0)
+        covered = (a[2] - a[0]) * (a[3] - a[1]) + (b[2] - b[0]) * (b[3] - b[1]) - shared
+        return covered > 0 and shared / covered >= threshold
+
+    kept, result = [], []
+    for feature, count in sorted(Counter(rows).items()):
+        keeper = next((other for other in kept if match(feature[1:], other[1:])), feature)
+        if keeper is feature:
+            kept.append(feature)
+        result.append((*feature, keeper is feature, keeper[0], count))
+    return result
+
+
+def _nearest_part(box, site, others) -> list[tuple]:
+    """What is left of a box after cutting away all that is nearer to another site."""
+    ring = [(box[0], box[1]), (box[2], box[1]), (box[2], box[3]), (box[0], box[3])]
+    for other in others:
+        leads, cut = [_lead(corner, site, other) for corner in ring], []
+        for a, b, lead_a, lead_b in zip(ring, ring[1:] + ring[:1], leads, leads[1:] + leads[:1]):
+            if lead_a >= 0:
+                cut.append(a)
+            if min(lead_a, lead_b) < 0 < max(lead_a, lead_b):
+                cut.append(tuple(u + (v - u) * lead_a / (lead_a - lead_b) for u, v in zip(a, b)))
+        ring = cut
+    return ring
+
+
+def _lead(point, site, other) -> Fraction:
+    return sum((s - o) * (2 * p - s - o) for p, s, o in zip(point, site, other))
+
+
+def voronoi(sites, margin: int) -> list[tuple]:
+    """For rows of id, x and y: each location's least id, count, neighbours, area and perimeter."""
+    ids = defaultdict(list)
+    for number, x, y in sites:
+        ids[Fraction(x), Fraction(y)].append(number)
+    xs, ys, result = [x for x, _ in ids], [y for _, y in ids], []
+    for site, own in ids.items():
+        others = sorted(ids.keys() - {site}, key=lambda other: math.dist(site, other))
+        far = (10 * (max(map(abs, xs + ys)) + 1) * max(v.denominator for v in xs + ys)) ** 4
+        whole = _nearest_part((-far, -far, far, far), site, others)
+        others = [other for other in others if sum(_lead(corner, site, other) == 0 for corner in whole) > 1]
+        ring = _nearest_part((min(xs) - margin, min(ys) - margin, max(xs) + margin, max(ys) + margin), site, others)
+        edges = list(zip(ring, ring[1:] + ring[:1]))
+        size = float(sum(turn(site, a, b) for a, b in edges) / 2)
+        around = sum(math.hypot(a[0] - b[0], a[1] - b[1]) for a, b in edges)
+        result.append((min(own), len(own), sorted(min(ids[other]) for other in others), size, around))
+    return result

@@ -162,6 +162,12 @@ class Computed:
             ring = brute.hull(points)
             yield device, len(points), len(ring), brute.ring_area(ring), brute.farthest(ring)[2]
 
+    def rect_conflation(self):
+        return brute.conflation(self.data.rows("SELECT rect_id, xmin, ymin, xmax, ymax FROM solid_rects"))
+
+    def site_voronoi_cells(self):
+        return brute.voronoi(self.data.rows("SELECT site_id, x, y FROM places"), 1000)
+
     def site_spanning_tree(self):
         return brute.spanning_tree(self.data.rows("SELECT site_id, x, y FROM places"))
 
