@@ -7,6 +7,7 @@ phrase is found wherever its words stand in a row, whatever marks or line breaks
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 import ahocorasick
@@ -18,13 +19,15 @@ from quadrille.llm import license_expressions as expressions
 from quadrille.llm.batches import Columns, map_batches, numbers, text_blocks
 from quadrille.llm.corpus import TEXT
 
-# Wordings of common licence notices, and the label of the licence that each names.
-NOTICES = {
+# Wordings and addresses of common licence notices, and the label of the licence that each names.
+_WORDINGS = {
     "under the mit license": "mit",
     "mit license": "mit",
     "permission is hereby granted free of charge": "mit",
+    "opensource org licenses mit": "mit",
     "apache license version 2": "apache-2",
     "apache license 2": "apache-2",
+    "apache org licenses license 2": "apache-2",
     "redistribution and use in source and binary forms": "bsd",
     "bsd license": "bsd",
     "isc license": "isc",
@@ -33,24 +36,45 @@ NOTICES = {
     "gnu general public license": "gpl",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
+    "gnu org licenses gpl": "gpl",
     "gnu lesser general public license": "lgpl",
+    "gnu org licenses lgpl": "lgpl",
     "gnu affero general public license": "agpl",
+    "gnu org licenses agpl": "agpl",
     "gnu free documentation license": "gfdl",
+    "european union public license": "eupl",
+    "open database license": "odbl",
     "cc by 3 0": "cc-by",
     "cc by 4 0": "cc-by",
-    "cc by sa": "cc-by-sa",
-    "cc by nd": "cc-by-nd",
-    "cc by nc": "cc-by-nc",
-    "cc by nc sa": "cc-by-nc-sa",
-    "cc by nc nd": "cc-by-nc-nd",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "creative commons attribution noderivatives": "cc-by-nd",
-    "creative commons attribution noncommercial": "cc-by-nc",
     "cc0 1 0": "cc0",
+    "creativecommons org publicdomain zero": "cc0",
     "released into the public domain": "public-domain",
     "all rights reserved": "all-rights-reserved",
 }
+# The conditions that Creative Commons licences add to attribution, their spellings, and how they combine.
+_CC_CONDITIONS = {
+    "nc": ("noncommercial", "non commercial"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivative works", "no derivs"),
+    "sa": ("sharealike", "share alike"),
+}
+_CC_LICENSES = ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
+
+
+def _notices() -> Iterator[tuple[str, str]]:
+    """The wordings in both spellings, and each Creative Commons licence by address, name and code."""
+    for (phrase, label), spelling in product(_WORDINGS.items(), ("license", "licence")):
+        yield re.sub(r"\blicense\b", spelling, phrase), label
+    for codes in _CC_LICENSES:
+        label = "-".join(("cc-by", *codes))
+        yield " ".join(("creativecommons org licenses by", *codes)), label
+        for spelled in product(*map(_CC_CONDITIONS.get, codes)):
+            yield " ".join(("creative commons attribution", *spelled)), label
+        # A bare "cc by" also occurs in prose, so it needs its version.
+        if codes:
+            yield " ".join(("cc by", *codes)), label
+
+
+NOTICES = dict(_notices())
 TAG = "spdx license identifier"
 MALFORMED_TAG = "malformed-tag"
 

@@ -70,6 +70,21 @@ def test_statements_are_evaluated(spark):
     assert found == list(cases.values())
 
 
+def test_conditions_are_kept_however_a_licence_is_spelled_or_linked(spark):
+    cases = {
+        "Creative Commons Attribution-Non-Commercial 3.0": ("cc-by-nc", 0.8),
+        "Creative Commons Attribution-NoDerivs 3.0": ("cc-by-nd", 0.8),
+        "Creative Commons Attribution-Share Alike 3.0": ("cc-by-sa", 0.6),
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ("cc-by-nc-sa", 0.8),
+        '<a href="https://creativecommons.org/licenses/by-nc-nd/4.0/">': ("cc-by-nc-nd", 0.8),
+        "https://creativecommons.org/licenses/by/4.0/": ("cc-by", 0.2),
+        "See http://www.apache.org/licenses/LICENSE-2.0": ("apache-2", 0.2),
+        "The MIT Licence or the GNU General Public Licence": ("mit OR gpl", 0.2),
+        "I was put in cc by mistake.": (None, 0.0),
+    }
+    assert tuples(scan_licenses(documents(spark, cases)).select("expression", "restriction")) == list(cases.values())
+
+
 def test_mentions_equal_a_search_word_by_word(spark):
     draw = random.Random(0)
     scraps = [*NOTICES, TAG, "CC BY", "cc", "or", "É", "😀", "2", "(", "MIT"]
