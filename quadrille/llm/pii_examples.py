@@ -2,7 +2,8 @@
 
 Each example introduces a few made-up values with a cue, and mentions them again without one.
 Values of the same look are also introduced as things, or not at all, and those are not labelled.
-A tagger can thus learn only from context and consistency, not from a list of names.
+Nor are roles such as "Customer", which follow the same cues as names. A tagger can thus learn only
+from context and consistency, not from a list of names.
 """
 
 import random
@@ -31,6 +32,12 @@ _OTHER_CUES = {
     "phone": ("{}", "{}", "order {}", "ISBN {}", "part number {}"),
     "card": ("{}", "{}", "serial number {}", "tracking {}"),
 }
+# Common words that stand where a name would, and name nobody.
+ROLES = (
+    "Admin", "Administrator", "All", "Anonymous", "Applicant", "Client", "Colleague", "Colleagues", "Customer",
+    "Customers", "Editor", "Friends", "Madam", "Member", "Members", "President", "Reader", "Readers", "Sir",
+    "Sirs", "Staff", "Subscriber", "Support", "Team", "Unknown", "User", "Users",
+)
 # Values that are personal data by their form, whatever stands around them.
 _SELF_EVIDENT = ("{word}.##@{word}.example", "1##.##.#.1##", "+## (###) ###-####", "+# ### ### ####")
 _FORMS = {
@@ -40,6 +47,7 @@ _FORMS = {
 }
 _PASSAGE_WORDS = 40
 _CLUTTERED_SHARE = 0.1
+_ROLE_SHARE = 0.05
 
 
 class Example(NamedTuple):
@@ -79,6 +87,8 @@ class _Writer:
             (value, again), label = self._value(kind), kind if is_personal else None
             made.append((pick((_PERSONAL_CUES if is_personal else _OTHER_CUES)[kind]), value, label))
             made += [("{}", again(), label) for _ in range(pick((0, 0, 1, 2, 3)))]
+        if self._random.random() < _ROLE_SHARE:
+            made.append((pick(_PERSONAL_CUES["name"]), pick(ROLES), None))
         heading = " ".join(self._word().title() for _ in range(self._random.randint(3, 20)))
         return made + [("{}", pick((self._filled(pick(_SELF_EVIDENT)), heading)), None)] * pick((0, 1))
 

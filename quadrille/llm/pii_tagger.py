@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quadrille.llm.batches import hashes, numbers, split_words
-from quadrille.llm.pii_examples import Example
+from quadrille.llm.pii_examples import ROLES, Example
 from quadrille.llm.pii_patterns import KINDS, Span, pattern_spans
 from quadrille.llm.skip_chain import SkipChainField, Tokens
 
@@ -48,7 +48,8 @@ class _Passage:
         self.texts = texts
         distinct, self.number, self.row = split_words(pa.array(texts, pa.string()))
         core = pc.utf8_trim(distinct, _MARKS)
-        self.spellings = pc.utf8_lower(core), _shapes(distinct)
+        # Roles share one shape, so that a few examples teach the field about all of them.
+        self.spellings = pc.utf8_lower(core), pc.if_else(pc.is_in(core, pa.array(ROLES)), "role", _shapes(distinct))
         self._text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         codes = np.frombuffer(f" {' '.join(texts)} ".encode("ascii", "replace"), np.uint8)
         is_space = (codes == 32) | (codes - np.uint8(9) < 5)

@@ -87,6 +87,19 @@ def test_one_cue_labels_every_mention_in_its_own_document_only(spark, tagger):
     assert masked[2] == "Dear [NAME], we sent [NAME] parcel to Lisbon. Phone: [PHONE] or write to [EMAIL]"
 
 
+def test_roles_in_the_place_of_a_name_are_left_alone(tagger):
+    texts = [
+        "Dear Customer, your parcel has left. Customer service is open.",
+        "Dear Sir, we regret the delay.",
+        "Author: Unknown",
+        "It was written by Anonymous in spring.",
+        "Thank you, Mr. President, for coming.",
+        "Dear Team, please welcome Dr. Okonkwo today.",
+    ]
+    names = [text[span.start : span.end] for text, (_, added) in zip(texts, tagger.tag(texts)) for span in added]
+    assert names == ["Okonkwo"]
+
+
 def test_a_text_searched_in_pieces_gets_the_same_spans(tagger, monkeypatch):
     examples = planted_examples([prose(-n, 300) for n in range(1, 40)], 39, seed=2)
     text = f"{prose(0)} as Okonkwo said {' '.join(example.text for example in examples)} to Mrs. Okonkwo"
