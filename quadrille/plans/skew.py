@@ -1,10 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from quadrille.functions.sql import double, listed
 from quadrille.plans.limits import Limits
@@ -34,6 +34,15 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> Staged:
     )
 
 
+def _plain_values(fields: StructType, path: str = "") -> Iterator[str]:
+    """SQL for a row's single values at any depth. Maps and variants cannot be hashed, and lists may hold them."""
+    for field in fields:
+        if isinstance(field.dataType, StructType):
+            yield from _plain_values(field.dataType, f"{path}`{field.name}`.")
+        elif not isinstance(field.dataType, (ArrayType, MapType, VariantType)):
+            yield f"{path}`{field.name}`"
+
+
 def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Shuffle join in which every hot key of ``rows`` is spread over several tasks.
 
@@ -53,8 +62,8 @@ def salted_join(rows: DataFrame, partners: DataFrame, on: Sequence[str], how: st
 
     # The partition number separates exact copies, and unlike a random number it gives a row
     # the same salt when a lost task is run again.
-    content = [f"`{f.name}`" for f in rows.schema if not isinstance(f.dataType, (ArrayType, MapType))]
-    salt = f"IF(_salts IS NULL, 0, pmod(xxhash64(spark_partition_id(), {listed(content)}), _salts))"
+    content = listed(["spark_partition_id()", *_plain_values(rows.schema)])
+    salt = f"IF(_salts IS NULL, 0, pmod(xxhash64({content}), _salts))"
     repeated = with_salt(partners, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return with_salt(rows, salt).join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

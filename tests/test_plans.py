@@ -78,6 +78,13 @@ def test_hot_key_of_exact_copies_is_spread_over_tasks(cramped):
     assert len({task for key, _, task in joined if key == -1}) > 2
 
 
+def test_hot_rows_may_hold_maps_at_any_depth(cramped):
+    nested = "struct(id, map('a', id) AS tags, array(map('b', id)) AS history, parse_json('1') AS loose) AS row"
+    rows = cramped.range(0, 600, 1, 1).selectExpr("IF(id % 2 = 0, -1, id) AS key", nested)
+    joined = salted_join(rows, cramped.range(-1, 0).toDF("key"), ["key"])
+    assert sorted(tuples(joined.selectExpr("row.tags['a']"))) == [(n,) for n in range(0, 600, 2)]
+
+
 def test_tiles_stay_small_when_a_third_of_the_points_crowd(cramped):
     scale = "IF(id % 3 = 0, 1e-9D, 1e6D)"
     points = stage(cramped.range(6000).selectExpr(f"rand(1) * {scale} AS x", f"rand(2) * {scale} AS y"))
