@@ -1,14 +1,18 @@
 """Ready-made reports on a corpus folder. Each takes the session and the folder's path, and has
-one row for every document or page."""
+one row for every document, page or vector unless it says otherwise."""
 
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadrille.functions.sql import listed
 from quadrille.llm.archive_reader import read_packages, resolve_revisits
 from quadrille.llm.archive_writer import PAGE_ID_HEADER, write_packages
 from quadrille.llm.decontamination import rate_contamination
+from quadrille.llm.embedding_dedup import similar_vector_groups
+from quadrille.llm.hard_negatives import Mining, mine_hard_negatives
+from quadrille.llm.importance import Draw, Features, rate_importance
 from quadrille.llm.licenses import NOTICES, scan_licenses
 from quadrille.llm.mixing import WORD_COUNT, plan_mix
 from quadrille.llm.personal_data import find_personal_data, fit_tagger
@@ -132,3 +136,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     measured = Corpus(spark, folder).documents().selectExpr("doc_id", "source", f"{WORD_COUNT} AS size")
     plan = plan_mix(stage_as_table(measured).frame, SOURCE_WEIGHTS, share=1.0, max_repeats=3, size="size")
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the ranks of the tenth that is drawn."""
+    corpus, draw = Corpus(spark, folder), Draw(percent=10, min_words=20, seed=2024)
+    return rate_importance(corpus.documents(), corpus.benchmark(), draw, Features(1, 1, buckets=10_000))
+
+
+def negatives_of_every_hundredth(embeddings: DataFrame) -> DataFrame:
+    """Training triples: ten hard negatives for each of five positives of every hundredth vector."""
+    mining = Mining(positives=5, negatives=10, window=(30, 90), scale=256)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, mining)
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """``negatives_of_every_hundredth`` for the folder's embeddings."""
+    return negatives_of_every_hundredth(Corpus(spark, folder).embeddings())
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links of cosine 0.9 or more, the least id that they reach, and whether to keep it."""
+    return similar_vector_groups(Corpus(spark, folder).embeddings(), threshold=0.9, recall=0.99)

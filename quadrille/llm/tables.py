@@ -27,6 +27,10 @@ class Corpus:
         """Evaluation items, as ``item_id`` and ``text``, that training data must not hold."""
         return self._table("benchmark")
 
+    def embeddings(self) -> DataFrame:
+        """Rows of ``vec_id``, ``embedding`` and ``label``."""
+        return self._table("embeddings")
+
     def pages(self) -> DataFrame:
         """Raw web pages, as ``page_id``, ``url`` and ``html``."""
         return self._table("pages")

@@ -1,10 +1,15 @@
 """Plain Python versions of the corpus operators, for a few rows."""
 
+import hashlib
+import math
 import os
 import re
 import unicodedata
+import zlib
+from collections import Counter
 from itertools import combinations, cycle
 
+import numpy as np
 import sentencepiece
 import tokenizers
 from xxhash import xxh64_intdigest
@@ -114,3 +119,57 @@ def plain_spans(text: str) -> list[tuple]:
         for found in re.finditer(pattern, text)
         if holds(found[0])
     ]
+
+
+def plain_importance(rows, target: list[str | None], draw, features) -> list[tuple]:
+    def buckets(text: str | None) -> list[int]:
+        words, lengths = notice_words(text), range(features.shortest, features.longest + 1)
+        grams = (" ".join(words[n : n + length]) for length in lengths for n in range(len(words) - length + 1))
+        return [zlib.crc32(gram.encode()) % features.buckets for gram in grams]
+
+    docs = [buckets(text) for _, text, *_ in rows]
+    s, t = Counter(b for own in docs for b in own), Counter(b for text in target for b in buckets(text))
+    all_s, all_t = s.total() + features.buckets, t.total() + features.buckets
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in s}
+    scored = []
+    for (doc_id, *_), own in zip(rows, docs):
+        h = int(hashlib.sha256(f"{draw.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight, noise = sum(gains[b] for b in own), math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+        scored.append([doc_id, len(own), weight, weight + noise, None])
+    able = [row for row, (_, text, *_) in zip(scored, rows) if len(notice_words(text)) >= draw.min_words]
+    able.sort(key=lambda row: (-row[3], row[0] is None, row[0] or 0))
+    for rank, row in enumerate(able[: draw.percent * len(able) // 100], 1):
+        row[4] = rank
+    return list(map(tuple, scored))
+
+
+def plain_triples(rows, anchor_every: int, mining) -> list[tuple]:
+    usable = [
+        (vec_id, label, [math.floor(mining.scale * x) for x in vector])
+        for vec_id, vector, label in rows
+        if None not in (vec_id, vector, label) and all(x is not None and math.isfinite(x) for x in vector)
+    ]
+    usable, (low, high), triples = [row for row in usable if sum(x * x for x in row[2]) < 2**63], mining.window, []
+    for anchor, own_label, own in (row for row in usable if row[0] % anchor_every == 0):
+        ranked = sorted((-sum(map(int.__mul__, own, v)), vec_id, label == own_label) for vec_id, label, v in usable)
+        for cost, positive in [(c, n) for c, n, agrees in ranked if agrees and n != anchor][: mining.positives]:
+            window = [(n, -c) for c, n, agrees in ranked if not agrees and low * cost >= 100 * c >= high * cost]
+            for rank, (negative, score) in enumerate(window[: mining.negatives], 1):
+                triples.append((anchor, positive, rank, negative, -cost, score))
+    return triples
+
+
+def plain_vector_groups(rows, threshold: float = 0.9) -> list[tuple]:
+    units = np.zeros((len(rows), max(len(row[1] or ()) for row in rows)))
+    for unit, (_, vector, *_) in zip(units, rows):
+        if vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector):
+            unit[: len(vector)] = np.array(vector) / math.hypot(*vector)
+    linked = (units @ units.T >= threshold) & ~np.eye(len(rows), dtype=bool)
+    group = np.arange(len(rows))
+    for a, b in zip(*np.nonzero(linked)):
+        group[group == group[b]] = group[a]
+    least = {}
+    for row, own in zip(rows, group):
+        if row[0] is not None:
+            least[own] = min(least.get(own, row[0]), row[0])
+    return [(row[0], n, least.get(own), row[0] == least.get(own)) for row, n, own in zip(rows, linked.sum(axis=1), group)]

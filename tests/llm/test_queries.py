@@ -12,12 +12,13 @@ import pytest
 
 import corpus_pipeline
 from quadrille.llm import queries
+from quadrille.llm.importance import Draw, Features
 from quadrille.llm.licenses import NOTICES
 from quadrille.llm.sketches import sketch_documents
 from quadrille.llm.tables import Corpus
 from quadrille.plans.staging import stage_as_table
 from tests.llm import brute_force as brute
-from tests.llm.texts import DOCS, odd_rows, prose, with_clashing_columns
+from tests.llm.texts import DOCS, VECTORS, odd_rows, prose, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, frame, shared_dataset, tuples
 
 
@@ -30,6 +31,12 @@ def table(folder: str, name: str) -> list[tuple]:
     return tuples(pq.read_table(f"{folder}/{name}.parquet"))
 
 
+def by_plain_sql(folder: str, name: str, view: str) -> list[tuple]:
+    database = duckdb.connect()
+    database.execute(f"CREATE VIEW {view} AS FROM '{folder}/{view}.parquet'").fetchall()
+    return database.execute(queries.plain_sql(name)).fetchall()
+
+
 def leaked_ids(folder: str) -> set[int]:
     def spaced(text: str) -> str:
         return f" {' '.join(brute.item_words(text))} "
@@ -83,11 +90,19 @@ def test_archive_round_trip(spark, folder):
     assert_same_rows(tuples(queries.archive_round_trip(spark, folder)), expected)
 
 
+def test_archive_round_trip_of_equal_payloads(spark, tmp_path):
+    pages = [(1, "a", "<p>é</p>"), (5, "b", "<p>é</p>"), (3, None, "<p>é</p>"), (2, "c", None), (4, "d", ""), (6, "e", "x")]
+    pq.write_table(arrow_table(pages, "page_id bigint, url string, html string"), tmp_path / "pages.parquet")
+    expected = []
+    for (page_id, _, html), response in zip(pages, (5, None, 5, 4, None, None)):
+        digest = base64.b32encode(hashlib.sha1(data := (html or "").encode()).digest()).decode()
+        expected.append((page_id, len(data), digest, "revisit" if response else "response", response))
+    assert_same_rows(tuples(queries.archive_round_trip(spark, str(tmp_path))), expected)
+
+
 def test_balanced_shards(spark, folder):
-    database = duckdb.connect()
-    database.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'").fetchall()
     checksums = {doc_id: zlib.crc32(text.encode()) for doc_id, text, *_ in table(folder, "documents")}
-    plain = database.execute(queries.plain_sql("balanced_shards")).fetchall()
+    plain = by_plain_sql(folder, "balanced_shards", "documents")
     expected = [(doc_id, size, checksums[doc_id], "bytes", shard, slot, None) for doc_id, size, shard, slot in plain]
     assert_same_rows(tuples(queries.balanced_shards(spark, folder)), expected)
 
@@ -118,6 +133,27 @@ def test_source_mix(spark, folder):
     assert all(abs(taken[source] - target) <= 0.25 * target for source, target in targets.items())
 
 
+def test_importance_sample(spark, folder):
+    target = [text for _, text in table(folder, "benchmark")]
+    expected = brute.plain_importance(table(folder, "documents"), target, Draw(10, 20, 2024), Features(1, 1, 10_000))
+    assert_same_rows(tuples(queries.importance_sample(spark, folder)), expected)
+
+
+def test_hard_negatives(spark, folder):
+    expected = by_plain_sql(folder, "hard_negatives", "embeddings")
+    assert len(expected) > 100
+    assert_same_rows(tuples(queries.hard_negatives(spark, folder)), expected)
+
+
+def test_embedding_groups(spark, folder, tmp_path):
+    rows = table(folder, "embeddings")
+    blends = [(-n, [3 * x + y for x, y in zip(rows[n // 3][1], rows[-n][1])], None) for n in range(1, 90, 2)]
+    pq.write_table(arrow_table([*rows, *blends, (900, None, 1)], VECTORS), tmp_path / "embeddings.parquet")
+    expected = by_plain_sql(str(tmp_path), "embedding_groups", "embeddings")
+    assert sum(not kept for *_, kept in expected) == len(blends)
+    assert_same_rows(tuples(queries.embedding_groups(spark, str(tmp_path))), expected)
+
+
 def test_sketches_and_mixing_run_no_python(spark, folder):
     for result in (sketch_documents(Corpus(spark, folder).documents()), queries.source_mix(spark, folder)):
         assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())

@@ -5,6 +5,7 @@ import random
 from tests.support import frame
 
 DOCS = "doc_id bigint, text string, lang string, source string"
+VECTORS = "vec_id bigint, embedding array<double>, label int"
 
 _SYLLABLES = {"en": "th er on an re he in ed nd ha at es".split(), "fi": "ka ko la li mi ne pu sa ta tu va yy".split()}
 
