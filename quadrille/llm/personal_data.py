@@ -55,9 +55,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, masked: bool = False) ->
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Emails, IPv4 addresses,
     card numbers and international phone numbers are always found ``by_pattern``, and spans of
-    different kinds may overlap. The field adds names, user names and numbers that only their
-    context gives away, with their other mentions in the document. Spans are ordered by start, then
-    by kind as in ``KINDS``. A null or empty text has none. Nothing is shuffled.
+    different kinds may overlap. The field adds names, user names, secret keys and numbers that only
+    their context gives away, with their other mentions in the document. Spans are ordered by start,
+    then by kind as in ``KINDS``. A null or empty text has none, and a text of any length is tagged
+    in the same way, with mentions linked from end to end. Nothing is shuffled.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

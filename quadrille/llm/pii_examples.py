@@ -2,8 +2,8 @@
 
 Each example introduces a few made-up values with a cue, and mentions them again without one.
 Values of the same look are also introduced as things, or not at all, and those are not labelled.
-Nor are roles such as "Customer", which follow the same cues as names. A tagger can thus learn only
-from context and consistency, not from a list of names.
+Nor are roles such as "Customer", which follow the same cues as names. Some people come without any
+cue, and are given away by a common first name before their surname or by their email address.
 """
 
 import random
@@ -14,16 +14,24 @@ from typing import NamedTuple
 
 from quadrille.llm.pii_patterns import Span, pattern_spans
 
+# How the names of secrets end, and how a value is assigned to them.
+SECRET_NAMES = ("token", "secret", "password", "passwd", "key")
+_LINKS = (' = "{}"', " = '{}'", " = {}", ": {}", ': "{}"', "={}", '="{}"')
 # Ways in which English, German, French and Spanish introduce personal data.
 _PERSONAL_CUES = {
     "name": (
         "Mr. {}", "Mrs. {}", "Ms. {}", "Dr. {}", "Prof. {}", "Mr {}", "Dear {},", "my name is {}", "Name: {}",
         "Author: {}", "written by {}", "signed by {}", "Sincerely, {}", "Regards, {}", "Herr {}", "Frau {}",
         "ich heiße {}", "Monsieur {}", "Madame {}", "je m'appelle {}", "Señor {}", "Señora {}", "me llamo {}",
+        "contact {}", "Patient {}", "patient {}", "Attn: {}", "colleague {}", "Thanks, {}", "Hello {},", "Hi {},",
     ),
     "user": ("username {}", "Username: {}", "login: {}", "Benutzername: {}", "pseudo: {}", "usuario: {}", *["@{}"] * 3),
     "phone": ("Phone: {}", "Tel. {}", "call {}", "mobile {}", "Telefon: {}", "téléphone {}", "teléfono {}"),
     "card": ("card number {}", "credit card {}", "Visa {}", "Kreditkarte {}", "carte bancaire {}", "tarjeta {}"),
+    "secret": (
+        *(name + link for ending in SECRET_NAMES for name in (ending, f"API_{ending.upper()}") for link in _LINKS),
+        *["Bearer {}", "Authorization: {}", "Passwort: {}", "contraseña: {}"] * 5,
+    ),
 }
 # Ways in which values of the same look are no personal data.
 _OTHER_CUES = {
@@ -31,13 +39,36 @@ _OTHER_CUES = {
     "user": ("{}", "{}", "file {}", "variable: {}", "#{}"),
     "phone": ("{}", "{}", "order {}", "ISBN {}", "part number {}"),
     "card": ("{}", "{}", "serial number {}", "tracking {}"),
+    "secret": tuple(key + link for key in ("commit", "sha256", "checksum", "id") for link in _LINKS) + ("{}",) * 14,
 }
+# Things that are named after people.
+NAMESAKES = """
+    Airport Avenue Bridge Church College Company Foundation Hall Hospital Hotel Inc Institute Library Ltd Museum Prize
+    Road School Square Station Street Theatre University
+""".split()
+# Common first names in English, German, French, Spanish and beyond.
+GIVEN_NAMES = """
+    Adam Ahmed Aisha Alan Albert Alejandro Alex Alexander Ali Alice Amanda Amy Ana Andrea Andreas Andrew Angela Anna
+    Anthony Antonio Barbara Benjamin Brian Camille Carlos Carmen Carol Caroline Catherine Charles Charlotte Chloe
+    Chris Christian Christine Christopher Claire Claudia Daniel David Deborah Diana Diego Dmitri Edward Elena
+    Elizabeth Emily Emma Eric Eva Fatima Felix Fernando Francisco François Frank Gabriel George Giovanni Hannah Hans
+    Harry Hassan Helen Henry Hiroshi Ibrahim Isabel Isabelle Ivan Jack Jacob Jacques James Jane Jason Javier Jean
+    Jennifer Jessica Johannes John Jonathan Jorge José Joseph Joshua Juan Julia Julie Jürgen Karen Karl Kate Kevin
+    Klaus Laura Linda Lisa Louis Lucas Lucía Lucy Luis Lukas Manuel Marco Margaret Maria María Marie Mark Marta
+    Martin Mary Matthew Melissa Michael Michel Michelle Miguel Mohammed Monika Nancy Natalia Nathalie Nicholas
+    Nicolas Nicole Olga Oliver Olivia Omar Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Priya Rachel Rahul
+    Rebecca Richard Robert Ryan Sabine Samuel Sandra Sara Sarah Scott Simon Sofia Sophie Stefan Stephanie Stephen
+    Steven Susan Thomas Timothy Ursula Victor Wei William Wolfgang Yuki
+""".split()
+# Common endings of surnames.
+_SURNAME_ENDINGS = "son sen ez ski ska ova vic mann berg ley ard ini elli oto ura escu ian oux".split()
 # Common words that stand where a name would, and name nobody.
-ROLES = (
-    "Admin", "Administrator", "All", "Anonymous", "Applicant", "Client", "Colleague", "Colleagues", "Customer",
-    "Customers", "Editor", "Friends", "Madam", "Member", "Members", "President", "Reader", "Readers", "Sir",
-    "Sirs", "Staff", "Subscriber", "Support", "Team", "Unknown", "User", "Users",
-)
+ROLES = """
+    Admin Administrator All Anonymous Applicant Board Client Colleague Colleagues Committee Customer Customers
+    Department Director Editor Everyone Friends Guests Hiring Madam Manager Member Members Officer Parents Partners
+    President Reader Readers Sales Secretary Service Shareholders Sir Sirs Staff Students Subscriber Support Team
+    Unknown Us User Users World
+""".split()
 # Values that are personal data by their form, whatever stands around them.
 _SELF_EVIDENT = ("{word}.##@{word}.example", "1##.##.#.1##", "+## (###) ###-####", "+# ### ### ####")
 _FORMS = {
@@ -47,7 +78,12 @@ _FORMS = {
 }
 _PASSAGE_WORDS = 40
 _CLUTTERED_SHARE = 0.1
-_ROLE_SHARE = 0.05
+_ROLE_SHARE = 0.1
+_UNCUED_SHARE = 0.4
+# The alphabets and prefixes of keys and digests.
+_KEY_LETTERS = ("0123456789abcdef", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits)
+_KEY_PREFIXES = ("", "", "", "sk-", "key_")
+_MAY_BE_KEY = re.compile(r"(?=[A-Za-z]{0,15}[0-9])[A-Za-z0-9]{16}")
 
 
 class Example(NamedTuple):
@@ -70,25 +106,58 @@ class _Writer:
     def _filled(self, form: str) -> str:
         return re.sub("#", lambda _: str(self._random.randrange(10)), form.format(word=f"{self._word()}a"))
 
-    def _value(self, kind: str) -> tuple[str, Callable[[], str]]:
+    def _name(self, length: int, is_personal: bool) -> list[str]:
+        pick = self._random.choice
+        endings = [pick("nrslaoethg") for _ in range(length)]
+        if self._random.random() < (0.4 if is_personal else 0.05):
+            endings[-1] = pick(_SURNAME_ENDINGS)
+        return [f"{self._word()}{ending}".title() for ending in endings]
+
+    def _mention(self, parts: list[str]) -> str:
+        return self._random.choice([*parts * 4, " ".join(parts), parts[-1].upper(), f"{parts[-1]}'s"])
+
+    def _value(self, kind: str, is_personal: bool) -> tuple[str, Callable[[], str]]:
         """A value, and the way it is mentioned again."""
         pick = self._random.choice
         if kind == "name":
-            parts = [f"{self._word()}{pick('nrsl')}".title() for _ in range(pick((1, 2, 2)))]
-            return " ".join(parts), lambda: pick([*parts * 4, " ".join(parts), parts[-1].upper(), f"{parts[-1]}'s"])
-        value = self._filled(pick(_FORMS[kind]))
+            parts = self._name(pick((1, 2, 2)), is_personal)
+            if is_personal and self._random.random() < _UNCUED_SHARE / 2:
+                parts[0] = pick(GIVEN_NAMES)
+            return " ".join(parts), lambda: self._mention(parts)
+        if kind == "secret":
+            value = pick(_KEY_PREFIXES) + "".join(self._random.choices(pick(_KEY_LETTERS), k=pick((20, 32, 40, 64))))
+        else:
+            value = self._filled(pick(_FORMS[kind]))
         return value, lambda: value
 
+    def _uncued(self) -> list[tuple[str, str, str | None]]:
+        """Somebody known by a first name or a mailbox, or else something that only sounds like them."""
+        pick, parts = self._random.choice, self._name(2, is_personal=True)
+        way, made = pick(("given", "given", "given", "mailbox", "namesake", "lone")), []
+        if way == "mailbox":
+            parts = [part.translate(str.maketrans("éö", "eo")) for part in parts]
+            made.append(("{}", f"{pick((parts[0], parts[0][0]))}.{parts[1]}@mail.example".lower(), None))
+        else:
+            parts[0] = pick(GIVEN_NAMES)
+        if way == "lone":
+            return [("{}", parts[0], None)]
+        if way == "namesake":
+            return [("{}", " ".join([*parts[: pick((1, 2))], pick(NAMESAKES)]), None)]
+        mentions = [" ".join(parts), *(self._mention(parts[1:]) for _ in range(pick((0, 0, 1, 2))))]
+        return made + [("{}", mention, "name") for mention in mentions]
+
     def _insertions(self) -> list[tuple[str, str, str | None]]:
         """Cues, the values that they introduce, and the kinds of those that are personal."""
         pick, made = self._random.choice, []
         for _ in range(pick((1, 2, 2))):
-            kind, is_personal = pick(("name", "name", "name", "name", "user", "phone", "card")), pick((True, False))
-            (value, again), label = self._value(kind), kind if is_personal else None
+            kind, is_personal = pick((*["name"] * 4, "user", "phone", "card", "secret")), pick((True, False))
+            (value, again), label = self._value(kind, is_personal), kind if is_personal else None
             made.append((pick((_PERSONAL_CUES if is_personal else _OTHER_CUES)[kind]), value, label))
             made += [("{}", again(), label) for _ in range(pick((0, 0, 1, 2, 3)))]
         if self._random.random() < _ROLE_SHARE:
-            made.append((pick(_PERSONAL_CUES["name"]), pick(ROLES), None))
+            made.append((pick(_PERSONAL_CUES["name"]), " ".join(self._random.sample(ROLES, pick((1, 1, 2)))), None))
+        if self._random.random() < _UNCUED_SHARE:
+            made += self._uncued()
         heading = " ".join(self._word().title() for _ in range(self._random.randint(3, 20)))
         return made + [("{}", pick((self._filled(pick(_SELF_EVIDENT)), heading)), None)] * pick((0, 1))
 
@@ -106,7 +175,8 @@ class _Writer:
         return " ".join([styled] * self._random.choice((1,) * 7 + (6,)))
 
     def example(self, passage: str) -> Example:
-        words = passage.split() or self._prose()
+        # Nobody has labelled the corpus's own keys, so they must not pass for harmless.
+        words = [word for word in passage.split() if not _MAY_BE_KEY.search(word)] or self._prose()
         if self._random.random() < _CLUTTERED_SHARE:
             words = map(self._cluttered, words)
         pieces = [("{}", word, None) for word in words]

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*PATTERN_KINDS, "name", "user")
+KINDS = (*PATTERN_KINDS, "name", "user", "secret")
 
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -4,28 +4,37 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from quadrille.kernels.columns import run_heads
 from quadrille.llm.batches import hashes, numbers, split_words
-from quadrille.llm.pii_examples import ROLES, Example
+from quadrille.llm.pii_examples import GIVEN_NAMES, NAMESAKES, ROLES, SECRET_NAMES, Example
 from quadrille.llm.pii_patterns import KINDS, Span, pattern_spans
 from quadrille.llm.skip_chain import SkipChainField, Tokens
 
 _MARKS = string.punctuation + "«»‘’“”„¡¿…"
 # A value runs from word to word, and ends where a mark before a space ends a phrase.
 _VALUE = re.compile(r"(?:\((?=\w+\) \w))?\w++(?:(?:(?![,.;:!?]\s)\W)++\w++)*")
+# A key is a long run of letters and digits, perhaps in one token with the name that it is assigned to.
+_KEY = re.compile(r"""(?<![\w+/-])[\w+/-]{16,}+(?!["']?[:=]["']?\w)=*""")
+# A user name never runs on into the next token.
+_VALUES = {"secret": _KEY, "user": re.compile(r"\w++(?:[.-]\w++)*")}
+_ASSIGNED = r"""["']?[:=].*"""
 _LABELS = len(KINDS) + 1
-# A token sees the attributes of the tokens at these distances.
-_WINDOW = (-2, -1, 0, 1, 2)
+# A token sees the attributes of the tokens up to this distance.
+_REACH = 2
+_LONGEST_RUN = 4
+_FULL_NAME = 2 * _LONGEST_RUN + 1
 _FEWEST_SEEN = 5
 _EXAMPLES_PER_STEP = 50
-# A longer text is searched in pieces, and so many characters around a token decide its label.
-_PIECE_CHARS = 1 << 20
-_CONTEXT_CHARS = 200
+# Tokens are searched in pieces of so many. Messages along the chain die out well within the overlap.
+_PIECE_TOKENS = 1 << 15
+_OVERLAP_TOKENS = 16
 
 
 def _shapes(words: pa.Array) -> pa.Array:
@@ -41,6 +50,27 @@ def _shapes(words: pa.Array) -> pa.Array:
     return pa.array(codes[~continues].tobytes().decode("utf-32-le").split(" ")[: len(words)], pa.string())
 
 
+def _spellings(words: pa.Array, core: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Each word in lower case, its shape, and for a capitalised one its ending.
+
+    Roles, namesakes and keys each share a shape, common first names an ending, and the names of
+    secrets a word, so that a few examples teach the field about all of them. A key in one token
+    with its name is known by that name.
+    """
+    is_key = numbers(pc.binary_length(core)) >= 16
+    for pattern in (r"[\w+/-]{16}", "[0-9][A-Za-z]", "[A-Za-z][0-9]"):
+        is_key[is_key] = numbers(pc.match_substring_regex(core.filter(is_key), pattern))
+    lower = pc.utf8_lower(core)
+    lower = pc.replace_with_mask(lower, is_key, pc.replace_substring_regex(lower.filter(is_key), _ASSIGNED, ""))
+    names_secret = reduce(pc.or_, (pc.ends_with(lower, ending) for ending in SECRET_NAMES))
+    shapes = pc.if_else(is_key, "key", _shapes(words))
+    for shape, members in (("role", ROLES), ("namesake", NAMESAKES)):
+        shapes = pc.if_else(pc.is_in(core, pa.array(members)), shape, shapes)
+    endings = pc.if_else(pc.utf8_is_title(core), pc.utf8_slice_codeunits(core, -3), "")
+    endings = pc.if_else(pc.is_in(core, pa.array(GIVEN_NAMES)), "given", endings)
+    return pc.if_else(names_secret, SECRET_NAMES[0], lower), shapes, endings
+
+
 class _Passage:
     """Several texts cut into tokens at white space, and what is known of each token."""
 
@@ -48,8 +78,7 @@ class _Passage:
         self.texts = texts
         distinct, self.number, self.row = split_words(pa.array(texts, pa.string()))
         core = pc.utf8_trim(distinct, _MARKS)
-        # Roles share one shape, so that a few examples teach the field about all of them.
-        self.spellings = pc.utf8_lower(core), pc.if_else(pc.is_in(core, pa.array(ROLES)), "role", _shapes(distinct))
+        self.spellings = _spellings(distinct, core)
         self._text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         codes = np.frombuffer(f" {' '.join(texts)} ".encode("ascii", "replace"), np.uint8)
         is_space = (codes == 32) | (codes - np.uint8(9) < 5)
@@ -57,6 +86,38 @@ class _Passage:
         self.patterns = [pattern_spans(text) for text in texts]
         self.pattern_labels = self.labels(self.patterns)
         self.word = self._similar(core)[self.number]
+        self.word[self.word >= 0] += self.row[self.word >= 0]
+        self.runs, self.in_mailbox = self._runs(distinct, core), self._in_mailbox()
+
+    def _runs(self, distinct: pa.Array, core: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens in short runs of capitalised words or of digit groups, which a mark ends; where
+        their runs start; and for all tokens a class that tells the run's length and its first token.
+
+        A common first name and the word after it have a class of their own, unless they name a thing.
+        """
+        look = numbers(pc.utf8_is_title(core)) + 2 * numbers(pc.utf8_is_digit(core)).astype(np.int8)
+        members = np.flatnonzero(look[self.number])
+        words, shapes, endings = (column.take(self.number[members]) for column in (distinct, *self.spellings[1:]))
+        follows_mark = np.roll(numbers(pc.not_equal(pc.utf8_rtrim(words, _MARKS), words)), 1)
+        opens = run_heads(members - np.arange(len(members)), self.row[members], look[self.number[members]]) | follows_mark
+        run, classes = np.cumsum(opens) - 1, np.zeros(len(self.row), np.int8)
+        lengths = np.bincount(run)[run]
+        classes[members] = 2 * np.minimum(lengths, _LONGEST_RUN) - opens
+        is_thing = np.bincount(run, numbers(pc.equal(shapes, "namesake")))[run] > 0
+        surnames = members[np.roll(numbers(pc.equal(endings, "given")), 1) & ~opens & ~is_thing]
+        classes[surnames - 1] = classes[surnames] = _FULL_NAME
+        return members[lengths <= _LONGEST_RUN], members[opens][run][lengths <= _LONGEST_RUN], classes
+
+    def _in_mailbox(self) -> np.ndarray:
+        """Whether a token is a part of a mailbox such as ``first.last`` in its own text."""
+        found = np.zeros(len(self.row), np.int8)
+        for row, spans in enumerate(self.patterns):
+            mailboxes = (self.texts[row][start:end].split("@")[0] for kind, start, end in spans if kind == "email")
+            names = (re.findall("[a-z]+", mailbox.lower()) for mailbox in mailboxes)
+            if parts := [part.title() for name in names if len(name) > 1 for part in name if len(part) > 2]:
+                own = slice(*self.row.searchsorted([row, row + 1]))
+                found[own] = np.isin(self.word[own], self._similar(pa.array(parts)) + row)
+        return found
 
     @staticmethod
     def _similar(core: pa.Array) -> np.ndarray:
@@ -84,29 +145,52 @@ class _Passage:
         for run in np.split(tagged, np.flatnonzero(breaks) + 1) if len(tagged) else ():
             row = int(self.row[run[0]])
             start, end = (place - self._text_starts[row] for place in (self.starts[run[0]], self._ends[run[-1]]))
-            for value in _VALUE.finditer(self.texts[row], start, end):
-                yield row, Span(KINDS[labels[run[0]] - 1], *value.span())
-
-
-def _tokens(passage: _Passage, vocabularies: Sequence[pa.Array], one_document: bool = False) -> tuple[Tokens, int]:
-    """The tokens with the word, shape and pattern at every place of their window, and the number
-    of possible features. The texts are separate documents, or parts of ``one_document``."""
-    attributes = [
-        (numbers(pc.index_in(spelling, known).fill_null(len(known)))[passage.number], len(known) + 1)
-        for spelling, known in zip(passage.spellings, vocabularies)
-    ]
-    attributes.append((passage.pattern_labels, _LABELS))
-    reach, count = max(_WINDOW), len(passage.row)
-    rows = np.pad(passage.row, reach, constant_values=-1)
-    features, used = [], 0
-    for distance in _WINDOW:
-        beyond_text = np.flatnonzero(rows[reach + distance :][:count] != passage.row)
-        for values, size in attributes:
-            features.append(np.roll(values, -distance) + np.int32(used))
-            features[-1][beyond_text] = used + size
-            used += size + 1
-    word = passage.word if one_document else np.where(passage.word < 0, -1, passage.word + passage.row)
-    return Tokens(np.stack(features), passage.row, word), used
+            kind = KINDS[labels[run[0]] - 1]
+            for value in _VALUES.get(kind, _VALUE).finditer(self.texts[row], start, end):
+                yield row, Span(kind, *value.span())
+
+
+class _Features:
+    """The attributes of a passage's tokens as numbers, and how many features there can be (``size``)."""
+
+    def __init__(self, passage: _Passage, vocabularies: Sequence[pa.Array]):
+        self._passage = passage
+        self._attributes = [
+            (numbers(pc.index_in(spelling, known).fill_null(len(known)))[passage.number], len(known) + 1, reach)
+            for spelling, known, reach in zip(passage.spellings, vocabularies, (_REACH, _REACH, 1))
+        ]
+        # All tokens of a run see the cue before it.
+        (words, size, _), (members, starts, classes) = self._attributes[0], passage.runs
+        for back in range(1, _REACH + 1):
+            cues, has_cue = np.full_like(words, size), starts - back >= passage.row.searchsorted(passage.row[starts])
+            cues[members[has_cue]] = words[starts[has_cue] - back]
+            self._attributes.append((cues, size + 1, 0))
+        self._attributes += [
+            (passage.pattern_labels, _LABELS, _REACH),
+            (classes, _FULL_NAME + 1, 0),
+            (passage.in_mailbox, 2, 0),
+        ]
+        self.size = sum((2 * reach + 1) * (values + 1) for _, values, reach in self._attributes)
+
+    def tokens(self, places: np.ndarray) -> Tokens:
+        """The tokens at ascending places, with what they see of all their neighbours. Only those
+        that follow each other in a text form a chain."""
+        row, features, used = self._passage.row[places], [], 0
+        for distance in range(-_REACH, _REACH + 1):
+            seen = np.clip(places + distance, 0, len(self._passage.row) - 1)
+            beyond_text = np.flatnonzero((self._passage.row[seen] != row) | (seen != places + distance))
+            for values, size, reach in self._attributes:
+                if abs(distance) <= reach:
+                    features.append(values[seen] + np.int32(used))
+                    features[-1][beyond_text] = used + size
+                    used += size + 1
+        return Tokens(np.stack(features), row + places - np.arange(len(places)), self._passage.word[places])
+
+
+def _within(marked: np.ndarray, distance: int) -> np.ndarray:
+    """Whether each token lies so close to a marked one."""
+    before = np.cumsum(np.pad(marked, (distance + 1, distance)), dtype=np.int32)
+    return before[2 * distance + 1 :] > before[: len(marked)]
 
 
 @dataclass(frozen=True)
@@ -126,44 +210,28 @@ class Tagger:
         for batch in batched(examples, _EXAMPLES_PER_STEP):
             texts, spans = zip(*batch)
             passage = _Passage(texts)
-            batches.append((_tokens(passage, vocabularies)[0], passage.labels(spans)))
-        return cls(vocabularies, SkipChainField.fit(batches, _tokens(whole, vocabularies)[1], _LABELS))
-
-    def _added(self, passage: _Passage, one_document: bool = False) -> Iterator[tuple[int, Span]]:
-        labels = self.field.labels(_tokens(passage, self.vocabularies, one_document)[0])
-        return passage.spans(np.where(passage.pattern_labels, 0, labels))
-
-    def _places_of_interest(self, text: str) -> np.ndarray:
-        """Where a huge text has a token that looks like an entity, or another mention of one."""
-        starts, places, words = range(0, len(text), _PIECE_CHARS - 2 * _CONTEXT_CHARS), [], set()
-        for start in starts:
-            piece = _Passage([text[start : start + _PIECE_CHARS]])
-            found = self.field.labels(_tokens(piece, self.vocabularies)[0]) > 0
-            places.append(start + piece.starts[found])
-            words.update(piece.word[found & (piece.word >= 0)].tolist())
-        for start in starts if words else ():
-            piece = _Passage([text[start : start + _PIECE_CHARS]])
-            places.append(start + piece.starts[np.isin(piece.word, list(words))])
-        return np.unique(np.concatenate(places))
-
-    def _tag_huge(self, text: str) -> tuple[list[Span], list[Span]]:
-        """The field holds only the surroundings of those places; all other tokens send no message."""
-        places, added = self._places_of_interest(text), []
-        if len(places):
-            groups = np.split(places, np.flatnonzero(np.diff(places) > 2 * _CONTEXT_CHARS) + 1)
-            begins = [max(int(group[0]) - _CONTEXT_CHARS, 0) for group in groups]
-            parts = _Passage([text[begin : group[-1] + _CONTEXT_CHARS] for begin, group in zip(begins, groups)])
-            for part, (kind, start, end) in self._added(parts, one_document=True):
-                span = Span(kind, begins[part] + start, begins[part] + end)
-                # Anything further out would rest on a word that the part's ends have cut.
-                if groups[part][0] < span.end and span.start < groups[part][-1] + _CONTEXT_CHARS // 2:
-                    added.append(span)
-        return pattern_spans(text), added
+            tokens = _Features(passage, vocabularies).tokens(np.arange(len(passage.row)))
+            batches.append((tokens, passage.labels(spans)))
+        return cls(vocabularies, SkipChainField.fit(batches, _Features(whole, vocabularies).size, _LABELS))
+
+    def _labels(self, passage: _Passage) -> np.ndarray:
+        """The chain looks for entities piece by piece. The whole field then holds only the surroundings
+        of those and of their other mentions, since no other token has a message to send."""
+        features, count = _Features(passage, self.vocabularies), len(passage.row)
+        found, labels = np.zeros(count, bool), np.zeros(count, np.int32)
+        for start in range(0, count, _PIECE_TOKENS):
+            first, end = max(start - _OVERLAP_TOKENS, 0), start + _PIECE_TOKENS
+            piece = self.field.chain_labels(features.tokens(np.arange(first, min(end + _OVERLAP_TOKENS, count))))
+            found[start:end] = piece[start - first : end - first] > 0
+        mentions = np.flatnonzero(passage.word >= 0)
+        found[mentions[np.isin(passage.word[mentions], passage.word[found])]] = True
+        places = np.flatnonzero(_within(found, 2 * _OVERLAP_TOKENS))
+        labels[places] = self.field.labels(features.tokens(places))
+        return np.where(_within(found, _OVERLAP_TOKENS), labels, 0)
 
     def tag(self, texts: Sequence[str]) -> list[tuple[list[Span], list[Span]]]:
         """For each text, the spans that the patterns find, and those that the field adds elsewhere."""
-        passage, added = _Passage([text if len(text) <= _PIECE_CHARS else "" for text in texts]), [[] for _ in texts]
-        for row, span in self._added(passage):
+        passage, added = _Passage(texts), [[] for _ in texts]
+        for row, span in passage.spans(np.where(passage.pattern_labels, 0, self._labels(passage))):
             added[row].append(span)
-        found = zip(texts, zip(passage.patterns, added))
-        return [spans if len(text) <= _PIECE_CHARS else self._tag_huge(text) for text, spans in found]
+        return list(zip(passage.patterns, added))

@@ -119,7 +119,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's counts and a digest of the (base) spans that patterns find, and all its spans."""
+    """Each document's counts and a digest of the (base) spans that patterns find, all its spans,
+    and whether it has any."""
     docs = Corpus(spark, folder).documents()
     joined = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     found = find_personal_data(docs, fit_tagger(docs))
@@ -128,6 +129,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
         f"sha2({joined('base')}, 256) AS base_sha256",
         f"{joined('spans')} AS spans",
+        "size(spans) > 0 AS has_personal_data",
     )
 
 

@@ -112,6 +112,10 @@ class SkipChainField:
     chain: np.ndarray
     skip: np.ndarray
 
+    def chain_labels(self, tokens: Tokens) -> np.ndarray:
+        """The labels without skip edges, which depend only on the tokens nearby."""
+        return _Graph(self, tokens).labels()
+
     def labels(self, tokens: Tokens) -> np.ndarray:
         """Every token's most probable label, or 0 where an entity is in doubt."""
         graph = _Graph(self, tokens)
@@ -138,9 +142,9 @@ class SkipChainField:
         batches: Sequence[tuple[Tokens, np.ndarray]],
         features: int,
         labels: int,
-        epochs: int = 6,
+        epochs: int = 8,
         rate: float = 1.5,
-        sparsity: float = 0.02,
+        sparsity: float = 0.01,
     ) -> "SkipChainField":
         """Maximise the likelihood of the batches' labels by AdaGrad, with an L1 penalty that
         clears the weights of features which met an entity by chance. The last epoch is averaged."""

@@ -15,6 +15,7 @@ from quadrille.llm.personal_data import find_personal_data, fit_tagger
 from quadrille.llm.pii_examples import planted_examples
 from quadrille.llm.pii_patterns import pattern_spans
 from quadrille.llm.pii_tagger import Tagger
+from tests.llm import hand_written
 from tests.llm.brute_force import PLAIN_PATTERNS, plain_spans
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame, tuples
@@ -92,6 +93,7 @@ def test_roles_in_the_place_of_a_name_are_left_alone(tagger):
         "Dear Customer, your parcel has left. Customer service is open.",
         "Dear Sir, we regret the delay.",
         "Author: Unknown",
+        "Dear Hiring Manager, I would like to apply.",
         "It was written by Anonymous in spring.",
         "Thank you, Mr. President, for coming.",
         "Dear Team, please welcome Dr. Okonkwo today.",
@@ -104,11 +106,34 @@ def test_a_text_searched_in_pieces_gets_the_same_spans(tagger, monkeypatch):
     examples = planted_examples([prose(-n, 300) for n in range(1, 40)], 39, seed=2)
     text = f"{prose(0)} as Okonkwo said {' '.join(example.text for example in examples)} to Mrs. Okonkwo"
     whole = tagger.tag([text, "", prose(1, 2000)])
-    monkeypatch.setattr(pii_tagger, "_PIECE_CHARS", 3000)
+    monkeypatch.setattr(pii_tagger, "_PIECE_TOKENS", 50)
     assert tagger.tag([text, "", prose(1, 2000)]) == whole
     assert text[slice(*whole[0][1][0][1:])] == "Okonkwo"
 
 
+@pytest.mark.parametrize("gap", [" " * 250, " " * 2**20], ids=["long gap", "huge gap"])
+def test_length_changes_nothing_with_long_gaps_and_long_tokens(tagger, gap):
+    opening = f"Name:{gap}Okonkwo and {'x' * 5000} later Okonkwo left."
+    filler = f" {prose(0, 2000)}" * 100
+    short, long = (tagger.tag([f"{opening}{middle} so Okonkwo left"])[0][1] for middle in ("", filler))
+    assert len(filler) > 2**20 and len(short) == 3
+    assert long == [*short[:2], ("name", short[2].start + len(filler), short[2].end + len(filler))]
+
+
+def test_keys_are_secret_by_what_they_are_assigned_to(tagger):
+    key = "9f2c41d07be35a68c1d4e0f7a9b3265c8d1e4f70"
+    secret = [f'set token = "{key}" and send {key} on', f"export ACCESS_TOKEN={key}", f"with Bearer {key[:24].upper()}."]
+    harmless = [f"fixed in commit {key} today", f'checksum = "{key}"', "the token is internationalisation"]
+    texts = secret + harmless
+    found = [[text[start:end] for _, start, end in added] for text, (_, added) in zip(texts, tagger.tag(texts))]
+    assert found == [[key, key], [key], [key[:24].upper()], [], [], []]
+
+
+def test_names_in_hand_written_text_that_shares_no_cue_with_training(tagger):
+    precision, recall = scores(tagger, hand_written.examples())
+    assert precision >= 0.85 and recall >= 0.6
+
+
 def test_odd_rows_and_overlapping_kinds(spark):
     rows = odd_rows() + [(9, "😀 +1 192.168.100.200@x.example", "en", "web")]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
