@@ -1,16 +1,18 @@
 """Interpolated modified Kneser-Ney trigram models whose counts stay sharded across the cluster.
 
-A model's trigrams lie on a square grid of cells, with the first token choosing the row and the
-second the column. All counts of a context thus share a cell, and the bigram counts that it backs
-off to are those of its column. The grid grows with the training text; no model is ever broadcast.
+A model's trigrams lie in cells of equal weight, whose number grows with the training text. All
+counts of a context share a cell, and the bigram counts that it backs off to are those of its column.
 
-To score texts, their trigrams are sent to the cells and joined there with the counts. Trigrams
-travel in compressed packets, at a few bytes each, and only sums per document come back.
+To score texts, a task cuts them into blocks and sends each block's trigrams to their cells, where
+they are joined with the counts. A cell answers with one packet of sums, and a block's packets are
+added up in one place. Every trigram thus travels once and brings back one number at most, however
+many cells there are.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -20,47 +22,29 @@ from pyspark.sql import DataFrame
 from quadrille.functions.sql import double, exprs, listed
 from quadrille.kernels.columns import run_heads
 from quadrille.llm import ngrams
-from quadrille.llm.batches import Columns, lists, map_batches, numbers, runs, text_blocks
-from quadrille.llm.corpus import DOC_TYPE
-from quadrille.llm.ngrams import ORDER, TOKEN_BITS, VOCABULARY
+from quadrille.llm.batches import Columns, lists, map_batches, numbers, runs
+from quadrille.llm.lexicons import Lexicons, model_blocks
+from quadrille.llm.ngrams import MOST_WORDS, ORDER
 from quadrille.llm.packets import NGRAMS, SMALL
 from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import Staged, stage, stage_as_table
+from quadrille.plans.staging import stage, stage_as_table
 
-_COUNTS = "model bigint, side int, cell int, size int, grams binary, counts binary"
-_LOOKUPS = f"model bigint, cell int, size int, grams binary, docs array<{DOC_TYPE}>, words array<int>"
+# A shard's cell, the first cell and height of its column, and the number of cells in its model.
+_PLACE = ("model", "cell", "column", "height", "cells")
+_COUNTS = "model bigint, cell int, column int, height int, cells int, size int, grams binary, counts binary"
+# What reaches a cell after its counts, whose steps are their orders.
+_LOOKUP, _ROSTER = ORDER + 1, ORDER + 2
 
-_BLOCK_BYTES = 4 << 20
 _GRAMS_AT_ONCE = 1 << 19
-# For each row that a task may hold, a cell takes so many bytes of training text, and a task so many lookups.
-_CELL_BYTES_PER_ROW = 64
-_LOOKUPS_PER_ROW = 32
+_LOOKUPS_PER_TASK_ROW = 32
 _LOAD_SAMPLE = 0.01
-# A document costs a partial sum in every cell, so all models that fit this grid cost the same per document.
-_LEAST_SIDE = 3
+# The packets of more cells than this are merged in two steps.
+_MERGED_AT_ONCE = 64
 # Losses are added up as integers of this many parts per nat, so that their order does not matter.
 _LOSS_SCALE = 1 << 20
 
 
-def _addressed(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The trigrams of a block of texts, their rows and cells, and a number for their model and cell."""
-    grams, row = ngrams.trigrams(block["text"])
-    # Arrow would keep the words' memory, which the numpy steps that follow cannot use.
-    pa.default_memory_pool().release_unused()
-    sides, context = numbers(block["side"]).astype(np.uint32), (grams >> TOKEN_BITS).astype(np.uint32)
-    side = sides[row]
-    cell = (context >> TOKEN_BITS) % side * side + context % VOCABULARY % side
-    first_cells = np.unique(numbers(block["model"]), return_inverse=True)[1] * int(sides.max()) ** 2
-    address = first_cells[row] + cell
-    return grams, row, cell, address.astype(np.min_scalar_type(address.max(initial=0)))
-
-
-def _ordered(address: np.ndarray, then: np.ndarray) -> np.ndarray:
-    order = np.argsort(then)
-    return order[np.argsort(address[order], kind="stable")]
-
-
 def _run_lengths(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal rows starts, and its length."""
     starts = np.flatnonzero(run_heads(*columns))
@@ -87,21 +71,20 @@ def _by_key(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[Co
     return groupby(portions, lambda packets: {name: [packets[name][0].as_py()] for name in names})
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        grams, row, cell, address = _addressed(block)
-        order = _ordered(address, grams)
-        starts, counts = _run_lengths(address[order], grams[order])
-        distinct = order[starts]
-        starts, sizes = _run_lengths(address[distinct])
-        first = distinct[starts]
-        key = {"model": block["model"].take(row[first]), "side": block["side"].take(row[first]), "cell": cell[first]}
-        yield key | _count_packets(grams[distinct], counts, sizes)
+def _count_trigrams(lexicons: Lexicons, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for model, _, words in model_blocks(batches):
+        lexicon = lexicons[model]
+        grams, counts = np.unique(lexicon.trigrams(words)[0], return_counts=True)
+        order = np.argsort(cells := lexicon.cells(grams), kind="stable")
+        first, sizes = _run_lengths(cells[order])
+        cells, each = cells[order[first]], np.ones(len(first), np.int64)
+        place = model * each, cells, *lexicon.columns(cells), lexicon.first_cells[-1] * each
+        yield dict(zip(_PLACE, place)) | _count_packets(grams[order], counts[order], sizes)
 
 
 def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One packet per cell, with the numbers of its n-grams that were seen one to four times."""
-    for key, portions in _by_key(batches, "model", "side", "cell"):
+    for key, portions in _by_key(batches, *_PLACE):
         parts, waiting = [], 0
         for packets in portions:
             parts.append(_unpacked(packets))
@@ -111,17 +94,25 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield key | _count_packets(grams, counts) | {"seen": [[int((counts == n).sum()) for n in (1, 2, 3, 4)]]}
 
 
-def _continuations(shards: DataFrame, order: int) -> DataFrame:
-    """Packets that count, for the n-grams of this order, the different tokens seen before them."""
+def _merged(packets: DataFrame, groups: int, *salt: str) -> DataFrame:
+    return map_batches(_dealt(packets, groups, ["model", "cell", *salt]), _merge_counts, f"{_COUNTS}, seen array<bigint>")
+
+
+def _continuations(shards: DataFrame, order: int, cells: int) -> DataFrame:
+    """Packets that count, for the n-grams of this order, the different tokens seen before them.
+    Bigrams gather in the first cell of their column, and unigrams in that of their model."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for key, portions in _by_key(batches, "model", "side", "cell"):
+        for key, portions in _by_key(batches, *_PLACE):
             for packets in portions:
                 shorter = ngrams.suffixes(NGRAMS.decode(packets["grams"], numbers(packets["size"])), order)
                 yield key | _count_packets(*np.unique(shorter, return_counts=True))
 
-    cell = f"cell % int(pow(side, {order - 1})) AS cell"
-    return map_batches(shards.selectExpr("model", "side", cell, "size", "grams"), count, _COUNTS)
+    place = ("column AS cell", "column", "height") if order == 2 else ("0 AS cell", "0 AS column", "cells AS height")
+    packets = map_batches(shards.selectExpr("model", *place, "cells", "size", "grams"), count, _COUNTS)
+    if cells <= _MERGED_AT_ONCE:
+        return packets
+    return _merged(packets.selectExpr("*", f"pmod(xxhash64(grams), {math.isqrt(cells)}) AS salt"), cells, "salt")
 
 
 def _discounts() -> str:
@@ -133,45 +124,69 @@ def _discounts() -> str:
     return f"array({listed(f'IF({d} > 0 AND {d} < {c}, {d}, {double(c / 2)})' for c, d in formulas.items())})"
 
 
-def _make_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Packets with the trigrams of their ``docs`` in a row, so many ``words`` for each."""
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        grams, row, cell, address = columns = _addressed(block)
-        order = _ordered(address, row.astype(np.int64) << ORDER * TOKEN_BITS | grams)
-        grams, row, cell, address = (column[order] for column in columns)
-        (first, sizes), (asking, words) = _run_lengths(address), _run_lengths(address, row)
-        packet = np.searchsorted(first, asking, "right") - 1
+def _make_lookups(lexicons: Lexicons, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns | list[Columns]]:
+    """For every block, a roster of its ``docs`` and the ``lengths`` of their texts, and a packet per
+    cell with the trigrams of some ``rows`` of the roster, in runs of these ``lengths``."""
+    for model, block, words in model_blocks(batches):
+        name, lexicon = block["serial"][0].as_py(), lexicons[model]
+        # A roster needs no counts, so it passes through a cell that has none.
+        roster = {"model": model, "cell": -1 - name % 1_000_003, "step": _ROSTER, "block": name, "size": 0}
+        yield [roster | {"docs": block["doc"].to_pylist(), "lengths": np.bincount(words.row, None, len(block)).tolist()}]
+
+        grams, row = lexicon.trigrams(words)
+        order = np.argsort(cells := lexicon.cells(grams), kind="stable")
+        grams, row, cells = grams[order], row[order], cells[order]
+        (first, sizes), (asking, lengths) = _run_lengths(cells), _run_lengths(cells, row)
+        packet, count = np.searchsorted(first, asking, "right") - 1, len(first)
         yield {
-            "model": block["model"].take(row[first]),
-            "cell": cell[first],
+            **{column: [value] * count for column, value in (roster | {"step": _LOOKUP, "docs": None}).items()},
+            "cell": cells[first],
             "size": sizes,
             "grams": NGRAMS.encode(grams, sizes),
-            "docs": lists(block["doc"].take(row[asking]), packet, len(first)),
-            "words": lists(words, packet, len(first)),
+            "rows": lists(row[asking], packet, count),
+            "lengths": lists(lengths, packet, count),
         }
 
 
-def _answers(levels: list[ngrams.Level], lookups: pa.RecordBatch) -> Columns:
+def _sums(levels: list[ngrams.Level], tokens: int, lookups: pa.RecordBatch) -> pa.Array:
+    """For every packet, the loss of each of its runs of trigrams."""
     distinct, number = np.unique(NGRAMS.decode(lookups["grams"], numbers(lookups["size"])), return_inverse=True)
-    probability = np.full(len(distinct), 1 / VOCABULARY)
+    probability = np.full(len(distinct), 1 / tokens)
     for level in levels:
         probability = level.interpolated(distinct, probability)
-    loss, words = np.rint(-np.log(probability) * _LOSS_SCALE).astype(np.int64), numbers(lookups["words"].flatten())
-    totals = np.add.reduceat(loss[number], np.cumsum(words) - words)
-    return {"doc": lookups["docs"].flatten(), "words": words, "loss": totals}
+    loss, lengths = np.rint(-np.log(probability) * _LOSS_SCALE).astype(np.int64), numbers(lookups["lengths"].flatten())
+    totals = np.add.reduceat(loss[number], np.cumsum(lengths) - lengths)
+    return lists(totals, numbers(lookups["lengths"].value_parent_indices()), lookups.num_rows)
 
 
-def _answer_lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _answer_lookups(lexicons: Lexicons, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """A cell's counts arrive first, lowest order first, and its lookups then stream past them."""
     levels, served = [], None
     for key, portions in _by_key(batches, "model", "cell", "salt", "step"):
         *cell, (step,) = key.values()
         levels, served = levels if cell == served else [], cell
         for packets in portions:
-            if step <= ORDER:
+            passed_on, nothing = {name: packets[name] for name in ("block", "docs", "rows")}, [None] * len(packets)
+            if step == _ROSTER:
+                yield passed_on | {"words": packets["lengths"], "sums": nothing}
+            elif step < _LOOKUP:
                 levels.append(ngrams.Level(step, *_unpacked(packets), packets["discounts"][0].as_py()))
-            else:
-                yield _answers(levels, packets)
+            elif levels:
+                yield passed_on | {"words": nothing, "sums": _sums(levels, lexicons[key["model"][0]].size, packets)}
+
+
+def _add_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A block's roster arrives first, and then the sums from its cells."""
+    portions = (batch[run] for batch in batches for run in runs(numbers(batch["block"])))
+    for _, answers in groupby(portions, lambda packets: packets["block"][0]):
+        losses = None
+        for packets in answers:
+            if losses is None:
+                docs, words = packets["docs"][0].values, packets["words"][0].values
+                losses, is_unanswered = np.zeros(len(docs), np.int64), np.ones(len(docs), bool)
+            np.add.at(losses, rows := numbers(packets["rows"].flatten()), numbers(packets["sums"].flatten()))
+            is_unanswered[rows] = False
+        yield {"doc": docs, "words": words, "loss": pa.array(losses / _LOSS_SCALE, mask=is_unanswered)}
 
 
 def _dealt(packets: DataFrame, groups: int, keys: list[str], *then: str) -> DataFrame:
@@ -182,38 +197,46 @@ def _dealt(packets: DataFrame, groups: int, keys: list[str], *then: str) -> Data
 
 @dataclass(frozen=True)
 class TrigramModels:
-    """Any number of models: the ``side`` of each one's grid, and their stored shards of counts."""
+    """Any number of models: their lexicons, and their stored shards of counts."""
 
-    grids: Staged
+    lexicons: Lexicons
     shards: DataFrame
 
     @classmethod
-    def train(cls, texts: DataFrame) -> "TrigramModels":
-        """One model for every number in ``model``, from every word of its ``text`` values."""
-        cell_bytes = _CELL_BYTES_PER_ROW * Limits(texts.sparkSession).task_rows
-        side = f"int(greatest(ceil(sqrt(sum(octet_length(text)) / {cell_bytes})), {_LEAST_SIDE})) AS side"
-        grids = stage(texts.groupBy("model").agg(*exprs(side)), cells="coalesce(sum(side * side), 0)")
-        packets = map_batches(attach(texts.select("model", "text"), grids, ["model"]), _count_trigrams, _COUNTS)
-        levels = []
+    def train(cls, texts: DataFrame, lexicon_words: int = MOST_WORDS) -> "TrigramModels":
+        """One model for every number in ``model``, from every word of its ``text`` values.
+
+        The lexicons hold up to ``lexicon_words`` together; any other word is modelled by its spelling.
+        """
+        texts = texts.select("model", "text").sortWithinPartitions("model")
+        lexicons, levels = Lexicons.learn(texts, lexicon_words), []
+        packets = map_batches(texts, partial(_count_trigrams, lexicons), _COUNTS)
         for order in range(ORDER, 0, -1):
-            packets = _continuations(levels[-1], order) if levels else packets
-            dealt = _dealt(packets, grids.measures["cells"], ["model", "cell"])
-            merged = map_batches(dealt, _merge_counts, f"{_COUNTS}, seen array<bigint>")
-            levels.append(stage_as_table(merged.selectExpr("*", f"{order} AS step")).frame)
+            packets = _continuations(levels[-1], order, lexicons.cells) if levels else packets
+            levels.append(stage_as_table(_merged(packets, lexicons.cells).selectExpr("*", f"{order} AS step")).frame)
         shards = reduce(DataFrame.union, levels)
         discounts = shards.groupBy("model", "step").agg(*exprs(f"{_discounts()} AS discounts"))
-        return cls(grids, attach(shards.drop("seen"), discounts, ["model", "step"]))
-
-    def _lookups(self, texts: DataFrame) -> DataFrame:
-        return map_batches(attach(texts.select("doc", "model", "text"), self.grids, ["model"]), _make_lookups, _LOOKUPS)
+        return cls(lexicons, attach(shards.drop("seen"), discounts, ["model", "step"]))
+
+    def lookups(self, texts: DataFrame) -> DataFrame:
+        """The packets that scoring sends to the cells."""
+        # In a fixed order, a task that is run again cuts the same blocks and gives them the same names.
+        rows = texts.select("doc", "model", "text").sortWithinPartitions("model", "doc")
+        packets = "model bigint, cell int, step int, block bigint, size int, grams binary"
+        return map_batches(
+            rows.selectExpr("*", "monotonically_increasing_id() AS serial"),
+            partial(_make_lookups, self.lexicons),
+            f"{packets}, docs array<{dict(texts.dtypes)['doc']}>, rows array<int>, lengths array<int>",
+        )
 
     def losses(self, texts: DataFrame) -> DataFrame:
-        """Each distinct ``doc`` with the number of ``words`` in its ``text``, and as ``loss`` their
-        negative log probability under its ``model``. Both are summed over repeated rows. Texts
-        without words or without a model have no row."""
-        sampled_per_task = _LOAD_SAMPLE * _LOOKUPS_PER_ROW * Limits(texts.sparkSession).task_rows
+        """For every row, its ``doc``, the number of ``words`` in its ``text``, and as ``loss`` their
+        negative log probability under its ``model``; null without words or without such a model.
+        Rows may share a ``doc`` only if they share their text."""
+        limits = Limits(texts.sparkSession)
+        sampled_per_task = _LOAD_SAMPLE * _LOOKUPS_PER_TASK_ROW * limits.task_rows
         busy = stage(
-            self._lookups(texts.sample(_LOAD_SAMPLE, seed=0))
+            self.lookups(texts.sample(_LOAD_SAMPLE, seed=0))
             .groupBy("model", "cell")
             .agg(*exprs(f"int(ceil(sum(size) / {double(sampled_per_task)})) AS salts"))
             .where("salts > 1"),
@@ -224,21 +247,24 @@ class TrigramModels:
             known = attach(packets, busy, ["model", "cell"], "left").fillna({"salts": 1})
             return known.selectExpr("* EXCEPT (salts)", f"{salt} AS salt")
 
-        # A model's unigram shard goes to every column, and with that column's bigram shard to all its cells.
+        # Shards of a lower order go to all cells that back off to them. Several tasks share the copying.
+        last = "column + height - 1"
         lower = (
             self.shards.where(f"step < {ORDER}")
-            .selectExpr("* EXCEPT (cell)", "explode(IF(step = 1, sequence(0, side - 1), array(cell))) AS cell")
-            .repartition(Limits(texts.sparkSession).partitions, "model", "cell")
-            .selectExpr("* EXCEPT (cell)", "explode(sequence(cell, side * side - 1, side)) AS cell")
+            .selectExpr("* EXCEPT (cell)", f"explode(sequence(column, {last}, {_MERGED_AT_ONCE})) AS cell")
+            .repartition(limits.partitions, "model", "cell")
+            .selectExpr("* EXCEPT (cell)", f"explode(sequence(cell, least(cell + {_MERGED_AT_ONCE - 1}, {last}))) AS cell")
         )
         counts = salted(self.shards.where(f"step = {ORDER}").unionByName(lower), "explode(sequence(0, salts - 1))")
-        lookups = salted(
-            self._lookups(texts).selectExpr("*", f"{ORDER + 1} AS step"),
-            "int(pmod(xxhash64(spark_partition_id()), salts))",
-        )
-        groups = self.grids.measures["cells"] + busy.measures["added"]
+        lookups = salted(self.lookups(texts), "int(pmod(xxhash64(block), salts))")
         packets = counts.unionByName(lookups, allowMissingColumns=True)
-        joined = _dealt(packets, groups, ["model", "cell", "salt"], "step")
-        parts = map_batches(joined, _answer_lookups, f"doc {DOC_TYPE}, words bigint, loss bigint")
-        loss = f"double(sum(cast(loss AS decimal(19)))) / {_LOSS_SCALE} AS loss"
-        return parts.groupBy("doc").agg(*exprs("sum(words) AS words", loss))
+        joined = _dealt(packets, self.lexicons.cells + busy.measures["added"], ["model", "cell", "salt"], "step")
+
+        doc = dict(texts.dtypes)["doc"]
+        answers = map_batches(
+            joined,
+            partial(_answer_lookups, self.lexicons),
+            f"block bigint, docs array<{doc}>, words array<int>, rows array<int>, sums array<bigint>",
+        )
+        by_block = answers.repartition("block").sortWithinPartitions("block", *exprs("docs IS NULL"))
+        return map_batches(by_block, _add_answers, f"doc {doc}, words bigint, loss double")

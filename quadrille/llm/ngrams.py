@@ -1,68 +1,110 @@
-"""Trigrams as sorted integers: making them from texts, packing them, and looking them up.
+"""Trigrams as sorted integers: making them from texts, and looking them up.
 
-A token has 16 bits, so an n-gram is one number, its context is that number without the last
+A token is a whole word, with its case and marks. A word that a model's lexicon lacks is spelled out
+as a token for each of its bytes and one for the space after it. The model so learns from its rare
+words how new ones look, and charges an unseen word by how unlike them it is.
+
+A token has 21 bits, so an n-gram is one number, its context is that number without the last
 token, and the n-grams of one context stand together once they are sorted.
 """
 
-import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from quadrille.kernels.columns import run_heads
-from quadrille.llm.batches import hashes, numbers, split_words
+from quadrille.llm.batches import Words, hashes, numbers
 
-TOKEN_BITS = 16
-VOCABULARY = 1 << TOKEN_BITS
+TOKEN_BITS = 21
 ORDER = 3
 
-# Token 0 pads the start of a text, and tokens 1 to 8 are the first to eighth or later repeat of a word.
-_LONGEST_REPEAT = 8
-_WHOLE_LETTERS = 4
-_ENDING_LETTERS = 2
-_PUNCTUATION = string.punctuation + "«»‘’“”„¡¿…–—"
-
-
-def _signatures(words: pa.Array) -> pa.Array:
-    """What a word is known by: its case, a short word's letters or a long word's ending, and the
-    marks around it. Short words and endings carry a language's grammar, whatever the topic."""
-    core = pc.utf8_trim(words, _PUNCTUATION)
-    letters = pc.utf8_length(core)
-    ending = pc.utf8_slice_codeunits(core, -_ENDING_LETTERS)
-    is_long = numbers(letters) > _WHOLE_LETTERS
-    marks = np.minimum(numbers(pc.utf8_length(words)) - numbers(letters), 3)
-    case = sum(
-        numbers(test(core)).astype(np.int32) << bit
-        for bit, test in enumerate((pc.utf8_is_alpha, pc.utf8_is_title, pc.utf8_is_upper))
-    )
-    form = pa.array((case * 4 + marks) * 2 + is_long).cast(words.type)
-    last = pc.utf8_slice_codeunits(words, -1)
-    return pc.binary_join_element_wise(form, pc.if_else(is_long, ending, core), last, pa.scalar(" ", words.type))
-
-
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One token for every word of the texts, and the row of its text.
-
-    A token is the hash of a word's signature. A word that repeats the one before becomes a token
-    for the length of the run instead, since a model would otherwise find stammering predictable.
-    """
-    words = split_words(texts)
-    reserved = _LONGEST_REPEAT + 1
-    known_as = (hashes(_signatures(words.distinct)) % np.uint64(VOCABULARY - reserved)).astype(np.int32) + reserved
-    place = np.arange(len(words.row), dtype=np.int32)
-    repeats = place - np.maximum.accumulate(np.where(run_heads(words.row, words.number), place, 0))
-    return np.where(repeats, np.minimum(repeats, _LONGEST_REPEAT), known_as[words.number]), words.row
+# Token 0 pads the start of a text, and tokens 1 to 8 mark echoes. The bytes follow, and then the
+# lexicon's words, the most frequent first.
+_MOST_ECHOES = 8
+_FIRST_BYTE = _MOST_ECHOES + 1
+_FIRST_WORD = _FIRST_BYTE + 256
+MOST_WORDS = (1 << TOKEN_BITS) - _FIRST_WORD
+
+
+def _echoes(words: Words) -> np.ndarray:
+    """For every word, how often beyond once it has just recurred, with at most one word between."""
+    earlier = np.full(len(words.row), -1)
+    for back in (2, 1):
+        recurs = np.flatnonzero((words.number[back:] == words.number[:-back]) & (words.row[back:] == words.row[:-back]))
+        earlier[recurs + back] = recurs
+    again, streak = np.flatnonzero(earlier >= 0), np.zeros(len(earlier), np.int32)
+    for _ in range(_MOST_ECHOES + 1):
+        streak[again] = streak[earlier[again]] + 1
+    return np.maximum(streak - 1, 0)
 
 
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that ends in each word of the texts, and the row of its text."""
-    token, row = tokens(texts)
-    grams = token.astype(np.int64)
-    for back in range(1, ORDER):
-        earlier = np.where(row[back:] == row[:-back], token[:-back], 0)
-        grams[back:] |= earlier.astype(np.int64) << (back * TOKEN_BITS)
-    return grams, row
+class Lexicon(NamedTuple):
+    """The ``tokens`` of a model's words by their ascending hashes, and the cells that shard its counts.
+
+    The middle token of a trigram picks a column of cells, and its context one cell of these. Rare
+    tokens share a column of one cell and a frequent one has many, so that all cells weigh alike.
+    """
+
+    words: np.ndarray
+    tokens: np.ndarray
+    first_tokens: np.ndarray
+    first_cells: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, counts: np.ndarray, spelled: int, cell_tokens: int) -> "Lexicon":
+        """From the hashes and counts of the words, and the number of tokens that spell all others."""
+        ranked = np.lexsort((words, -counts))
+        words, loads = words[ranked], np.append(spelled, counts[ranked])
+        by_hash, cells = np.argsort(words), np.append(0, loads.cumsum()) // cell_tokens
+        columns = np.flatnonzero(run_heads(cells[:-1]))
+        return cls(
+            words[by_hash],
+            (by_hash + _FIRST_WORD).astype(np.int32),
+            np.where(columns, columns + _FIRST_WORD - 1, 0),
+            np.append(cells[columns], cells[-1] + 1).astype(np.int32),
+        )
+
+    @property
+    def size(self) -> int:
+        """The number of different tokens."""
+        return _FIRST_WORD + len(self.words)
+
+    def _tokens(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """A word with n echoes is followed by n marks of that number. A model would otherwise find
+        stammering and the separators of a menu cheaper than prose."""
+        token = _looked_up(self.words, self.tokens, hashes(words.distinct).view(np.int64), np.int32(0))[words.number]
+        unknown, lengths, echoes = np.flatnonzero(token == 0), np.ones_like(token), _echoes(words)
+        ends = (pa.scalar(end, words.distinct.type) for end in ("", " "))
+        spellings = pc.binary_join_element_wise(words.distinct.take(words.number[unknown]), *ends)
+        lengths[unknown] = numbers(pc.binary_length(spellings))
+        token = np.repeat(np.column_stack([token, echoes]).ravel(), np.column_stack([lengths, echoes]).ravel())
+        letters = np.frombuffer(spellings.buffers()[2] or b"", np.uint8, lengths[unknown].sum())
+        token[token == 0] = letters + np.int32(_FIRST_BYTE)
+        return token, np.repeat(words.row, lengths + echoes)
+
+    def trigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The trigram that ends in each token of the texts, and the row of its text."""
+        token, row = self._tokens(words)
+        grams = token.astype(np.int64)
+        for back in range(1, ORDER):
+            earlier = np.where(row[back:] == row[:-back], token[:-back], 0)
+            grams[back:] |= earlier.astype(np.int64) << (back * TOKEN_BITS)
+        return grams, row
+
+    def cells(self, grams: np.ndarray) -> np.ndarray:
+        """The cell of each trigram."""
+        middle = suffixes(grams >> TOKEN_BITS, 1)
+        column = np.repeat(np.arange(len(self.first_tokens)), np.diff(self.first_tokens, append=self.size))[middle]
+        context = ((grams >> 2 * TOKEN_BITS) + middle).astype(np.int32)
+        cells = self.first_cells[column] + context % np.diff(self.first_cells)[column]
+        return cells.astype(np.min_scalar_type(self.first_cells[-1]))
+
+    def columns(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first cell and the height of each cell's column."""
+        column = np.searchsorted(self.first_cells, cells, "right") - 1
+        return self.first_cells[column], np.diff(self.first_cells)[column]
 
 
 def suffixes(grams: np.ndarray, order: int) -> np.ndarray:
@@ -79,6 +121,8 @@ def summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+    if not len(keys):
+        return np.full(len(wanted), missing)
     place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[place] == wanted, values[place], missing)
 

@@ -4,7 +4,7 @@ Long stretches are compressed one by one. Short ones stay as they are and cost n
 own, so a batch may consist of any number of them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,47 +12,58 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+from quadrille.llm.ngrams import ORDER, TOKEN_BITS, suffixes
+
 _WORTH_PACKING = 512
-_INTEGER, _TOKEN = np.dtype("<i8"), np.dtype("<u2")
-_TOKENS = _INTEGER.itemsize // _TOKEN.itemsize
-# N-grams come in sorted runs, so their tokens from this place up mostly ascend.
-_FIRST_ASCENDING = 2
+_INTEGER = np.dtype("<i8")
+# A token is written as the number of its class, and as the 0, 1 or 2 bytes that tell it from the
+# others there. Low tokens are the frequent ones, and within a class all are about equally so.
+_CLASS_SIZES = np.repeat([256, 1, 256, 1 << 16], [1, 137, 86, 32])
+_CLASS_STARTS = (_CLASS_SIZES.cumsum() - _CLASS_SIZES).astype(np.int32)
+_CLASS_BYTES = (np.log2(_CLASS_SIZES) // 8).astype(np.uint8)
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    """The bytes of equal significance, each plane compressed with statistics of its own."""
-    planes, packer = values.view(np.uint8).reshape(-1, _INTEGER.itemsize).T, zstandard.ZstdCompressor(1).compressobj()
+def _compressed(planes: Iterable[np.ndarray]) -> bytes:
+    """Runs of bytes, each compressed with statistics of its own."""
+    packer = zstandard.ZstdCompressor(1).compressobj()
     parts = [packer.compress(plane.tobytes()) + packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([*parts, packer.flush()])
 
 
-def _restored(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), np.uint8)
-    return np.ascontiguousarray(planes.reshape(_INTEGER.itemsize, -1).T).view(_INTEGER).ravel()
-
-
-def _ranked(grams: np.ndarray) -> bytes:
-    """For each place of the n-grams, the list of its 16-bit tokens and everyone's rank in it: the
-    frequent ones first, or where tokens ascend, in order and as steps from the rank before."""
-    lists, ranks = [], []
-    for place, tokens in enumerate(grams.view(_TOKEN).reshape(-1, _TOKENS).T):
-        counts = np.bincount(tokens)
-        listed, rank = np.flatnonzero(counts), np.zeros(len(counts), np.int32)
-        if place < _FIRST_ASCENDING:
-            listed = listed[np.argsort(-counts[listed], kind="stable")]
-        rank[listed] = np.arange(len(listed))
-        lists.append(np.diff(listed, prepend=0).astype(_TOKEN))
-        ranks.append(rank[tokens] if place < _FIRST_ASCENDING else np.diff(rank[tokens], prepend=0) % len(listed))
-    head = _squeezed(np.concatenate([list(map(len, lists)), *lists], dtype=_INTEGER))
-    return len(head).to_bytes(4) + head + _squeezed(np.stack(ranks, axis=1).astype(_TOKEN))
-
-
-def _unranked(packed: bytes) -> np.ndarray:
-    head_end = 4 + int.from_bytes(packed[:4])
-    head, grams = _restored(packed[4:head_end]), _restored(packed[head_end:])
-    lists = np.split(head[_TOKENS:], np.cumsum(head[: _TOKENS - 1]))
-    for place, (steps, ranks) in enumerate(zip(lists, grams.view(_TOKEN).reshape(-1, _TOKENS).T)):
-        ranks[:] = np.cumsum(steps)[ranks if place < _FIRST_ASCENDING else np.cumsum(ranks) % len(steps)]
+def _decompressed(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(packed), np.uint8)
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    return _compressed(values.view(np.uint8).reshape(-1, _INTEGER.itemsize).T)
+
+
+def _restored(packed: bytes, size: int) -> np.ndarray:
+    return np.ascontiguousarray(_decompressed(packed).reshape(-1, size).T).view(_INTEGER).ravel()
+
+
+def _classified(grams: np.ndarray) -> bytes:
+    planes, class_of = [], np.repeat(np.arange(256, dtype=np.uint8), _CLASS_SIZES)
+    for place in range(ORDER):
+        tokens = suffixes(grams >> place * TOKEN_BITS, 1)
+        classes = class_of[tokens]
+        rest, length = tokens - _CLASS_STARTS[classes], _CLASS_BYTES[classes]
+        low, high = rest.astype(np.uint8), (rest[length == 2] >> 8).astype(np.uint8)
+        # The first class holds the bytes that spell words, which are far from equally frequent.
+        planes += [classes, low[classes == 0], low[(classes > 0) & (length > 0)], high]
+    return _compressed(planes)
+
+
+def _unclassified(packed: bytes, size: int) -> np.ndarray:
+    data, grams = _decompressed(packed), np.zeros(size, _INTEGER)
+    for place in range(ORDER):
+        classes, data = np.split(data, [size])
+        tokens, length = _CLASS_STARTS[classes], _CLASS_BYTES[classes]
+        for chosen, shift in ((classes == 0, 0), ((classes > 0) & (length > 0), 0), (length == 2, 8)):
+            chosen = np.flatnonzero(chosen)
+            plane, data = np.split(data, [len(chosen)])
+            tokens[chosen] += plane.astype(np.int32) << shift
+        grams |= tokens.astype(_INTEGER) << place * TOKEN_BITS
     return grams
 
 
@@ -60,7 +71,7 @@ class Codec(NamedTuple):
     """A way to compress one kind of 64-bit integers."""
 
     pack: Callable[[np.ndarray], bytes]
-    unpack: Callable[[bytes], np.ndarray]
+    unpack: Callable[[bytes, int], np.ndarray]
 
     def encode(self, values: np.ndarray, sizes: np.ndarray) -> pa.Array:
         """One packet for each stretch of the values."""
@@ -73,9 +84,10 @@ class Codec(NamedTuple):
     def decode(self, packets: pa.Array, sizes: np.ndarray) -> np.ndarray:
         """The values of all the packets in a row."""
         is_long = sizes >= _WORTH_PACKING
-        unpacked = pa.array([self.unpack(packet.as_py()).tobytes() for packet in packets.filter(is_long)], packets.type)
+        long = map(self.unpack, packets.filter(is_long).to_pylist(), sizes[is_long].tolist())
+        unpacked = pa.array([values.tobytes() for values in long], packets.type)
         return np.frombuffer(pc.replace_with_mask(packets, is_long, unpacked).buffers()[2], _INTEGER, sizes.sum())
 
 
 SMALL = Codec(_squeezed, _restored)
-NGRAMS = Codec(_ranked, _unranked)
+NGRAMS = Codec(_classified, _unclassified)

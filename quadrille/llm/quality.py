@@ -1,55 +1,72 @@
 """A quality filter: how surprising a document is to a model of trusted text in its language."""
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.sql import double, exprs
 from quadrille.llm.corpus import TEXT, identity, without
 from quadrille.llm.kneser_ney import TrigramModels
-from quadrille.plans.skew import attach, salted_join
+from quadrille.plans.skew import attach
 from quadrille.plans.staging import stage, stage_as_table
 
 _DOC = identity("lang")
 # Losses are rounded to this many bins per nat, which bounds the memory of their exact quantiles.
 _BINS = 256
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Thresholds:
     """Where a language's documents are cut.
 
-    The cutoff is ``tolerance`` times the perplexity that the share ``trusted_quantile`` of its
-    trusted texts stay below, so a clean corpus loses next to nothing. The ``corpus_quantile`` of all
-    its texts counts instead if it is higher, so narrow trusted text cannot wipe out a language.
+    A document may cost ``tolerance`` times the nats per word, the log of the perplexity, that the
+    share ``trusted_quantile`` of its language's trusted texts stay below. A clean corpus so loses next
+    to nothing, foreign quotations included. The ``corpus_quantile`` of all the language's texts
+    counts instead if it is higher, so narrow trusted text cannot wipe out a language.
     Every text is first forgiven ``grace`` nats, or one odd word would condemn a short one.
     """
 
-    trusted_quantile: float = 0.95
-    tolerance: float = 5.0
+    trusted_quantile: float = 0.75
+    tolerance: float = 2.0
     corpus_quantile: float = 0.25
     grace: float = 20.0
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files as soon as it ends, for steps that store their results."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def _held_out_losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Every distinct ``doc`` with its ``language``, whether it ``is_trusted``, its number of
-    ``rows`` and ``words``, and its ``loss`` per word.
+    """Every row's ``doc`` and ``language``, whether it ``is_trusted``, its number of ``words`` and
+    its ``loss`` per word.
 
-    The texts of a language fall into two folds by their hash. Each fold is scored by the model of
-    the other fold's trusted texts, so that no text gains from having been trained on.
+    The texts fall into two folds by their hash. Each fold is scored by the models of the other
+    fold's trusted texts, so that no text gains from having been trained on. The folds take turns,
+    which halves the scratch space.
     """
     ids = stage(trusted.selectExpr("bigint(doc_id) AS doc_id", "true AS is_trusted").distinct())
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", f"{_DOC} AS doc", "string(lang) AS lang", f"{TEXT} AS text")
-    own, other = (f"xxhash64(lang, pmod(xxhash64(text), 2) = {fold}) AS model" for fold in (0, 1))
-    training = attach(rows, ids, ["doc_id"], "left_semi").selectExpr(own, "text")
-    # Training reads its texts twice, which must not shuffle the corpus twice.
-    models = TrigramModels.train(training if ids.fits_broadcast else stage_as_table(training).frame)
-    losses = models.losses(rows.selectExpr("doc", other, "text"))
-    distinct = rows.groupBy("doc_id", "doc", "lang").agg(*exprs("count(*) AS rows"))
-    scored = attach(distinct, ids, ["doc_id"], "left").join(losses, "doc", "left")
-    columns = "doc", "struct(lang) AS language", "is_trusted", "rows", "words DIV rows AS words"
-    return stage_as_table(scored.selectExpr(*columns, "loss / words AS loss")).frame
+    doc = f"struct({_DOC} AS doc, struct(make_valid_utf8(string(lang)) AS lang) AS language) AS doc"
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", doc, "xxhash64(string(lang)) AS model", f"{TEXT} AS text")
+    folds = []
+    with _short_lived_shuffles(docs.sparkSession):
+        for known, unseen in permutations(rows.where(f"pmod(xxhash64(text), 2) = {fold}") for fold in (0, 1)):
+            training = attach(known, ids, ["doc_id"], "left_semi").select("model", "text")
+            # Training reads its texts twice, which must not shuffle the corpus twice.
+            models = TrigramModels.train(training if ids.fits_broadcast else stage_as_table(training).frame)
+            losses = models.losses(unseen).selectExpr("doc.doc.doc_id", "doc.*", "words", "loss / words AS loss")
+            folds.append(stage_as_table(losses).frame)
+    return attach(folds[0].union(folds[1]), ids, ["doc_id"], "left")
 
 
 def _limits(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -60,7 +77,7 @@ def _limits(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
         f"percentile_disc({double(share)}) WITHIN GROUP (ORDER BY IF({counts}, bin, NULL)) / {_BINS}"
         for counts, share in (("true", thresholds.corpus_quantile), ("is_trusted", thresholds.trusted_quantile))
     )
-    limit = f"IF({trusted} IS NULL, NULL, greatest({corpus}, {trusted}) + {double(math.log(thresholds.tolerance))})"
+    limit = f"IF({trusted} IS NULL, NULL, greatest({corpus}, {trusted}) * {double(thresholds.tolerance)})"
     return texts.agg(*exprs("bool_or(is_trusted) AS is_trusted")).groupBy("language").agg(*exprs(f"{limit} AS limit"))
 
 
@@ -74,13 +91,14 @@ def _judged(docs: DataFrame, trusted: DataFrame, thresholds: Thresholds) -> Data
 def rate_quality(docs: DataFrame, trusted: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Every document's ``doc_id``, ``lang``, ``perplexity``, the ``cutoff`` it is held to, and ``keep``.
 
+    The perplexity is per whole word; an unseen word costs what its spelling does (see ``ngrams``).
     ``trusted`` lists the ``doc_id`` of documents known to be good. All of them are trained on, and
     null or unknown ids are ignored. A null ``lang`` is a language of its own. A document on the
     cutoff is kept, and one without words has no perplexity and is not. A language that lacks
     trusted text in one of its two folds cannot be judged: it has no cutoff and is kept whole.
     """
-    return salted_join(docs.selectExpr(f"{_DOC} AS doc"), _judged(docs, trusted, thresholds), ["doc"]).selectExpr(
-        "doc.doc_id", "language.lang", "exp(loss) AS perplexity", "exp(cutoff) AS cutoff", "keep"
+    return _judged(docs, trusted, thresholds).selectExpr(
+        "doc_id", "language.lang", "exp(loss) AS perplexity", "exp(cutoff) AS cutoff", "keep"
     )
 
 

@@ -6,7 +6,7 @@ import os
 import re
 import unicodedata
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, cycle
 
 import numpy as np
@@ -173,3 +173,70 @@ def plain_vector_groups(rows, threshold: float = 0.9) -> list[tuple]:
         if row[0] is not None:
             least[own] = min(least.get(own, row[0]), row[0])
     return [(row[0], n, least.get(own), row[0] == least.get(own)) for row, n, own in zip(rows, linked.sum(axis=1), group)]
+
+
+class TextbookModel:
+    """Interpolated modified Kneser-Ney in dictionaries, over recurring words and the bytes of all others."""
+
+    def __init__(self, texts: list[str], least_count: int = 2):
+        uses = Counter(word for text in texts for word in text.encode().split())
+        self.known = {word for word, count in uses.items() if count >= least_count}
+        self.direct, self.total, self.withheld = {}, defaultdict(int), defaultdict(float)
+        counts = Counter(gram for text in texts for gram in self.trigrams(text))
+        for _ in range(3):
+            n, discounts = Counter(counts.values()), {}
+            for c in (1, 2, 3):
+                d = c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] if n[c] and n[1] else 0
+                discounts[c] = d if 0 < d < c else c / 2
+            for gram, count in counts.items():
+                self.direct[gram] = count - discounts[min(count, 3)]
+                self.withheld[gram[:-1]] += discounts[min(count, 3)]
+                self.total[gram[:-1]] += count
+            counts = Counter(gram[1:] for gram in counts)
+
+    def trigrams(self, text: str) -> list[tuple]:
+        tokens, words, streaks = ["start", "start"], text.encode().split(), []
+        for n, word in enumerate(words):
+            streaks.append(next((streaks[m] + 1 for m in (n - 1, n - 2) if m >= 0 and words[m] == word), 0))
+            echoes = min(streaks[-1] - 1, 8)
+            tokens += ([word] if word in self.known else list(word + b" ")) + [f"echo {echoes}"] * echoes
+        return list(zip(tokens, tokens[1:], tokens[2:]))
+
+    def probability(self, gram: tuple) -> float:
+        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / (1 + 8 + 256 + len(self.known))
+        if gram[:-1] not in self.total:
+            return lower
+        return (self.direct.get(gram, 0) + self.withheld[gram[:-1]] * lower) / self.total[gram[:-1]]
+
+    def loss(self, text: str) -> float | None:
+        grams = self.trigrams(text)
+        return -sum(math.log(self.probability(gram)) for gram in grams) if grams and self.total else None
+
+
+def plain_quality(rows, trusted: set[int]) -> list[tuple]:
+    def fold(text: str) -> int:
+        return xxh64_intdigest(text.encode(), 42) % 2
+
+    def quantile(texts: set[str], lang: str | None, share: float) -> float | None:
+        scored = [(loss[lang, text], len(text.encode().split())) for text in texts if loss[lang, text] is not None]
+        ordered = sorted(math.ceil(max(total - 20, 0) / words * 256) / 256 for total, words in scored)
+        return ordered[math.ceil(share * len(ordered)) - 1] if ordered else None
+
+    def exponential(value: float | None) -> float | None:
+        return None if value is None else math.inf if value > 709 else math.exp(value)
+
+    docs, loss, limits, rated = [(doc_id, text or "", lang) for doc_id, text, lang, *_ in rows], {}, {}, []
+    for lang in {doc[2] for doc in docs}:
+        every = {text for _, text, own in docs if own == lang}
+        good = [text for doc_id, text, own in docs if own == lang and doc_id in trusted]
+        models = [TextbookModel([text for text in good if fold(text) != number]) for number in (0, 1)]
+        loss |= {(lang, text): models[fold(text)].loss(text) for text in every}
+        if (usual := quantile(set(good), lang, 0.75)) is not None:
+            limits[lang] = max(usual, quantile(every, lang, 0.25)) * 2
+    for doc_id, text, lang in docs:
+        words = len(text.encode().split())
+        own = loss[lang, text] and loss[lang, text] / words
+        cutoff = limits[lang] + (words and 20 / words) if lang in limits else None
+        keep = cutoff is None or own is not None and own <= cutoff
+        rated.append((doc_id, lang, exponential(own), exponential(cutoff), keep))
+    return rated

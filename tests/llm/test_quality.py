@@ -1,48 +1,22 @@
 """The sharded Kneser-Ney model against a textbook one, and the filter on text it has not seen."""
 
-import math
 import random
-from collections import Counter, defaultdict
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from quadrille.llm import ngrams, packets
+from quadrille.llm.batches import hashes, split_words
 from quadrille.llm.kneser_ney import TrigramModels
 from quadrille.llm.quality import drop_low_quality, rate_quality
+from tests.llm.brute_force import TextbookModel, plain_quality
 from tests.llm.texts import DOCS, documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 
-def trigrams_of(text: str) -> list[tuple]:
-    padded = [0, 0, *ngrams.tokens(pa.array([text]))[0].tolist()]
-    return list(zip(padded, padded[1:], padded[2:]))
-
-
-class TextbookModel:
-    """Interpolated modified Kneser-Ney in dictionaries."""
-
-    def __init__(self, texts):
-        self.followers, self.discounts = defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in trigrams_of(text))
-        for order in (3, 2, 1):
-            for gram, count in counts.items():
-                self.followers[gram[:-1]][gram[-1]] = count
-            n = Counter(counts.values())
-            for c in (1, 2, 3):
-                d = c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] if n[c] and n[1] else 0
-                self.discounts[order, c] = d if 0 < d < c else c / 2
-            counts = Counter(gram[1:] for gram in counts)
-
-    def probability(self, gram: tuple) -> float:
-        lower = self.probability(gram[1:]) if len(gram) > 1 else 1 / ngrams.VOCABULARY
-        if not (seen := self.followers.get(gram[:-1])):
-            return lower
-        withheld = {token: self.discounts[len(gram), min(count, 3)] for token, count in seen.items()}
-        return (seen.get(gram[-1], 0) - withheld.get(gram[-1], 0) + sum(withheld.values()) * lower) / sum(seen.values())
-
-
 def junk(seed: int) -> str:
     """Made-up spam, menus, stammering, noise, and prose in the wrong language."""
     draw, words = random.Random(seed), prose(seed).split()
@@ -55,22 +29,36 @@ def junk(seed: int) -> str:
     ][seed % 5]
 
 
+def garbled(text: str, seed: int) -> str:
+    """Made-up noise in place of every long word, with its case, its length and its ending left as they were."""
+    draw = random.Random(seed)
+
+    def noise(word: re.Match) -> str:
+        letters = "".join(draw.choices("qvzxjkw", k=len(word[0]) - 2)) + word[0][-2:]
+        return letters.title() if word[0].istitle() else letters
+
+    return re.sub(r"[^\W\d]{5,}", noise, text)
+
+
 @pytest.mark.parametrize("codec", [packets.SMALL, packets.NGRAMS])
 def test_packing_round_trip(codec):
-    sizes = np.array([3, 600, 1, 1, 400_000, 7])
-    values = np.random.default_rng(0).integers(0, 2**63, sizes.sum())
+    sizes, draw = np.array([3, 600, 1, 1, 400_000, 7]), np.random.default_rng(0)
+    values = draw.integers(0, 2**63, sizes.sum()) >> draw.integers(0, 63, sizes.sum())
     encoded = codec.encode(values, sizes)
     assert np.array_equal(codec.decode(encoded, sizes), values)
     assert np.array_equal(codec.decode(encoded[2:4], sizes[2:4]), values[603:605])
 
 
 def test_the_probabilities_after_any_context_add_up_to_one():
-    grams, levels = ngrams.trigrams(pa.array([prose(n) for n in range(50)]))[0], []
+    words = split_words(pa.array([prose(n) for n in range(50)]))
+    known = hashes(words.distinct[:300]).view(np.int64)
+    lexicon, levels = ngrams.Lexicon.of(known, np.ones_like(known), 0, 100), []
+    grams = lexicon.trigrams(words)[0]
     for order in (3, 2, 1):
         grams, counts = np.unique(ngrams.suffixes(grams, order), return_counts=True)
         levels.insert(0, ngrams.Level(order, grams, counts, [0.7, 1.1, 1.4]))
-    for context in [*ngrams.trigrams(pa.array([prose(0, 5), "not seen at all"]))[0] >> ngrams.TOKEN_BITS]:
-        following, probability = context << ngrams.TOKEN_BITS | np.arange(ngrams.VOCABULARY), 1 / ngrams.VOCABULARY
+    for context in lexicon.trigrams(split_words(pa.array([prose(0, 5), "not seen at all"])))[0] >> ngrams.TOKEN_BITS:
+        following, probability = context << ngrams.TOKEN_BITS | np.arange(lexicon.size), 1 / lexicon.size
         for level in levels:
             probability = level.interpolated(following, probability)
         assert probability.sum() == pytest.approx(1)
@@ -78,16 +66,38 @@ def test_the_probabilities_after_any_context_add_up_to_one():
 
 def test_sharded_losses_equal_the_textbook_model(session):
     training = [(n % 2, prose(n, 120)) for n in range(80)] + [(2, "tiny"), (3, "")]
-    asked = [(n % 2, prose(-n)) for n in range(20)] + [(0, junk(n)) for n in range(5)] + [(2, "tiny text"), (0, "One")]
+    asked = [(n % 2, prose(-n)) for n in range(20)] + [(0, junk(n)) for n in range(5)] + [(2, "tiny téxt"), (0, "One")]
     asked += [(0, "th er th er th " * 20)] * 300
-    rows = [(n, *row) for n, row in enumerate([*asked, (0, ""), (9, "no model")])]
-    texts = frame(session, rows, "n long, model long, text string")
-    models = TrigramModels.train(frame(session, training, "model long, text string"))
-    found = models.losses(texts.selectExpr("struct(n AS doc_id, 0L AS digest) AS doc", "model", "text"))
+    unscored = [(0, ""), (9, "no model"), (3, "no words")]
+    texts = frame(session, [(n, *row) for n, row in enumerate(asked + unscored)], "doc long, model long, text string")
+    found = TrigramModels.train(frame(session, training, "model long, text string")).losses(texts)
     plain = {model: TextbookModel([text for own, text in training if own == model]) for model in (0, 1, 2)}
-    loss = {row: -sum(math.log(plain[row[0]].probability(gram)) for gram in trigrams_of(row[1])) for row in set(asked)}
-    expected = [(n, len(row[1].split()), loss[row]) for n, row in enumerate(asked)]
-    assert_same_rows(tuples(found.select("doc.doc_id", "words", "loss")), expected, tolerance=1e-6)
+    loss = {(model, text): plain[model].loss(text) for model, text in set(asked)}
+    expected = [(n, len(row[1].split()), loss.get(row)) for n, row in enumerate(asked + unscored)]
+    assert_same_rows(tuples(found), expected, tolerance=1e-6)
+
+
+def test_words_beyond_a_full_lexicon_are_spelled_out(spark):
+    training, asked = [prose(n) for n in range(30)], [prose(-n) for n in range(1, 5)]
+    counts = Counter(" ".join(training).split())
+    texts = documents(spark, training + asked).selectExpr("doc_id AS doc", "0L AS model", "text")
+    found = TrigramModels.train(texts.where("doc < 30"), lexicon_words=20).losses(texts.where("doc >= 30"))
+    plain = TextbookModel(training, least_count=counts.most_common(21)[-1][1] + 1)
+    assert_same_rows(tuples(found), [(n, 80, plain.loss(text)) for n, text in enumerate(asked, 30)], tolerance=1e-6)
+
+
+def test_what_a_document_sends_stays_bounded_as_trusted_text_grows(cramped):
+    def texts(seeds: range):
+        return documents(cramped, map(prose, seeds)).selectExpr("doc_id AS doc", "0L AS model", "text").coalesce(1)
+
+    cells, sent = [], []
+    for trusted in (20, 400):
+        models = TrigramModels.train(texts(range(trusted)))
+        cells.append(models.lexicons.cells)
+        figures = "sum(size) AS trigrams", "sum(length(grams)) AS bytes", "sum(size(rows)) AS sums"
+        sent.append(models.lookups(texts(range(-300, 0))).where("size > 0").selectExpr(*figures).first())
+    assert cells[1] > 8 * cells[0] and sent[1].trigrams <= sent[0].trigrams
+    assert all(own.bytes <= 8 * own.trigrams and own.sums <= own.trigrams for own in sent)
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +119,13 @@ def test_junk_goes_and_unseen_clean_text_stays_however_the_model_is_sharded(spar
     assert rejected - {7, 2**62} == {*range(1000, 1040), 3, 5}
     assert {row[0]: row[2:] for row in rated if row[0] in (4, 2000)} == dict.fromkeys((4, 2000), (None, None, True))
     assert_same_rows(tuples(rate_quality(frame(cramped, corpus, DOCS).repartition(5), trusted_ids(cramped))), rated)
+    assert_same_rows(rated, plain_quality(corpus, set(range(100, 250))), tolerance=1e-5)
+
+
+def test_noise_that_keeps_the_case_and_endings_of_words_goes(spark):
+    clean = [prose(n) for n in range(150)]
+    docs = documents(spark, clean + [garbled(text, n) for n, text in enumerate(clean)])
+    assert {row[0] for row in tuples(drop_low_quality(docs, spark.range(100).toDF("doc_id")))} == set(range(150))
 
 
 def test_dropping_keeps_whole_rows_and_their_repeats(spark, corpus):

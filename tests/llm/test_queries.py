@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from functools import partial
 
 import duckdb
 import pyarrow.parquet as pq
@@ -16,6 +17,8 @@ from quadrille.llm.importance import Draw, Features
 from quadrille.llm.licenses import NOTICES
 from quadrille.llm.sketches import sketch_documents
 from quadrille.llm.tables import Corpus
+from quadrille.plans.concurrency import together
+from quadrille.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from quadrille.plans.staging import stage_as_table
 from tests.llm import brute_force as brute
 from tests.llm.texts import DOCS, VECTORS, odd_rows, prose, with_clashing_columns
@@ -59,8 +62,11 @@ def test_token_counts(spark, folder):
     assert_same_rows(tuples(found), [(*row, row[2] > 2048) for row in counts])
 
 
-def test_quality_agrees_with_labels_that_the_scoring_model_never_saw(spark, folder):
-    kept = {row.doc_id for row in queries.perplexity_quality(spark, folder).where("keep").collect()}
+def test_quality_equals_the_plain_version_and_agrees_with_labels_that_the_scoring_model_never_saw(spark, folder):
+    rated = tuples(queries.perplexity_quality(spark, folder))
+    trusted = {doc_id for doc_id, quality, toxic in table(folder, "labels") if quality and not toxic}
+    assert_same_rows(rated, brute.plain_quality(table(folder, "documents"), trusted), tolerance=1e-5)
+    kept = {doc_id for doc_id, *_, keep in rated if keep}
     outcomes = Counter((quality, doc_id in kept) for doc_id, quality, _ in table(folder, "labels"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.05 * outcomes[0, False]
@@ -109,14 +115,19 @@ def test_balanced_shards(spark, folder):
 
 def test_personal_data_spans(spark, folder):
     rows, unchanged = {row.doc_id: row for row in queries.personal_data_spans(spark, folder).collect()}, 0
+    secrets = Counter()
     for doc_id, text, *_ in table(folder, "documents"):
         spans = sorted(brute.plain_spans(text), key=lambda span: span[1])
         written, counts = [":".join(map(str, span)) for span in spans], Counter(span[0] for span in spans)
         digest = hashlib.sha256(",".join(written).encode()).hexdigest()
         assert rows[doc_id][1:6] == (*(counts[kind] for kind in brute.PLAIN_PATTERNS), digest)
         assert set(written) <= set(rows[doc_id].spans.split(","))
-        unchanged += rows[doc_id].spans == ",".join(written)
+        keys = {"secret:{}:{}".format(*key.span(1)) for key in re.finditer(r'(?i)\btoken = "(\w{40})"', text)}
+        added = set(rows[doc_id].spans.split(",")) - {"", *written}
+        secrets.update(key in added for key in keys)
+        unchanged += added <= keys
     assert unchanged >= 0.995 * len(rows)
+    assert secrets[True] >= 0.9 * secrets.total() > 0
 
 
 def test_source_mix(spark, folder):
@@ -179,7 +190,7 @@ def test_every_pipeline_stage_takes_effect(spark, folder):
 
 @pytest.mark.parametrize("is_empty", [False, True], ids=["odd rows", "empty tables"])
 def test_pipeline_on_awkward_tables(spark, tmp_path, is_empty):
-    clean = [(n, prose(n), "en", "web") for n in range(100, 200)]
+    clean = [(n, prose(n), "en", "web") for n in range(100, 200)] + [(200, huge := prose(200, 180_000), "en", "long")]
     tables = {
         "labels": ([(n, 1, None) for n in range(100, 180)] + [(None, 1, 0)], "doc_id bigint, quality int, toxic int"),
         "benchmark": ([(None, prose(4)), (1, None)], "item_id bigint, text string"),
@@ -194,3 +205,25 @@ def test_pipeline_on_awkward_tables(spark, tmp_path, is_empty):
     assert result.columns == docs.columns
     assert result.select("shard", "slot").distinct().count() == copies.total()
     assert bool(copies) != is_empty and max(copies.values(), default=0) <= 3 and prose(4) not in copies
+    assert len(huge) > 1 << 20 and (huge in copies) != is_empty
+
+
+def test_every_stage_keeps_a_map_column_when_keys_are_hot_and_nothing_is_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 50)
+    session.conf.set(BROADCAST_BYTES, -1)
+    labels = arrow_table([(n, 1, 0) for n in range(1, 50)], "doc_id bigint, quality int, toxic int")
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    pq.write_table(arrow_table([(1, prose(4))], "item_id bigint, text string"), tmp_path / "benchmark.parquet")
+    # The shouted text is made up for the test.
+    rows = [(n, prose(n), "en", "web") for n in [0] * 300 + list(range(1, 60))] + [(60, prose(60).upper(), "en", "web")]
+    docs = frame(session, rows, DOCS).selectExpr("*", "map('id', doc_id) AS tags")
+
+    def kept_by(apply) -> Counter:
+        result = apply(session, docs, str(tmp_path))
+        assert result.dtypes[:5] == docs.dtypes
+        return Counter(row.tags["id"] for row in result.collect())
+
+    given = Counter(row[0] for row in rows)
+    kept = together(session, *(partial(kept_by, apply) for _, apply in corpus_pipeline.STAGES))
+    assert kept == [given - Counter([60]), Counter(range(61)), given - Counter([4]), given, given]
