@@ -3,7 +3,7 @@
 import json
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +14,12 @@ from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, stage
 from quadrille.sources.files import Location
 
+# Appends leave a partition in at most so many folders.
+_MOST_FOLDERS = 6
+
+# The names of folders, by partition.
+Folders = Mapping[str, Collection[str]]
+
 
 class Table:
     """A partitioned Parquet table with one writer at a time.
@@ -64,9 +70,14 @@ class Table:
         """The current rows, of all or of some partitions."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to the table at {self.path}")
+        return self._read(self._folders_of(partitions))
+
+    def _folders_of(self, partitions: Collection | None) -> Folders:
         folders = self._state["folders"]
-        wanted = folders if partitions is None else set(map(str, partitions))
-        paths = [f"{self.path}/data/{name}/part={p}" for p in sorted(wanted) for name in folders.get(p, ())]
+        return folders if partitions is None else {part: folders.get(part, {}) for part in map(str, partitions)}
+
+    def _read(self, folders: Folders) -> DataFrame:
+        paths = [f"{self.path}/data/{name}/part={part}" for part in sorted(folders) for name in folders[part]]
         reader = self.spark.read.schema(StructType.fromJson(self._state["schema"]))
         return reader.option("recursiveFileLookup", "true").parquet(*paths)
 
@@ -74,22 +85,24 @@ class Table:
         """Drop all or some partitions and add the rows, as one change."""
         if self.has_applied(batch):
             return
-        self._publish(rows, partitions, batch, self._state["buckets"])
+        self._publish(rows, self._folders_of(partitions), batch, self._state["buckets"])
         size = sum(sum(sizes.values()) for sizes in self._state["folders"].values())
         wanted = math.isqrt(size // Limits(self.spark).table_grain)
         if self._state["buckets"] and wanted >= 2 * self._state["buckets"]:
-            self._publish(self.read(), None, None, wanted)
+            self._publish(self.read(), self._state["folders"], None, wanted)
 
-    def _publish(self, rows: DataFrame, partitions: Collection | None, batch: int | None, buckets: int | None) -> None:
+    def _publish(self, rows: DataFrame, dropped: Folders, batch: int | None, buckets: int | None) -> None:
         name = uuid.uuid4().hex
         divided = rows.selectExpr("*", f"{self._partition(buckets)} AS part")
         if self._state["partition"] != "0" and buckets != 1:
             divided = divided.hint("rebalance", "part")
         divided.write.parquet(folder := f"{self.path}/data/{name}", partitionBy="part")
 
-        current = self._state["folders"]
-        dropped = current if partitions is None else set(map(str, partitions))
-        folders = {part: sizes for part, sizes in current.items() if part not in dropped}
+        folders = {
+            part: kept
+            for part, sizes in self._state["folders"].items()
+            if (kept := {folder: size for folder, size in sizes.items() if folder not in dropped.get(part, ())})
+        }
         for written in Location(self.spark, folder).names():
             part = written.removeprefix("part=")
             folders[part] = {**folders.get(part, {}), name: Location(self.spark, f"{folder}/{written}").size()}
@@ -105,8 +118,9 @@ class Table:
         self._state = state
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows."""
+        """Add rows, and compact the partitions that have come to lie in many folders."""
         self.replace(rows, (), batch)
+        self.compact(_MOST_FOLDERS)
 
     def merge(
         self,
@@ -134,10 +148,18 @@ class Table:
 
         self.merge(rows, put_in_place, batch)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have spread over several folders."""
-        if spread := [part for part, names in self._state["folders"].items() if len(names) > 1]:
-            self.replace(self.read(spread), spread)
+    def compact(self, most_folders: int = 1) -> None:
+        """Merge the smallest folders of the partitions that have too many. A larger one joins in only
+        if it is no larger than they are together, so old rows are seldom rewritten."""
+        merged = {}
+        for part, sizes in self._state["folders"].items():
+            if len(sizes) > most_folders:
+                names, count = sorted(sizes, key=sizes.get), len(sizes) - most_folders + 1
+                while count < len(names) and sizes[names[count]] <= sum(map(sizes.get, names[:count])):
+                    count += 1
+                merged[part] = names[:count]
+        if merged:
+            self._publish(self._read(merged), merged, None, self._state["buckets"])
 
     def unused_folders(self) -> list[str]:
         """Folders that only earlier versions or stopped runs refer to, for their owner to remove."""

@@ -50,6 +50,16 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, tmp_path):
     assert table.read().count() == 4 and table.has_applied(1) and len(table.unused_folders()) == 2
 
 
+def test_many_small_appends_leave_few_folders_and_spare_the_large_one(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id % 2")
+    table.append(spark.range(-50_000, 0, 1, 1), 0)
+    large = set(table.read().inputFiles())
+    for batch in range(1, 16):
+        table.append(spark.range(2 * batch, 2 * batch + 2, 1, 1), batch)
+        assert large < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 2 * 6
+    assert sorted(tuples(table.read().where("id >= -1"))) == [(n,) for n in (-1, *range(2, 32))]
+
+
 def test_writer_that_missed_a_change_is_refused(spark, tmp_path):
     first, second = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
     first.append(spark.range(1))
