@@ -5,7 +5,7 @@ have nearly the same size and corner, so each box is filed in a cell of both and
 cells in its reach. A pass gives every tile the first boxes of its cells and of those in reach, and
 the tile keeps the ones whose fate hangs on no box that it cannot see. An equi-join then settles
 whatever matches them. Kept boxes are unlike each other, which bounds their number in a cell, so a
-pile is never compared pair by pair.
+pile is never compared pair by pair. Later passes read only the surroundings of what is undecided.
 """
 
 import math
@@ -139,12 +139,14 @@ def conflate(boxes: DataFrame, id_column: str, threshold: float = 0.8) -> DataFr
         ranked = _filed(undecided.select(*_FEATURE)).selectExpr("*", ranking)
         front = stage(ranked.where(f"_rank <= {depth}"), full=f"count_if(_rank = {depth})")
         judged = stage(_judged_in_tiles(front, depth, threshold), open="count_if(NOT is_sure)")
-        # All features take part, as one that is settled may yet match an earlier kept box.
         matches = _matches(features, judged.frame.where("is_sure"), threshold)
         if not (front.measures["full"] or judged.measures["open"]):
             break
         found.append(stage_as_table(matches).frame)
         undecided = stage_as_table(undecided.join(found[-1], list(_FEATURE), "anti")).frame
+        # A settled feature may yet match an earlier box that is kept later, but only one in its reach.
+        reach = undecided.selectExpr(f"explode({_reach(threshold)}) AS _cell").distinct()
+        features = stage_as_table(attach(_filed(features), reach, ["_cell"], "semi").select(*features.columns)).frame
     return (
         reduce(DataFrame.union, found, matches)
         .groupBy(*_FEATURE, "n_rows")

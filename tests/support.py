@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quadrille.plans.limits import TASK_ROWS
 from quadrille.queries import over_usable_rows
 from quadrille.sources.dataset import SCHEMAS
 from quadrille.sources.files import Location
@@ -34,6 +35,13 @@ def frame(spark, rows, schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def with_task_rows(spark, rows: int):
+    """A session whose tasks take only so many rows, but which still broadcasts small tables."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, rows)
+    return session
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))

@@ -1,13 +1,15 @@
 """Conflation of made-up piles, drifts and carpets, in which one box's fate hangs on many others."""
 
 import random
+from unittest import mock
 
 import pytest
 
+from quadrille.operators import conflation
 from quadrille.operators.conflation import conflate
 from quadrille.plans.limits import TASK_ROWS
 from tests import brute_force as brute
-from tests.support import BOXES, assert_same_rows, frame, tuples
+from tests.support import BOXES, assert_same_rows, frame, tuples, with_task_rows
 
 FEATURES = f"feature long, {BOXES}"
 
@@ -33,6 +35,16 @@ def test_passes_over_tiles_equal_one_pass_in_order(spark, layout, threshold):
     assert_same_rows(tuples(found), brute.conflation(rows, threshold))
 
 
+def test_later_passes_read_only_the_surroundings_of_a_drifting_stack(spark):
+    stack = [(n, n / 4, 0.0, 100 + n / 4, 100.0) for n in range(200)]
+    lone = [(n, 200.0 * n, 0.0, 200.0 * n + 100, 100.0) for n in range(200, 1000)]
+    with mock.patch.object(conflation, "_matches", wraps=conflation._matches) as joins:
+        found = conflate(frame(with_task_rows(spark, 30), stack + lone, FEATURES), "feature")
+    assert_same_rows(tuples(found), brute.conflation(stack + lone))
+    first, *later = (call.args[0].count() for call in joins.call_args_list)
+    assert first == 1000 and len(later) > 1 and max(later) <= len(stack)
+
+
 def test_a_replaced_box_replaces_nothing(spark):
     rows = [(number, 0.0, 0.0, width, 1.0) for number, width in enumerate((100.0, 80.0, 64.0))]
     found = conflate(frame(spark, rows + rows[1:2], FEATURES), "feature").drop("xmin", "ymin", "xmax", "ymax")
