@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     union = command("union", text_jobs.rectangle_union, "source")
     union.add_argument("--all-nodes", action="store_true", help="keep the nodes on straight edges")
     command("hull", text_jobs.convex_hull, "source")
+    command("skyline", text_jobs.skyline, "source")
     command("closest-pair", text_jobs.closest_pair, "source", many_lines=False)
     command("farthest-pair", text_jobs.farthest_pair, "source", many_lines=False)
     return parser

@@ -17,6 +17,7 @@ from quadrille.operators import closest, hull, hull_measures
 from quadrille.operators.join import id_list_parts, id_lists, join_windows
 from quadrille.operators.outline import outline_nodes
 from quadrille.operators.range_query import QueryWindow
+from quadrille.operators.skyline import skylines
 from quadrille.operators.union import outline_corners
 from quadrille.plans.concurrency import in_background, together
 from quadrille.plans.numbering import numbered
@@ -56,10 +57,10 @@ class _Run:
         sample = text.parse_lines(text.read_lines(self.spark, path).sample(_HULL_SAMPLE, seed=0), text.POINTS)
         return self.read(path, text.POINTS, where=hull.may_be_vertex(sample.where("verdict = 'ok'"))).frame
 
-    def write(self, rows: DataFrame, line: str, single_file: bool) -> DataFrame:
+    def write(self, rows: DataFrame, line: str, single_file: bool, by: str | None = None) -> DataFrame:
         for storing in self._storing_rejects:
             storing.result()
-        write_lines(rows, line, self.output, single_file=single_file)
+        write_lines(rows, line, self.output, single_file=single_file, by=by)
         return rows
 
     def write_pair(self, pair: DataFrame) -> DataFrame:
@@ -152,6 +153,18 @@ def convex_hull(
     return run.write(numbered(vertices, POINT), point_text(), single_file)
 
 
+def skyline(
+    spark: SparkSession, source: str, output: str, *, strict: bool = False, single_file: bool = False
+) -> DataFrame:
+    """Write the ``x,y`` points that no other beats in both coordinates, sorted by x.
+
+    Each of the four ways to prefer them gets a folder, such as ``direction=ne`` for larger x and y.
+    """
+    run = _Run(spark, output, strict)
+    found = checkpoint(skylines(run.read(source, text.POINTS).frame))
+    return run.write(found.orderBy("direction", "pos"), point_text(), single_file, by="direction")
+
+
 def closest_pair(spark: SparkSession, source: str, output: str, *, strict: bool = False) -> DataFrame:
     """Write the two different ``x,y`` points that lie closest together, the lesser first."""
     run = _Run(spark, output, strict)

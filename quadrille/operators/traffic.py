@@ -1,15 +1,18 @@
 """The paths between a device's positions, and the traffic that they bring through windows."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import with_exact_cross
-from quadrille.functions.geometry import BOX, CORNERS, as_box, distance, has_area, inside, ordered_corners
+from quadrille.functions.exact import trusted_cross, with_exact_cross
+from quadrille.functions.geometry import BOX, CORNERS, Point, as_box, distance, inside, ordered_corners
 from quadrille.functions.sql import double, exprs, interval
 from quadrille.operators.join import OTHER_BOX, join_boxes
+from quadrille.operators.piles import bundle_tree, trim_piles
 from quadrille.operators.tracks import numbered_fixes
-from quadrille.plans.staging import checkpoint
+from quadrille.plans.skew import attach
+from quadrille.plans.staging import checkpoint, stage, stage_as_table
 
 _START, _END = CORNERS[:2], CORNERS[2:]
 
@@ -28,18 +31,36 @@ def steps(points: DataFrame, device: str, time: str, longest: float, gap: timede
     )
 
 
-def _entering(segments: DataFrame, windows: DataFrame) -> DataFrame:
-    """The pairs of a segment and a window whose interior it meets: their extents overlap, and the
-    window has corners on both sides of the segment's line."""
+def _sides() -> list[tuple[Point, str]]:
+    """A window's corners furthest left and right of a segment, each with the test that its side must pass."""
     west, south, east, north = OTHER_BOX
-    overlap = f"xmax > {west} AND xmin < {east} AND ymax > {south} AND ymin < {north}"
-    pairs = checkpoint(join_boxes(segments.selectExpr("*", *as_box(ordered_corners())), windows).where(overlap))
     leftmost = (f"IF(y2 > y1, {west}, {east})", f"IF(x2 > x1, {north}, {south})")
     rightmost = (f"IF(y2 > y1, {east}, {west})", f"IF(x2 > x1, {south}, {north})")
-    for (x, y), wanted in ((leftmost, "side > 0"), (rightmost, "side < 0")):
+    return [(leftmost, "> 0"), (rightmost, "< 0")]
+
+
+def window_candidates(segments: DataFrame, windows: DataFrame, key: str) -> DataFrame:
+    """Segments with the trimmed windows that they may enter. A pile's bundles are opened level by level."""
+    west, south, east, north = OTHER_BOX
+    tests = [f"xmax > {west} AND xmin < {east} AND ymax > {south} AND ymin < {north}"]
+    tests += [f"({trusted_cross(_START, _END, corner)} {wanted}) IS NOT FALSE" for corner, wanted in _sides()]
+    located, tree = segments.selectExpr("*", *as_box(ordered_corners())), stage(bundle_tree(trim_piles(windows, [key])))
+    inner = tree.narrowed(tree.frame.where("parent IS NOT NULL").withColumnsRenamed(dict(zip(BOX, OTHER_BOX))))
+    pairs, found = join_boxes(located, tree.frame.where("parent IS NULL")), []
+    while True:
+        met = stage_as_table(pairs.where(" AND ".join(tests)).drop("parent"), bundles="count(bundle)")
+        found.append(met.frame.where("bundle IS NULL").drop("bundle"))
+        if not met.measures["bundles"]:
+            return reduce(DataFrame.unionByName, found)
+        pairs = attach(met.frame.selectExpr(*located.columns, "bundle AS parent").dropna(subset="parent"), inner, ["parent"])
+
+
+def _entering(pairs: DataFrame) -> DataFrame:
+    """The candidates in which the window has corners on both sides of the segment's line, judged exactly."""
+    for (x, y), wanted in _sides():
         cornered = pairs.selectExpr("*", f"{x} AS corner_x", f"{y} AS corner_y")
         sided = with_exact_cross(cornered, "side", _START, _END, ("corner_x", "corner_y"))
-        pairs = sided.where(wanted).select(*pairs.columns)
+        pairs = sided.where(f"side {wanted}").select(*pairs.columns)
     return pairs
 
 
@@ -52,7 +73,7 @@ def window_traffic(segments: DataFrame, windows: DataFrame, device: str, key: st
     )
     earlier = f"PARTITION BY {key}, leg ORDER BY enters ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return (
-        _entering(segments.where("x1 != x2 OR y1 != y2"), windows.where(has_area()).select(key, *BOX).distinct())
+        _entering(window_candidates(segments.where("x1 != x2 OR y1 != y2"), windows, key))
         .selectExpr(
             *(key, device, "leg", "length"),
             f"greatest(0D, least({west}, {east}), least({south}, {north})) AS enters",

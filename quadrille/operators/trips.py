@@ -1,60 +1,105 @@
 """Trips: unbroken runs of a device's fixes, measured and thinned to lines for drawing."""
 
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.sql import exprs
+from quadrille.functions.geometry import POINT, distance
+from quadrille.functions.sql import double, exprs
 from quadrille.operators.traffic import steps
+from quadrille.plans.limits import Limits
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
+from quadrille.plans.staging import checkpoint, stage, stage_as_table
 
-# A longer trip is thinned in parts of so many steps, whose ends are kept.
-_PART_STEPS = 250_000
+_STRETCH = ["trip", "stretch"]
+_LEAST_SQUARE = 1e-300
+
+
+def trip_fixes(points: DataFrame, device: str, time: str, longest: float, gap: timedelta) -> DataFrame:
+    """The fixes of every maximal run of a device's ``steps``, each with its ``pos`` from 1 and the
+    ``length`` of the step to it, and with the run's ``trip`` number, ``started_at`` and ``n_fixes``."""
+    # Within a run the two numbers rise together, so their difference names it.
+    runs = numbered(steps(points, device, time, longest, gap), ["leg"]).selectExpr("* EXCEPT (pos)", "leg - pos AS trip")
+    whole = exprs("min(leg) AS first_leg", "min(left_at) AS started_at", "count(*) + 1 AS n_fixes")
+    ends = "stack(2, IF(leg = first_leg, 1L, NULL), left_at, x1, y1, 0D, leg - first_leg + 2, reached_at, x2, y2, length)"
+    return checkpoint(
+        attach(runs, runs.groupBy("trip").agg(*whole), ["trip"])
+        .selectExpr(device, "trip", "started_at", "n_fixes", f"{ends} AS (pos, {time}, x, y, length)")
+        .where("pos IS NOT NULL")
+    )
 
 
 def _kept_fixes(x: np.ndarray, y: np.ndarray, error: float) -> list[int]:
     """The indexes after the first that Douglas and Peucker's method keeps of a line."""
-    line, kept, pending = x + 1j * y, [], [(0, len(x) - 1)]
+    kept, pending = [], [(0, len(x) - 1)]
     while pending:
         first, last = pending.pop()
-        inner, chord = line[first + 1 : last] - line[first], line[last] - line[first]
-        along = np.clip((inner * chord.conjugate()).real / max(abs(chord) ** 2, 1e-300), 0, 1)
-        strays = np.abs(inner - along * chord)
-        if strays.max(initial=0) > error:
-            farthest = first + 1 + int(strays.argmax())
-            pending += [(farthest, last), (first, farthest)]
-        else:
-            kept.append(last)
+        if last > first + 1:
+            px, py = x[first + 1 : last] - x[first], y[first + 1 : last] - y[first]
+            dx, dy = x[last] - x[first], y[last] - y[first]
+            along = np.clip((px * dx + py * dy) / max(dx * dx + dy * dy, _LEAST_SQUARE), 0, 1)
+            strays = np.sqrt(np.square(px - along * dx) + np.square(py - along * dy))
+            if strays.max() > error:
+                farthest = first + 1 + int(strays.argmax())
+                pending += [(farthest, last), (first, farthest)]
+                continue
+        kept.append(last)
     return kept
 
 
+def _stray() -> str:
+    """SQL for the distance of ``fix`` from the segment ``a``-``b``, rounded just as in ``_kept_fixes``."""
+    (px, py), (dx, dy) = ([f"({point}.{axis} - a.{axis})" for axis in POINT] for point in ("fix", "b"))
+    along = f"({px} * {dx} + {py} * {dy}) / greatest({dx} * {dx} + {dy} * {dy}, {double(_LEAST_SQUARE)})"
+    return distance((px, py), [f"least(greatest({along}, 0D), 1D) * {chord}" for chord in (dx, dy)])
+
+
+def _short_stretches(fixes: DataFrame, error: float) -> DataFrame:
+    """Each ``fix`` in a ``stretch`` that fits a task and ends in kept fixes. A longer one is cut at its
+    farthest fix, which an aggregate finds, or loses all but its ends if none strays."""
+    rows, short = fixes.selectExpr("trip", "1L AS stretch", "struct(pos, x, y) AS fix"), []
+    extent = exprs("min_by(fix, fix.pos) AS a", "max_by(fix, fix.pos) AS b", "count(*) AS size")
+    while (long := stage(rows.groupBy(*_STRETCH).agg(*extent).where(f"size > {Limits(rows.sparkSession).task_rows} + 1"))).rows:
+        short.append(attach(rows, long, _STRETCH, "anti"))
+        measured = attach(rows, long, _STRETCH)
+        farthest = measured.groupBy(*_STRETCH).agg(*exprs(f"min(struct(-{_stray()} AS rank, fix.pos)) AS cut"))
+        halves = "IF(fix.pos <= cut.pos, a.pos, NULL), IF(fix.pos >= cut.pos, cut.pos, NULL)"
+        stretches = f"IF(-cut.rank > {double(error)}, array({halves}), array(IF(fix.pos IN (a.pos, b.pos), a.pos, NULL)))"
+        cut = attach(measured, long.narrowed(checkpoint(farthest)), _STRETCH)
+        rows = stage_as_table(cut.selectExpr("trip", f"explode(array_compact({stretches})) AS stretch", "fix")).frame
+    return reduce(DataFrame.unionByName, short, rows)
+
+
 def trips(points: DataFrame, device: str, time: str, longest: float, gap: timedelta, error: float) -> DataFrame:
     """Every maximal run of a device's ``steps``, with its times, ``n_fixes`` and ``trip_length``.
 
-    ``kept_fixes`` are the positions, from 1, of a ``line`` that misses no fix by more than ``error``.
+    ``kept_fixes`` are the positions, from 1, of the ``line`` that Douglas and Peucker's method leaves
+    at that ``error``, however long the trip is. Of equally far fixes it keeps the first.
     """
 
     def thin(xs: pa.Array, ys: pa.Array) -> pa.Array:
         lines = zip(xs.to_numpy(zero_copy_only=False), ys.to_numpy(zero_copy_only=False))
         return pa.array([_kept_fixes(x, y, error) for x, y in lines], pa.list_(pa.int32()))
 
-    # Within a run the two numbers rise together, so their difference names it.
-    runs = numbered(steps(points, device, time, longest, gap), ["leg"]).selectExpr("*", "leg - pos AS trip")
-    fixes = "array_prepend(sort_array(collect_list(struct(leg, struct(x2 AS x, y2 AS y) AS fix))).fix, {}) AS fixes"
-    ends = "min(left_at) AS left_at", "max(reached_at) AS reached_at"
-    parts = (
-        attach(runs, runs.groupBy("trip").agg(*exprs("min(leg) AS first_leg")), ["trip"])
-        .groupBy(device, "trip", *exprs(f"(leg - first_leg) DIV {_PART_STEPS} * {_PART_STEPS} AS before"))
-        .agg(*exprs(*ends, "sum(length) AS length", fixes.format("min_by(struct(x1 AS x, y1 AS y), leg)")))
+    fixes = trip_fixes(points, device, time, longest, gap)
+    kept = "transform(IF(stretch = 1, array_prepend(kept, 0), kept), i -> fixes[i])"
+    lines = (
+        _short_stretches(fixes, error)
+        .groupBy(*_STRETCH)
+        .agg(*exprs("sort_array(collect_list(fix)) AS fixes"))
         .withColumn("kept", F.arrow_udf(thin, "array<int>")("fixes.x", "fixes.y"))
+        .groupBy("trip")
+        .agg(*exprs(f"sort_array(flatten(collect_list({kept}))) AS kept"))
+    )
+    figures = exprs(f"max({time}) AS ended_at", "sum(length) AS trip_length")
+    measured = fixes.groupBy(device, "trip", "started_at", "n_fixes").agg(*figures)
+    return measured.join(lines, "trip").selectExpr(
+        *(device, "started_at", "ended_at", "n_fixes", "trip_length"),
+        "cast(kept.pos AS array<int>) AS kept_fixes",
+        "transform(kept, fix -> struct(fix.x, fix.y)) AS line",
     )
-    kept = "transform(IF(before = 0, array_prepend(kept, 0), kept), i -> struct(int(before + i + 1), fixes[i]))"
-    figures = "sum(size(fixes) - 1) + 1 AS n_fixes", "sum(length) AS trip_length"
-    joined = f"sort_array(flatten(collect_list({kept}))) AS kept"
-    whole = parts.groupBy(device, "trip").agg(*exprs(*ends, *figures, joined))
-    times = "left_at AS started_at", "reached_at AS ended_at"
-    return whole.selectExpr(device, *times, "n_fixes", "trip_length", "kept.col1 AS kept_fixes", "kept.col2 AS line")

@@ -147,7 +147,7 @@ def _place(side: _Side, grids: dict[SizeClass, set[str]], on: Sequence[str], fla
     )
 
 
-def _meet(probe: _Side, build: _Side, on: Sequence[str], broadcast: bool) -> DataFrame:
+def _meet(probe: _Side, build: _Side, on: Sequence[str], ascending: Sequence[str], broadcast: bool) -> DataFrame:
     numbers, probe_grids, build_grids = {}, defaultdict(set), defaultdict(set)
     for built, probing in product(sorted(build.classes), sorted(probe.classes)):
         meeting = _meeting(built, probing)
@@ -158,14 +158,17 @@ def _meet(probe: _Side, build: _Side, on: Sequence[str], broadcast: bool) -> Dat
     probes = _place(probe, probe_grids, on, "_probe_first")
     partners = _place(build, build_grids, on, "_build_first")
     keys = ["_cell", *on]
-    if broadcast:
-        joined = probes.join(F.broadcast(partners), keys)
-    else:
-        joined = salted_join(probes, partners, keys)
-    return joined.where("(_probe_first | _build_first) = 3")
 
+    def join(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(others), keys) if broadcast else salted_join(rows, others, keys)
 
-def _candidates(left: _Side, right: _Side, on: Sequence[str]) -> DataFrame:
+    for owner in set(ascending) & set(partners.columns):
+        probes = join(probes, partners.select(*keys, owner).distinct()).where(" < ".join(ascending))
+        keys.append(owner)
+    return join(probes, partners).where("(_probe_first | _build_first) = 3")
+
+
+def _candidates(left: _Side, right: _Side, on: Sequence[str], ascending: Sequence[str] = ()) -> DataFrame:
     added = [field for field in right.frame.schema if field.name not in on]
     if clashes := {field.name for field in added} & set(left.frame.columns):
         raise ValueError(f"both sides of the join have the columns {sorted(clashes)}")
@@ -185,7 +188,7 @@ def _candidates(left: _Side, right: _Side, on: Sequence[str]) -> DataFrame:
     ]
     columns = [*left.frame.columns, *(field.name for field in added)]
     joins = [
-        _meet(probe, build, on, broadcast).select(*columns)
+        _meet(probe, build, on, ascending, broadcast).select(*columns)
         for probe, build, broadcast in parts
         if probe.classes and build.classes
     ]
@@ -202,7 +205,16 @@ def point_candidates(
 
 
 def box_candidates(
-    left: DataFrame, left_box: Box, right: DataFrame, right_box: Box, on: Sequence[str] = ()
+    left: DataFrame,
+    left_box: Box,
+    right: DataFrame,
+    right_box: Box,
+    on: Sequence[str] = (),
+    ascending: Sequence[str] = (),
 ) -> DataFrame:
-    """Pairs of nearby boxes, once each, among them all that share a point."""
-    return _candidates(*_measure((left, left_box), (right, right_box)), on)
+    """Pairs of nearby boxes, once each, among them all that share a point.
+
+    ``ascending`` may name an owner column of each side, of which the first must be less. A box then
+    meets a cell's owners before their boxes, so those of one owner are never compared.
+    """
+    return _candidates(*_measure((left, left_box), (right, right_box)), on, ascending)

@@ -1,4 +1,4 @@
-"""Row numbers without a window that pulls a whole table or group into one task."""
+"""Row numbers and running totals without a window that pulls a whole table or group into one task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from quadrille.functions.sql import exprs, listed
+from quadrille.plans.limits import Limits
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, as_staged, checkpoint
 
@@ -44,3 +45,17 @@ def numbered_within(
     return attach(ranked, groups, ["_group"]).selectExpr(
         f"_rank - _first + 1 AS {name}", "* EXCEPT (_group, _rank, _first)"
     )
+
+
+def accumulated(rows: DataFrame, keys: Sequence[str], number: str, aggregate: str, value: str, name: str) -> DataFrame:
+    """Rows that were ``numbered`` by their keys first, each with the 'max' or 'sum' of a SQL value over
+    its key's earlier rows, or null. A window spans one task's worth of rows, or the totals of such blocks."""
+    earlier = "OVER (PARTITION BY {} ORDER BY {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)".format
+    block = f"struct(struct({listed([0, *keys])}) AS key, {number} DIV {Limits(rows.sparkSession).task_rows} AS number)"
+    blocks = rows.selectExpr("*", f"{block} AS _block")
+    totals = blocks.groupBy("_block").agg(*exprs(f"{aggregate}({value}) AS _total"))
+    carried = totals.selectExpr("_block", f"{aggregate}(_total) {earlier('_block.key', '_block.number')} AS _carried")
+    local = blocks.selectExpr("*", f"{aggregate}({value}) {earlier('_block', number)} AS _local")
+    both = {"max": "greatest(_carried, _local)", "sum": "coalesce(_carried + _local, _carried, _local)"}[aggregate]
+    joined = attach(local, carried.where("_carried IS NOT NULL"), ["_block"], "left")
+    return joined.selectExpr(*rows.columns, f"{both} AS {name}")

@@ -58,6 +58,11 @@ def convex_hull_job(spark: SparkSession, folder: str) -> DataFrame:
     return _run(text_jobs.convex_hull, Dataset(spark, folder), "xy_lines")
 
 
+def skyline_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that no other beats in both coordinates, towards each of the four corners."""
+    return _run(text_jobs.skyline, Dataset(spark, folder), "xy_lines")
+
+
 def closest_pair_job(spark: SparkSession, folder: str) -> DataFrame:
     """The two different points that lie closest together."""
     return _run(text_jobs.closest_pair, Dataset(spark, folder), "xy_lines")

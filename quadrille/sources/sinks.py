@@ -16,14 +16,16 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"the output {path} exists already")
 
 
-def write_lines(rows: DataFrame, text: str, path: str, *, single_file: bool = False) -> None:
+def write_lines(rows: DataFrame, text: str, path: str, *, single_file: bool = False, by: str | None = None) -> None:
     """Write the SQL ``text`` of each row to a new folder, as a file per partition and in order.
 
-    For a ``single_file``, one task writes all rows in the order of their ``pos``. Files appear,
-    followed by the marker ``_SUCCESS``, only once all tasks have succeeded.
+    Each value of the column ``by`` gets a subfolder. For a ``single_file``, one task writes all rows
+    in the order of their ``pos``. Files appear, followed by the marker ``_SUCCESS``, only once all
+    tasks have succeeded.
     """
-    rows = rows.coalesce(1).sortWithinPartitions("pos") if single_file else rows
-    rows.selectExpr(f"string({text})").write.mode("errorifexists").text(path)
+    folders = [by] if by else []
+    rows = rows.coalesce(1).sortWithinPartitions(*folders, "pos") if single_file else rows
+    rows.selectExpr(f"string({text})", *folders).write.mode("errorifexists").partitionBy(folders).text(path)
 
 
 def _work_folder(parent: str) -> str:

@@ -50,6 +50,19 @@ def test_commands_write_sorted_lines(spark, tmp_path, command, inputs, expected)
     assert written(tmp_path / "out") == expected
 
 
+@pytest.mark.parametrize("option", ["--single-file", "--no-single-file"])
+def test_skylines_get_a_folder_each_under_one_marker(spark, tmp_path, option):
+    cli.main(["skyline", option, saved(tmp_path, "xy.txt", XY + "n/a,1\n"), str(output := tmp_path / "out")])
+    folders = sorted(output.glob("direction=*"))
+    assert {folder.name[-2:]: "".join(map(Path.read_text, sorted(folder.glob("part-*")))) for folder in folders} == {
+        "ne": "1.0E7,1.0E-4\n",
+        "nw": "0.0,0.0\n1.0E7,1.0E-4\n",
+        "se": "123.0,-5.0\n200.0,-1.0\n1.0E7,1.0E-4\n",
+        "sw": "0.0,0.0\n123.0,-5.0\n",
+    }
+    assert written(output) == "" and spark.read.parquet(text_jobs.rejects_path(str(output))).count() == 1
+
+
 @pytest.mark.parametrize("single_file", [False, True])
 def test_lines_are_in_order_across_files_or_in_one(cramped, tmp_path, single_file):
     points = saved(tmp_path, "points", "".join(f"{i * 37 % 200},1,1\n" for i in range(200)))
