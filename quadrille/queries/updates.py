@@ -10,6 +10,8 @@ from quadrille.jobs.history import points_as_of, write_history
 from quadrille.jobs.text_jobs import read_query_window
 from quadrille.plans.concurrency import together
 from quadrille.sources.dataset import Dataset
+from quadrille.streaming.feeds import PointEditMatches
+from quadrille.streaming.geofence import GeofenceAlerts
 from quadrille.streaming.joins import HourlyCounts, LatestPositions, PointMatches, RectangleLists
 from quadrille.streaming.range_query import RangeWatch
 from quadrille.streaming.shapes import DeviceHulls, DistrictClosestPairs, UnionOutline
@@ -106,3 +108,19 @@ def stream_union_outline(spark: SparkSession, folder: str) -> DataFrame:
     """The corners of the merged outline of arriving rectangles."""
     data = Dataset(spark, folder)
     return UnionOutline(spark, data.new_path("outline")).catch_up(data.as_stream("geo_rects", *CORNERS))
+
+
+def stream_point_edit_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The arriving points that were measured inside an arriving edit, within a day before or after it."""
+    data = Dataset(spark, folder)
+    points, edits = together(spark, lambda: data.as_stream("geo_points"), lambda: data.as_stream("rect_edits"))
+    return PointEditMatches(spark, data.new_path("point_edit_matches"), edits).catch_up(points)
+
+
+def stream_geofence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """When each device entered a window id, had dwelt there for two minutes, and left it or fell silent."""
+    data = Dataset(spark, folder)
+    job = GeofenceAlerts(spark, data.new_path("geofence_alerts"), data.windows())
+    for stream in data.deliveries("geo_points", "received_at"):
+        job.catch_up(stream)
+    return job.finish(stream)

@@ -1,7 +1,9 @@
 """A folder of Parquet tables about one area, and the forms in which jobs take them."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,3 +109,17 @@ class Dataset:
         files = len(self.spark.read.load(path, **options).inputFiles())
         stream = self.spark.readStream.load(path, **options, maxFilesPerTrigger=math.ceil(files / batches) or 1)
         return stream.toDF("line") if is_text else stream
+
+    def deliveries(self, name: str, time: str, count: int = 2) -> Iterator[DataFrame]:
+        """Replay a whole table in the order of a time column that is never null.
+
+        Each step adds the next span of time to a folder of files and yields the stream of that folder.
+        A job that catches up after every step so never sees a row before an earlier one.
+        """
+        table, path = self.table(name), self.new_path(name)
+        second = f"bigint({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+        shares = listed(n / count for n in range(1, count + 1))
+        cuts = table.selectExpr(f"percentile_approx({second}, array({shares}), 100)").first()[0] or [0]
+        for start, end in pairwise([-(2**62), *cuts[:-1], 2**62]):
+            table.where(f"{second} >= {start} AND {second} < {end}").write.mode("append").parquet(path)
+            yield self.spark.readStream.schema(table.schema).parquet(path)

@@ -14,16 +14,20 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the last unfinished batch under the same number, and every table
     ignores numbers that it has applied. Starting a job on its old folder therefore neither loses
-    nor doubles rows. There is no watermark: a row counts however late it is.
+    nor doubles rows. Unless a job says otherwise, a row counts however late it is.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
         self.spark, self.folder = spark, folder
         self.table = Table.bucketed(spark, f"{folder}/result", keys)
 
+    def plan(self, stream: DataFrame) -> DataFrame:
+        """The streaming steps between the raw rows and ``update``, such as those that keep state."""
+        return stream
+
     @abstractmethod
     def update(self, rows: DataFrame, batch: int | None) -> None:
-        """Take in one batch of raw rows."""
+        """Take in one batch of the plan's rows."""
 
     def result(self) -> DataFrame:
         """The answer for everything taken in so far."""
@@ -32,7 +36,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start on a stream. Without a ``trigger``, the job stops once it has caught up."""
         return (
-            stream.writeStream.foreachBatch(self.update)
+            self.plan(stream)
+            .writeStream.foreachBatch(self.update)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger or {"availableNow": True})
             .start()
@@ -42,5 +47,5 @@ class StreamJob(ABC):
         """Take in all that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         if not self.table.exists:
-            self.update(self.spark.createDataFrame([], stream.schema), None)
+            self.update(self.spark.createDataFrame([], self.plan(stream).schema), None)
         return self.result()
