@@ -95,6 +95,18 @@ def _link(sites: pa.Table) -> pa.Table:
     return sites.select(_SITE).append_column("links", pa.ListArray.from_arrays(linked.offsets, others))
 
 
+def delaunay_links(places: Staged) -> DataFrame:
+    """Distinct locations, each with ``links`` to a few others, among them all that its cell borders on."""
+    linked = (
+        overlapping_parts(places)
+        .repartition(2 * Limits(places.frame.sparkSession).partitions, "part")
+        .groupBy("part")
+        .applyInArrow(_link, f"{_SITE_TYPES}, links array<struct<id long, x double, y double>>")
+    )
+    gathered = places.narrowed(linked).spread(*POINT, effort=_CELL_EFFORT).groupBy(*_SITE)
+    return gathered.agg(*exprs("flatten(collect_list(links)) AS links"))
+
+
 def voronoi_cells(points: DataFrame, id_column: str, margin: float) -> DataFrame:
     """One row per location of points with unique integer ids: its least id, ``n_sites``, and its cell.
 
@@ -122,17 +134,4 @@ def voronoi_cells(points: DataFrame, id_column: str, margin: float) -> DataFrame
             columns.update(neighbour_ids=pa.array(neighbours, pa.list_(pa.int64())), area=areas, perimeter=perimeters)
             yield pa.record_batch({**columns, "ring": pa.array(rings, _RING)})
 
-    linked = (
-        overlapping_parts(places)
-        .repartition(2 * Limits(points.sparkSession).partitions, "part")
-        .groupBy("part")
-        .applyInArrow(_link, f"{_SITE_TYPES}, links array<struct<id long, x double, y double>>")
-    )
-    return (
-        places.narrowed(linked)
-        .spread(*POINT, effort=_CELL_EFFORT)
-        .groupBy(*_SITE)
-        .agg(*exprs("flatten(collect_list(links)) AS links"))
-        .mapInArrow(measure, _CELL_TYPES)
-        .withColumnRenamed("id", id_column)
-    )
+    return delaunay_links(places).mapInArrow(measure, _CELL_TYPES).withColumnRenamed("id", id_column)

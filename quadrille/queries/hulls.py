@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import exprs
 from quadrille.operators import hull_measures, tracks
+from quadrille.operators.alpha_shape import alpha_edges
 from quadrille.operators.closest import closest_pair
 from quadrille.operators.groups import GROUP, merged_groups
 from quadrille.operators.hull import convex_hulls
@@ -109,3 +110,8 @@ def range_selection_profile(spark: SparkSession, folder: str) -> DataFrame:
         "max(dist) AS closest",
         "max(diameter) FILTER (WHERE n_vertices > 1) AS farthest",
     )
+
+
+def concave_outline(spark: SparkSession, folder: str) -> DataFrame:
+    """The outline of the ground that the points occupy, with every bay and hole that a disc of 50 metres fits."""
+    return alpha_edges(Dataset(spark, folder).points(), radius=50)

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.functions.geometry import BOX, POINT, as_box, intersection
+from quadrille.functions.geometry import BOX, CORNERS, POINT, as_box, intersection
 from quadrille.jobs.districts import DailyCounts, DailySketches
-from quadrille.operators import join, tracks, traffic, trips
+from quadrille.operators import crossings, join, placement, routes, tracks, traffic, trips
 from quadrille.operators.range_query import QueryWindow, StoredPoints, store_by_location
 from quadrille.sources.dataset import Dataset
 from quadrille.sources.sinks import replace_parquet
@@ -112,6 +112,28 @@ def device_trips(spark: SparkSession, folder: str) -> DataFrame:
     return replace_parquet(found, data.new_path("trips")).drop("line")
 
 
+def track_intersections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every place where the paths of two devices cross, touch or run along each other, whenever they did."""
+    points = Dataset(spark, folder).device_points("seen_at")
+    legs = traffic.steps(points, "device_id", "seen_at", 1000, timedelta(minutes=5)).where("x1 != x2 OR y1 != y2")
+    return crossings.segment_contacts(legs.selectExpr("device_id AS device", "left_at AS start", *CORNERS), "device")
+
+
+def similar_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs of trips of different devices that stay within 100 metres of each other from start to end."""
+    points = Dataset(spark, folder).device_points("seen_at")
+    fixes = trips.trip_fixes(points, "device_id", "seen_at", 1000, timedelta(minutes=5))
+    named = fixes.selectExpr("device_id", "struct(device_id, started_at) AS trip", "pos", *POINT)
+    pairs = routes.similar_lines(named, "device_id", "trip", within=100).select("line_a.*", "line_b.*", "frechet_dist")
+    return pairs.toDF("device_a", "start_a", "device_b", "start_b", "frechet_dist")
+
+
+def best_window_placement(spark: SparkSession, folder: str) -> DataFrame:
+    """The most points that a square of 200 metres can hold in each district, and their bounding box."""
+    data = Dataset(spark, folder)
+    return placement.best_windows(join.join_points(data.points(), data.districts()), "district", side=200)
+
+
 def site_distance_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every site with all points within 50 metres."""
     data = Dataset(spark, folder)

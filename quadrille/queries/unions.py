@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT
 from quadrille.functions.sql import exprs
-from quadrille.operators import conflation, groups, outline, overlay, union
+from quadrille.operators import conflation, free_land, groups, outline, overlay, paths, slabs, union
 from quadrille.operators.groups import GROUP
 from quadrille.operators.nearest import nearest_other_key
 from quadrille.plans.concurrency import together
@@ -74,6 +74,11 @@ def overlap_depth_areas(spark: SparkSession, folder: str) -> DataFrame:
     return areas.selectExpr("int(depth) AS cover_depth", "area")
 
 
+def layer_union_areas(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact ground that each layer covers, also where it is a mesh whose outline would be huge."""
+    return slabs.swept_area(Dataset(spark, folder).layers(), ["layer"])
+
+
 def approx_union_area(spark: SparkSession, folder: str) -> DataFrame:
     """The ground that each layer covers, within 2 percent."""
     layers = Dataset(spark, folder).layers()
@@ -102,6 +107,17 @@ def union_group_nearest(spark: SparkSession, folder: str) -> DataFrame:
     return nearest_other_key(union.dissolve(shapes, GROUP), GROUP).toDF(*GROUP, "near_x", "near_y", "dist")
 
 
+def union_group_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortest way through touching rectangles from each merged shape's first to all its others."""
+    return paths.paths_through_boxes(Dataset(spark, folder).rects())
+
+
+def largest_empty_rects(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest rectangle of free land in every district."""
+    data = Dataset(spark, folder)
+    return free_land.largest_empty_boxes(data.districts(), "district", data.rects())
+
+
 def rect_conflation(spark: SparkSession, folder: str) -> DataFrame:
     """Which rectangle replaces which among repeated surveys of a feature; the kept ones are stored."""
     data = Dataset(spark, folder)

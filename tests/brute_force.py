@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -241,11 +241,12 @@ def stray(p, a, b) -> float:
     return math.hypot(p[0] - a[0] - share * dx, p[1] - a[1] - share * dy)
 
 
-def douglas_peucker_size(line, error: float) -> int:
+def douglas_peucker(line, error: float) -> list[int]:
+    """The positions from 1 of the points that are kept."""
     worst, at = max(((stray(p, line[0], line[-1]), -n) for n, p in enumerate(line)))
     if worst <= error:
-        return 2
-    return douglas_peucker_size(line[: 1 - at], error) + douglas_peucker_size(line[-at:], error) - 1
+        return [1, len(line)]
+    return douglas_peucker(line[: 1 - at], error) + [pos - at for pos in douglas_peucker(line[-at:], error)[1:]]
 
 
 def conflation(rows, threshold: float = 0.8) -> list[tuple]:
@@ -300,3 +301,112 @@ def voronoi(sites, margin: int) -> list[tuple]:
         around = sum(math.hypot(a[0] - b[0], a[1] - b[1]) for a, b in edges)
         result.append((min(own), len(own), sorted(min(ids[other]) for other in others), size, around))
     return result
+
+
+def lies_on(point, a, b) -> bool:
+    return min(a, b) <= point <= max(a, b) and turn(a, b, point) == 0
+
+
+def segment_contact(a, b, c, d) -> tuple | None:
+    """How the segments a-b and c-d meet, and their least shared point."""
+    if max(a, b) < min(c, d) or max(c, d) < min(a, b):
+        return None
+    if shared := {p for p in (a, b) if lies_on(p, c, d)} | {p for p in (c, d) if lies_on(p, a, b)}:
+        return ("overlap" if len(shared) > 1 else "touch", *min(shared))
+    if turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0:
+        share = turn(c, d, a) / (turn(c, d, a) - turn(c, d, b))
+        return ("cross", *(float(Fraction(p) + share * (Fraction(q) - Fraction(p))) for p, q in zip(a, b)))
+    return None
+
+
+def polygon_relation(rings, point) -> str | None:
+    """By a ray that runs north."""
+    edges = [sorted(edge) for ring in rings for edge in sides(ring)]
+    edges = [(a, b) for a, b in edges if a[0] <= point[0] <= b[0]]
+    if any(lies_on(point, *edge) for edge in edges):
+        return "border"
+    return "inside" if sum(point[0] < b[0] and turn(a, b, point) < 0 for a, b in edges) % 2 else None
+
+
+def frechet(one, other) -> float:
+    width = defaultdict(lambda: math.inf, {(-1, -1): 0.0})
+    for (i, a), (j, b) in product(enumerate(one), enumerate(other)):
+        width[i, j] = max(distance(a, b), min(width[i - 1, j], width[i, j - 1], width[i - 1, j - 1]))
+    return width[len(one) - 1, len(other) - 1]
+
+
+def dijkstra(links: dict, source) -> dict:
+    """``links`` maps every node to its neighbours and their costs."""
+    settled, offers = {}, {source: 0}
+    while offers:
+        node = min(offers, key=offers.get)
+        settled[node] = offers.pop(node)
+        for other, cost in links[node].items():
+            if other not in settled:
+                offers[other] = min(offers.get(other, math.inf), settled[node] + cost)
+    return settled
+
+
+def box_paths(boxes) -> list[tuple]:
+    boxes = sorted(set(boxes))
+    array, centres = np.array(boxes), [((box[0] + box[2]) / 2, (box[1] + box[3]) / 2) for box in boxes]
+    touching = [np.flatnonzero((array[:, :2] <= box[2:]).all(1) & (array[:, 2:] >= box[:2]).all(1)) for box in boxes]
+    lengths = [{j: distance(centres[i], centres[j]) for j in own.tolist()} for i, own in enumerate(touching)]
+    steps, found = [dict.fromkeys(own, 1) for own in lengths], {}
+    for origin, box in enumerate(boxes):
+        if origin not in found:
+            hops = dijkstra(steps, origin)
+            found |= {n: (*boxes[n], *box[:2], float(cost), hops[n]) for n, cost in dijkstra(lengths, origin).items()}
+    return list(found.values())
+
+
+def largest_empty(region, obstacles) -> tuple:
+    """Tries every gap between the obstacles, for every west and east side."""
+    west, south, east, north = region
+    solid = [o for o in obstacles if max(o[0], west) < min(o[2], east) and max(o[1], south) < min(o[3], north)]
+    solid.sort(key=lambda box: box[1])
+    best = (math.inf,)
+    for left, right in product({west, *(o[2] for o in solid)}, {east, *(o[0] for o in solid)}):
+        low = south
+        for _, bottom, _, top in [*(o for o in solid if o[0] < right and o[2] > left), (0, north, 0, north)] * (left < right):
+            if bottom > low:
+                best = min(best, (-(right - left) * (bottom - low), left, low, right, bottom))
+            low = max(low, top)
+    return (*best[1:], -best[0]) if best[1:] else (None, None, None, None, 0.0)
+
+
+def best_window(points, side: float) -> tuple:
+    (x, y), best = np.transpose(points), (0,)
+    for west in set(x):
+        strip = (x >= west) & (x - west < side)
+        for south in set(y[strip]):
+            held = strip & (y >= south) & (y - south < side)
+            best = min(best, (-held.sum(), x[held].min(), south, x[held].max(), y[held].max()))
+    return (-best[0], *best[1:])
+
+
+def alpha_edges(points, radius: float) -> list[tuple]:
+    """A third point rules an edge out if the circle through all three reaches its radius too soon or too late."""
+    points = sorted(set(points))
+    array, edges = np.array(points), []
+
+    def rules_out(a, b, p) -> bool:
+        ab, ap, bp = (sum((Fraction(u) - Fraction(v)) ** 2 for u, v in zip(*ends)) for ends in ((a, b), (a, p), (b, p)))
+        if not (side := turn(a, b, p)):
+            return ap + bp < ab
+        # Both are signed squares of a centre's distance to the right of a-b.
+        own = (ab * ap * bp / (4 * side**2) - ab / 4) * (1 if (ap + bp < ab) == (side > 0) else -1)
+        wanted = Fraction(radius) ** 2 - ab / 4
+        return own >= wanted if side > 0 else own < wanted
+
+    for a in points:
+        near = [points[n] for n in np.flatnonzero(np.hypot(*(array - a).T) <= 2.001 * radius) if points[n] != a]
+        offsets = np.reshape(near, (-1, 2)) @ (1, 1j) - complex(*a)
+        for b, offset in zip(near, offsets):
+            if sum((Fraction(u) - Fraction(v)) ** 2 for u, v in zip(a, b)) < 4 * Fraction(radius) ** 2:
+                centre = offset / 2 - 1j * offset / abs(offset) * max(radius**2 - abs(offset) ** 2 / 4, 0) ** 0.5
+                gaps = np.abs(offsets - centre) / radius
+                close = (near[n] for n in np.flatnonzero(gaps < 1.001) if near[n] != b)
+                if gaps.min() > 0.999 and not any(rules_out(a, b, p) for p in close):
+                    edges.append((*a, *b))
+    return edges

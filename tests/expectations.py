@@ -39,6 +39,20 @@ def _tracks(data: Plain) -> dict:
     return _by_key(data.rows("SELECT device_id, x, y FROM points WHERE device_id IS NOT NULL"))
 
 
+def trips_of(data: Plain) -> list[list[tuple]]:
+    """Every trip as a list of device, time and location."""
+    fixes = data.rows(
+        "SELECT device_id, seen_at, min((x, y)) FROM points "
+        "WHERE device_id IS NOT NULL AND seen_at IS NOT NULL GROUP BY ALL ORDER BY ALL"
+    )
+    runs = [fixes[:1]]
+    for a, b in pairwise(fixes):
+        if a[0] != b[0] or (b[1] - a[1]).total_seconds() > 300 or brute.distance(a[2], b[2]) > 1000:
+            runs.append([])
+        runs[-1].append(b)
+    return [run for run in runs if len(run) > 1]
+
+
 def _device_hulls(data: Plain) -> list[tuple]:
     return sorted((device, brute.hull(points)) for device, points in _tracks(data).items())
 
@@ -174,6 +188,17 @@ class Computed:
     def quadtree_cells(self):
         return brute.quadtree(self.data.rows("SELECT x, y FROM points"), 256)
 
+    def union_group_paths(self):
+        return brute.box_paths(self.data.rows("SELECT xmin, ymin, xmax, ymax FROM rects"))
+
+    def largest_empty_rects(self):
+        districts = "SELECT name, xmin, ymin, xmax, ymax FROM boxes WHERE source = 'districts'"
+        obstacles = self.data.rows(_SOLID_RECTS)
+        return [(name, *brute.largest_empty(box, obstacles)) for name, *box in self.data.rows(districts)]
+
+    def concave_outline(self):
+        return brute.alpha_edges(self.data.rows("SELECT x, y FROM points"), 50)
+
     def track_window_crossings(self):
         fixes = self.data.rows(
             "SELECT device_id, seen_at, min([x, y]) FROM points "
@@ -205,6 +230,12 @@ def assert_nearly_the_hull(ring: list[tuple], points: list[tuple], error: float)
         assert away[(local.imag < 0).any(axis=1)].max(initial=0) <= error * brute.farthest(ring)[2]
 
 
+def assert_same_contacts(found: list[tuple], expected: list[tuple]) -> None:
+    """Rows that end in a contact and its point are equal, but for a micrometre in a crossing's."""
+    for one, other in zip(sorted(found), sorted(expected), strict=True):
+        assert one[:-2] == other[:-2] and brute.distance(one[-2:], other[-2:]) <= 1e-6 * (one[-3] == "cross")
+
+
 def assert_good_centres(rows: list[tuple], points: list[tuple], k: int) -> None:
     assert [row[0] for row in sorted(rows, key=lambda row: row[1:3])] == list(range(1, min(k, len(set(points))) + 1))
     if not points:
@@ -262,24 +293,18 @@ class Promised:
             assert 100 * (spacings <= estimate).mean() >= pct - 1
 
     def device_trips(self, rows):
-        fixes = self.data.rows(
-            "SELECT device_id, seen_at, min([x, y]) FROM points "
-            "WHERE device_id IS NOT NULL AND seen_at IS NOT NULL GROUP BY ALL ORDER BY ALL"
-        )
-        runs = [fixes[:1]]
-        for a, b in pairwise(fixes):
-            if a[0] != b[0] or (b[1] - a[1]).total_seconds() > 300 or brute.distance(a[2], b[2]) > 1000:
-                runs.append([])
-            runs[-1].append(b)
-        surplus = 0
-        for row, run in zip(sorted(rows), [run for run in runs if len(run) > 1], strict=True):
+        for row, run in zip(sorted(rows), trips_of(self.data), strict=True):
             line, kept = [fix[2] for fix in run], row[5]
             assert row[:4] == (*run[0][:2], run[-1][1], len(run))
             assert row[4] == pytest.approx(sum(brute.distance(a, b) for a, b in pairwise(line)))
             assert kept == sorted({1, *kept, len(run)})
             assert all(brute.stray(p, line[a - 1], line[b - 1]) <= 10 for a, b in pairwise(kept) for p in line[a:b])
-            surplus += len(kept) - 1.1 * brute.douglas_peucker_size(line, 10)
-        assert surplus <= 0
+            assert kept == brute.douglas_peucker(line, 10)
+
+    def track_intersections(self, rows):
+        legs = [(*a, b[2]) for run in trips_of(self.data) for a, b in pairwise(run) if a[2] != b[2]]
+        met = ((a, b, brute.segment_contact(*a[2:], *b[2:])) for a, b in combinations(legs, 2) if a[0] < b[0])
+        assert_same_contacts(rows, [(*a[:2], *b[:2], *contact) for a, b, contact in met if contact])
 
     def kmeans_centres(self, rows):
         assert_good_centres(rows, self.data.rows("SELECT x, y FROM points"), 16)
