@@ -36,7 +36,7 @@ _COUNTS = "model bigint, cell int, column int, height int, cells int, size int,
 # What reaches a cell after its counts, whose steps are their orders.
 _LOOKUP, _ROSTER = ORDER + 1, ORDER + 2
 
-_GRAMS_AT_ONCE = 1 << 19
+_GRAMS_AT_ONCE = 1 << 17
 _LOOKUPS_PER_TASK_ROW = 32
 _LOAD_SAMPLE = 0.01
 # The packets of more cells than this are merged in two steps.
@@ -95,7 +95,8 @@ def _merge_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _merged(packets: DataFrame, groups: int, *salt: str) -> DataFrame:
-    return map_batches(_dealt(packets, groups, ["model", "cell", *salt]), _merge_counts, f"{_COUNTS}, seen array<bigint>")
+    dealt = _dealt(packets, groups, ["model", "cell", *salt])
+    return map_batches(dealt, _merge_counts, f"{_COUNTS}, seen array<bigint>")
 
 
 def _continuations(shards: DataFrame, order: int, cells: int) -> DataFrame:
@@ -131,7 +132,8 @@ def _make_lookups(lexicons: Lexicons, batches: Iterator[pa.RecordBatch]) -> Iter
         name, lexicon = block["serial"][0].as_py(), lexicons[model]
         # A roster needs no counts, so it passes through a cell that has none.
         roster = {"model": model, "cell": -1 - name % 1_000_003, "step": _ROSTER, "block": name, "size": 0}
-        yield [roster | {"docs": block["doc"].to_pylist(), "lengths": np.bincount(words.row, None, len(block)).tolist()}]
+        word_counts = np.bincount(words.row, minlength=block.num_rows)
+        yield [roster | {"docs": block["doc"].to_pylist(), "lengths": word_counts.tolist()}]
 
         grams, row = lexicon.trigrams(words)
         order = np.argsort(cells := lexicon.cells(grams), kind="stable")
@@ -249,11 +251,12 @@ class TrigramModels:
 
         # Shards of a lower order go to all cells that back off to them. Several tasks share the copying.
         last = "column + height - 1"
+        last_of_task = f"least(cell + {_MERGED_AT_ONCE - 1}, {last})"
         lower = (
             self.shards.where(f"step < {ORDER}")
             .selectExpr("* EXCEPT (cell)", f"explode(sequence(column, {last}, {_MERGED_AT_ONCE})) AS cell")
             .repartition(limits.partitions, "model", "cell")
-            .selectExpr("* EXCEPT (cell)", f"explode(sequence(cell, least(cell + {_MERGED_AT_ONCE - 1}, {last}))) AS cell")
+            .selectExpr("* EXCEPT (cell)", f"explode(sequence(cell, {last_of_task})) AS cell")
         )
         counts = salted(self.shards.where(f"step = {ORDER}").unionByName(lower), "explode(sequence(0, salts - 1))")
         lookups = salted(self.lookups(texts), "int(pmod(xxhash64(block), salts))")

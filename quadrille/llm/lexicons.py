@@ -19,11 +19,12 @@ from quadrille.plans.staging import stage_as_table
 # Words that were seen only once stay spelled out; they teach a model how often and how new words come.
 _LEAST_COUNT = 2
 _CELL_TOKENS_PER_TASK_ROW = 4
+_BLOCK_BYTES = 1 << 20
 
 
 def model_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, Words]]:
     """Rows that are sorted by ``model``, in blocks of one model each, with the words of their ``text``."""
-    for block in text_blocks(batch[run] for batch in batches for run in runs(numbers(batch["model"]))):
+    for block in text_blocks((batch[run] for batch in batches for run in runs(numbers(batch["model"]))), _BLOCK_BYTES):
         words = split_words(block["text"])
         # Arrow would keep the memory of the pieces, which the numpy steps that follow cannot use.
         pa.default_memory_pool().release_unused()

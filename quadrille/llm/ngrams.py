@@ -95,11 +95,10 @@ class Lexicon(NamedTuple):
 
     def cells(self, grams: np.ndarray) -> np.ndarray:
         """The cell of each trigram."""
-        middle = suffixes(grams >> TOKEN_BITS, 1)
-        column = np.repeat(np.arange(len(self.first_tokens)), np.diff(self.first_tokens, append=self.size))[middle]
-        context = ((grams >> 2 * TOKEN_BITS) + middle).astype(np.int32)
-        cells = self.first_cells[column] + context % np.diff(self.first_cells)[column]
-        return cells.astype(np.min_scalar_type(self.first_cells[-1]))
+        first, middle = (suffixes(grams >> place * TOKEN_BITS, 1).astype(np.int32) for place in (2, 1))
+        widths = np.diff(self.first_tokens, append=self.size)
+        column, height = (np.repeat(own, widths)[middle] for own in (self.first_cells[:-1], np.diff(self.first_cells)))
+        return (column + (first + middle) % height).astype(np.min_scalar_type(self.first_cells[-1]))
 
     def columns(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first cell and the height of each cell's column."""

@@ -21,6 +21,8 @@ _INTEGER = np.dtype("<i8")
 _CLASS_SIZES = np.repeat([256, 1, 256, 1 << 16], [1, 137, 86, 32])
 _CLASS_STARTS = (_CLASS_SIZES.cumsum() - _CLASS_SIZES).astype(np.int32)
 _CLASS_BYTES = (np.log2(_CLASS_SIZES) // 8).astype(np.uint8)
+_WIDEST_FROM = int(_CLASS_SIZES[_CLASS_BYTES < 2].sum())
+_LOW_CLASSES = np.repeat(np.arange(256, dtype=np.uint8), _CLASS_SIZES)[: _WIDEST_FROM + 1].copy()
 
 
 def _compressed(planes: Iterable[np.ndarray]) -> bytes:
@@ -43,10 +45,11 @@ def _restored(packed: bytes, size: int) -> np.ndarray:
 
 
 def _classified(grams: np.ndarray) -> bytes:
-    planes, class_of = [], np.repeat(np.arange(256, dtype=np.uint8), _CLASS_SIZES)
+    planes = []
     for place in range(ORDER):
-        tokens = suffixes(grams >> place * TOKEN_BITS, 1)
-        classes = class_of[tokens]
+        tokens = suffixes(grams >> place * TOKEN_BITS, 1).astype(np.int32)
+        beyond = np.maximum(tokens - _WIDEST_FROM, 0) >> 16
+        classes = _LOW_CLASSES.take(tokens, mode="clip") + beyond.astype(np.uint8)
         rest, length = tokens - _CLASS_STARTS[classes], _CLASS_BYTES[classes]
         low, high = rest.astype(np.uint8), (rest[length == 2] >> 8).astype(np.uint8)
         # The first class holds the bytes that spell words, which are far from equally frequent.
