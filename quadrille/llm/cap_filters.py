@@ -55,7 +55,8 @@ class CapFilters:
         entries = math.ceil((_LIST_LENGTH / share) ** (1 / blocks))
         trial = cls(width, blocks, entries, _cap_height(width, share), _TRIAL_CODES, seed)
 
-        one, aside = np.linalg.qr(np.random.default_rng(seed).normal(size=(_TRIAL_PAIRS, width, 2)))[0].transpose(2, 0, 1)
+        planes = np.linalg.qr(np.random.default_rng(seed).normal(size=(_TRIAL_PAIRS, width, 2))).Q
+        one, aside = planes[..., 0], planes[..., 1]
         other = threshold * one + math.sqrt(1 - threshold**2) * aside
         met = 0
         for (rows, words, _), (other_rows, other_words, _) in zip(trial._lists(one), trial._lists(other)):

@@ -197,7 +197,8 @@ def similar_vector_groups(
     cell_pairs = stage(_candidate_cells(decoded).union(sizes.frame.select("cell", "cell"))).frame
     ball_rows = max(_COMPONENTS_PER_TASK_ROW * Limits(embeddings.sparkSession).task_rows // filters.width, 16)
     cells = cell_pairs.selectExpr("explode(array(cell, other)) AS cell").distinct()
-    shares = stage(attach(cells, sizes, ["cell"], "left").selectExpr("cell", f"nvl(count, 1) DIV {ball_rows} + 1 AS shares"))
+    counted = attach(cells, sizes, ["cell"], "left")
+    shares = stage(counted.selectExpr("cell", f"nvl(count, 1) DIV {ball_rows} + 1 AS shares"))
     homes = attach(decoded.select("key", "cell"), shares, ["cell"], "left")
 
     # The partition parts rows that repeat one another whole.

@@ -99,7 +99,8 @@ class _Passage:
         members = np.flatnonzero(look[self.number])
         words, shapes, endings = (column.take(self.number[members]) for column in (distinct, *self.spellings[1:]))
         follows_mark = np.roll(numbers(pc.not_equal(pc.utf8_rtrim(words, _MARKS), words)), 1)
-        opens = run_heads(members - np.arange(len(members)), self.row[members], look[self.number[members]]) | follows_mark
+        stretch = members - np.arange(len(members))
+        opens = run_heads(stretch, self.row[members], look[self.number[members]]) | follows_mark
         run, classes = np.cumsum(opens) - 1, np.zeros(len(self.row), np.int8)
         lengths = np.bincount(run)[run]
         classes[members] = 2 * np.minimum(lengths, _LONGEST_RUN) - opens

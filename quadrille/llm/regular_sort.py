@@ -34,7 +34,8 @@ def _segment_number(runs: Staged, key: str, segments: int) -> Column:
     step = -(-runs.rows // min(runs.measures["runs"] * segments, _MOST_SAMPLED))
     start = f"pmod(xxhash64(shiftright(_serial, {_POSITION_BITS})), {step})"
     sample = runs.frame.where(f"_serial % {step} = {start}").selectExpr(f"{key} AS key")
-    opens_segment = f"(key, i) -> (i + 1L) * {segments} DIV (size(keys) + 1) < (i + 2L) * {segments} DIV (size(keys) + 1)"
+    segment_at = f"(i + {{}}L) * {segments} DIV (size(keys) + 1)".format
+    opens_segment = f"(key, i) -> {segment_at(1)} < {segment_at(2)}"
     text, count = (
         sample.agg(*exprs("sort_array(collect_list(key)) AS keys"))
         .selectExpr(f"slice(filter(keys, {opens_segment}), 1, {segments - 1}) AS splitters")

@@ -172,7 +172,8 @@ def plain_vector_groups(rows, threshold: float = 0.9) -> list[tuple]:
     for row, own in zip(rows, group):
         if row[0] is not None:
             least[own] = min(least.get(own, row[0]), row[0])
-    return [(row[0], n, least.get(own), row[0] == least.get(own)) for row, n, own in zip(rows, linked.sum(axis=1), group)]
+    found = zip((row[0] for row in rows), linked.sum(axis=1), map(least.get, group))
+    return [(vec_id, n_links, component, vec_id == component) for vec_id, n_links, component in found]
 
 
 class TextbookModel:

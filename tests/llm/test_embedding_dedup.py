@@ -65,7 +65,7 @@ def test_crowds_chains_and_odd_rows_equal_all_pairs(session):
     copies, tight, loose = (np.repeat(base[[n]], 50, axis=0) for n in range(3))
     loose = turned(loose, draw.uniform(0.9, 0.99, (50, 1)), draw)
     rows, usual = numbered(base, chain, copies, turned(tight, 0.998, draw), loose), base[5].tolist()
-    odd = [None, None, [], [0.0] * 20, [0.0] * 20, [None, *usual], [math.nan], [math.nan], [math.inf], [1.0], usual + [0.0]]
+    odd = [*[None, [0.0] * 20, [math.nan]] * 2, [], [None, *usual], [math.inf], [1.0], usual + [0.0]]
     rows += [(1000 + n, vector, None) for n, vector in enumerate([*odd, list(base[6] * 1e300), list(base[6] * 1e-300)])]
     rows += [(None, usual, 1), (None, None, None), rows[7], (rows[8][0], rows[9][1], 1), (None, list(-base[7]), 1)]
     found = similar_vector_groups(with_clashing_columns(frame(session, rows, VECTORS)), recall=0.99999)

@@ -22,7 +22,8 @@ def test_strassen_pads_odd_sides_and_is_exact_beyond_doubles(shape):
 
 def test_merged_heaps_equal_one_that_saw_everything():
     draw = np.random.default_rng(0)
-    scores, allowed, ids = draw.integers(-3, 4, (9, 400)), draw.random((9, 400)) < draw.random((9, 1)) ** 4, np.arange(400)
+    scores, ids = draw.integers(-3, 4, (9, 400)), np.arange(400)
+    allowed = draw.random((9, 400)) < draw.random((9, 1)) ** 4
     one, other = Heaps(9, 4), Heaps(9, 4)
     for heaps, part in ((one, ids[300:]), (one, ids[:300:2]), (other, ids[1:300:2])):
         heaps.offer(scores[:, part], allowed[:, part], part)

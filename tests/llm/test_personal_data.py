@@ -122,7 +122,8 @@ def test_length_changes_nothing_with_long_gaps_and_long_tokens(tagger, gap):
 
 def test_keys_are_secret_by_what_they_are_assigned_to(tagger):
     key = "9f2c41d07be35a68c1d4e0f7a9b3265c8d1e4f70"
-    secret = [f'set token = "{key}" and send {key} on', f"export ACCESS_TOKEN={key}", f"with Bearer {key[:24].upper()}."]
+    secret = [f'set token = "{key}" and send {key} on', f"export ACCESS_TOKEN={key}"]
+    secret.append(f"with Bearer {key[:24].upper()}.")
     harmless = [f"fixed in commit {key} today", f'checksum = "{key}"', "the token is internationalisation"]
     texts = secret + harmless
     found = [[text[start:end] for _, start, end in added] for text, (_, added) in zip(texts, tagger.tag(texts))]

@@ -97,7 +97,8 @@ def test_archive_round_trip(spark, folder):
 
 
 def test_archive_round_trip_of_equal_payloads(spark, tmp_path):
-    pages = [(1, "a", "<p>é</p>"), (5, "b", "<p>é</p>"), (3, None, "<p>é</p>"), (2, "c", None), (4, "d", ""), (6, "e", "x")]
+    same = "<p>é</p>"
+    pages = [(1, "a", same), (5, "b", same), (3, None, same), (2, "c", None), (4, "d", ""), (6, "e", "x")]
     pq.write_table(arrow_table(pages, "page_id bigint, url string, html string"), tmp_path / "pages.parquet")
     expected = []
     for (page_id, _, html), response in zip(pages, (5, None, 5, 4, None, None)):
