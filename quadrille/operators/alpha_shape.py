@@ -58,9 +58,10 @@ def alpha_edges(points: DataFrame, radius: float) -> DataFrame:
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             xs, ys = (batch["links"].values.field(axis).to_pylist() for axis in POINT)
+            sites, bounds = matrix(batch, POINT).T.tolist(), batch["links"].offsets.tolist()
             edges = [
                 (*site, xs[start + n], ys[start + n])
-                for site, (start, end) in zip(matrix(batch, POINT).T.tolist(), pairwise(batch["links"].offsets.tolist()))
+                for site, (start, end) in zip(sites, pairwise(bounds))
                 for n in touched_by_empty_discs(site, xs[start:end], ys[start:end], float(radius))
             ]
             if edges:

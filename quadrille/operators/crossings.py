@@ -59,7 +59,8 @@ def segment_contacts(segments: DataFrame, owner: str) -> DataFrame:
     kept = [f"{name}_{side}" for side in "ab" for name in others]
 
     extents = ordered_corners(_A), ordered_corners(_B)
-    pairs = box_candidates(a, extents[0], b, extents[1], ascending=(f"{owner}_a", f"{owner}_b")).where(touches(*extents))
+    pairs = box_candidates(a, extents[0], b, extents[1], ascending=(f"{owner}_a", f"{owner}_b"))
+    pairs = pairs.where(touches(*extents))
     for line, other in ((_A, _B), (_B, _A)):
         first, second = (f"signum({trusted_cross(line[:2], line[2:], end)})" for end in (other[:2], other[2:]))
         pairs = pairs.where(f"({first} = {second}) IS NOT TRUE")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from quadrille.functions.geometry import BOX, area, as_box, has_area, intersection
 from quadrille.functions.sql import exprs, listed, prefixed
-from quadrille.kernels.columns import extended, matrix, unbounded
+from quadrille.kernels.columns import extended, matrix
 from quadrille.operators.join import OTHER_BOX, join_boxes
 from quadrille.operators.skyline import maxima
 from quadrille.plans.limits import Limits
@@ -60,7 +60,7 @@ def _cuts(rows: DataFrame, problem: list[str]) -> DataFrame:
     ``_cut`` at their median. Both are null if no such side is left."""
     figures = ["count(*) AS _size"]
     for bit, (low, high), (start, end) in zip((_X, _Y), zip(BOX, BOX[2:]), zip(_FRAME, _FRAME[2:])):
-        side = f"CASE WHEN _extended & {bit} > 0 THEN NULL WHEN {low} > {start} THEN {low} ELSE nullif({high}, {end}) END"
+        side = f"IF(_extended & {bit} > 0, NULL, coalesce(nullif({low}, {start}), nullif({high}, {end})))"
         figures += [f"count({side}) AS _sides_{bit}", f"percentile_approx({side}, 0.5, 100) AS _median_{bit}"]
     large = rows.groupBy(*problem).agg(*exprs(*figures)).where(f"_size > {Limits(rows.sparkSession).task_rows}")
     return large.selectExpr(
@@ -120,17 +120,17 @@ def largest_empty_boxes(regions: DataFrame, key: str, obstacles: DataFrame) -> D
     with any obstacle, and its ``area``. The least bounds win a tie. A region that is wholly covered has
     null bounds and an area of 0."""
 
-    @unbounded
     def solve(rows: pa.Table) -> pa.Table:
         found = _largest(matrix(rows[:1], _FRAME).ravel().tolist(), sorted(matrix(rows, BOX).T.tolist()))
         bounds = np.array([found] if found else [], float).reshape(-1, 4)
         return extended(rows, [key], np.zeros(len(bounds), int), **dict(zip(BOX, bounds.T)))
 
     regions = regions.where(has_area()).select(key, *BOX)
-    pairs = join_boxes(obstacles.where(has_area()).select(*BOX), regions).withColumnsRenamed(dict(zip(OTHER_BOX, _FRAME)))
+    pairs = join_boxes(obstacles.where(has_area()).select(*BOX), regions)
+    pairs = pairs.withColumnsRenamed(dict(zip(OTHER_BOX, _FRAME)))
     clipped = stage(pairs.selectExpr(key, *_FRAME, *as_box(intersection(BOX, _FRAME))).where(has_area()).distinct())
     problems = small_problems(clipped.frame, key).repartition(2 * Limits(regions.sparkSession).partitions, key, "_path")
-    found = problems.groupBy(key, "_path").applyInArrow(lambda rows: solve(rows), regions.schema.toNullable())
+    found = problems.groupBy(key, "_path").applyInArrow(solve, regions.schema.toNullable())
     untouched = regions.join(clipped.frame.select(key).distinct(), key, "anti")
     best = found.union(untouched).groupBy(key).agg(*exprs(f"min(struct(-{area()} AS rank, {listed(BOX)})) AS best"))
     whole = regions.select(key).join(best, key, "left")

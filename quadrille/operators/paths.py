@@ -195,11 +195,13 @@ def paths_through_boxes(boxes: DataFrame) -> DataFrame:
     """
     grouped = merged_groups(boxes.select(*BOX).distinct())
     nodes = checkpoint(grouped.selectExpr("*", "monotonically_increasing_id() AS node"))
-    origins = checkpoint(nodes.groupBy(*GROUP).agg(*exprs(f"min_by(node, struct({listed(BOX)})) AS node")).select("node"))
+    least = nodes.groupBy(*GROUP).agg(*exprs(f"min_by(node, struct({listed(BOX)})) AS node"))
+    origins = checkpoint(least.select("node"))
     one, other = ([f"({low} + {high}) / 2" for low, high in zip(box[:2], box[2:])] for box in (_A_BOX, _B_BOX))
-    contact = "greatest(a_xmin, b_xmin) AS x", "greatest(a_ymin, b_ymin) AS y", *(f"a_{name} AS {name}" for name in GROUP)
+    contact = "greatest(a_xmin, b_xmin) AS x", "greatest(a_ymin, b_ymin) AS y"
+    shape = (f"a_{name} AS {name}" for name in GROUP)
     ends = "a_node AS a", "b_node AS b", f"{distance(one, other)} AS length"
-    links = stage(touch_links(nodes, origins).selectExpr(*contact, *ends))
+    links = stage(touch_links(nodes, origins).selectExpr(*shape, *contact, *ends))
     placed = Tiling(links, GROUP, Limits(boxes.sparkSession).task_rows // 4).place(links.frame, POINT * 2)
     found = shortest_paths(placed.selectExpr("*", f"struct(tile, {listed([*GROUP, *POINT])}) AS near"), origins)
     return nodes.join(found, "node").drop("node")

@@ -51,7 +51,8 @@ def _steps(piled: DataFrame, pile: Sequence[str]) -> DataFrame:
     )
     u, v = (f"greatest(core_{axis}, {_just_below(f'notch_{axis}')})" for axis in "uv")
     box = as_box(ordered_corners((f"east * {u}", f"north * {v}", "east * u", "north * v")))
-    shifts = f"filter(sequence({_BUNDLE_BITS}, int(log2(group_size)) + {_BUNDLE_BITS}, {_BUNDLE_BITS}), s -> {stride} >> s = 0)"
+    every_shift = f"sequence({_BUNDLE_BITS}, int(log2(group_size)) + {_BUNDLE_BITS}, {_BUNDLE_BITS})"
+    shifts = f"filter({every_shift}, s -> {stride} >> s = 0)"
     bundles = unless_end(f"transform({shifts}, s -> xxhash64({listed(stair)}, s, (pos - 1) >> s))")
     return notched.selectExpr(*pile, *box, f"{bundles} AS bundles")
 

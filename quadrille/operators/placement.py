@@ -108,7 +108,8 @@ def _quartered(rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr(f"* EXCEPT ({listed(_BLOCK)})", f"xxhash64({listed(_BLOCK)}) AS ancestry")
     for (_, *names), low, high in zip(_AXES, _TIGHT, _TIGHT[2:]):
         middle = _middle(low, high)
-        halves = f"IF({middle} IS NULL, array(array({low}, {high})), array(array({low}, {middle}), array({middle}, {high})))"
+        whole, lower, upper = (f"array({listed(ends)})" for ends in ((low, high), (low, middle), (middle, high)))
+        halves = f"IF({middle} IS NULL, array({whole}), array({lower}, {upper}))"
         rows = rows.selectExpr("*", f"explode({halves}) AS half")
         rows = rows.selectExpr("* EXCEPT (half)", *(f"half[{n}] AS {name}" for n, name in enumerate(names)))
     return rows
@@ -157,6 +158,7 @@ def best_windows(points: DataFrame, key: str, side: float) -> DataFrame:
     schema = weighted.selectExpr(key, "0L AS count", "0D AS west", "0D AS south").schema.toNullable()
     found = blocks.groupBy(key, *_BLOCK).applyInArrow(solve, schema)
     best = found.groupBy(key).agg(*exprs("min(struct(-count, west, south)) AS best"))
-    holds = (f"{v} >= best.{start} AND {v} - best.{start} < {double(side)}" for v, start in zip(POINT, ("west", "south")))
+    corner = "best.west", "best.south"
+    holds = (f"{v} >= {start} AND {v} - {start} < {double(side)}" for v, start in zip(POINT, corner))
     extent = exprs("sum(weight) AS n_points", *as_box(["min(x)", "min(y)", "max(x)", "max(y)"]))
     return attach(weighted, best, [key]).where(" AND ".join(holds)).groupBy(key).agg(*extent)

@@ -49,7 +49,8 @@ def locate_in_polygons(locations: DataFrame, vertices: DataFrame, key: str) -> D
         .agg(*exprs("count_if(y < y2) AS _crossings"))
     )
     beside = with_exact_cross(tallies.where("_edge IS NOT NULL"), "_side", _EDGE[:2], _EDGE[2:], POINT)
-    relation = "CASE WHEN bool_or(_side = 0) THEN 'border' WHEN sum(IF(_side > 0, _crossings, 0)) % 2 = 1 THEN 'inside' END"
+    is_odd = "sum(IF(_side > 0, _crossings, 0)) % 2 = 1"
+    relation = f"CASE WHEN bool_or(_side = 0) THEN 'border' WHEN {is_odd} THEN 'inside' END"
     return (
         beside.union(tallies.where("_edge IS NULL").selectExpr("*", "1D"))
         .groupBy(key, *POINT)

@@ -145,7 +145,8 @@ def similar_lines(vertices: DataFrame, owner: str, line: str, within: float) ->
         found.append(filled.frame.where("is_last").selectExpr(*_BLOCK[:2], "element_at(right, -1) AS frechet_dist"))
         if not filled.measures["open"]:
             return reduce(DataFrame.union, found).where(f"frechet_dist <= {limit}")
-        onward = "stack(2, part_a + 1, part_b, bottom, NULL, part_a, part_b + 1, NULL, right) AS (part_a, part_b, top, left)"
+        below, beside = "part_a + 1, part_b, bottom, NULL", "part_a, part_b + 1, NULL, right"
+        onward = f"stack(2, {below}, {beside}) AS (part_a, part_b, top, left)"
         blocks = stage_as_table(
             filled.frame.where("NOT is_last")
             .selectExpr(*_BLOCK[:2], onward)

@@ -52,7 +52,8 @@ def window_candidates(segments: DataFrame, windows: DataFrame, key: str) -> Data
         found.append(met.frame.where("bundle IS NULL").drop("bundle"))
         if not met.measures["bundles"]:
             return reduce(DataFrame.unionByName, found)
-        pairs = attach(met.frame.selectExpr(*located.columns, "bundle AS parent").dropna(subset="parent"), inner, ["parent"])
+        opened = met.frame.where("bundle IS NOT NULL").selectExpr(*located.columns, "bundle AS parent")
+        pairs = attach(opened, inner, ["parent"])
 
 
 def _entering(pairs: DataFrame) -> DataFrame:

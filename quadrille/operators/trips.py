@@ -23,10 +23,12 @@ _LEAST_SQUARE = 1e-300
 def trip_fixes(points: DataFrame, device: str, time: str, longest: float, gap: timedelta) -> DataFrame:
     """The fixes of every maximal run of a device's ``steps``, each with its ``pos`` from 1 and the
     ``length`` of the step to it, and with the run's ``trip`` number, ``started_at`` and ``n_fixes``."""
+    ordered = numbered(steps(points, device, time, longest, gap), ["leg"])
     # Within a run the two numbers rise together, so their difference names it.
-    runs = numbered(steps(points, device, time, longest, gap), ["leg"]).selectExpr("* EXCEPT (pos)", "leg - pos AS trip")
+    runs = ordered.selectExpr("* EXCEPT (pos)", "leg - pos AS trip")
     whole = exprs("min(leg) AS first_leg", "min(left_at) AS started_at", "count(*) + 1 AS n_fixes")
-    ends = "stack(2, IF(leg = first_leg, 1L, NULL), left_at, x1, y1, 0D, leg - first_leg + 2, reached_at, x2, y2, length)"
+    start = "IF(leg = first_leg, 1L, NULL), left_at, x1, y1, 0D"
+    ends = f"stack(2, {start}, leg - first_leg + 2, reached_at, x2, y2, length)"
     return checkpoint(
         attach(runs, runs.groupBy("trip").agg(*whole), ["trip"])
         .selectExpr(device, "trip", "started_at", "n_fixes", f"{ends} AS (pos, {time}, x, y, length)")
@@ -64,12 +66,14 @@ def _short_stretches(fixes: DataFrame, error: float) -> DataFrame:
     farthest fix, which an aggregate finds, or loses all but its ends if none strays."""
     rows, short = fixes.selectExpr("trip", "1L AS stretch", "struct(pos, x, y) AS fix"), []
     extent = exprs("min_by(fix, fix.pos) AS a", "max_by(fix, fix.pos) AS b", "count(*) AS size")
-    while (long := stage(rows.groupBy(*_STRETCH).agg(*extent).where(f"size > {Limits(rows.sparkSession).task_rows} + 1"))).rows:
+    is_long = f"size > {Limits(rows.sparkSession).task_rows + 1}"
+    while (long := stage(rows.groupBy(*_STRETCH).agg(*extent).where(is_long))).rows:
         short.append(attach(rows, long, _STRETCH, "anti"))
         measured = attach(rows, long, _STRETCH)
         farthest = measured.groupBy(*_STRETCH).agg(*exprs(f"min(struct(-{_stray()} AS rank, fix.pos)) AS cut"))
         halves = "IF(fix.pos <= cut.pos, a.pos, NULL), IF(fix.pos >= cut.pos, cut.pos, NULL)"
-        stretches = f"IF(-cut.rank > {double(error)}, array({halves}), array(IF(fix.pos IN (a.pos, b.pos), a.pos, NULL)))"
+        ends = "IF(fix.pos IN (a.pos, b.pos), a.pos, NULL)"
+        stretches = f"IF(-cut.rank > {double(error)}, array({halves}), array({ends}))"
         cut = attach(measured, long.narrowed(checkpoint(farthest)), _STRETCH)
         rows = stage_as_table(cut.selectExpr("trip", f"explode(array_compact({stretches})) AS stretch", "fix")).frame
     return reduce(DataFrame.unionByName, short, rows)

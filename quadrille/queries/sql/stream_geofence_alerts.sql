@@ -14,7 +14,10 @@ marked AS (
 stays AS (
     SELECT device_id, wid, entered_at, max(seen_at) AS last_at, arg_max_null(next_at, seen_at) AS left_at,
            min(seen_at) FILTER (seen_at >= entered_at + INTERVAL 120 SECOND) AS dwelt_at
-    FROM (SELECT *, max(if(enters, seen_at, NULL)) OVER (PARTITION BY device_id, wid ORDER BY seen_at) AS entered_at FROM marked)
+    FROM (
+        SELECT *, max(if(enters, seen_at, NULL)) OVER (PARTITION BY device_id, wid ORDER BY seen_at) AS entered_at
+        FROM marked
+    )
     GROUP BY ALL
 )
 SELECT device_id, wid, 'enter' AS alert, entered_at AS alert_at FROM stays

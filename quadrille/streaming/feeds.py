@@ -94,9 +94,10 @@ class PointEditMatches(StreamJob):
         points = usable_points(stream.selectExpr("point_id", *POINT, "seen_at", is_late)).where("seen_at IS NOT NULL")
         puts = self.edit_feed.where("edit_kind = 'put'").select("edit_id", "rect_id", *CORNERS, "edited_at")
         points, edits = self._delivered(points, "point_came"), self._delivered(usable_boxes(puts), "edit_came")
+        pairs = self._joined_in_state(points, edits)
         parts = (
             part.selectExpr(*(f"unix_micros({n}) AS {n}" if n.endswith("_came") else n for n in names))
-            for part, names in ((self._joined_in_state(points, edits), _POINT + _EDIT), (points, _POINT), (edits, _EDIT))
+            for part, names in ((pairs, _POINT + _EDIT), (points, _POINT), (edits, _EDIT))
         )
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -111,7 +112,8 @@ class PointEditMatches(StreamJob):
     def _looked_up(self, points: DataFrame, edits: DataFrame) -> DataFrame:
         first, last = (_day(f"edited_at {sign} {interval(self.reach)}") for sign in "-+")
         by_day = edits.selectExpr("*", f"explode(sequence({first}, {last})) AS day")
-        return join_points(points.selectExpr("*", f"{_day('seen_at')} AS day"), by_day, on=["day"]).where(self._is_close)
+        dated = points.selectExpr("*", f"{_day('seen_at')} AS day")
+        return join_points(dated, by_day, on=["day"]).where(self._is_close)
 
     def update(self, rows: DataFrame, batch: int | None) -> None:
         staged = stage_as_table(

@@ -145,7 +145,8 @@ class GeofenceAlerts(StreamJob):
         on_time = usable_points(stream).where(f"device_id IS NOT NULL AND NOT {is_late}")
         fixes = on_time.selectExpr("device_id", f"{_microseconds('seen_at')} AS time", *POINT, tick)
         length = rules.slice // _MICROSECOND
-        first, last = (f"({time} - pmod({time}, {length})) DIV {length}" for time in ("time", f"time + {rules.lookback}"))
+        bears_on = "time", f"time + {rules.lookback}"
+        first, last = (f"({time} - pmod({time}, {length})) DIV {length}" for time in bears_on)
         sightings = (
             join_points(fixes, self.windows)
             .unionByName(fixes, allowMissingColumns=True)
@@ -153,7 +154,8 @@ class GeofenceAlerts(StreamJob):
         )
         # A tick passes for a sighting outside all windows, in a slice before any real one.
         ticks = self.spark.readStream.schema("id long").parquet(self._ticks)
-        ticks = ticks.selectExpr("0L AS device_id", "0L AS time", "0D AS x", "0D AS y", "id AS tick", f"{-(2**62)}L AS slice")
+        nowhere = "0L AS device_id", "0L AS time", "0D AS x", "0D AS y", f"{-(2**62)}L AS slice"
+        ticks = ticks.selectExpr("id AS tick", *nowhere)
 
         def watch(key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             return _watch(rules, key, arrived, state)

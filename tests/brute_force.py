@@ -367,9 +367,9 @@ def largest_empty(region, obstacles) -> tuple:
     solid.sort(key=lambda box: box[1])
     best = (math.inf,)
     for left, right in product({west, *(o[2] for o in solid)}, {east, *(o[0] for o in solid)}):
-        low = south
-        for _, bottom, _, top in [*(o for o in solid if o[0] < right and o[2] > left), (0, north, 0, north)] * (left < right):
-            if bottom > low:
+        low, between = south, [o for o in solid if o[0] < right and o[2] > left]
+        for _, bottom, _, top in [*between, (west, north, east, north)]:
+            if bottom > low and right > left:
                 best = min(best, (-(right - left) * (bottom - low), left, low, right, bottom))
             low = max(low, top)
     return (*best[1:], -best[0]) if best[1:] else (None, None, None, None, 0.0)

@@ -51,13 +51,14 @@ def wandering_devices() -> list[tuple]:
             delays = rng.choices((-30, 1, 1, 1, 1800, 3600, 3600.000001), k=rng.choice((1, 1, 2)))
             rows += [(len(rows), x, 5.0, device, seen, seen + timedelta(seconds=delay)) for delay in delays]
     rows += [(-1, 5.0, 5.0, None, START, START), (-2, None, 5.0, 1, START, START), (-3, 5.0, 5.0, 1, None, START)]
-    rows += [(-4, 5.0, 5.0, 9, datetime(1960, 1, 1), datetime(1960, 1, 1)), (-5, 5.0, 5.0, 9, datetime(2900, 1, 1), START)]
+    long_ago, far_ahead = datetime(1960, 1, 1), datetime(2900, 1, 1)
+    rows += [(-4, 5.0, 5.0, 9, long_ago, long_ago), (-5, 5.0, 5.0, 9, far_ahead, START)]
     return sorted(rows, key=lambda row: row[5])
 
 
 def test_alerts_are_appended_once_final_and_silent_devices_leave_the_state(narrow, tmp_path):
     points = wandering_devices()
-    windows = [("a", 0.0, 0.0, 10.0, 9.0), ("a", 20.0, 9.0, 10.0, 0.0), ("b", 7.0, 0.0, 20.0, 9.0), ("b", 8.0, 0.0, 19.0, 9.0)]
+    windows = [("a", 0, 0, 10, 9), ("a", 20, 9, 10, 0), ("b", 7, 0, 20, 9), ("b", 8, 0, 19, 9)]
     folder = samples.write_dataset({**samples.empty(), "geo_points": points, "geo_windows": windows}, tmp_path)
     feed, rules = Feed(narrow, tmp_path, "geo_points"), AlertRules(slice=timedelta(minutes=25))
 

@@ -26,7 +26,8 @@ def assert_shortest(session, links: list[tuple], source: int) -> None:
 @pytest.mark.parametrize("thickness", [1, 2])
 def test_a_chain_of_hundreds_of_parts_takes_a_few_turns(spark, thickness):
     rng = random.Random(0)
-    links = [(n, n + step, rng.choice((0.0, rng.random() * step**2))) for n in range(12_000) for step in range(1, thickness + 1)]
+    steps = range(1, thickness + 1)
+    links = [(n, n + step, rng.choice((0.0, rng.random() * step**2))) for n in range(12_000) for step in steps]
     with mock.patch.object(paths._Parts, "spread", autospec=True, side_effect=paths._Parts.spread) as turns:
         assert_shortest(with_task_rows(spark, 100), [*links, (20_000, 20_001, 1.0)], source=777)
     assert turns.call_count <= 4
@@ -44,7 +45,8 @@ def test_a_lattice_that_does_not_shrink_is_relaxed(spark):
 def test_a_pile_is_crossed_without_listing_its_pairs(spark):
     rng = random.Random(2)
     piles = [tuple(side + rng.uniform(-1, 1) for side in (x, 0, x + 64, 64)) for x in (0, 200) for _ in range(300)]
-    boxes = [*piles, (30.0, 30.0, 230.0, 31.0), (264.97, 5.0, 300.0, 6.0), (300.0, 6.0, 300.0, 6.0), (9e9, 0.0, 9e9, 1.0)]
+    bridge, spur = (30.0, 30.0, 230.0, 31.0), (264.97, 5.0, 300.0, 6.0)
+    boxes = [*piles, bridge, spur, (300.0, 6.0, 300.0, 6.0), (9e9, 0.0, 9e9, 1.0)]
     with mock.patch.object(paths, "shortest_paths", wraps=paths.shortest_paths) as solved:
         found = paths.paths_through_boxes(frame(spark, boxes * 2, BOXES))
     assert_same_rows(tuples(found), brute.box_paths(boxes))

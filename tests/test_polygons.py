@@ -39,13 +39,14 @@ def test_points_in_polygons_with_holes_islands_loops_and_spikes(session):
     ]
     points = [(x / 2, y / 2) for x, y in product(range(-14, 15), repeat=2)] + [(0.1 * n, 0.3 * n) for n in range(31)]
     found = join_polygons(frame(session, points, POINTS), frame(session, vertices, VERTICES), "name")
-    expected = [(*point, name, brute.polygon_relation(rings, point)) for point in points for name, rings in polygons.items()]
+    expected = [(*p, name, brute.polygon_relation(rings, p)) for p in points for name, rings in polygons.items()]
     assert_same_rows(tuples(found), [row for row in expected if row[3]])
 
 
 def test_a_ring_of_many_more_edges_than_a_task_holds(spark):
     session, angle = with_task_rows(spark, 2000), "2 * pi() * id / 100000"
-    ring = session.range(100_000).selectExpr("1 AS key", "1 AS ring", "id AS pos", f"50.5 * cos({angle}) AS x", f"50.5 * sin({angle}) AS y")
+    on_circle = f"50.5 * cos({angle}) AS x", f"50.5 * sin({angle}) AS y"
+    ring = session.range(100_000).selectExpr("1 AS key", "1 AS ring", "id AS pos", *on_circle)
     points = [(float(x), float(y)) for x, y in product(range(-60, 60), repeat=2)]
     found = join_polygons(frame(session, points, POINTS), ring, "key")
     assert_same_rows(tuples(found), [(*point, 1, "inside") for point in points if math.hypot(*point) < 50.5])

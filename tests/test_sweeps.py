@@ -5,18 +5,19 @@ from collections import Counter
 from unittest import mock
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
+from quadrille.functions.geometry import BOX
 from quadrille.operators import free_land, placement, slabs
 from quadrille.operators.union import union_measures
 from tests import brute_force as brute
-from tests.support import BOXES, POINTS, assert_same_rows, frame, tuples, with_task_rows
+from tests.support import BOXES, POINTS, arrow_table, assert_same_rows, frame, tuples, with_task_rows
 
 
 def lattice_boxes(rng: random.Random, count: int, extent: int, longest: int) -> list[tuple]:
     corners = [(rng.randrange(extent), rng.randrange(extent)) for _ in range(count)]
-    return [tuple(map(float, (*corner, *(min(v + rng.randint(1, longest), extent) for v in corner)))) for corner in corners]
+    boxes = [(*corner, *(min(v + rng.randint(1, longest), extent) for v in corner)) for corner in corners]
+    return [tuple(map(float, box)) for box in boxes]
 
 
 def test_slab_areas_equal_a_raster():
@@ -29,11 +30,13 @@ def test_slab_areas_equal_a_raster():
 
 def test_swept_area_equals_the_area_within_the_outline_over_two_levels(spark):
     rng = random.Random(1)
-    boxes = [tuple(3e6 + side / 7 for side in box) for box in lattice_boxes(rng, 600, 900, 40) + lattice_boxes(rng, 30, 900, 400)]
+    boxes = lattice_boxes(rng, 600, 900, 40) + lattice_boxes(rng, 30, 900, 400)
+    boxes = [tuple(3e6 + side / 7 for side in box) for box in boxes]
     rows = [(rng.choice((None, "a", "a", "a", "b")), *box) for box in boxes + boxes[:50] + [(0.0, 0.0, 0.0, 9.0)]]
     rows += [("pile", 0.0, n / 4, 1.0, 3 + n / 4) for n in range(100)]
     found = slabs.swept_area(frame(with_task_rows(spark, 24), rows, f"key string, {BOXES}"), ["key"])
-    assert_same_rows(tuples(found), tuples(union_measures(frame(spark, rows, f"key string, {BOXES}"), ["key"]).drop("perimeter")))
+    outlined = union_measures(frame(spark, rows, f"key string, {BOXES}"), ["key"])
+    assert_same_rows(tuples(found), tuples(outlined.drop("perimeter")))
 
 
 def test_the_work_for_a_mesh_grows_far_slower_than_its_crossings(spark):
@@ -57,22 +60,24 @@ def test_the_sweep_finds_the_largest_empty_box_and_breaks_ties():
 
 def test_largest_empty_boxes_of_regions_with_more_obstacles_than_a_task_holds(spark):
     rng = random.Random(3)
-    diamond = [(x, y, x + 1, y + 1) for n in range(-10, 10) for x, y in ((150.0 + 4 * n, 50.0 + s * (40 - 4 * abs(n))) for s in (1, -1))]
-    obstacles = lattice_boxes(rng, 150, 100, 4) + diamond + [(-9.0, 40.0, 70.0, 41.0), (300.0, 0.0, 400.0, 9.0), (5.0, 5.0, 5.0, 99.0)]
+    rim = [(150.0 + 4 * n, 50.0 + sign * (40 - 4 * abs(n))) for n in range(-10, 10) for sign in (1, -1)]
+    obstacles = lattice_boxes(rng, 150, 100, 4) + [(x, y, x + 1, y + 1) for x, y in rim]
+    obstacles += [(-9.0, 40.0, 70.0, 41.0), (300.0, 0.0, 400.0, 9.0), (5.0, 5.0, 5.0, 99.0)]
     regions = [(f"random {n}", *(rng.randint(-5, 20) + shift for shift in (0.0, 0.0, 80.0, 80.0))) for n in range(6)]
-    regions += [("diamond", 110.0, 10.0, 190.0, 90.0), ("covered", 310.0, 0.0, 320.0, 9.0), ("touched", 400.0, 0.0, 410.0, 9.0)]
+    regions += [("diamond", 110, 10, 190, 90), ("covered", 310, 0, 320, 9), ("touched", 400, 0, 410, 9)]
     session = with_task_rows(spark, 30)
     given = frame(session, [*regions, ("flat", 0.0, 0.0, 9.0, 0.0)], f"name string, {BOXES}")
     found = free_land.largest_empty_boxes(given, "name", frame(session, obstacles * 2, BOXES))
     assert_same_rows(tuples(found), [(name, *brute.largest_empty(box, obstacles)) for name, *box in regions])
 
 
-def test_the_segment_tree_finds_the_best_window_and_breaks_ties():
+def test_the_segment_tree_finds_the_best_window_and_breaks_ties(spark):
     rng = random.Random(4)
     for _ in range(500):
         points = [(rng.randrange(12) / 10, rng.randrange(12) / 10) for _ in range(rng.randint(1, 25))]
-        rows = [{"x": x, "y": y, "weight": weight, "xmax": 9.0, "ymax": 9.0} for (x, y), weight in Counter(points).items()]
-        assert tuple(np.ravel(placement._best_corners(pa.Table.from_pylist(rows), 0.3))) == brute.best_window(points, 0.3)[:3]
+        rows = [(*point, weight, 9.0, 9.0) for point, weight in Counter(points).items()]
+        block = arrow_table(rows, f"{POINTS}, weight long, xmax double, ymax double")
+        assert tuple(np.ravel(placement._best_corners(block, 0.3))) == brute.best_window(points, 0.3)[:3]
 
 
 def test_best_windows_of_crowds_lines_and_lattices_come_from_small_blocks(spark):
@@ -85,9 +90,11 @@ def test_best_windows_of_crowds_lines_and_lattices_come_from_small_blocks(spark)
         "scatter": [(rng.gauss(0, 9), rng.gauss(0, 9)) for _ in range(200)],
         "far apart": [(1e300, -1e300), (-1e18, 5.0), (-1e18, -20.0)],
     }
-    points = frame(with_task_rows(spark, 40), [(k, *p) for k, own in layouts.items() for p in own], f"key string, {POINTS}")
-    blocks = placement.hopeful_blocks(points.groupBy("key", "x", "y").count().toDF("key", "x", "y", "weight"), "key", 10)
+    rows = [(key, *point) for key, own in layouts.items() for point in own]
+    points = frame(with_task_rows(spark, 40), rows, f"key string, {POINTS}")
+    weighted = points.groupBy(*points.columns).count().withColumnRenamed("count", "weight")
+    blocks = placement.hopeful_blocks(weighted, "key", 10)
     with mock.patch.object(placement, "hopeful_blocks", return_value=blocks):
         found = placement.best_windows(points, "key", side=10)
     assert_same_rows(tuples(found), [(key, *brute.best_window(own, 10)) for key, own in layouts.items()])
-    assert max(count for *_, count in tuples(blocks.groupBy("key", "ancestry", "xmin", "ymin", "xmax", "ymax").count())) <= 40
+    assert blocks.groupBy("key", "ancestry", *BOX).count().where("count > 40").isEmpty()

@@ -59,9 +59,10 @@ def test_trimmed_piles_hold_exactly_the_same_points_seams_and_borders_included(s
 
 @pytest.mark.parametrize("task_rows", [25, 1000])
 def test_trips_are_thinned_alike_whatever_a_task_may_hold(spark, task_rows):
-    lines = [walk(random.Random(2), 150, 9), [(3.0 * n, 4.0 * n) for n in range(80)], [(1.0, 1.0)] * 60, [(0.0, 0.0)] * 2]
+    straight = [(3.0 * n, 4.0 * n) for n in range(80)]
+    lines = [walk(random.Random(2), 150, 9), straight, [(1.0, 1.0)] * 60, [(0.0, 0.0)] * 2]
     start = datetime(2024, 3, 4)
-    fixes = [(device, start + timedelta(seconds=n), *p) for device, line in enumerate(lines) for n, p in enumerate(line)]
+    fixes = [(own, start + timedelta(seconds=n), *p) for own, line in enumerate(lines) for n, p in enumerate(line)]
     points = frame(with_task_rows(spark, task_rows), fixes, f"device long, seen timestamp_ntz, {POINTS}")
     found = trips(points, "device", "seen", 1000, timedelta(seconds=1), error=10).orderBy("device").collect()
     for trip, line in zip(found, lines, strict=True):
@@ -82,7 +83,8 @@ def test_contacts_equal_all_pairs_with_overlaps_and_near_misses(session):
 
 
 def test_a_busy_owner_is_not_compared_with_itself(spark):
-    spokes = spark.range(200_000).selectExpr("IF(id = 0, 1, 0) AS owner", "0D AS x1", "0D AS y1", "cos(id) AS x2", "sin(id) AS y2")
+    ends = "0D AS x1", "0D AS y1", "cos(id) AS x2", "sin(id) AS y2"
+    spokes = spark.range(200_000).selectExpr("IF(id = 0, 1, 0) AS owner", *ends)
     others = spokes.toDF(*(f"other_{name}" for name in spokes.columns))
     extents = ordered_corners(spokes.columns[1:]), ordered_corners(others.columns[1:])
     assert box_candidates(spokes, extents[0], others, extents[1], ascending=("owner", "other_owner")).count() == 199_999
@@ -92,7 +94,8 @@ def test_a_busy_owner_is_not_compared_with_itself(spark):
 def test_similar_lines_equal_all_pairs_also_when_they_are_cut_into_parts(spark, task_rows):
     rng = random.Random(4)
     route = walk(rng, 25, 12)
-    lines = [route, route, route[::-1], route[:17], [(0.0, 0.0)], [(3.0, 4.0)] * 9, [(6.0, 8.0), (0.0, 0.0)], [(15.0, 20.0)]]
+    lines = [route, route, route[::-1], route[:17]]
+    lines += [[(0.0, 0.0)], [(3.0, 4.0)] * 9, [(6.0, 8.0), (0.0, 0.0)], [(15.0, 20.0)]]
     for _ in range(25):
         lines.append([(x + rng.gauss(0, 5), y + rng.gauss(0, 5)) for x, y in route if rng.random() < 0.7])
     rows = [(n // 2, n, pos, *point) for n, line in enumerate(lines, 1) for pos, point in enumerate(line, 1)]
