@@ -35,10 +35,10 @@ def ordered_corners(corners: Sequence[str] = CORNERS) -> tuple[str, ...]:
     """The bounds of the box with two given opposite corners; adding zero turns -0.0 into 0.0."""
     x1, y1, x2, y2 = corners
     return (
-        f"least({x1}, {x2}) + 0D",
-        f"least({y1}, {y2}) + 0D",
-        f"greatest({x1}, {x2}) + 0D",
-        f"greatest({y1}, {y2}) + 0D",
+        f"(least({x1}, {x2}) + 0D)",
+        f"(least({y1}, {y2}) + 0D)",
+        f"(greatest({x1}, {x2}) + 0D)",
+        f"(greatest({y1}, {y2}) + 0D)",
     )
 
 

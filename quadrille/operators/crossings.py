@@ -1,8 +1,13 @@
 """Where the segments of different owners cross, touch or run along each other.
 
-Segments meet in the cells of the grid join. A segment first asks which other owners a cell has, and
-only then meets their segments, so a busy owner's own are never compared with each other. Generated
-code discards the pairs that are clearly apart, and exact cross products classify the rest.
+Segments go to the tiles of equal load that they reach. There a line is swept along or across their
+main direction to their middle, they are cut at it, and so on in both halves. That goes on while it
+leaves fewer pairs of different owners, so a bundle that only runs side by side comes apart however
+long and slanted it is, and one owner's segments are never paired. Exact cross products classify the
+pairs that stay together, and the tile that holds a contact reports it.
+
+No cut relieves a point that very many segments share. Such a tile is dealt into shares by owner, and
+every two shares that have different owners meet in a task of their own.
 """
 
 from collections.abc import Iterator
@@ -11,14 +16,94 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import trusted_cross
-from quadrille.functions.geometry import CORNERS, ordered_corners, precedes, touches
-from quadrille.kernels.columns import extended, matrix, unbounded
+from quadrille.functions.geometry import BOX, CORNERS, as_box, ordered_corners, precedes
+from quadrille.functions.sql import exprs
+from quadrille.kernels.columns import group_numbers, matrix, run_heads, unbounded
 from quadrille.kernels.orientation import cross
-from quadrille.plans.grid import box_candidates
+from quadrille.plans.limits import Limits
+from quadrille.plans.numbering import numbered_within
+from quadrille.plans.skew import attach
+from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.tiling import TILE_BOX, Tiling
 
-_A, _B = ([f"{name}_{side}" for name in CORNERS] for side in "ab")
+_TASK = ["tile", "_first", "_second"]
 _CONTACTS = pa.array(["cross", "touch", "overlap"])
+# Cutting ends at so many pairs per piece, or after so many cuts that saved less than a tenth.
+_FEW_PAIRS, _MOST_STALLS = 4, 3
+_PAIRS_AT_ONCE = 1 << 18
+# Pieces reach this far beyond a cut, relative to their coordinates, which covers all rounding.
+_OVERHANG = 1e-12
+# A crossing is placed at least this precisely, relative to the segments' lengths.
+_PRECISION = 1e-8
+
+
+def _run_ends(*columns: np.ndarray) -> np.ndarray:
+    heads = run_heads(*columns)
+    return np.append(np.flatnonzero(heads)[1:], len(heads))[heads.cumsum() - 1]
+
+
+def _cut_off(pieces: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which pieces have an end whose ``excess`` is not positive, and their parts without any."""
+    rows = np.flatnonzero(~(excess > 0).all(axis=0))
+    (start, end), excess = pieces[:, rows], excess[:, rows]
+    return rows, np.where(excess > 0, start + excess[0] / (excess[0] - excess[1]) * (end - start), [start, end])
+
+
+def _sweep(pieces: np.ndarray, cell: np.ndarray, overhang: np.ndarray) -> np.ndarray:
+    """How far the pieces' ends lie beyond the line that parts their cell best."""
+    sizes, doubled = np.bincount(cell), 2 * np.angle(pieces[1] - pieces[0])
+    main = np.exp(-0.5j * np.arctan2(np.bincount(cell, np.sin(doubled)), np.bincount(cell, np.cos(doubled))))
+    turned, options, costs = pieces * main[cell], [], []
+    for ends in (turned.real, turned.imag):
+        middles = ends.mean(axis=0)
+        median = middles[np.lexsort((middles, cell))[sizes.cumsum() - sizes // 2 - 1]]
+        for line in (median, np.bincount(cell, middles) / sizes):
+            options.append(beyond := ends - line[cell])
+            costs.append(sum(np.bincount(cell, (side * beyond <= overhang).any(axis=0)) ** 2 for side in (1, -1)))
+    return np.choose(np.argmin(costs, axis=0)[cell], options)
+
+
+@unbounded
+def _neighbours(ends: np.ndarray, party: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut segments, which are sorted by ``party``, into pieces within a tile. Returns every piece's
+    segment, and the range of the pieces of later parties that it could not be parted from."""
+    pieces, segment = ends[::2] + 1j * ends[1::2], np.arange(len(party))
+    overhangs = _OVERHANG * np.abs(pieces).max(axis=0) + 1e-300
+    margin = overhangs.max() + _PRECISION * np.abs(pieces[1] - pieces[0]).max()
+    for axis, sign, bound in zip((np.real, np.imag) * 2, (-1, -1, 1, 1), bounds):
+        rows, pieces = _cut_off(pieces, sign * (axis(pieces) - bound) - margin)
+        segment = segment[rows]
+
+    half, pairs_before, stalls = np.zeros_like(segment), np.array([np.inf]), np.zeros(1, int)
+    found, filed = [(segment[:0],) * 3], 0
+    while len(segment):
+        heads, first, after = run_heads(half), _run_ends(half, party[segment]), _run_ends(half)
+        cell, parent = heads.cumsum() - 1, half[heads] // 2
+        pairs = np.bincount(cell, after - first)
+        stalls = stalls[parent] + (np.bincount(parent, pairs)[parent] > 0.9 * pairs_before[parent])
+        is_done = ((pairs <= _FEW_PAIRS * np.bincount(cell)) | (stalls >= _MOST_STALLS))[cell]
+        shift = filed - np.cumsum(~is_done)[is_done]
+        found.append((segment[is_done], first[is_done] + shift, after[is_done] + shift))
+        filed += len(shift)
+
+        segment, pieces, cell, pairs_before = segment[~is_done], pieces[:, ~is_done], cell[~is_done], pairs
+        if len(segment):
+            beyond = _sweep(pieces, run_heads(cell).cumsum() - 1, overhangs[segment])
+            (low, lower), (high, upper) = (_cut_off(pieces, side * beyond - overhangs[segment]) for side in (1, -1))
+            order = np.argsort(half := np.append(2 * cell[low], 2 * cell[high] + 1), kind="stable")
+            half, segment = half[order], segment[np.append(low, high)[order]]
+            pieces = np.hstack([lower, upper])[:, order]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _pairs(segment: np.ndarray, first: np.ndarray, after: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct pairs of segments that ``_neighbours`` left together, in bounded portions."""
+    order, counts = np.argsort(segment), after - first
+    portion = (np.bincount(segment, counts).cumsum() // _PAIRS_AT_ONCE)[segment[order]]
+    for own in np.split(order, np.flatnonzero(run_heads(portion))[1:]):
+        partners = np.repeat(after[own] - counts[own].cumsum(), counts[own]) + np.arange(counts[own].sum())
+        keys = np.sort(np.repeat(segment[own], counts[own]) << 32 | segment[partners])
+        yield np.divmod(keys[run_heads(keys)], 1 << 32)
 
 
 def _before(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -26,21 +111,43 @@ def _before(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 @unbounded
-def _contacts(pairs: pa.Table, kept: list[str]) -> pa.Table:
-    """The pairs that share a point, among those whose extents touch and whose lesser ends come first."""
-    a1, a2, b1, b2 = matrix(pairs, [*_A, *_B]).reshape(4, 2, -1)
+def _contacts(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pairs of segments whose lesser ends come first: whether they meet, how, and where first."""
+    (a1, a2), (b1, b2) = np.split(one, 2), np.split(other, 2)
     turns = np.stack([cross(*b1, *b2, *a1), cross(*b1, *b2, *a2), cross(*a1, *a2, *b1), cross(*a1, *a2, *b2)])
     sides, on_line = np.sign(turns), turns == 0
-    meets = np.flatnonzero((sides[0] * sides[1] <= 0) & (sides[2] * sides[3] <= 0))
+    meets = (sides[0] * sides[1] <= 0) & (sides[2] * sides[3] <= 0) & ~_before(a2, b1) & ~_before(b2, a1)
 
     point = a1 + turns[0] / (turns[0] - turns[1]) * (a2 - a1)
-    point = np.clip(point, np.minimum(b1, b2), np.maximum(b1, b2))
+    for start, end in ((a1, a2), (b1, b2)):
+        point = np.fmin(np.fmax(point, np.minimum(start, end)), np.maximum(start, end))
     for end, lies_on_other in zip((a1, a2, b1, b2), on_line):
         point = np.where(lies_on_other, end, point)
     is_collinear, start = on_line.all(axis=0), np.where(_before(a1, b1), b1, a1)
-    x, y = np.where(is_collinear, start, point)[:, meets] + 0.0
-    contact = on_line.any(axis=0).astype(np.int8) + (is_collinear & _before(start, a2) & _before(start, b2))
-    return extended(pairs, kept, meets, contact=_CONTACTS.take(contact[meets]), x=x, y=y)
+    kind = on_line.any(axis=0).astype(np.int8) + (is_collinear & _before(start, a2) & _before(start, b2))
+    return meets, kind, np.where(is_collinear, start, point) + 0.0
+
+
+def in_tasks(segments: DataFrame, owner: str) -> DataFrame:
+    """The segments in their tiles, and in an overloaded one in a ``_share``, with a copy for each pair of
+    shares ``_first``, ``_second`` that it belongs to."""
+    limit = Limits(segments.sparkSession).task_rows
+    rows = stage(segments.selectExpr("*", *as_box(ordered_corners())))
+    placed, undivided = Tiling(rows).place(rows.frame, BOX).drop(*BOX), [f"0L AS {n}" for n in ("_share", *_TASK[1:])]
+    if rows.fits_task or not (heavy := stage(placed.groupBy("tile").count().where(f"count > {2 * limit}"))).rows:
+        return placed.selectExpr("*", *undivided)
+
+    ranked = numbered_within(attach(placed, heavy, ["tile"], "semi"), ["tile"], [owner], "_pos")
+    dealt = checkpoint(ranked.selectExpr(*placed.columns, f"(_pos - 1) DIV {limit} AS _share"))
+    shares = checkpoint(dealt.groupBy("tile", "_share").agg(*exprs(f"min({owner}) AS _low", f"max({owner}) AS _high")))
+    meetings = (
+        shares.selectExpr("tile", "_share AS _first", "_low")
+        .join(shares.selectExpr("tile", "_share AS _second", "_high"), "tile")
+        .where("_first <= _second AND _low < _high")
+        .selectExpr(*_TASK, "explode(array_distinct(array(_first, _second))) AS _share")
+    )
+    light = attach(placed, heavy, ["tile"], "anti").selectExpr("*", *undivided)
+    return light.unionByName(attach(dealt, meetings, ["tile", "_share"]))
 
 
 def segment_contacts(segments: DataFrame, owner: str) -> DataFrame:
@@ -49,25 +156,28 @@ def segment_contacts(segments: DataFrame, owner: str) -> DataFrame:
     The other columns of the lesser owner's segment end in ``_a``, and those of the greater's in
     ``_b``. ``contact`` is 'overlap' for a shared stretch, else 'touch' if the shared point is an end
     of either, else 'cross'; this is judged exactly. ``x``, ``y`` is the least shared point, for a
-    crossing to about ten digits of the segment's length.
+    crossing to about nine digits of the segments' lengths. Segments without an owner are left out.
     """
     others = [name for name in segments.columns if name not in CORNERS]
+    added = "'' AS contact", "0D AS x", "0D AS y"
+    schema = segments.selectExpr(*(f"{n} AS {n}_{side}" for side in "ab" for n in others), *added).schema.toNullable()
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by([("_share", "ascending"), (owner, "ascending")])
+        ends, bounds, shares = matrix(rows, CORNERS), matrix(rows[:1], TILE_BOX), rows["_share"].to_numpy()
+        parties, kept = group_numbers(rows, [owner]), rows.select(others)
+        if has_two_shares := shares[0] != shares[-1]:
+            # Only the owner at which the shares part can have segments in both.
+            parties = np.sign(parties - parties[shares.argmax()])
+        for a, b in _pairs(*_neighbours(ends, parties, bounds.ravel())):
+            meets, kind, point = _contacts(ends[:, a], ends[:, b])
+            in_tile = ((point >= bounds[:2]) & (point < bounds[2:])).all(axis=0)
+            here = meets & in_tile & ((shares[a] != shares[b]) == has_two_shares)
+            both = [*kept.take(a[here]).columns, *kept.take(b[here]).columns]
+            yield from pa.table([*both, _CONTACTS.take(kind[here]), *point[:, here]], schema.names).to_batches()
+
     is_reversed = precedes(CORNERS[2:], CORNERS[:2])
-    ends = [f"IF({is_reversed}, {CORNERS[n - 2]}, {name})" for n, name in enumerate(CORNERS)]
-    forward = segments.selectExpr(*others, *ends)
-    a, b = (forward.toDF(*(f"{name}_{side}" for name in (*others, *CORNERS))) for side in "ab")
-    kept = [f"{name}_{side}" for side in "ab" for name in others]
-
-    extents = ordered_corners(_A), ordered_corners(_B)
-    pairs = box_candidates(a, extents[0], b, extents[1], ascending=(f"{owner}_a", f"{owner}_b"))
-    pairs = pairs.where(touches(*extents))
-    for line, other in ((_A, _B), (_B, _A)):
-        first, second = (f"signum({trusted_cross(line[:2], line[2:], end)})" for end in (other[:2], other[2:]))
-        pairs = pairs.where(f"({first} = {second}) IS NOT TRUE")
-
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _contacts(pa.table(batch), kept).to_batches()
-
-    schema = pairs.selectExpr(*kept, "'' AS contact", "0D AS x", "0D AS y").schema.toNullable()
-    return pairs.mapInArrow(classify, schema)
+    forward = (f"IF({is_reversed}, {CORNERS[n - 2]}, {name}) AS {name}" for n, name in enumerate(CORNERS))
+    tasks = in_tasks(segments.where(f"{owner} IS NOT NULL").selectExpr(*others, *forward), owner)
+    dealt = tasks.repartition(4 * Limits(segments.sparkSession).partitions, *_TASK)
+    return dealt.groupBy(*_TASK).applyInArrow(solve, schema)

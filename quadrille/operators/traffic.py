@@ -12,7 +12,7 @@ from quadrille.operators.join import OTHER_BOX, join_boxes
 from quadrille.operators.piles import bundle_tree, trim_piles
 from quadrille.operators.tracks import numbered_fixes
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint, stage, stage_as_table
+from quadrille.plans.staging import stage, stage_as_table
 
 _START, _END = CORNERS[:2], CORNERS[2:]
 
@@ -23,12 +23,14 @@ def steps(points: DataFrame, device: str, time: str, longest: float, gap: timede
     fixes = numbered_fixes(points, device, time)
     starts = fixes.selectExpr(device, "fix_no AS leg", f"{time} AS left_at", "x AS x1", "y AS y1")
     ends = fixes.selectExpr(device, "fix_no - 1 AS leg", f"{time} AS reached_at", "x AS x2", "y AS y2")
-    return checkpoint(
+    found = stage(
         starts.join(ends, [device, "leg"])
         .where(f"reached_at - left_at <= {interval(gap)}")
         .selectExpr(device, "leg", "left_at", "reached_at", *CORNERS, f"{distance(_START, _END)} AS length")
         .where(f"length <= {double(longest)}")
     )
+    # Few fixes are numbered in one task, which should not be left with all later work.
+    return found.spread() if found.fits_task else found.frame
 
 
 def _sides() -> list[tuple[Point, str]]:

@@ -9,13 +9,12 @@ from unittest import mock
 import numpy as np
 import pytest
 
-from quadrille.functions.geometry import BOX, ordered_corners
-from quadrille.operators import traffic
-from quadrille.operators.crossings import segment_contacts
+from quadrille.functions.geometry import BOX
+from quadrille.operators import crossings, traffic
+from quadrille.operators.crossings import in_tasks, segment_contacts
 from quadrille.operators.piles import trim_piles
 from quadrille.operators.routes import route_candidates, similar_lines
 from quadrille.operators.trips import trips
-from quadrille.plans.grid import box_candidates
 from tests import brute_force as brute
 from tests.expectations import assert_same_contacts
 from tests.support import BOXES, POINTS, assert_same_rows, frame, tuples, with_task_rows
@@ -82,12 +81,28 @@ def test_contacts_equal_all_pairs_with_overlaps_and_near_misses(session):
     assert {row[4] for row in found} == {"cross", "touch", "overlap"}
 
 
-def test_a_busy_owner_is_not_compared_with_itself(spark):
+def test_a_busy_owner_at_one_point_fills_no_task_and_is_not_compared_with_itself(spark):
     ends = "0D AS x1", "0D AS y1", "cos(id) AS x2", "sin(id) AS y2"
-    spokes = spark.range(200_000).selectExpr("IF(id = 0, 1, 0) AS owner", *ends)
-    others = spokes.toDF(*(f"other_{name}" for name in spokes.columns))
-    extents = ordered_corners(spokes.columns[1:]), ordered_corners(others.columns[1:])
-    assert box_candidates(spokes, extents[0], others, extents[1], ascending=("owner", "other_owner")).count() == 199_999
+    spokes = with_task_rows(spark, 5000).range(60_000).selectExpr("IF(id = 0, 1, 0) AS owner", *ends)
+    loads = [count for *_, count in tuples(in_tasks(spokes, "owner").groupBy("tile", "_first", "_second").count())]
+    assert max(loads) <= 2 * 5000 and sum(loads) < 5 * 60_000
+    assert tuples(segment_contacts(spokes, "owner").groupBy("contact", "x", "y").count()) == [("touch", 0, 0, 59_999)]
+
+
+@pytest.mark.parametrize("layout", ["lanes", "fan", "two piles", "rings"])
+def test_segments_that_only_run_side_by_side_are_parted(layout):
+    rng, lane = np.random.default_rng(0), np.arange(20_000)
+    along = rng.uniform(0, 300, (2, len(lane))) + [[0], [700]]
+    start, end = 3e6 + np.exp(0.7j) * {
+        "lanes": along + 1e-3j * lane,
+        "fan": (100 + along) * np.exp(1e-4j * lane),
+        "two piles": np.array([[0], [1000]]) + 1j * (lane >= 18_000),
+        "rings": (500 + lane // 40) * np.exp(2j * np.pi / 40 * (lane + [[0], [1]])),
+    }[layout]
+    party = {"two piles": lane >= 18_000, "rings": lane // 40}.get(layout, lane)
+    plane = np.array([-np.inf, -np.inf, np.inf, np.inf])
+    _, first, after = crossings._neighbours(np.stack([start.real, start.imag, end.real, end.imag]), party, plane)
+    assert (after - first).sum() < 20 * len(lane)
 
 
 @pytest.mark.parametrize("task_rows", [8, 1000])
