@@ -115,7 +115,7 @@ class _Parts:
         """The final labels of the gates. A turn only visits the parts with a gate that has improved."""
         least = exprs(*(f"min({cost}) AS {cost}" for cost in _COSTS))
         improves = " OR ".join(f"min({cost}) < min(IF(is_offer, {INFINITY}, {cost}))" for cost in _COSTS)
-        known = news = sources
+        known = news = sources.join(self.gates, "node", "semi")
         while True:
             offers = self.spread(news).join(self.gates, "node", "semi").selectExpr("*", "true AS is_offer")
             both = offers.union(known.selectExpr("node", *_COSTS, "false")).groupBy("node")

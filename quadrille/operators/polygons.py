@@ -1,31 +1,64 @@
 """Points in general polygons, which may be concave, cross themselves, and have holes or many parts.
 
-A point is inside if a ray from it crosses an odd number of edges. Crossings can be counted in any
-order, so no polygon is ever gathered. One join finds the rings whose extent holds a point, since
-the ray crosses all others an even number of times. A second, along y alone, brings it those edges
-of these rings that reach its height, and a sum over their crossings decides.
+A point is inside if a ray to the east crosses an odd number of edges. Crossings can be counted in any
+order, so no polygon is ever gathered, and the ray need not be followed far. Each ring gets columns
+about as wide as its edges. Beyond a column's east side, a chain of edges is crossed an odd number of
+times just between the heights of its two ends. All such chains of a polygon therefore amount to a few
+walls along that side, which do not overlap. One spatial join brings a point the edges beside it in
+its column and at most one wall, however many edges lie further along its ray.
 """
 
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import with_exact_cross
-from quadrille.functions.geometry import BOX, CORNERS, POINT, as_box
-from quadrille.functions.sql import exprs, listed, prefixed
+from quadrille.functions.exact import trusted_cross, with_exact_cross
+from quadrille.functions.geometry import BOX, CORNERS, POINT, as_box, surroundings
+from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.operators.join import join_points
-from quadrille.plans.grid import point_candidates
+from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import Staged, checkpoint, stage
+from quadrille.plans.staging import checkpoint, stage, stage_as_table
 
 _EDGE = prefixed("_edge.", CORNERS)
 
 
-def _edges(vertices: DataFrame, rings: Staged, ring: list[str]) -> DataFrame:
-    """The edges ``x1, y1, x2, y2`` of closed rings, each from its lower end."""
-    following = "IF(pos = _last, _first, pos + 1) AS pos"
-    starts = attach(vertices, rings, ring).selectExpr(*ring, following, "struct(y, x) AS one")
+def _edges(vertices: DataFrame, key: str) -> DataFrame:
+    """The edges ``x1, y1, x2, y2`` of closed rings, each from its lower end, with the ``_width`` of its
+    ring's columns, a power of two, and the ``_first`` and ``_last`` column that it reaches."""
+    ring = [key, "ring"]
+    extents = vertices.groupBy(*ring).agg(*exprs("min(pos) AS _start", "max(pos) AS _end"))
+    following = "IF(pos = _end, _start, pos + 1) AS pos"
+    starts = attach(vertices, extents, ring).selectExpr(*ring, following, "struct(y, x) AS one")
     ends = starts.join(vertices.selectExpr(*ring, "pos", "struct(y, x) AS other"), [*ring, "pos"])
     corners = (f"{end}(one, other).{axis}" for end in ("least", "greatest") for axis in POINT)
-    return checkpoint(ends.selectExpr(*ring, *corners).toDF(*ring, *CORNERS))
+    edges = checkpoint(ends.selectExpr(*ring, *corners).toDF(*ring, *CORNERS))
+
+    usual = f"greatest(avg(abs(x2 / 2 - x1 / 2)), max(greatest(abs(x1), abs(x2))) * {double(2**-50)}, 1e-300D)"
+    widths = edges.groupBy(*ring).agg(*exprs(f"pow(2D, least(ceil(log2({usual})) + 1, 1023)) AS _width"))
+    columns = "floor(least(x1, x2) / _width) AS _first", "floor(greatest(x1, x2) / _width) AS _last"
+    return attach(edges, widths, ring).selectExpr(key, *CORNERS, "_width", *columns)
+
+
+def _walls(edges: DataFrame, key: str) -> DataFrame:
+    """The stretches ``y1`` to ``y2`` of each column from which a ray crosses an odd number of the edges
+    beyond it. A closed ring passes a column's side an even number of times, so the heights pair up."""
+    column = [key, "_width", "_first"]
+    passes = edges.where("_first < _last").selectExpr(
+        key, "_width", "explode(sequence(_first, _last - 1)) AS _first", "IF(x1 < x2, y2, y1) AS y"
+    )
+    paired = numbered(passes, [*column, "y"]).groupBy(*column, *exprs("(pos - 1) DIV 2"))
+    walls = paired.agg(*exprs("min(y) AS y1", "max(y) AS y2")).where("y1 < y2")
+    return walls.selectExpr(*column, "_first AS _last", "y1", "y2")
+
+
+def ray_contacts(locations: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
+    """Locations with the edges of their own column that their ray may meet, and with walls, which have no x."""
+    edges = _edges(vertices, key)
+    span = "_first * _width", "y1", "nvl(greatest(x1, x2), (_last + 1) * _width)", "y2"
+    west, _, east, _ = surroundings(span, "_width * 1e-9D")
+    barriers = edges.unionByName(_walls(edges, key), allowMissingColumns=True)
+    barriers = stage_as_table(barriers.selectExpr("*", *as_box((west, "y1", east, "y2")))).frame
+    met = join_points(locations, barriers, border=True).drop(*BOX)
+    return met.where("floor(x / _width) BETWEEN _first AND _last AND (x1 IS NULL OR x <= greatest(x1, x2))")
 
 
 def locate_in_polygons(locations: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
@@ -35,28 +68,24 @@ def locate_in_polygons(locations: DataFrame, vertices: DataFrame, key: str) -> D
     Rings are closed from their last vertex to their first, and may run either way. All edges count,
     also those that repeat or have no length. Everything is judged exactly on the stored doubles.
     """
-    ring, extent = [key, "ring"], as_box(["min(x)", "min(y)", "max(x)", "max(y)"])
-    rings = stage(vertices.groupBy(*ring).agg(*exprs("min(pos) AS _first", "max(pos) AS _last", *extent)))
-    near = join_points(checkpoint(locations.select(*POINT).distinct()), rings.frame.select(*ring, *BOX), border=True)
-    rays = checkpoint(near.drop(*BOX))
-    met = point_candidates(rays, ("0D", "y"), _edges(vertices, rings, ring), ("0D", "y1", "0D", "y2"), on=ring)
-
+    side = f"""CASE WHEN x1 IS NULL OR x < least(x1, x2) THEN 1D
+                    WHEN x1 = x2 OR y1 = y2 OR x = x1 AND y = y1 OR x = x2 AND y = y2 THEN 0D
+                    ELSE {trusted_cross(CORNERS[:2], CORNERS[2:], POINT)} END AS _side"""
     # An edge owns its lower end only, so a ray through a vertex counts as passing just above it.
-    # Edges wholly to the right of a point are added up at once; the others need the point's side.
-    tallies = checkpoint(
-        met.where("y1 <= y AND y <= y2 AND x <= greatest(x1, x2)")
-        .groupBy(key, *POINT, *exprs(f"IF(x < least(x1, x2), NULL, struct({listed(CORNERS)})) AS _edge"))
-        .agg(*exprs("count_if(y < y2) AS _crossings"))
-    )
-    beside = with_exact_cross(tallies.where("_edge IS NOT NULL"), "_side", _EDGE[:2], _EDGE[2:], POINT)
-    is_odd = "sum(IF(_side > 0, _crossings, 0)) % 2 = 1"
-    relation = f"CASE WHEN bool_or(_side = 0) THEN 'border' WHEN {is_odd} THEN 'inside' END"
-    return (
-        beside.union(tallies.where("_edge IS NULL").selectExpr("*", "1D"))
-        .groupBy(key, *POINT)
-        .agg(*exprs(f"{relation} AS relation"))
-        .where("relation IS NOT NULL")
+    # An edge whose side doubles leave in doubt is kept apart, and counts as crossed for now.
+    tallies = stage(
+        ray_contacts(stage(locations.select(*POINT).distinct()).spread(), vertices, key)
+        .selectExpr("*", side)
+        .groupBy(key, *POINT, *exprs(f"IF(_side IS NULL, struct({listed(CORNERS)}), NULL) AS _edge"))
+        .agg(*exprs("count_if(nvl(_side, 1D) > 0 AND y < y2) AS _crossings", "bool_or(_side <=> 0D) AS _is_on")),
+        doubtful="count(_edge)",
     )
+    settled = tallies.frame.where("_edge IS NULL").drop("_edge")
+    if tallies.measures["doubtful"]:
+        exact = with_exact_cross(tallies.frame.where("_edge IS NOT NULL"), "_side", _EDGE[:2], _EDGE[2:], POINT)
+        settled = settled.union(exact.selectExpr(key, *POINT, "IF(_side > 0, _crossings, 0)", "_side = 0"))
+    relation = "CASE WHEN bool_or(_is_on) THEN 'border' WHEN sum(_crossings) % 2 = 1 THEN 'inside' END AS relation"
+    return settled.groupBy(key, *POINT).agg(*exprs(relation)).where("relation IS NOT NULL")
 
 
 def join_polygons(points: DataFrame, vertices: DataFrame, key: str) -> DataFrame:

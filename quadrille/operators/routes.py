@@ -61,7 +61,7 @@ def _parts(vertices: DataFrame, line: str, pairs: DataFrame) -> Staged:
     length = min(_MOST_PART_STEPS, Limits(vertices.sparkSession).task_rows)
     wanted = pairs.selectExpr("explode(array(line_a, line_b)) AS line").distinct()
     rows = attach(vertices.selectExpr(f"{line} AS line", "pos", *POINT), wanted, ["line"], "semi")
-    parts = checkpoint(
+    parts = (
         rows.selectExpr("*", f"explode(sequence(greatest(pos - 2, 0) DIV {length}, (pos - 1) DIV {length})) AS part")
         .groupBy("line", "part")
         .agg(*exprs("sort_array(collect_list(struct(pos, struct(x, y) AS point))).point AS points"))

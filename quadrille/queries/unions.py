@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadrille.functions.geometry import BOX, POINT
 from quadrille.functions.sql import exprs
-from quadrille.operators import conflation, free_land, groups, outline, overlay, paths, slabs, union
+from quadrille.operators import conflation, free_land, groups, outline, overlay, paths, polygons, slabs, union
 from quadrille.operators.groups import GROUP
 from quadrille.operators.nearest import nearest_other_key
 from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
-from quadrille.plans.staging import checkpoint
+from quadrille.plans.staging import checkpoint, stage_as_table
 from quadrille.sources.dataset import Dataset
 from quadrille.sources.sinks import replace_parquet
 
@@ -49,6 +49,14 @@ def union_polygons(spark: SparkSession, folder: str) -> DataFrame:
     return outline.union_polygons(Dataset(spark, folder).rects())
 
 
+def sites_in_union_polygons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every site with each of the ``union_polygons`` that it lies inside or on the border of."""
+    data = Dataset(spark, folder)
+    named = "struct(polygon_x, polygon_y) AS polygon", "ring_no AS ring", "pos", *POINT
+    vertices = stage_as_table(outline.union_polygons(data.rects()).selectExpr(*named)).frame
+    return polygons.join_polygons(data.sites(), vertices, "polygon").select("site_id", "polygon.*", "relation")
+
+
 def union_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The courtyards and slivers that the merged rectangles enclose."""
     return outline.union_gaps(Dataset(spark, folder).rects())

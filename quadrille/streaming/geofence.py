@@ -86,8 +86,8 @@ def _watch(rules: AlertRules, key: tuple, arrived: Iterable[pd.DataFrame], state
     """Raise a device's alerts in one slice that lie before the watermark, and set a timer for the next."""
     (device, number), length = key, rules.slice // _MICROSECOND
     start, end = int(number) * length, (int(number) + 1) * length
-    watermark = 1000 * state.getCurrentWatermarkMs() or -math.inf
-    final_until = math.inf if watermark > _LAST_TICK else watermark
+    watermark = 1000 * state.getCurrentWatermarkMs()
+    final_until = -math.inf if watermark <= _FIRST_TICK else math.inf if watermark > _LAST_TICK else watermark
 
     told_until, *held = state.getOption or (start,)
     fresh = (row for rows in arrived for row in zip(*(rows[name].tolist() for name in ("time", *POINT, "wid"))))
@@ -103,7 +103,7 @@ def _watch(rules: AlertRules, key: tuple, arrived: Iterable[pd.DataFrame], state
     needed = [row for row in sightings if row[0] >= final_until - rules.lookback]
     state.update((max(told_until, final_until), *map(list, zip(*needed))))
     wake_at = min([expiry, _LAST_TICK, *(alert[2] for alert in untold if alert[2] >= final_until)])
-    state.setTimeoutTimestamp(max(wake_at // 1000, 1))
+    state.setTimeoutTimestamp(max(wake_at, _FIRST_TICK) // 1000)
 
 
 def _microseconds(time: str) -> str:

@@ -114,6 +114,15 @@ class Computed:
     def union_polygons(self):
         return [row for boxes in _shapes(self.data).values() for row in brute.polygons(boxes)]
 
+    def sites_in_union_polygons(self):
+        sites = self.data.rows("SELECT site_id, x, y FROM places")
+        for name, vertices in _by_key((row[:2], row[2], *row[4:]) for row in self.union_polygons()).items():
+            rings = list(_by_key(vertices).values())
+            east = max(rings[0])
+            for site_id, *place in sites:
+                if name <= tuple(place) <= east and (relation := brute.polygon_relation(rings, tuple(place))):
+                    yield (site_id, *name, relation)
+
     def union_gaps(self):
         boxes = self.data.rows(_SOLID_RECTS)
         return boxes and brute.gaps(boxes)

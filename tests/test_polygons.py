@@ -1,5 +1,6 @@
 """Points in made-up polygons, skylines and concave outlines, against exact arithmetic."""
 
+import cmath
 import math
 import random
 from itertools import product
@@ -7,7 +8,7 @@ from itertools import product
 import pytest
 
 from quadrille.operators.alpha_shape import alpha_edges, without_deep_interior
-from quadrille.operators.polygons import join_polygons
+from quadrille.operators.polygons import join_polygons, ray_contacts
 from quadrille.operators.skyline import DIRECTIONS, skylines
 from tests import brute_force as brute
 from tests.support import POINTS, assert_same_rows, frame, tuples, with_task_rows
@@ -52,6 +53,15 @@ def test_a_ring_of_many_more_edges_than_a_task_holds(spark):
     assert_same_rows(tuples(found), [(*point, 1, "inside") for point in points if math.hypot(*point) < 50.5])
 
 
+def test_a_point_meets_few_of_the_many_edges_along_its_ray(spark):
+    comb = [("comb", 0, n, float(n), 1e3 * (n % 2)) for n in range(4001)]
+    turns = [(ring, n, (10 + 2 * ring) * cmath.exp(1j * math.tau * n / 400)) for ring in range(200) for n in range(400)]
+    rings = [("rings", ring, n, point.real, point.imag - 500) for ring, n, point in turns]
+    rng = random.Random(3)
+    points = frame(spark, [(rng.uniform(-400, 400), rng.uniform(-900, 900)) for _ in range(3000)], POINTS)
+    assert ray_contacts(points, frame(spark, comb + rings, VERTICES), "name").count() < 4 * 3000
+
+
 @pytest.mark.parametrize("points, vertices", [([], [("a", 1, 1, 0.0, 0.0)]), ([(0.0, 0.0)], [])])
 def test_no_points_or_no_polygons(spark, points, vertices):
     assert join_polygons(frame(spark, points, POINTS), frame(spark, vertices, VERTICES), "name").isEmpty()

@@ -1,7 +1,8 @@
 """A small batch costs what it reaches, however much is stored. All rows are made up."""
 
 import contextlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import partial
 from itertools import product
 from unittest import mock
 
@@ -9,8 +10,10 @@ import pytest
 
 from quadrille.functions.geometry import BOX
 from quadrille.jobs import edits as edit_jobs
+from quadrille.plans.concurrency import together
 from quadrille.plans.limits import TABLE_GRAIN
 from quadrille.plans.locality import Regions
+from quadrille.sources import store
 from quadrille.sources.store import Table
 from quadrille.streaming.shapes import DistrictClosestPairs, UnionOutline
 from tests.support import BOXES, POINTS, frame, tuples
@@ -108,6 +111,19 @@ def test_one_rectangle_reads_little_of_the_outline(fine, tmp_path):
     assert fine.read.parquet(*files[job.ground.path]).count() < 40_000 / 8
 
 
+def test_many_small_batches_leave_few_folders(spark, tmp_path):
+    districts = frame(spark, [("hub", -1, -1, 1e4, 1e4)], f"district string, {BOXES}")
+    pairs = DistrictClosestPairs(spark, f"{tmp_path}/pairs", districts)
+    outline = UnionOutline(spark, f"{tmp_path}/outline")
+    with mock.patch.object(store, "_MOST_FOLDERS", 2):
+        for n in range(5):
+            point, box = frame(spark, [(n * n, 1)], POINTS), frame(spark, [(n, 0, n + 1, 1)], CORNERS)
+            together(spark, partial(pairs.update, point, n), partial(outline.update, box, n))
+    for table in (pairs.locations, outline.ground):
+        assert max(Counter(file.split("/")[-2] for file in table.read().inputFiles()).values()) <= 2
+    assert tuples(pairs.result()) == [("hub", 0, 1, 1, 1, 1)] and outline.result().count() == 4
+
+
 def test_regions_lead_to_every_touching_box_at_any_scale(spark):
     ends = [-1e308, -3e6, -100.0, -5e-324, 0.0, 100.0, 199.0, 1601.0, 1e20, 1e308]
     boxes = [(low, 0.0, high, top) for low, high, top in product(ends, ends, (0.0, 250.0)) if low <= high]
