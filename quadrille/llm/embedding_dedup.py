@@ -29,7 +29,7 @@ _KEY = "named_struct('vec_id', bigint(vec_id), 'digest', xxhash64(embedding))"
 _KEY_TYPE = "struct<vec_id: bigint, digest: bigint>"
 _DECODED_AT_ONCE = 1024
 _TILE_VECTORS = 512
-# A ball holds up to so many components for each row that a task may hold.
+# A ball holds up to so many components for each row that a task may hold, and no more than a partition's share.
 _COMPONENTS_PER_TASK_ROW = 8
 # Angles that come this close to deciding otherwise are left to the cosines themselves.
 _ANGLE_ERROR = 1e-5
@@ -195,7 +195,8 @@ def similar_vector_groups(
 
     sizes = stage(decoded.where("cell IS NOT NULL").groupBy("cell").count().where("count > 1"))
     cell_pairs = stage(_candidate_cells(decoded).union(sizes.frame.select("cell", "cell"))).frame
-    ball_rows = max(_COMPONENTS_PER_TASK_ROW * Limits(embeddings.sparkSession).task_rows // filters.width, 16)
+    limits = Limits(embeddings.sparkSession)
+    ball_rows = max(min(_COMPONENTS_PER_TASK_ROW * limits.task_rows // filters.width, count // limits.partitions), 16)
     cells = cell_pairs.selectExpr("explode(array(cell, other)) AS cell").distinct()
     counted = attach(cells, sizes, ["cell"], "left")
     shares = stage(counted.selectExpr("cell", f"nvl(count, 1) DIV {ball_rows} + 1 AS shares"))
