@@ -7,7 +7,8 @@ result itself fits.
 
 import numpy as np
 
-# Blocks with a side this short are multiplied directly; halving them would mostly add sums.
+# Blocks this narrow, or hardly larger than a cube of this side, are multiplied directly; halving them
+# would mostly add sums.
 _LEAF_SIDE = 32
 
 
@@ -23,7 +24,7 @@ def inner_products(left: np.ndarray, right: np.ndarray, leaf_side: int = _LEAF_S
     """The product of every row of ``left`` with every row of ``right``. Missing components are zeros."""
     width = min(left.shape[1], right.shape[1])
     left, right = left[:, :width], right[:, :width]
-    if min(len(left), len(right), width) <= leaf_side:
+    if width <= leaf_side or len(left) * len(right) * width <= 4 * leaf_side**3:
         return np.einsum("ik,jk->ij", left, right)
 
     a11, a12, a21, a22 = _quarters(left)
