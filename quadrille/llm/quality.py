@@ -64,8 +64,8 @@ def _held_out_losses(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             training = attach(known, ids, ["doc_id"], "left_semi").select("model", "text")
             # Training reads its texts twice, which must not shuffle the corpus twice.
             models = TrigramModels.train(training if ids.fits_broadcast else stage_as_table(training).frame)
-            losses = models.losses(unseen).selectExpr("doc.doc.doc_id", "doc.*", "words", "loss / words AS loss")
-            folds.append(stage_as_table(losses).frame)
+            columns = "doc.doc.doc_id", "doc.*", "words", "try_divide(loss, words) AS loss"
+            folds.append(stage_as_table(models.losses(unseen).selectExpr(*columns)).frame)
     return attach(folds[0].union(folds[1]), ids, ["doc_id"], "left")
 
 
@@ -84,7 +84,7 @@ def _limits(scored: DataFrame, thresholds: Thresholds) -> DataFrame:
 def _judged(docs: DataFrame, trusted: DataFrame, thresholds: Thresholds) -> DataFrame:
     scored = _held_out_losses(docs, trusted)
     limited = attach(scored, _limits(scored, thresholds), ["language"], "left")
-    judged = limited.selectExpr("*", f"limit + coalesce({double(thresholds.grace)} / words, 0) AS cutoff")
+    judged = limited.selectExpr("*", f"limit + nvl(try_divide({double(thresholds.grace)}, words), 0) AS cutoff")
     return judged.selectExpr("*", "cutoff IS NULL OR coalesce(loss <= cutoff, false) AS keep")
 
 
