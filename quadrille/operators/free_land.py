@@ -129,7 +129,8 @@ def largest_empty_boxes(regions: DataFrame, key: str, obstacles: DataFrame) -> D
     pairs = join_boxes(obstacles.where(has_area()).select(*BOX), regions)
     pairs = pairs.withColumnsRenamed(dict(zip(OTHER_BOX, _FRAME)))
     clipped = stage(pairs.selectExpr(key, *_FRAME, *as_box(intersection(BOX, _FRAME))).where(has_area()).distinct())
-    problems = small_problems(clipped.frame, key).repartition(2 * Limits(regions.sparkSession).partitions, key, "_path")
+    problems = clipped.frame.selectExpr("*", "'' AS _path") if clipped.fits_task else small_problems(clipped.frame, key)
+    problems = problems.repartition(2 * Limits(regions.sparkSession).partitions, key, "_path")
     found = problems.groupBy(key, "_path").applyInArrow(solve, regions.schema.toNullable())
     untouched = regions.join(clipped.frame.select(key).distinct(), key, "anti")
     best = found.union(untouched).groupBy(key).agg(*exprs(f"min(struct(-{area()} AS rank, {listed(BOX)})) AS best"))

@@ -3,11 +3,14 @@
 from datetime import timedelta
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quadrille.functions.exact import trusted_cross, with_exact_cross
 from quadrille.functions.geometry import BOX, CORNERS, Point, as_box, distance, inside, ordered_corners
 from quadrille.functions.sql import double, exprs, interval
+from quadrille.kernels.orientation import cross
 from quadrille.operators.join import OTHER_BOX, join_boxes
 from quadrille.operators.piles import bundle_tree, trim_piles
 from quadrille.operators.tracks import numbered_fixes
@@ -33,24 +36,27 @@ def steps(points: DataFrame, device: str, time: str, longest: float, gap: timede
     return found.spread() if found.fits_task else found.frame
 
 
-def _sides() -> list[tuple[Point, str]]:
-    """A window's corners furthest left and right of a segment, each with the test that its side must pass."""
-    west, south, east, north = OTHER_BOX
-    leftmost = (f"IF(y2 > y1, {west}, {east})", f"IF(x2 > x1, {north}, {south})")
-    rightmost = (f"IF(y2 > y1, {east}, {west})", f"IF(x2 > x1, {south}, {north})")
-    return [(leftmost, "> 0"), (rightmost, "< 0")]
+def _depth() -> str:
+    """SQL for how deep a segment's line runs within a window, in units of what rounding could make of that."""
+    (west, south, east, north), dx, dy = OTHER_BOX, "(x2 - x1)", "(y2 - y1)"
+    reach = f"abs({dx}) * ({north} - {south}) + abs({dy}) * ({east} - {west})"
+    offset = f"abs({dx} * (({south} - y1) + ({north} - y1)) - {dy} * (({west} - x1) + ({east} - x1)))"
+    # Where the extents overlap, no side is further from the start than the window and the segment are long.
+    error = f"1e-14D * ({reach} + abs({dx} * {dy})) + 1e-300D"
+    return f"nanvl(({reach} - {offset}) / ({error}), 0D)"
 
 
 def window_candidates(segments: DataFrame, windows: DataFrame, key: str) -> DataFrame:
-    """Segments with the trimmed windows that they may enter. A pile's bundles are opened level by level."""
+    """Segments with the trimmed windows that they may enter, and whether that ``is_sure``. A pile's
+    bundles are opened level by level."""
     west, south, east, north = OTHER_BOX
-    tests = [f"xmax > {west} AND xmin < {east} AND ymax > {south} AND ymin < {north}"]
-    tests += [f"({trusted_cross(_START, _END, corner)} {wanted}) IS NOT FALSE" for corner, wanted in _sides()]
+    may_enter = f"xmax > {west} AND xmin < {east} AND ymax > {south} AND ymin < {north} AND {_depth()} >= -1"
     located, tree = segments.selectExpr("*", *as_box(ordered_corners())), stage(bundle_tree(trim_piles(windows, [key])))
     inner = tree.narrowed(tree.frame.where("parent IS NOT NULL").withColumnsRenamed(dict(zip(BOX, OTHER_BOX))))
     pairs, found = join_boxes(located, tree.frame.where("parent IS NULL")), []
     while True:
-        met = stage_as_table(pairs.where(" AND ".join(tests)).drop("parent"), bundles="count(bundle)")
+        judged = pairs.where(may_enter).selectExpr("* EXCEPT (parent)", f"{_depth()} > 1 AS is_sure")
+        met = stage_as_table(judged, bundles="count(bundle)")
         found.append(met.frame.where("bundle IS NULL").drop("bundle"))
         if not met.measures["bundles"]:
             return reduce(DataFrame.unionByName, found)
@@ -60,11 +66,14 @@ def window_candidates(segments: DataFrame, windows: DataFrame, key: str) -> Data
 
 def _entering(pairs: DataFrame) -> DataFrame:
     """The candidates in which the window has corners on both sides of the segment's line, judged exactly."""
-    for (x, y), wanted in _sides():
-        cornered = pairs.selectExpr("*", f"{x} AS corner_x", f"{y} AS corner_y")
-        sided = with_exact_cross(cornered, "side", _START, _END, ("corner_x", "corner_y"))
-        pairs = sided.where(f"side {wanted}").select(*pairs.columns)
-    return pairs
+
+    def enters(*columns: pa.Array) -> pa.Array:
+        *ends, west, south, east, north = (column.to_numpy() for column in columns)
+        sides = np.array([cross(*ends, x, y) for x in (west, east) for y in (south, north)])
+        return pa.array((sides > 0).any(axis=0) & (sides < 0).any(axis=0))
+
+    doubtful = pairs.where("NOT is_sure").where(F.arrow_udf(enters, "boolean")(*CORNERS, *OTHER_BOX))
+    return pairs.where("is_sure").union(doubtful)
 
 
 def window_traffic(segments: DataFrame, windows: DataFrame, device: str, key: str) -> DataFrame:
