@@ -41,6 +41,8 @@ _OTHER_CUES = {
     "card": ("{}", "{}", "serial number {}", "tracking {}"),
     "secret": tuple(key + link for key in ("commit", "sha256", "checksum", "id") for link in _LINKS) + ("{}",) * 14,
 }
+# The greetings and titles among those cues, after which a name follows at once.
+SALUTATIONS = "dear hello hi mr mrs ms dr prof herr frau monsieur madame señor señora".split()
 # Things that are named after people.
 NAMESAKES = """
     Airport Avenue Bridge Church College Company Foundation Hall Hospital Hotel Inc Institute Library Ltd Museum Prize

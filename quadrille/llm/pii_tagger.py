@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from quadrille.kernels.columns import run_heads
 from quadrille.llm.batches import hashes, numbers, split_words
-from quadrille.llm.pii_examples import GIVEN_NAMES, NAMESAKES, ROLES, SECRET_NAMES, Example
+from quadrille.llm.pii_examples import GIVEN_NAMES, NAMESAKES, ROLES, SALUTATIONS, SECRET_NAMES, Example
 from quadrille.llm.pii_patterns import KINDS, Span, pattern_spans
 from quadrille.llm.skip_chain import SkipChainField, Tokens
 
@@ -53,15 +53,16 @@ def _shapes(words: pa.Array) -> pa.Array:
 def _spellings(words: pa.Array, core: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
     """Each word in lower case, its shape, and for a capitalised one its ending.
 
-    Roles, namesakes and keys each share a shape, common first names an ending, and the names of
-    secrets a word, so that a few examples teach the field about all of them. A key in one token
-    with its name is known by that name.
+    Roles, namesakes and keys each share a shape, common first names an ending, and salutations and
+    the names of secrets each a word, so that a few examples teach the field about all of them. A key
+    in one token with its name is known by that name.
     """
     is_key = numbers(pc.binary_length(core)) >= 16
     for pattern in (r"[\w+/-]{16}", "[0-9][A-Za-z]", "[A-Za-z][0-9]"):
         is_key[is_key] = numbers(pc.match_substring_regex(core.filter(is_key), pattern))
     lower = pc.utf8_lower(core)
     lower = pc.replace_with_mask(lower, is_key, pc.replace_substring_regex(lower.filter(is_key), _ASSIGNED, ""))
+    lower = pc.if_else(pc.is_in(lower, pa.array(SALUTATIONS)), SALUTATIONS[0], lower)
     names_secret = reduce(pc.or_, (pc.ends_with(lower, ending) for ending in SECRET_NAMES))
     shapes = pc.if_else(is_key, "key", _shapes(words))
     for shape, members in (("role", ROLES), ("namesake", NAMESAKES)):
