@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import BOX, POINT, as_box, distance, power_of_two_below, touches
+from quadrille.functions.geometry import BOX, POINT, distance, power_of_two_below, touches
 from quadrille.functions.sql import INFINITY, exprs, listed, prefixed
 from quadrille.kernels.columns import matrix
 from quadrille.kernels.graphs import least_connected

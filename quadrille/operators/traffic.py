@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrille.functions.geometry import BOX, CORNERS, Point, as_box, distance, inside, ordered_corners
+from quadrille.functions.geometry import BOX, CORNERS, as_box, distance, inside, ordered_corners
 from quadrille.functions.sql import double, exprs, interval
 from quadrille.kernels.orientation import cross
 from quadrille.operators.join import OTHER_BOX, join_boxes
