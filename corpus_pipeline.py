@@ -12,6 +12,7 @@ repeats rows again. Empty tables give an empty result.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quadrille.llm.batches import small_batches
 from quadrille.llm.decontamination import drop_contaminated
 from quadrille.llm.mixing import mix_sources
 from quadrille.llm.quality import drop_low_quality
@@ -24,17 +25,20 @@ from quadrille.plans.staging import stage_as_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too surprising to a model of the well-rated ones."""
-    return drop_low_quality(docs, Corpus(spark, sf_dir).trusted())
+    with small_batches(spark):
+        return drop_low_quality(docs, Corpus(spark, sf_dir).trusted())
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose SimHash fingerprints link."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    with small_batches(spark):
+        return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold half of a benchmark item or more."""
-    return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
+    with small_batches(spark):
+        return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

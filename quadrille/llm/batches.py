@@ -1,13 +1,14 @@
 """Vectorised steps on the texts that one task receives."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
@@ -16,10 +17,23 @@ from quadrille.kernels.columns import run_heads
 
 # Every row counts as this many bytes besides its text, which bounds the rows of a block as well.
 _ROW_BYTES = 128
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, object]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 2 << 20) -> Iterator[None]:
+    """Let the steps that run meanwhile receive batches of about ``size`` bytes. They work block by
+    block anyway, and an executor holds every batch several times over outside its heap."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns | list[Columns]]], schema: str
 ) -> DataFrame:
