@@ -31,7 +31,10 @@ def _parser() -> argparse.ArgumentParser:
     command("range", text_jobs.range_query, "source", "window")
     join = command("join", text_jobs.spatial_join, "source", "windows")
     join.add_argument("--mode", choices=text_jobs.JOIN_MODES, help="by default, the first line decides")
-    join.add_argument("--ids-per-line", type=int, help="continue longer lists in further lines")
+    polygon_join = command("polygon-join", text_jobs.polygon_join, "source", "polygons")
+    polygon_join.add_argument("--border", action="store_true", help="also match the points on a ring")
+    for options in (join, polygon_join):
+        options.add_argument("--ids-per-line", type=int, help="continue longer lists in further lines")
     union = command("union", text_jobs.rectangle_union, "source")
     union.add_argument("--all-nodes", action="store_true", help="keep the nodes on straight edges")
     command("hull", text_jobs.convex_hull, "source")

@@ -16,13 +16,15 @@ from quadrille.functions.text import id_list_text, point_text
 from quadrille.operators import closest, hull, hull_measures
 from quadrille.operators.join import id_list_parts, id_lists, join_windows
 from quadrille.operators.outline import outline_nodes
+from quadrille.operators.polygons import join_polygons
 from quadrille.operators.range_query import QueryWindow
 from quadrille.operators.skyline import skylines
 from quadrille.operators.union import outline_corners
 from quadrille.plans.concurrency import in_background, together
 from quadrille.plans.numbering import numbered
-from quadrille.plans.staging import Staged, checkpoint
-from quadrille.sources import text
+from quadrille.plans.skew import attach
+from quadrille.plans.staging import Staged, checkpoint, stage_as_table
+from quadrille.sources import text, wkt
 from quadrille.sources.sinks import refuse_existing, write_lines
 
 JOIN_MODES = {"points": text.POINTS_WITH_ID, "rectangles": text.RECTS_WITH_ID}
@@ -63,6 +65,14 @@ class _Run:
         write_lines(rows, line, self.output, single_file=single_file, by=by)
         return rows
 
+    def write_lists(self, matches: DataFrame, ids_per_line: int | None, single_file: bool) -> DataFrame:
+        if ids_per_line:
+            lists, order = id_list_parts(matches, ["wid"], "id", ids_per_line), ["wid", "part"]
+        else:
+            lists, order = id_lists(matches, ["wid"], "id"), ["wid"]
+        lines = lists.selectExpr(*order, "n_matches", f"{id_list_text('wid', 'ids')} AS line")
+        return self.write(numbered(lines, order), "line", single_file)
+
     def write_pair(self, pair: DataFrame) -> DataFrame:
         ends = checkpoint(pair.selectExpr("stack(2, 1, x1, y1, 2, x2, y2) AS (pos, x, y)", "dist"))
         return self.write(ends, point_text(), single_file=True)
@@ -117,12 +127,33 @@ def spatial_join(
         spark, lambda: run.read(source, JOIN_MODES[mode]), lambda: run.read(windows, text.WINDOWS, "windows")
     )
     matches = join_windows(shapes.frame, boxes.frame)
-    if ids_per_line:
-        lists, order = id_list_parts(matches, ["wid"], "id", ids_per_line), ["wid", "part"]
-    else:
-        lists, order = id_lists(matches, ["wid"], "id"), ["wid"]
-    lines = lists.selectExpr(*order, "n_matches", f"{id_list_text('wid', 'ids')} AS line")
-    return run.write(numbered(lines, order), "line", single_file).selectExpr("*", f"'{mode}' AS join_mode")
+    return run.write_lists(matches, ids_per_line, single_file).selectExpr("*", f"'{mode}' AS join_mode")
+
+
+def polygon_join(
+    spark: SparkSession,
+    source: str,
+    polygons: str,
+    output: str,
+    *,
+    border: bool = False,
+    ids_per_line: int | None = None,
+    strict: bool = False,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write ``wid,id,id,...`` as the window join does, for windows of any shape.
+
+    A window is a line ``wid,POLYGON ((x y, ...))`` or ``wid,MULTIPOLYGON (...)``. It holds the
+    ``id,x,y`` points that an odd number of its rings surround; those on a ring only with ``border``.
+    """
+    run = _Run(spark, output, strict)
+    points, shapes = together(
+        spark, lambda: run.read(source, text.POINTS_WITH_ID), lambda: run.read(polygons, wkt.POLYGONS, "windows")
+    )
+    keyed = stage_as_table(shapes.frame.selectExpr("monotonically_increasing_id() AS polygon", "wid", "rings")).frame
+    held = join_polygons(points.frame, stage_as_table(wkt.ring_vertices(keyed, "polygon")).frame, "polygon")
+    matches = attach(held.where(f"{border} OR relation = 'inside'"), keyed.drop("rings"), ["polygon"])
+    return run.write_lists(matches, ids_per_line, single_file)
 
 
 def rectangle_union(

@@ -16,10 +16,11 @@ from quadrille.sources.files import Location
 from quadrille.sources.sinks import replace_parquet
 
 # What a field may hold: a decimal number with optional sign and exponent, or a whole number.
-_DECIMAL = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
+NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_DECIMAL = rf"\s*+{NUMBER}\s*+"
 _INTEGER = r"\s*+[+-]?+\d++\s*+"
 
-REJECTED = "verdict IN ('short', 'bad_id', 'bad_coordinate')"
+REJECTED = "verdict IN ('short', 'bad_id', 'bad_coordinate', 'bad_geometry', 'open_ring')"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class LineFormat:
     coordinates: tuple[str, ...]
     has_headers: bool = False
 
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """The lines, followed by their ``verdict`` and typed fields."""
+        return parse_lines(lines, self)
+
 
 POINTS = LineFormat(None, POINT)
 POINTS_WITH_ID = LineFormat("id", POINT)
@@ -115,7 +120,7 @@ class TextInput:
         distinct: bool = False,
         with_place: bool = False,
     ):
-        parsed = parse_lines(read_lines(spark, path), layout)
+        parsed = layout.parse(read_lines(spark, path))
         fields = parsed.columns[parsed.columns.index("verdict") + 1 :]
         # Its place keeps a rejected line apart from its repeats.
         wanted = parsed.where(f"{REJECTED} OR verdict = 'ok' AND ({where})").selectExpr(
