@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quadrille.operators import centres, density
+from quadrille.operators import centres, density, thinning
 from quadrille.sources.dataset import Dataset
 from quadrille.sources.sinks import replace_parquet
 
@@ -35,3 +35,8 @@ def approx_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_centres(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen centres that lie close to the points."""
     return centres.kmeans(Dataset(spark, folder).points(), k=16)
+
+
+def spaced_markers(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations over 50 metres apart that stand for all points within that distance, with their counts."""
+    return thinning.thinned(Dataset(spark, folder).points(), spacing=50)

@@ -6,7 +6,7 @@ where the answer is open, checked against their promise.
 
 import inspect
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -263,12 +263,30 @@ def assert_good_centres(rows: list[tuple], points: list[tuple], k: int) -> None:
     assert settled >= 0.99 * total and total <= seeded.sum()
 
 
+def assert_evenly_thinned(rows: list[tuple], points: list[tuple], spacing: float) -> None:
+    """Kept locations are over the spacing apart, and each point counts for the nearest, which is within it."""
+    counts, kept, served = Counter(points), sorted(row[:2] for row in rows), defaultdict(list)
+    assert set(kept) <= set(counts)
+    places = np.array(kept)
+    for point, count in counts.items():
+        with np.errstate(over="ignore"):
+            gaps = np.sqrt(np.square(places - point).sum(axis=1))
+        nearest, in_reach = kept[gaps.argmin()], (gaps <= spacing).sum()
+        assert in_reach == 1 if nearest == point else in_reach > 0
+        served[nearest].append((count, float(gaps.min())))
+    totals = [(*place, sum(n for n, _ in own), len(own), max(gap for _, gap in own)) for place, own in served.items()]
+    assert_same_rows(rows, totals)
+
+
 class Promised:
     """Checks of rows that are right within a stated allowance."""
 
     def __init__(self, data: Plain):
         self.data = data
 
+    def spaced_markers(self, rows):
+        assert_evenly_thinned(rows, self.data.rows("SELECT x, y FROM points"), 50)
+
     def approx_hull(self, rows):
         assert [row[0] for row in sorted(rows)] == list(range(1, len(rows) + 1)) and len(rows) <= 200
         assert_nearly_the_hull([row[1:] for row in sorted(rows)], self.data.rows(_XY_LINES), 0.001)
