@@ -4,26 +4,37 @@ A point is inside if a ray to the east crosses an odd number of edges. Crossings
 order, so no polygon is ever gathered, and the ray need not be followed far. Each ring gets columns
 about as wide as its edges. Beyond a column's east side, a chain of edges is crossed an odd number of
 times just between the heights of its two ends. All such chains of a polygon therefore amount to a few
-walls along that side, which do not overlap. One spatial join brings a point the edges beside it in
-its column and at most one wall, however many edges lie further along its ray.
+walls along that side, which do not overlap. A point so needs only the edges beside it in its column and
+at most one wall, however many edges lie further along its ray. Edges and walls go to the tiles of points
+that they reach. There they count for whole runs of points, so that a tangle of long edges is never
+paired with the points under it (see ``kernels.rays``).
 """
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.exact import trusted_cross, with_exact_cross
 from quadrille.functions.geometry import BOX, CORNERS, POINT, as_box, surroundings
-from quadrille.functions.sql import double, exprs, listed, prefixed
-from quadrille.operators.join import join_points
+from quadrille.functions.sql import double, exprs, listed
+from quadrille.kernels.columns import chunks, extended, group_numbers, matrix, run_heads
+from quadrille.kernels.rays import Rays
 from quadrille.plans.numbering import numbered
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint, stage, stage_as_table
+from quadrille.plans.tiling import Tiling
 
-_EDGE = prefixed("_edge.", CORNERS)
+_COLUMNS = ("_width", "_left", "_right")
+_BARRIERS_AT_ONCE = 50_000
+# A tile is shared out among tasks once it has more than so many tasks' worth of edges and walls.
+_OVERLOAD = 4
 
 
 def _edges(vertices: DataFrame, key: str) -> DataFrame:
     """The edges ``x1, y1, x2, y2`` of closed rings, each from its lower end, with the ``_width`` of its
-    ring's columns, a power of two, and the ``_first`` and ``_last`` column that it reaches."""
+    ring's columns, a power of two, and the columns of its ``_left`` and ``_right`` end."""
     ring = [key, "ring"]
     extents = vertices.groupBy(*ring).agg(*exprs("min(pos) AS _start", "max(pos) AS _end"))
     following = "IF(pos = _end, _start, pos + 1) AS pos"
@@ -34,31 +45,88 @@ def _edges(vertices: DataFrame, key: str) -> DataFrame:
 
     usual = f"greatest(avg(abs(x2 / 2 - x1 / 2)), max(greatest(abs(x1), abs(x2))) * {double(2**-50)}, 1e-300D)"
     widths = edges.groupBy(*ring).agg(*exprs(f"pow(2D, least(ceil(log2({usual})) + 1, 1023)) AS _width"))
-    columns = "floor(least(x1, x2) / _width) AS _first", "floor(greatest(x1, x2) / _width) AS _last"
+    columns = "floor(least(x1, x2) / _width) AS _left", "floor(greatest(x1, x2) / _width) AS _right"
     return attach(edges, widths, ring).selectExpr(key, *CORNERS, "_width", *columns)
 
 
 def _walls(edges: DataFrame, key: str) -> DataFrame:
     """The stretches ``y1`` to ``y2`` of each column from which a ray crosses an odd number of the edges
     beyond it. A closed ring passes a column's side an even number of times, so the heights pair up."""
-    column = [key, "_width", "_first"]
-    passes = edges.where("_first < _last").selectExpr(
-        key, "_width", "explode(sequence(_first, _last - 1)) AS _first", "IF(x1 < x2, y2, y1) AS y"
+    column = [key, "_width", "_left"]
+    passes = edges.where("_left < _right").selectExpr(
+        key, "_width", "explode(sequence(_left, _right - 1)) AS _left", "IF(x1 < x2, y2, y1) AS y"
     )
     paired = numbered(passes, [*column, "y"]).groupBy(*column, *exprs("(pos - 1) DIV 2"))
     walls = paired.agg(*exprs("min(y) AS y1", "max(y) AS y2")).where("y1 < y2")
-    return walls.selectExpr(*column, "_first AS _last", "y1", "y2")
+    return walls.selectExpr(*column, "_left AS _right", "y1", "y2")
 
 
-def ray_contacts(locations: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
-    """Locations with the edges of their own column that their ray may meet, and with walls, which have no x."""
+def ray_barriers(vertices: DataFrame, key: str) -> DataFrame:
+    """The edges, and the walls, which have no x, each with a box around the points whose rays need it."""
     edges = _edges(vertices, key)
-    span = "_first * _width", "y1", "nvl(greatest(x1, x2), (_last + 1) * _width)", "y2"
+    span = "_left * _width", "y1", "nvl(greatest(x1, x2), (_right + 1) * _width)", "y2"
     west, _, east, _ = surroundings(span, "_width * 1e-9D")
     barriers = edges.unionByName(_walls(edges, key), allowMissingColumns=True)
-    barriers = stage_as_table(barriers.selectExpr("*", *as_box((west, "y1", east, "y2")))).frame
-    met = join_points(locations, barriers, border=True).drop(*BOX)
-    return met.where("floor(x / _width) BETWEEN _first AND _last AND (x1 IS NULL OR x <= greatest(x1, x2))")
+    return barriers.selectExpr("*", *as_box((west, "y1", east, "y2")))
+
+
+def _flat(values: pa.ChunkedArray) -> list:
+    """Columns of single values that tell nested values apart."""
+    if pa.types.is_struct(values.type):
+        return [values.is_null(), *(column for field in values.flatten() for column in _flat(field))]
+    return [pa.array(map(repr, values.to_pylist())) if pa.types.is_nested(values.type) else values]
+
+
+def _polygon_numbers(keys: pa.ChunkedArray) -> np.ndarray:
+    columns = {str(number): column for number, column in enumerate(_flat(keys))}
+    return group_numbers(pa.table(columns), list(columns))
+
+
+def _turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted batches, cut wherever ``_turn`` changes."""
+    for batch in batches:
+        heads = np.flatnonzero(run_heads(batch["_turn"].to_numpy())).tolist()
+        yield from (batch[start:end] for start, end in pairwise([*heads, len(batch)]))
+
+
+def _follow_rays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The locations of an even ``_turn`` are held, and the edges and walls of the next pass by them."""
+    rays = awaited = None
+    for turn, own in groupby(_turns(batches), lambda batch: batch["_turn"][0].as_py()):
+        if turn % 2 == 0:
+            rays, awaited = Rays(np.hstack([matrix(batch, CORNERS[:2]) for batch in own])), turn + 1
+        elif turn == awaited:
+            for barriers in chunks(own, _BARRIERS_AT_ONCE):
+                polygon = _polygon_numbers(barriers["_key"])
+                one_row = np.unique(polygon, return_index=True)[1]
+                for found, (x, y), on in rays.contacts(polygon, matrix(barriers, CORNERS), matrix(barriers, _COLUMNS)):
+                    is_on = np.full(len(found), on)
+                    yield from extended(barriers, ["_key"], one_row[found], x=x, y=y, _is_on=is_on).to_batches()
+
+
+def ray_contacts(locations: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
+    """Distinct locations with a polygon's ``key``: once for each portion of its edges and walls of which their
+    ray crosses an odd number, and once more with ``_is_on`` set for each portion that they lie on."""
+    places = stage(locations.select(*POINT).distinct())
+    tiling = Tiling(places)
+    barriers = tiling.place(ray_barriers(vertices, key).withColumnRenamed(key, "_key"), BOX)
+    barriers = stage_as_table(barriers.select("tile", "_key", *CORNERS, *_COLUMNS))
+    most = _OVERLOAD * tiling.limits.task_rows
+    loads = stage(barriers.frame.groupBy("tile").agg(*exprs(f"ceil(count(*) / {most}) AS _shares")))
+    residents = tiling.place(places.frame, POINT * 2).selectExpr("tile", "double(x) AS x1", "double(y) AS y1")
+    residents = attach(residents, loads, ["tile"]).selectExpr("*", "explode(sequence(0L, _shares - 1)) AS _share")
+    one_share = f"pmod(xxhash64({listed(barriers.frame.columns)}), _shares) AS _share"
+    visitors = attach(barriers.frame, loads, ["tile"]).selectExpr("*", one_share)
+    turn = f"2 * (_share * {tiling.tiles} + tile) + int(_width IS NOT NULL) AS _turn"
+    tasks = max(min(tiling.tiles, 4 * tiling.limits.partitions), barriers.rows // most + 1)
+    rows = (
+        visitors.unionByName(residents, allowMissingColumns=True)
+        .selectExpr("_key", *CORNERS, *_COLUMNS, turn)
+        .repartitionById(tasks | 1, *exprs("int(_turn DIV 2)"))
+        .sortWithinPartitions("_turn", "_key")
+    )
+    schema = rows.selectExpr("_key", "x1 AS x", "y1 AS y", "true AS _is_on").schema.toNullable()
+    return rows.mapInArrow(_follow_rays, schema).withColumnRenamed("_key", key)
 
 
 def locate_in_polygons(locations: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
@@ -68,24 +136,9 @@ def locate_in_polygons(locations: DataFrame, vertices: DataFrame, key: str) -> D
     Rings are closed from their last vertex to their first, and may run either way. All edges count,
     also those that repeat or have no length. Everything is judged exactly on the stored doubles.
     """
-    side = f"""CASE WHEN x1 IS NULL OR x < least(x1, x2) THEN 1D
-                    WHEN x1 = x2 OR y1 = y2 OR x = x1 AND y = y1 OR x = x2 AND y = y2 THEN 0D
-                    ELSE {trusted_cross(CORNERS[:2], CORNERS[2:], POINT)} END AS _side"""
-    # An edge owns its lower end only, so a ray through a vertex counts as passing just above it.
-    # An edge whose side doubles leave in doubt is kept apart, and counts as crossed for now.
-    tallies = stage(
-        ray_contacts(stage(locations.select(*POINT).distinct()).spread(), vertices, key)
-        .selectExpr("*", side)
-        .groupBy(key, *POINT, *exprs(f"IF(_side IS NULL, struct({listed(CORNERS)}), NULL) AS _edge"))
-        .agg(*exprs("count_if(nvl(_side, 1D) > 0 AND y < y2) AS _crossings", "bool_or(_side <=> 0D) AS _is_on")),
-        doubtful="count(_edge)",
-    )
-    settled = tallies.frame.where("_edge IS NULL").drop("_edge")
-    if tallies.measures["doubtful"]:
-        exact = with_exact_cross(tallies.frame.where("_edge IS NOT NULL"), "_side", _EDGE[:2], _EDGE[2:], POINT)
-        settled = settled.union(exact.selectExpr(key, *POINT, "IF(_side > 0, _crossings, 0)", "_side = 0"))
-    relation = "CASE WHEN bool_or(_is_on) THEN 'border' WHEN sum(_crossings) % 2 = 1 THEN 'inside' END AS relation"
-    return settled.groupBy(key, *POINT).agg(*exprs(relation)).where("relation IS NOT NULL")
+    relation = "CASE WHEN bool_or(_is_on) THEN 'border' WHEN count(*) % 2 = 1 THEN 'inside' END AS relation"
+    contacts = ray_contacts(locations, vertices, key)
+    return contacts.groupBy(key, *POINT).agg(*exprs(relation)).where("relation IS NOT NULL")
 
 
 def join_polygons(points: DataFrame, vertices: DataFrame, key: str) -> DataFrame:
