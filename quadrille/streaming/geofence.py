@@ -4,9 +4,10 @@ Arriving positions are joined with the windows and wait in Spark's keyed state u
 shows that no earlier one can still come on time. Event-time timers then raise the alerts that have
 become final, and clear the state of silent devices.
 
-An alert depends only on the fixes of the minutes before it. The state is therefore keyed by device
-and slice of time, with a copy of the fixes just before each slice, and holds no older ones. Even a
-busy device's backlog is so worked off by many tasks.
+An alert depends only on the fixes of the minutes before it. The state is therefore keyed by slice of
+time, with a copy of the fixes just before each slice, and holds no older ones. Even a busy device's
+backlog is so worked off by many tasks. Calling Python costs far more per key than per fix, so the
+devices whose ids leave the same remainder share a key, and their alerts are found together.
 """
 
 import math
@@ -14,15 +15,16 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import interval
+from quadrille.kernels.columns import group_numbers, run_heads
 from quadrille.operators.join import join_points
 from quadrille.operators.piles import trim_piles
 from quadrille.operators.validation import usable_points
@@ -39,23 +41,26 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _FIRST_TICK, _LAST_TICK, _END_TICK = (days * (timedelta(days=1) // _MICROSECOND) for days in (1, 80_000, 100_000))
 
 _ALERTS = "device_id long, wid string, alert string, time long"
-_STATE = "told_until long, time array<long>, x array<double>, y array<double>, wid array<string>"
+_STATE = "told_until long, sightings binary"
+_KINDS = np.array(["enter", "dwell", "leave", "lost"], object)
 
-# A time in microseconds, a location, and a window id that holds it or None.
-Sighting = tuple[int, float, float, str | None]
+# A device, a time in microseconds, a location, and a window id that holds it or null.
+_SIGHTING = pa.schema({"device": "int64", "time": "int64", "x": "double", "y": "double", "wid": "string"})
 
 
 @dataclass(frozen=True)
 class AlertRules:
     """A stay ends after more ``silence`` than this, and is reported once it has lasted ``dwell``.
     Positions received more than ``late_after`` after they were measured are set aside. They must arrive
-    in order of receipt, give or take ``disorder``. ``slice`` only affects how the work is divided."""
+    in order of receipt, give or take ``disorder``. ``slice`` and ``lanes``, the number of keys per slice,
+    only affect how the work is divided. A prime deals ids out best. A job must keep both for life."""
 
     dwell: timedelta = timedelta(minutes=2)
     silence: timedelta = timedelta(minutes=5)
     late_after: timedelta = timedelta(hours=1)
     disorder: timedelta = timedelta(0)
     slice: timedelta = timedelta(hours=6)
+    lanes: int = 251
 
     @property
     def lookback(self) -> int:
@@ -63,46 +68,79 @@ class AlertRules:
         pause before it, the stay so far, and the pause before the stay."""
         return (self.dwell + 2 * self.silence) // _MICROSECOND
 
-    def alerts(self, sightings: Iterable[Sighting]) -> Iterator[tuple[str, str, int]]:
-        """The window id, kind and time of the alerts for sorted sightings, if no more were to follow."""
+    def alerts(self, tracks: pa.Table) -> dict[str, np.ndarray]:
+        """The columns of the alerts for the sightings that ``_tracks`` leaves, if no more were to follow."""
         dwell, silence = self.dwell // _MICROSECOND, self.silence // _MICROSECOND
-        dwells_at, last = {}, None
-        for time, rows in groupby([*sightings, (math.inf, 0, 0, None)], itemgetter(0)):
-            _, least_location = next(groupby(rows, itemgetter(1, 2)))
-            wids = {row[3] for row in least_location} - {None}
-            if dwells_at and time - last > silence:
-                yield from ((wid, "lost", last + silence) for wid in dwells_at)
-                dwells_at = {}
-            yield from ((wid, "leave", time) for wid in dwells_at.keys() - wids)
-            yield from ((wid, "enter", time) for wid in wids - dwells_at.keys())
-            dwells_at, last = {wid: dwells_at.get(wid, time + dwell) for wid in wids}, time
-            for wid in wids:
-                if dwells_at[wid] <= time:
-                    dwells_at[wid] = math.inf
-                    yield wid, "dwell", time
+        device, time, wid = tracks["device"].to_numpy(), tracks["time"].to_numpy(), group_numbers(tracks, ["wid"])
+        fixes = run_heads(device, time)
+        fix, next_time = np.cumsum(fixes) - 1, np.roll(time[fixes], -1)
+        goes_on = ~np.roll(run_heads(device[fixes]), -1) & (next_time - time[fixes] <= silence)
+
+        rows = np.flatnonzero(tracks["wid"].is_valid().to_numpy())
+        rows = rows[np.argsort(wid[rows], kind="stable")]
+        enters = run_heads(wid[rows], fix[rows] - np.arange(len(rows))) | ~goes_on[fix[rows] - 1]
+        lasted = time[rows] - time[rows[enters]][np.cumsum(enters) - 1] >= dwell
+        first, last = rows[enters], rows[np.roll(enters, -1)]
+        dwelt = rows[lasted & (enters | ~np.roll(lasted, 1))]
+        left, lost = last[goes_on[fix[last]]], last[~goes_on[fix[last]]]
+        causes = np.concatenate(by_kind := [first, dwelt, left, lost])
+        return {
+            "device_id": device[causes],
+            "wid": tracks["wid"].take(causes).to_numpy(),
+            "alert": np.repeat(_KINDS, list(map(len, by_kind))),
+            "time": np.concatenate([time[first], time[dwelt], next_time[fix[left]], time[lost] + silence]),
+        }
+
+
+def _tracks(sightings: pa.Table) -> pa.Table:
+    """Each device's fixes in order of time, once per window id that holds them, or once with null."""
+    device, time, x, y = (sightings[name].to_numpy() for name in ("device", "time", *POINT))
+    wid = np.where(sightings["wid"].is_valid().to_numpy(), group_numbers(sightings, ["wid"]), len(time))
+    order = np.lexsort((wid, y, x, time, device))
+    device, time, x, y, wid = (values[order] for values in (device, time, x, y, wid))
+    heads = run_heads(device, time)
+    least = np.flatnonzero(heads)[np.cumsum(heads) - 1]
+    further = (x == x[least]) & (y == y[least]) & run_heads(wid) & (wid < len(time))
+    return sightings.take(order[heads | further])
+
+
+def _packed(tracks: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, _SIGHTING, options=options) as writer:
+        writer.write_table(tracks)
+    return sink.getvalue().to_pybytes()
 
 
 def _watch(rules: AlertRules, key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Raise a device's alerts in one slice that lie before the watermark, and set a timer for the next."""
-    (device, number), length = key, rules.slice // _MICROSECOND
-    start, end = int(number) * length, (int(number) + 1) * length
+    """Raise a lane's alerts in one slice that lie before the watermark, and set a timer for the next."""
+    number, length = int(key[1]), rules.slice // _MICROSECOND
+    start, end = number * length, (number + 1) * length
     watermark = 1000 * state.getCurrentWatermarkMs()
     final_until = -math.inf if watermark <= _FIRST_TICK else math.inf if watermark > _LAST_TICK else watermark
 
-    told_until, *held = state.getOption or (start,)
-    fresh = (row for rows in arrived for row in zip(*(rows[name].tolist() for name in ("time", *POINT, "wid"))))
-    sightings = sorted({*zip(*held), *(row for row in fresh if row[0] >= final_until)}, key=itemgetter(0, 1, 2))
-    untold = [alert for alert in rules.alerts(sightings) if told_until <= alert[2] < end]
-    if due := [(device, *alert) for alert in untold if alert[2] < final_until]:
-        yield pd.DataFrame(due, columns=["device_id", "wid", "alert", "time"])
+    told_until, held = state.getOption or (start, None)
+    parts = [pa.ipc.open_stream(held, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()] if held else []
+    for rows in filter(len, arrived):
+        fresh = pa.table([pa.array(rows[field.name], field.type) for field in _SIGHTING], schema=_SIGHTING)
+        time = fresh["time"].to_numpy()
+        parts.append(fresh.filter((time >= final_until) & (time < end)))
+    if not any(map(len, parts)):
+        state.remove()
+        return
+
+    tracks = parts[0] if held and len(parts) == 1 else _tracks(pa.concat_tables(parts))
+    alerts = rules.alerts(tracks)
+    untold, is_final = (alerts["time"] >= told_until) & (alerts["time"] < end), alerts["time"] < final_until
+    if (due := untold & is_final).any():
+        yield pd.DataFrame({name: values[due] for name, values in alerts.items()})
 
-    expiry = min(sightings[-1][0] + rules.silence // _MICROSECOND, end - 1) if sightings else -math.inf
-    if not sightings or expiry < final_until:
+    time, devices = tracks["time"].to_numpy(), run_heads(tracks["device"].to_numpy())
+    expiry = np.minimum(time[np.roll(devices, -1)] + rules.silence // _MICROSECOND, end - 1)[np.cumsum(devices) - 1]
+    if not (needed := (expiry >= final_until) & (time >= final_until - rules.lookback)).any():
         state.remove()
         return
-    needed = [row for row in sightings if row[0] >= final_until - rules.lookback]
-    state.update((max(told_until, final_until), *map(list, zip(*needed))))
-    wake_at = min([expiry, _LAST_TICK, *(alert[2] for alert in untold if alert[2] >= final_until)])
+    state.update((max(told_until, final_until), _packed(tracks.filter(needed))))
+    wake_at = int(alerts["time"][untold & ~is_final].min(initial=expiry[needed].min(initial=_LAST_TICK)))
     state.setTimeoutTimestamp(max(wake_at, _FIRST_TICK) // 1000)
 
 
@@ -160,9 +198,11 @@ class GeofenceAlerts(StreamJob):
         def watch(key: tuple, arrived: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
             return _watch(rules, key, arrived, state)
 
+        # In a key, the least id that is not negative stands for all the devices of its lane.
+        lane = "bigint(device_id) AS device", f"pmod(device_id, {rules.lanes}) AS device_id"
         alerts = (
             sightings.unionByName(ticks, allowMissingColumns=True)
-            .selectExpr("* EXCEPT (tick)", "timestamp_micros(tick) AS clock")
+            .selectExpr(*lane, "slice", "time", *POINT, "wid", "timestamp_micros(tick) AS clock")
             .withWatermark("clock", f"{(rules.late_after + rules.disorder) // _MILLISECOND + 1} milliseconds")
             .groupBy("device_id", "slice")
             .applyInPandasWithState(watch, _ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
