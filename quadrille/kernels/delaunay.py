@@ -164,14 +164,15 @@ def voronoi_cell(
 
 def touched_by_empty_discs(site: Sequence[float], xs: Sequence[float], ys: Sequence[float], radius: float) -> list[int]:
     """Among candidates that include all of a site's neighbours, those with an empty disc of that radius
-    that touches both and has its centre on the right of the way from the site."""
+    that touches both, has its centre on the right of the way from the site, and no point on its shorter arc."""
     (px, py, r, *whole), _ = _as_integers([*site, radius, *xs, *ys])
     others = ((x - px, y - py) for x, y in zip(whole, whole[len(xs) :]))
     near = [(x, y, square, n) for n, (x, y) in enumerate(others) if (square := x * x + y * y) <= 4 * r * r]
 
     def holds(to: Offset, point: Offset) -> bool:
         along, aside = point[2] - point[0] * to[0] - point[1] * to[1], point[0] * to[1] - point[1] * to[0]
-        return along * abs(along) * to[2] < aside * abs(aside) * (4 * r * r - to[2])
+        depth = aside * abs(aside) * (4 * r * r - to[2]) - along * abs(along) * to[2]
+        return depth > 0 or depth == 0 and aside < 0
 
     ring = _bordering(near, (-2 * r, -2 * r, 2 * r, 2 * r))
     triples = zip(ring[-1:] + ring, ring, ring[1:] + ring[:1])

@@ -1,9 +1,13 @@
 """The concave outline of points: the edges of their alpha shape (Edelsbrunner, Kirkpatrick and Seidel, 1983).
 
-Two locations form an edge if an empty disc of a given radius touches both. Its centre then lies on
-the border between their Voronoi cells, so only Delaunay neighbours are tried, and only against the
-neighbours next to them. Deep inside occupied ground no disc fits, and most locations there are
-dropped before anything is triangulated.
+Two locations form an edge if an empty disc of a given radius touches both. That depends only on what
+lies within a diameter, so each tile finds its own edges from its points and a rim of that width (see
+``kernels.discs``).
+
+Where locations crowd so that a rim would overload its tile, they are triangulated in parts instead. A
+disc's centre lies on the border between two Voronoi cells, so only Delaunay neighbours are tried, and only
+against the neighbours next to them. Deep inside occupied ground no disc fits, and most locations there
+are dropped before anything is triangulated.
 """
 
 import math
@@ -13,16 +17,21 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quadrille.functions.geometry import POINT
+from quadrille.functions.geometry import POINT, surroundings
 from quadrille.functions.sql import double, exprs
 from quadrille.kernels.columns import matrix
 from quadrille.kernels.delaunay import touched_by_empty_discs
+from quadrille.kernels.discs import empty_disc_edges
 from quadrille.operators.voronoi import delaunay_links
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.tiling import Tiling
 
 _CELL = ["_column", "_row"]
 _EDGE = ("from_x", "from_y", "to_x", "to_y")
+_EDGE_TYPES = ", ".join(f"{name} double" for name in _EDGE)
+# A tile takes up to so many tasks' worth of locations, those of its rim included.
+_OVERLOAD = 2
 
 
 def without_deep_interior(locations: DataFrame, radius: float) -> DataFrame:
@@ -45,15 +54,8 @@ def without_deep_interior(locations: DataFrame, radius: float) -> DataFrame:
     return attach(filed, deep, _CELL, "left").where("kept IS NULL OR kept = struct(x, y)").select(*POINT)
 
 
-def alpha_edges(points: DataFrame, radius: float) -> DataFrame:
-    """The edges ``from_x, from_y, to_x, to_y`` that outline the points, with empty ground on their right.
-
-    An edge joins two locations less than twice the ``radius`` apart, such that the circle of that radius
-    through both, with its centre on the right, has no location inside or on its shorter arc between
-    them. This is judged exactly. A stretch with empty ground on both sides appears in both directions.
-    """
-    if not 0 < radius < math.inf:
-        raise ValueError("the radius must be positive and finite")
+def _triangulated_edges(points: DataFrame, radius: float) -> DataFrame:
+    """``alpha_edges`` from Delaunay neighbours, which is slow, but no slower where points crowd."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -69,4 +71,30 @@ def alpha_edges(points: DataFrame, radius: float) -> DataFrame:
 
     outer = without_deep_interior(checkpoint(points.select(*POINT).distinct()), radius)
     places = stage(outer.selectExpr("xxhash64(x, y) AS id", "1L AS n_sites", *POINT))
-    return delaunay_links(places).mapInArrow(outline, ", ".join(f"{name} double" for name in _EDGE))
+    return delaunay_links(places).mapInArrow(outline, _EDGE_TYPES)
+
+
+def alpha_edges(points: DataFrame, radius: float) -> DataFrame:
+    """The edges ``from_x, from_y, to_x, to_y`` that outline the points, with empty ground on their right.
+
+    An edge joins two locations less than twice the ``radius`` apart, such that the circle of that radius
+    through both, with its centre on the right, has no location inside or on its shorter arc between
+    them. This is judged exactly. A stretch with empty ground on both sides appears in both directions.
+    """
+    if not 0 < radius < math.inf:
+        raise ValueError("the radius must be positive and finite")
+
+    def outline(tile: pa.Table) -> pa.Table:
+        return pa.table(list(empty_disc_edges(matrix(tile, POINT), tile["at_home"].to_numpy(), float(radius))), _EDGE)
+
+    locations = stage(points.selectExpr("double(x) AS x", "double(y) AS y").distinct())
+    tiling = Tiling(locations)
+    at_home = "x >= tile_xmin AND x < tile_xmax AND y >= tile_ymin AND y < tile_ymax AS at_home"
+    around = surroundings(POINT * 2, f"2 * {double(radius)}")
+    placed = tiling.place(locations.frame, around).selectExpr("tile", *POINT, at_home)
+    crowded = stage(placed.groupBy("tile").count().where(f"count > {_OVERLOAD * tiling.limits.task_rows}"))
+    if not crowded.rows:
+        return tiling.each_tile(placed, outline, _EDGE_TYPES)
+    edges = tiling.each_tile(attach(placed, crowded, ["tile"], "anti"), outline, _EDGE_TYPES)
+    rest = tiling.place(_triangulated_edges(attach(placed, crowded, ["tile"], "semi"), radius), _EDGE[:2] * 2)
+    return edges.union(attach(rest, crowded, ["tile"], "semi").select(*_EDGE))
