@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from quadrille.functions.geometry import BOX, POINT, as_box, floor_to, has_area
 from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.plans.grid import point_candidates
-from quadrille.plans.staging import checkpoint, stage
+from quadrille.plans.limits import Limits
+from quadrille.plans.staging import Staged, checkpoint, stage
 
 # The quadtree is rolled up to blocks of these levels, each of at most 4096 cells of the one
 # before. Above the last, cells are few enough to do all levels at once.
@@ -83,10 +84,17 @@ def _uncut_squares(cells: DataFrame, levels: range, capacity: int, *block: str)
     )
 
 
-def _in_crowded_blocks(cells: DataFrame, side: str, capacity: int) -> DataFrame:
-    """The cells whose enclosing square of a side is over capacity, with a ``block`` that names it."""
+def _in_crowded_blocks(cells: Staged, side: str, capacity: int) -> DataFrame:
+    """The cells whose enclosing square of a side is over capacity, with a ``block`` that names it.
+
+    Blocks are dealt out by the number of cells. These compress so well that Spark, going by their size,
+    would give a task millions, each of which it then holds once per level.
+    """
+    limits = Limits(cells.frame.sparkSession)
+    tasks = max(math.ceil(cells.rows / limits.task_rows), limits.cores)
     return (
-        cells.selectExpr("*", f"xxhash64({listed(floor_to(axis, side) for axis in POINT)}) AS block")
+        cells.frame.selectExpr("*", f"xxhash64({listed(floor_to(axis, side) for axis in POINT)}) AS block")
+        .repartition(tasks, "block")
         .selectExpr("*", "sum(n_points) OVER (PARTITION BY block) AS in_block")
         .where(f"in_block > {capacity}")
     )
@@ -114,15 +122,15 @@ def quadtree_cells(points: DataFrame, capacity: int) -> DataFrame:
 
     if total <= capacity:
         return squares(unit.frame, f"-{radius}", f"-{radius}", f"2 * {radius}")
-    cells, level, leaves = unit.frame, 0, []
+    cells, level, leaves = unit, 0, []
     for block_level in (n for n in _BLOCK_LEVELS if n < top):
         side = double(2.0**block_level)
         crowded = _in_crowded_blocks(cells, side, capacity)
         leaves.append(_uncut_squares(crowded, range(level, block_level), capacity, "block"))
-        cells, level = _counts(cells, side), block_level
+        cells, level = stage(_counts(cells.frame, side)), block_level
     if level < top:
-        leaves.append(_uncut_squares(cells, range(level, top), capacity))
-    quarters = squares(cells, *(f"IF({axis} < 0, -{radius}, 0D)" for axis in POINT), radius)
+        leaves.append(_uncut_squares(cells.frame, range(level, top), capacity))
+    quarters = squares(cells.frame, *(f"IF({axis} < 0, -{radius}, 0D)" for axis in POINT), radius)
     return reduce(DataFrame.union, leaves, quarters.where(f"n_points <= {capacity} OR side = 1"))
 
 
