@@ -2,18 +2,50 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quadrille.functions.geometry import POINT
-from quadrille.functions.sql import exprs, listed, prefixed
+from quadrille.functions.sql import double, exprs, listed, prefixed
+from quadrille.kernels import search
+from quadrille.kernels.columns import matrix
+from quadrille.kernels.graphs import least_connected
 from quadrille.operators.graph import connected_components, minimum_spanning_forest, relabelled
 from quadrille.operators.nearest import first_per_location, nearest_others, nearest_per_sector, nearest_targets
-from quadrille.plans.concurrency import together
 from quadrille.plans.skew import attach
 from quadrille.plans.staging import Staged, checkpoint, stage
+from quadrille.plans.tiling import Tiling, clearance
 
 _NEAR = prefixed("near_", POINT)
-_NEAR_POINT = "struct(near_x AS x, near_y AS y)"
+_PART = "struct(part_x AS x, part_y AS y)"
+_UPPER_SECTORS = 4
+
+
+def _clusters_of_tile(cores: pa.Table, radius: float) -> pa.Table:
+    """Every location with the least one that links within its tile connect it to."""
+    cores = cores.sort_by([(axis, "ascending") for axis in POINT])
+    boxes, count = matrix(cores, POINT * 2), cores.num_rows
+    tree, root = search.Tree(boxes, np.zeros(count)), np.arange(count)
+    for sector in range(_UPPER_SECTORS):
+        a, b, *_ = search.Search(tree, boxes, np.full(count, sector), np.full(count, radius), 1, search.in_sector).run()
+        root = least_connected(count, root[a], root[b])[root]
+    return pa.table([*boxes[:2], *boxes[:2, root], cores["on_rim"]], [*POINT, "part_x", "part_y", "on_rim"])
+
+
+def _clusters(cores: Staged, radius: float) -> DataFrame:
+    """Distinct locations with the least one of their ``cluster``, which steps of up to ``radius`` connect.
+
+    Each tile connects its own locations. Only those near its border look for links to other tiles.
+    """
+    tiling, on_rim = Tiling(cores), f"{clearance(POINT * 2)} <= {double(radius)} AS on_rim"
+    placed = tiling.place(cores.frame, POINT * 2).selectExpr("tile", *POINT, on_rim)
+    schema = "x double, y double, part_x double, part_y double, on_rim boolean"
+    parts = checkpoint(tiling.each_tile(placed, lambda tile: _clusters_of_tile(tile, float(radius)), schema))
+    links = nearest_per_sector(parts.where("on_rim").drop("on_rim"), sectors=_UPPER_SECTORS, within=radius)
+    between = links.selectExpr(f"{_PART} AS a", "struct(near_part_x AS x, near_part_y AS y) AS b").where("a != b")
+    merged = stage(connected_components(between.distinct()))
+    return relabelled(parts.selectExpr(*POINT, f"{_PART} AS cluster"), merged, "cluster")
 
 
 def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataFrame:
@@ -24,27 +56,16 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
     ``cluster_x``, ``cluster_y`` is the cluster's least core location.
     """
     near = nearest_others(points.select(*POINT).distinct(), k=neighbours, within=radius)
-    cores = stage(near.where(f"pos = {neighbours}").select(*POINT))
-
-    def clusters_of_cores() -> Staged:
-        links = nearest_per_sector(cores, sectors=4, within=radius)
-        return stage(connected_components(links.selectExpr("struct(x, y) AS a", f"{_NEAR_POINT} AS b")))
-
-    def kinds() -> DataFrame:
-        # A location that is not core has fewer neighbours than were searched for, so all are known.
-        others = near.where(f"n_near < {neighbours}")
-        beside_core = others.join(cores.frame.toDF(*_NEAR), list(_NEAR))
-        anchors = beside_core.selectExpr(*POINT, "pos", f"{_NEAR_POINT} AS core")
-        return checkpoint(
-            anchors.unionByName(others.select(*POINT), allowMissingColumns=True)
-            .groupBy(*POINT)
-            .agg(*exprs("min_by(core, pos) AS core"))
-            .selectExpr("*", "IF(core IS NULL, 'noise', 'border') AS point_kind")
-            .union(cores.frame.selectExpr(*POINT, "struct(x, y)", "'core'"))
-        )
-
-    return relabelled(*together(points.sparkSession, kinds, clusters_of_cores), "core").selectExpr(
-        *POINT, "point_kind", "core.x AS cluster_x", "core.y AS cluster_y"
+    cores = _clusters(stage(near.where(f"pos = {neighbours}").select(*POINT)), radius)
+    # A location that is not core has fewer neighbours than were searched for, so all are known.
+    others = near.where(f"n_near < {neighbours}")
+    anchors = others.join(cores.toDF(*_NEAR, "cluster"), list(_NEAR)).select(*POINT, "pos", "cluster")
+    return (
+        anchors.unionByName(others.select(*POINT), allowMissingColumns=True)
+        .groupBy(*POINT)
+        .agg(*exprs("min_by(cluster.x, pos) AS cluster_x", "min_by(cluster.y, pos) AS cluster_y"))
+        .selectExpr(*POINT, "IF(cluster_x IS NULL, 'noise', 'border') AS point_kind", "cluster_x", "cluster_y")
+        .union(cores.selectExpr(*POINT, "'core'", "cluster.x", "cluster.y"))
     )
 
 
