@@ -178,9 +178,9 @@ def nearest_targets(
     return _nearest(as_staged(queries), as_staged(targets), ties, k, float(within), search.anything)
 
 
-def nearest_others(locations: DataFrame, *, k: int = 1, within: float = math.inf) -> DataFrame:
+def nearest_others(locations: DataFrame | Staged, *, k: int = 1, within: float = math.inf) -> DataFrame:
     """For distinct locations, the ``k`` nearest other ones; the least location wins ties."""
-    staged = stage(locations)
+    staged = as_staged(locations)
     targets = staged.narrowed(staged.frame.select(*POINT))
     return _nearest(staged, targets, POINT, k, float(within), search.elsewhere)
 

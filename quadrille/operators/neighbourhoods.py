@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from quadrille.functions.geometry import POINT
 from quadrille.functions.sql import double, exprs, listed, prefixed
 from quadrille.kernels import search
-from quadrille.kernels.columns import matrix
+from quadrille.kernels.columns import matrix, ranks, unbounded
 from quadrille.kernels.graphs import least_connected
 from quadrille.operators.graph import connected_components, minimum_spanning_forest, relabelled
 from quadrille.operators.nearest import first_per_location, nearest_others, nearest_per_sector, nearest_targets
@@ -20,6 +20,10 @@ from quadrille.plans.tiling import Tiling, clearance
 _NEAR = prefixed("near_", POINT)
 _PART = "struct(part_x AS x, part_y AS y)"
 _UPPER_SECTORS = 4
+_FACTORS = (
+    "x double, y double, k_dist double, density double, score double, "
+    "links array<struct<near_x double, near_y double, dist double>>"
+)
 
 
 def _clusters_of_tile(cores: pa.Table, radius: float) -> pa.Table:
@@ -69,22 +73,57 @@ def density_clusters(points: DataFrame, radius: float, neighbours: int) -> DataF
     )
 
 
+@unbounded
+def _factors_of_tile(near: pa.Table, k: int) -> pa.Table:
+    """One row for the ``k`` links of each location. It has a ``score`` if the tile holds its neighbours and
+    theirs, and no density among them is zero or infinite. Otherwise it keeps its ``links``."""
+    near = near.sort_by([(name, "ascending") for name in (*POINT, "pos")])
+    own, dist = matrix(near, POINT)[:, ::k], near["dist"].to_numpy().reshape(-1, k)
+    rank, distinct = ranks(*np.hstack([own, matrix(near, _NEAR)]))
+
+    def of_neighbours(values: np.ndarray) -> np.ndarray:
+        known = np.full(len(distinct), np.nan)
+        known[rank[: len(dist)]] = values
+        return known[rank[len(dist) :]].reshape(-1, k)
+
+    density = 1 / np.maximum(dist, of_neighbours(dist[:, -1])).mean(axis=1)
+    density[(density == 0) | np.isinf(density)] = np.nan
+    score = of_neighbours(density).mean(axis=1) / density
+    is_open = np.isnan(score)
+    links = pa.StructArray.from_arrays(list(matrix(near, [*_NEAR, "dist"])[:, np.repeat(is_open, k)]), [*_NEAR, "dist"])
+    links = pa.ListArray.from_arrays(np.append(0, k * np.cumsum(is_open)).astype(np.int32), links)
+    columns = [*own, dist[:, -1], density, pa.array(score, mask=is_open), links]
+    return pa.table(columns, [*POINT, "k_dist", "density", "score", "links"])
+
+
 def outlier_factors(points: DataFrame, k: int) -> DataFrame:
     """Per distinct location: ``k_dist``, the distance to its k-th neighbour, and ``score``, its
-    local outlier factor (Breunig et al., 2000). Empty unless there are more than k locations."""
-    near = nearest_others(points.select(*POINT).distinct(), k=k)
-    spreads = near.where(f"pos = {k}").selectExpr("x AS near_x", "y AS near_y", "dist AS spread")
+    local outlier factor (Breunig et al., 2000). Empty unless there are more than k locations.
+
+    Tiles score most of their locations alone, and only the links of the rest are joined.
+    """
+    locations = stage(points.select(*POINT).distinct())
+    near = nearest_others(locations, k=k).where(f"n_near = {k}").select(*POINT, *_NEAR, "dist", "pos")
+    once_per_link = locations.frame.selectExpr(*POINT, f"explode(sequence(1, {k}))")
+    tiling = Tiling(locations.narrowed(once_per_link, times=k))
+    placed = tiling.place(near, POINT * 2).select("tile", *near.columns)
+    scored = checkpoint(tiling.each_tile(placed, lambda tile: _factors_of_tile(tile, k), _FACTORS))
+    settled, links = scored.where("score IS NOT NULL"), stage(scored.selectExpr(*POINT, "inline(links)"))
+
+    spreads = scored.select(*POINT, "k_dist").toDF(*_NEAR, "spread")
     densities = checkpoint(
-        near.join(spreads, list(_NEAR))
+        attach(spreads, links, _NEAR)
         .groupBy(*POINT)
         .agg(*exprs("max(dist) AS k_dist", "try_divide(1, avg(greatest(dist, spread))) AS density"))
     )
+    around = settled.select(*POINT, "density").union(densities.drop("k_dist")).toDF(*_NEAR, "around")
     return (
-        near.join(densities.selectExpr("x AS near_x", "y AS near_y", "density AS around"), list(_NEAR))
+        attach(around, links, _NEAR)
         .groupBy(*POINT)
         .agg(*exprs("avg(around) AS around"))
         .join(densities, list(POINT))
         .selectExpr(*POINT, "k_dist", "try_divide(around, density) AS score")
+        .union(settled.select(*POINT, "k_dist", "score"))
     )
 
 
